@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(25,2)"
-COUNTS = frozenset({"units_sold", "line_count"})
+COUNTS = frozenset({"units_sold", "prior_units_sold", "line_count"})
 
 Value = Column | str
 
@@ -31,6 +31,10 @@ def total(amount: Value, where: Column | None = None) -> Column:
     return F.sum(amount if where is None else F.when(where, column(amount))).cast(MONEY)
 
 
+def total_or_zero(amount: Value, where: Column | None = None) -> Column:
+    return money(or_zero(total(amount, where)))
+
+
 def sums(measures: Iterable[str], empty_as_zero: bool = False) -> list[Column]:
     """Aggregates that sum each measure under its own name, counts as bigint and the rest as money."""
     template = "coalesce(sum({0}), 0)" if empty_as_zero else "sum({0})"

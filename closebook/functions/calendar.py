@@ -44,25 +44,23 @@ def clock_literal(moment: datetime) -> Column:
 
 @dataclass(frozen=True)
 class Months:
-    """An unbroken range of months, both ends included."""
+    """An unbroken range of months, both ends included. An end that is left out is open."""
 
-    first: date
-    last: date
+    first: date = date(1, 1, 1)
+    last: date = date(9999, 12, 1)
 
     @classmethod
     def ending(cls, last: date, count: int = 1) -> Months:
         return cls(add_months(last, 1 - count), add_months(last, 0))
 
-    @classmethod
-    def through(cls, last: date) -> Months:
-        """All of history up to and including `last`."""
-        return cls(date.min, add_months(last, 0))
-
     def shifted(self, count: int) -> Months:
         return Months(add_months(self.first, count), add_months(self.last, count))
 
     def reaching_back(self, count: int) -> Months:
-        return Months(add_months(self.first, -count), self.last)
+        return self if self.first == ALL_MONTHS.first else Months(add_months(self.first, -count), self.last)
+
+    def through(self, last: date) -> Months:
+        return Months(self.first, min(self.last, last))
 
     def __iter__(self) -> Iterator[date]:
         month = self.first
@@ -71,10 +69,17 @@ class Months:
             month = add_months(month, 1)
 
     def contain(self, column: str = "month") -> Column:
+        if self == ALL_MONTHS:
+            return F.lit(True)
         return F.expr(f"{column} BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
 
+    def contain_day(self, column: str) -> Column:
+        return F.expr(f"{column} BETWEEN DATE '{self.first}' AND last_day(DATE '{self.last}')")
+
     def contain_date_key(self) -> Column:
         """The same test on a fact's YYYYMMDD key, which Spark can push down to the scan."""
+        if self == ALL_MONTHS:
+            return F.lit(True)
         first, last = (month.year * 10000 + month.month * 100 for month in (self.first, self.last))
         return F.expr(f"date_key BETWEEN {first + 1} AND {last + 31}")
 
@@ -82,6 +87,9 @@ class Months:
         return F.expr(f"sequence(DATE '{self.first}', DATE '{self.last}', INTERVAL 1 MONTH)")
 
 
+ALL_MONTHS = Months()
+
+
 @dataclass(frozen=True)
 class FiscalCalendar:
     """Fiscal years that end with `year_end_month` and bear the calendar year they end in."""
@@ -124,6 +132,10 @@ class FiscalCalendar:
         """The months' names in the order of the fiscal year."""
         return [MONTH_ABBREVIATIONS[(self.year_end_month + index) % 12] for index in range(12)]
 
+    def quarter_end(self) -> Column:
+        """The last month of a row's fiscal_year and fiscal_quarter."""
+        return F.expr(f"add_months(make_date(fiscal_year, 3 * fiscal_quarter, 1), {-self._lead})")
+
     def columns(self, day: str) -> dict[str, Column]:
         """fiscal_year, fiscal_quarter and fiscal_month of a date column."""
         ahead = F.add_months(day, self._lead)

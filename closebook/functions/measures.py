@@ -18,10 +18,21 @@ from closebook.settings import Thresholds
 RED, AMBER, GREEN = -1, 0, 1
 EFFECTS = ("rate_effect", "volume_effect", "mix_effect")
 
-
-def net_amount() -> Column:
-    """An invoice line's net revenue. Returns are stored negative, and a missing part makes the net null."""
-    return F.expr("gross_amount + return_amount + adjustment_amount")
+# An invoice line's net revenue. Returns are stored negative, and a missing part makes the net null.
+NET_AMOUNT = "(gross_amount + return_amount + adjustment_amount)"
+LACKS_AMOUNT = "(gross_amount IS NULL OR return_amount IS NULL OR adjustment_amount IS NULL)"
+
+# The additive measures, and what one fact row adds to each.
+REVENUE_MEASURES = {
+    "gross_revenue": "gross_amount",
+    "returns": "return_amount",
+    "adjustments": "adjustment_amount",
+    "net_revenue": NET_AMOUNT,
+    "cogs": "cogs",
+    "units_sold": "quantity",
+    "line_count": "1",
+}
+EXPENSE_MEASURES = {"actual": "actual_amount", "budget": "budget_amount"}
 
 
 def governed_margin_pct() -> Column:
@@ -63,7 +74,8 @@ def over_budget(limit: Decimal) -> Column:
 
 def budget_status(thresholds: Thresholds) -> Column:
     """Red or amber beyond the thresholds, else green; spending without a budget has no percentage and is green."""
-    return F.when(over_budget(thresholds.opex_red), RED).when(over_budget(thresholds.opex_amber), AMBER).otherwise(GREEN)
+    red, amber = over_budget(thresholds.opex_red), over_budget(thresholds.opex_amber)
+    return F.when(red, RED).when(amber, AMBER).otherwise(GREEN)
 
 
 def unit_price(net: Value = "net_revenue", units: Value = "units_sold") -> Column:
@@ -81,4 +93,8 @@ def bridge_columns(net: Value, units: Value, prior_net: Value, prior_units: Valu
     rate = (unit_price(net, units) - prior_price) * prior_units
     volume = (column(units) - prior_units) * prior_price
     mix = (column(net) - or_zero(prior_net)).cast("double") - rate - volume
-    return dict(zip(EFFECTS, (rate, volume, mix)))
+    return dict(zip(EFFECTS, (rate, volume, mix), strict=True))
+
+
+def effect_sums() -> list[Column]:
+    return [F.sum(effect).alias(effect) for effect in EFFECTS]

@@ -5,12 +5,12 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, field, fields, replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from importlib import resources
 from pathlib import Path
 
-from closebook.functions.calendar import FiscalCalendar, Months, add_months
+from closebook.functions.calendar import ALL_MONTHS, FiscalCalendar, Months, add_months
 
 
 def utc_now() -> datetime:
@@ -55,11 +55,20 @@ class Slicers:
             raise ValueError("a date range needs both first_month and last_month")
         if self.first_month and (self.fiscal_year or self.fiscal_quarter):
             raise ValueError("select either a date range or a fiscal period")
+        if self.first_month and self.first_month > self.last_month:
+            raise ValueError("the date range ends before it starts")
+
+    @property
+    def has_period(self) -> bool:
+        return any(value is not None for value in (self.first_month, self.fiscal_year, self.fiscal_quarter))
 
     def within(self, outer: Slicers) -> Slicers:
-        """This selection without the values that `outer` rules out, so that a slicer never widens a role."""
+        """This selection without the values that `outer` rules out, so that a slicer never widens a role.
+
+        The period is this selection's if it has one, else the outer one's.
+        """
         return replace(
-            self,
+            self if self.has_period else outer,
             divisions=_both(self.divisions, outer.divisions),
             product_lines=_both(self.product_lines, outer.product_lines),
             channels=_both(self.channels, outer.channels),
@@ -69,7 +78,9 @@ class Slicers:
         )
 
     def period(self, settings: Settings) -> Months:
-        """The selected months: a date range, a fiscal quarter or a fiscal year, by default the current one."""
+        """The selected months, or all of them. A quarter without a year is one of the current fiscal year."""
+        if not self.has_period:
+            return ALL_MONTHS
         if self.first_month:
             return Months(self.first_month.replace(day=1), self.last_month.replace(day=1))
         year = self.fiscal_year or settings.fiscal.year_of(settings.run_month)
@@ -86,14 +97,16 @@ def _both(first: Sequence[str] | None, second: Sequence[str] | None) -> Sequence
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything about a run that is not in the tables."""
+    """Everything about a run that is not in the tables. settings.toml explains each value."""
 
     run_time: datetime = field(default_factory=utc_now)
     fiscal_year_end_month: int = 6
     close_day: int = 10
     base_currency: str = "USD"
-    reporting_schema: str = "reporting"
-    broadcast_limit_bytes: int = 16 * 1024 * 1024
+    history_years: int = 2
+    ledger_start: date | None = None
+    reporting_schema: str | None = None
+    stream_batch_bytes: int = 256 * 1024**3
     revenue_load_stops: Sequence[datetime] = ()
     opex_load_stops: Sequence[datetime] = ()
     thresholds: Thresholds = Thresholds()
@@ -126,3 +139,19 @@ class Settings:
     def report_month(self) -> date:
         """The last full month."""
         return add_months(self.run_month, -1)
+
+    @property
+    def open_month(self) -> date:
+        """The earliest month that has not closed."""
+        return (self.run_date - timedelta(days=self.close_day - 1)).replace(day=1)
+
+    @property
+    def history(self) -> Months:
+        """The months that reports fill in even when nothing was sold in them."""
+        return Months(date(self.run_date.year - self.history_years, 1, 1), self.run_month)
+
+    @property
+    def ledger_months(self) -> Months:
+        """The full months that the general ledger extract covers."""
+        first = self.ledger_start or self.report_month.replace(month=1)
+        return Months(first.replace(day=1), self.report_month)

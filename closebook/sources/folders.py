@@ -25,6 +25,18 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
+    def fresh(self, prefix: str) -> Location:
+        """A place inside this folder that nothing else uses."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
@@ -55,7 +67,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a file that appears whole or not at all. Raises if it exists."""
-        draft = self.parent() / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent.fresh("_draft")
         files, path = draft._resolve()
         stream = files.create(path, False)
         try:
@@ -64,9 +76,6 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def parent(self) -> Location:
-        return Location(self.spark, self.path.rpartition("/")[0])
-
     def move_to(self, target: Location) -> None:
         """Rename, never over something that exists."""
         files, path = self._resolve()
@@ -79,8 +88,8 @@ class Location:
 
     @contextmanager
     def scratch(self) -> Iterator[Location]:
-        """A new hidden folder inside this one, removed again on leaving the block."""
-        folder = self / f"_scratch-{uuid.uuid4().hex}"
+        """A new folder inside this one, removed again on leaving the block."""
+        folder = self.fresh("scratch")
         try:
             yield folder
         finally:
@@ -98,20 +107,24 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="closebook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="closebook-"))
+        folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """Where a job keeps its tables: `output_dir`, or else a new folder below the shared one."""
     if output_dir is None:
-        return shared_folder(spark) / f"closebook-{uuid.uuid4().hex}"
+        return shared_folder(spark).fresh("closebook")
     return Location(spark, output_dir)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialize(frame: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute a frame once into a table below `folder`, by default the shared one.
+
+    The table outlives any executor, cuts the lineage, and has a true size to plan joins by.
+    """
+    spark = frame.sparkSession
+    path = str((folder or shared_folder(spark)).fresh("closebook-stage"))
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

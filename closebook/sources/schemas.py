@@ -91,11 +91,23 @@ SCHEMAS: dict[str, dict[str, str]] = {
 
 LOADED_FACTS = ("fact_revenue", "fact_opex")
 
+# The dimensions that each fact points to.
+DIMENSIONS = {
+    "fact_revenue": ("dim_division", "dim_product", "dim_customer", "dim_currency", "dim_date"),
+    "fact_opex": ("dim_cost_center", "dim_date"),
+}
+# The master data without which a fact row is left out of the reports.
+REQUIRED_DIMENSIONS = {"fact_revenue": ("dim_division", "dim_product"), "fact_opex": ("dim_cost_center",)}
+
 
 def ddl(table: str) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
 
 
+def join_path(fact: str, dimension: str) -> str:
+    return f"{fact} -> {dimension}"
+
+
 def key_of(dimension: str) -> str:
     """A dimension's primary key, which is its first column and has the same name in the facts."""
     return next(iter(SCHEMAS[dimension]))

@@ -14,14 +14,13 @@ A store has one writer at a time; of two that start from the same commit, the se
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.session import no_rows
 from closebook.sources.folders import Location, output_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -40,7 +39,7 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str | None, area: str) -> Store:
-        """The store of one job, or group of jobs, inside an output folder."""
+        """The store of one job inside an output folder."""
         return cls(output_folder(spark, output_dir) / area)
 
     def __contains__(self, name: str) -> bool:
@@ -51,27 +50,32 @@ class Store:
         return [str(self.root / name / folder) for folder in self._tables[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self._tables[name])
+        spark, folders = self.root.spark, self.folders(name)
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        if not folders:
+            return no_rows(spark, schema)
+        rows = spark.read.schema(schema).option("basePath", str(self.root / name)).parquet(*folders)
+        return rows.select(*schema.names)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        self._tables[name] = written = self._write(name, rows, partition_by)
-        return self._read(name, written)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add `rows` to the table, creating it if need be."""
+        self._write(name, rows, partition_by, kept=self._tables[name]["folders"] if name in self else [])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, creating it if need be, and return them as written."""
-        written = self._write(name, rows, None)
-        self._add(name, written, dropped=set())
-        return self._read(name, written)
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._write(name, rows, partition_by, kept=[])
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, emptied: Iterable[date | int | None] = ()
+        self, name: str, rows: DataFrame, partition_by: str, values: Iterable[date | int | None]
     ) -> None:
-        """Replace the partitions that `rows` fall in, and the `emptied` ones even if no row falls in them."""
-        written = self._write(name, rows.hint("rebalance", partition_by), partition_by)
-        dropped = {_last_part(folder) for folder in written["folders"]}
-        dropped |= {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in emptied}
-        self._add(name, written, dropped)
+        """Take the partitions of `values` out of the table and add `rows`, whichever partitions they fall in.
+
+        The rows are rebalanced, so small partitions get one file and a large one is split over many tasks.
+        """
+        replaced = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in values}
+        earlier = self._tables[name]["folders"] if name in self else []
+        kept = [folder for folder in earlier if folder.rpartition("/")[2] not in replaced]
+        self._write(name, rows.hint("rebalance", partition_by), partition_by, kept)
 
     def commit(self) -> None:
         """Make all changes and the notes visible together."""
@@ -88,27 +92,8 @@ class Store:
             if not any(folder.partition("/")[0] == write for folder in table["folders"])
         ]
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
-        write = f"write=w{uuid.uuid4().hex}"
-        target = self.root / name / write
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
+        target = (self.root / name).fresh(f"write=v{self.version + 1}")
         rows.write.parquet(str(target), partitionBy=partition_by)
-        folders = [f"{write}/{partition}" for partition in target.names()] if partition_by else [write]
-        return {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
-
-    def _add(self, name: str, written: dict, dropped: set[str]) -> None:
-        earlier = self._tables[name]["folders"] if name in self else []
-        kept = [folder for folder in earlier if _last_part(folder) not in dropped]
-        self._tables[name] = {**written, "folders": kept + written["folders"]}
-
-    def _read(self, name: str, table: dict) -> DataFrame:
-        spark, base = self.root.spark, self.root / name
-        schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        paths = [str(base / folder) for folder in table["folders"]]
-        rows = spark.read.schema(schema).option("basePath", str(base)).parquet(*paths)
-        return rows.select(*schema.names)
-
-
-def _last_part(folder: str) -> str:
-    return folder.rpartition("/")[2]
+        added = [f"{target.name}/{partition}" for partition in target.names()] if partition_by else [target.name]
+        self._tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": kept + added}

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.functions.calendar import Months
 from closebook.settings import Settings, Slicers
 from closebook.sources.folders import Location
 from closebook.sources.schemas import ddl
@@ -46,6 +48,24 @@ class Warehouse:
         """The warehouse under a further selection, which can only narrow the one in force."""
         return replace(self, selection=slicers.within(self.selection))
 
+    def with_default_period(self) -> Warehouse:
+        """Select the current fiscal year, unless a period is selected already."""
+        if self.selection.has_period:
+            return self
+        return self.sliced(Slicers(fiscal_year=self.settings.fiscal.year_of(self.settings.run_month)))
+
+    def unsliced(self) -> Warehouse:
+        return replace(self, selection=Slicers())
+
+    @property
+    def period(self) -> Months:
+        return self.selection.period(self.settings)
+
+    @property
+    def report_month(self) -> date:
+        """The month that cards and trends end with: the last full month, or the period's last if that is earlier."""
+        return min(self.settings.report_month, self.period.last)
+
     def location(self, table: str) -> Location:
         if self.root is None:
             raise KeyError(f"{table} was not given as a frame, and the warehouse has no folder")
@@ -57,14 +77,14 @@ class Warehouse:
         options = FORMAT_OPTIONS[self.file_format]
         return self.spark.read.load(str(self.location(name)), self.file_format, ddl(name), **options)
 
-    def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table's files as a stream: those already there first, then each one that is added."""
         location = self.location(name)
         path = str(location)
         if location.is_file():
             # A file stream takes a folder or a pattern, so a single file is given as a pattern of one.
             path = re.sub(r"(\w)$", r"[\1]", path)
-        options = {**FORMAT_OPTIONS[self.file_format], "maxBytesPerTrigger": max_bytes_per_batch}
+        options = {**FORMAT_OPTIONS[self.file_format], "maxBytesPerTrigger": self.settings.stream_batch_bytes}
         return self.spark.readStream.load(path, self.file_format, ddl(name), **options)
 
 
