@@ -34,6 +34,11 @@ def add_months(month: date, count: int) -> date:
     return date(year, index + 1, 1)
 
 
+def parse_month(text: str) -> date:
+    """The month that is written as YYYY-MM."""
+    return datetime.strptime(text, "%Y-%m").date()
+
+
 def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 

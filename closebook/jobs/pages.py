@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs.validation import post_refresh_validation
 from closebook.operators.marts import expense_mart, revenue_mart
-from closebook.operators.security import CFO, ROLES, User
+from closebook.operators.security import DEFAULT_USER, ROLES, User
 from closebook.plans import bridges, customers, expenses, margin, monitoring, revenue, summary
 from closebook.session import concurrently, local_rows
 from closebook.settings import Slicers
@@ -17,8 +17,6 @@ from closebook.sources.folders import output_folder
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
-DEFAULT_USER = User("cfo", CFO)
-
 # The queries behind each page, by the name of the table that each one fills.
 PAGES = {
     "executive_summary": {

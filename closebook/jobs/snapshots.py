@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import money, sums, total
-from closebook.functions.calendar import Months, clock_literal, open_month
+from closebook.functions.calendar import Months, clock_literal, open_month, parse_month
 from closebook.functions.measures import governed_margin_pct
 from closebook.operators.star import expenses_by, revenue_lines
 from closebook.plans.views import REVENUE_GRAIN, revenue_by_division
@@ -21,15 +21,15 @@ logger = logging.getLogger(__name__)
 
 
 def kpi_snapshot_export(
-    spark: SparkSession, source: Source, output_dir: str | None = None, month: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, month: date | str | None = None
 ) -> DataFrame:
     """Export a month (YYYY-MM, by default the last full one) of the revenue view as it stands now, and return it.
 
     Every row repeats the company's expense totals for the month, so those columns must not be summed.
     """
     warehouse = Warehouse.open(spark, source).unsliced()
-    first_day = datetime.strptime(month, "%Y-%m").date() if month else warehouse.report_month
-    period = Months.ending(first_day)
+    period = Months.ending(parse_month(month) if isinstance(month, str) else month or warehouse.report_month)
+    first_day = period.first
     revenue = revenue_by_division(warehouse).where(period.contain())
     rows = revenue.join(expenses_by(warehouse, ["month"], period), "month", "left").select(
         *REVENUE_GRAIN,

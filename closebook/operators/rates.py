@@ -58,3 +58,8 @@ def with_daily_rate(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
 def at_par(warehouse: Warehouse, rate: str) -> Column:
     """A rate column in which the base currency, which has no quotes, is worth 1."""
     return F.when(F.col("currency_code") == warehouse.settings.base_currency, 1.0).otherwise(F.col(rate))
+
+
+def constant_rate(rate: Column, prior_rate: Column) -> Column:
+    """The rate that holds a currency constant: the prior year's, else its own. None if it has no rate of its own."""
+    return F.when(rate.isNotNull(), F.coalesce(prior_rate, rate))

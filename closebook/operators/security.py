@@ -26,7 +26,12 @@ class User:
         """The selection that `Warehouse.sliced` holds this user to."""
         if self.role in COMPANY_ROLES:
             return Slicers()
-        return Slicers(divisions=[self.username] if self.role == DIVISION_HEAD else [])
+        if self.role == DIVISION_HEAD:
+            return Slicers(divisions=[self.username])
+        return Slicers(divisions=[], departments=[])
+
+
+DEFAULT_USER = User("cfo", CFO)
 
 
 def visible_to(users: DataFrame, figures: DataFrame) -> DataFrame:

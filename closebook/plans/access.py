@@ -3,30 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from closebook.operators.security import ANALYST, CFO, DIVISION_HEAD, visible_to
+from closebook.operators.security import visible_to
 from closebook.operators.star import revenue_by
-from closebook.session import local_rows
 from closebook.sources.warehouse import Source, Warehouse
 
-# Accounts to try the rules with, as (username, role). The last two must see nothing.
-PROBE_USERS = (("cfo", CFO), ("analyst", ANALYST), ("guest", "Guest"), ("nobody", DIVISION_HEAD))
 
+def revenue_by_user(spark: SparkSession, source: Source, users: DataFrame) -> DataFrame:
+    """Yearly revenue by division as each of the `users` (username, role) gets to see it.
 
-def probe_users(warehouse: Warehouse) -> DataFrame:
-    """The probe accounts and the head of every division."""
-    named = warehouse.table("dim_division").where("division IS NOT NULL")
-    heads = named.select(F.col("division").alias("username"), F.lit(DIVISION_HEAD).alias("role"))
-    return heads.unionByName(local_rows(warehouse.spark, PROBE_USERS, "username string, role string")).distinct()
-
-
-def row_level_security(spark: SparkSession, source: Source, users: DataFrame | None = None) -> DataFrame:
-    """Yearly revenue by division as each user (username, role) gets to see it.
-
-    Without `users` it shows every role's view, which is how the rules are reviewed before publishing.
+    This serves a whole directory of accounts at once, for instance to review the rules before
+    publishing. To run any report as one user, see `Warehouse.sliced` and `User.scope`.
     """
-    warehouse = Warehouse.open(spark, source)
-    figures = revenue_by(warehouse, ["division", "fiscal_year"], ["net_revenue", "cogs"])
-    served = visible_to(probe_users(warehouse) if users is None else users, figures)
-    return served.select("role", "username", *figures.columns)
+    figures = revenue_by(Warehouse.open(spark, source), ["division", "fiscal_year"], ["net_revenue", "cogs"])
+    return visible_to(users.select("role", "username").distinct(), figures)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import or_zero, ratio
 from closebook.functions.calendar import month_number
-from closebook.operators.rates import at_par, quotes, with_daily_rate, with_monthly_rates
+from closebook.operators.rates import at_par, constant_rate, quotes, with_daily_rate, with_monthly_rates
 from closebook.operators.star import revenue_by
 from closebook.sources.warehouse import Source, Warehouse
 
@@ -29,13 +29,13 @@ def constant_currency_growth(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["division", "month", "currency_code"]
     local = revenue_by(warehouse, keys, LOCAL_MEASURES, warehouse.period.reaching_back(12), KNOWN_CURRENCY)
     rate = at_par(warehouse, "rate")
-    constant_rate = F.when(rate.isNotNull(), F.coalesce(at_par(warehouse, "rate_py"), rate))
+    prior_rate = constant_rate(rate, at_par(warehouse, "rate_py"))
     net = F.col("net_revenue")
     divisions = with_monthly_rates(warehouse, local).groupBy("division", "month")
     converted = divisions.agg(
         or_zero(F.sum(net * rate)).alias("net_usd"),
-        or_zero(F.sum(net * constant_rate)).alias("net_constant"),
-        or_zero(F.sum(net * (rate - constant_rate))).alias("fx_impact"),
+        or_zero(F.sum(net * prior_rate)).alias("net_constant"),
+        or_zero(F.sum(net * (rate - prior_rate))).alias("fx_impact"),
         F.sum(F.when(rate.isNull(), F.col("line_count")).otherwise(0)).alias("unconverted_lines"),
     )
     year_before = Window.partitionBy("division").orderBy(month_number()).rangeBetween(-12, -12)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import money, sums, total
-from closebook.functions.calendar import ALL_MONTHS, Months
-from closebook.functions.measures import growth, margin_pct, trend_status, unit_price
+from closebook.functions.calendar import Months
+from closebook.functions.measures import growth, trend_status, unit_price
 from closebook.operators.periods import fill_months, fiscal_month_cells, months_back, to_date, year_before
 from closebook.operators.star import revenue_by
 from closebook.plans.summary import TREND_MONTHS
-from closebook.settings import Slicers
 from closebook.sources.warehouse import Source, Warehouse
 
 
@@ -22,8 +21,8 @@ def revenue_time_intelligence(spark: SparkSession, source: Source, by: Sequence[
     warehouse = Warehouse.open(spark, source)
     settings = warehouse.settings
     shown = warehouse.period if warehouse.selection.has_period else settings.history
-    needed = shown.reaching_back(12)
-    monthly = fill_months(revenue_by(warehouse, [*by, "month"], months=needed), by, "net_revenue", needed)
+    sold = revenue_by(warehouse, [*by, "month"], months=warehouse.period.reaching_back(12))
+    monthly = fill_months(sold, by, "net_revenue", shown.reaching_back(12))
     fiscal = settings.fiscal.columns("month")
     measured = monthly.withColumns(
         {
@@ -38,31 +37,6 @@ def revenue_time_intelligence(spark: SparkSession, source: Source, by: Sequence[
     )
 
 
-def sliced_revenue_measures(
-    spark: SparkSession, source: Source, slicers: Slicers | None = None, by: Sequence[str] = ("division",)
-) -> DataFrame:
-    """The revenue measures at any grain under a user's slicers, by default the saved ones.
-
-    The time measures move the period and keep the other slicers. Whatever has sold at any time under
-    these slicers gets a row, also if it sold nothing in the period.
-    """
-    warehouse = Warehouse.open(spark, source)
-    warehouse = warehouse.sliced(slicers or warehouse.settings.saved_slicers).with_default_period()
-    period = warehouse.period
-    monthly = revenue_by(warehouse, [*by, "month"], ["net_revenue", "cogs"], ALL_MONTHS)
-    net, cogs = total("net_revenue", period.contain()), total("cogs", period.contain())
-    prior = total("net_revenue", period.shifted(-12).contain())
-    return monthly.groupBy(*by).agg(
-        net.alias("net_revenue"),
-        cogs.alias("cogs"),
-        margin_pct(net, cogs).alias("gross_margin_pct"),
-        prior.alias("net_revenue_py"),
-        growth(net, prior).alias("yoy_pct"),
-        total("net_revenue", warehouse.settings.fiscal.year_to_date(period.last).contain()).alias("net_revenue_ytd"),
-        total("net_revenue", Months.ending(period.last, 12).contain()).alias("net_revenue_r12m"),
-    )
-
-
 def product_line_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by product line over the last 13 months, with each month's total."""
     warehouse = Warehouse.open(spark, source)

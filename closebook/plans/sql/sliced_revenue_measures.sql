@@ -4,9 +4,7 @@ WITH figures AS (
         sum(net) FILTER (month BETWEEN '2025-10-01' AND '2025-12-01') AS net_revenue_py,
         sum(net) FILTER (month BETWEEN '2026-07-01' AND '2026-12-01') AS net_revenue_ytd,
         sum(net) FILTER (month BETWEEN '2026-01-01' AND '2026-12-01') AS net_revenue_r12m
-    FROM product_lines JOIN dim_customer USING (customer_id)
-    WHERE division IN ('Avrelin Care', 'Brindra Health', 'Ørvund Biologics')
-        AND product_line IN ('Quorvex', 'Ostrevan', 'Umbrélis') AND channel IN ('direct', 'distributor')
+    FROM sliced_lines
     GROUP BY division
 )
 SELECT division, net_revenue, cogs, (net_revenue - ifnull(cogs, 0)) / nullif(net_revenue, 0) AS gross_margin_pct,

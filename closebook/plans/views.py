@@ -16,7 +16,7 @@ from closebook.functions.amounts import difference, money, ratio
 from closebook.functions.calendar import ALL_MONTHS
 from closebook.functions.measures import bridge_columns, governed_margin_pct
 from closebook.operators.periods import mean_of_last_rows
-from closebook.operators.rates import at_par, with_monthly_rates
+from closebook.operators.rates import at_par, constant_rate, with_monthly_rates
 from closebook.operators.star import expenses_by, revenue_by
 from closebook.sources.warehouse import Source, Warehouse
 
@@ -74,7 +74,7 @@ def constant_currency_revenue(warehouse: Warehouse, complete: bool = False) -> D
     rate, prior_rate = F.col("rate"), F.col("rate_12_back")
     if complete:
         rate = at_par(warehouse, "rate")
-        prior_rate = F.coalesce(at_par(warehouse, "rate_12_back"), rate)
+        prior_rate = constant_rate(rate, at_par(warehouse, "rate_12_back"))
     net = F.col("net_revenue")
     return with_monthly_rates(warehouse, local).select(
         "division",
