@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.jobs.validation import post_refresh_validation
+from closebook.jobs.validation import check_results
 from closebook.operators.marts import expense_mart, revenue_mart
 from closebook.operators.security import DEFAULT_USER, ROLES, User
 from closebook.plans import bridges, customers, expenses, margin, monitoring, revenue, summary
 from closebook.session import concurrently, local_rows
 from closebook.settings import Slicers
-from closebook.sources.folders import output_folder
+from closebook.sources.folders import Location, output_folder
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
@@ -52,18 +53,19 @@ PAGES = {
     },
     "data_quality": {
         "refresh_cards": monitoring.refresh_status_cards,
-        "check_results": post_refresh_validation,
         "null_rates": monitoring.null_rates_by_field,
         "daily_load_counts": monitoring.daily_load_counts,
         "orphan_counts": monitoring.orphan_counts_by_path,
     },
 }
+# What the visuals tell apart within a month.
+REVENUE_DETAIL = ("division", "product_line", "channel", "currency_code")
+EXPENSE_DETAIL = ("department", "cost_center")
 
 
-def pages_store(spark: SparkSession, output_dir: str | None, user: User) -> Store:
+def pages_store(folder: Location, user: User) -> Store:
     """Each user's pages have a folder of their own, so that file permissions can keep them apart."""
-    name = "-".join(quote(part, safe="").replace("-", "%2D") for part in (user.role, user.username))
-    return Store(output_folder(spark, output_dir) / "pages" / name)
+    return Store(folder / "pages" / "+".join(quote(part, safe="") for part in (user.role, user.username)))
 
 
 def all_pages_refresh(
@@ -82,17 +84,22 @@ def all_pages_refresh(
     if user.role not in ROLES:
         raise PermissionError(f"the role {user.role!r} may not see the reports")
     warehouse = Warehouse.open(spark, source).sliced(user.scope).sliced(slicers or Slicers()).with_default_period()
-    store = pages_store(spark, output_dir, user)
+    folder = output_folder(spark, output_dir)
+    store = pages_store(folder, user)
+
+    def refresh(tables: Warehouse, page: str, visual: str, query: Callable) -> tuple[str, str, int]:
+        store.replace(visual, query(spark, tables))
+        return page, visual, store.read(visual).count()
+
     with store.root.scratch() as scratch:
-        revenue_sums, expense_sums = concurrently(
-            spark, [partial(revenue_mart, warehouse, scratch, ["channel"]), partial(expense_mart, warehouse, scratch)]
+        builds = (
+            partial(revenue_mart, warehouse, REVENUE_DETAIL, scratch),
+            partial(expense_mart, warehouse, EXPENSE_DETAIL, scratch),
         )
+        revenue_sums, expense_sums = concurrently(spark, builds)
         summed = warehouse.with_frames(revenue_mart=revenue_sums, expense_mart=expense_sums)
-
-        def refresh(page: str, visual: str) -> tuple[str, str, int]:
-            store.replace(visual, PAGES[page][visual](spark, summed))
-            return page, visual, store.read(visual).count()
-
-        written = concurrently(spark, [partial(refresh, page, visual) for page in PAGES for visual in PAGES[page]])
+        visuals = [("data_quality", "check_results", partial(check_results, folder=folder))]
+        visuals += [(page, visual, query) for page, queries in PAGES.items() for visual, query in queries.items()]
+        written = concurrently(spark, [partial(refresh, summed, *visual) for visual in visuals])
     store.commit()
     return local_rows(spark, written, "page string, visual string, row_count bigint")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import total_or_zero
 from closebook.jobs.validation import raise_alert
 from closebook.operators.marts import revenue_mart
-from closebook.operators.star import join_dimensions
 from closebook.plans.checks import repeated_transactions
-from closebook.plans.views import VIEW_PREFIX, VIEWS
+from closebook.plans.monitoring import orphan_counts_by_path
+from closebook.plans.views import REVENUE_GRAIN, VIEW_PREFIX, VIEWS
 from closebook.session import concurrently, local_rows, stacked
 from closebook.settings import utc_now
 from closebook.sources.folders import output_folder
@@ -90,7 +90,8 @@ def _logged_refresh(
     """Do the work on the views side by side with the key tests, and log the outcome, even if that is an error."""
 
     def orphans() -> int:
-        return join_dimensions(warehouse, warehouse.table("fact_revenue"), ["dim_division"], "left_anti").count()
+        counts = orphan_counts_by_path(warehouse.spark, warehouse, {"fact_revenue": ["dim_division"]})
+        return counts.first().orphan_count
 
     def repeats() -> int:
         return repeated_transactions(warehouse).count()
@@ -118,7 +119,7 @@ def _logged_refresh(
 def _build_revenue_tables(warehouse: Warehouse, store: Store) -> int:
     """Write the three revenue views from one scan of the fact."""
     with store.root.scratch() as scratch:
-        summed = warehouse.with_frames(revenue_mart=revenue_mart(warehouse, scratch))
+        summed = warehouse.with_frames(revenue_mart=revenue_mart(warehouse, [*REVENUE_GRAIN, "currency_code"], scratch))
         names = (name for name in VIEWS if name != "opex_variance")
         concurrently(warehouse.spark, [partial(store.replace, name, VIEWS[name](summed)) for name in names])
     return store.read("revenue_by_division").count()

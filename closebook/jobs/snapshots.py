@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import money, sums, total
-from closebook.functions.calendar import Months, clock_literal, open_month, parse_month
+from closebook.functions.calendar import Months, add_months, clock_literal, open_month, parse_month
 from closebook.functions.measures import governed_margin_pct
 from closebook.operators.star import expenses_by, revenue_lines
 from closebook.plans.views import REVENUE_GRAIN, revenue_by_division
@@ -54,24 +55,25 @@ def kpi_snapshot_backfill(spark: SparkSession, source: Source, output_dir: str |
     """
     warehouse = Warehouse.open(spark, source).unsliced()
     snapshots = Snapshots(output_folder(spark, output_dir) / "snapshots_at_close")
-    due = figures_at_close(warehouse).where(~F.col("month").isin(snapshots.final_months()))
+    due = figures_at_close(warehouse, skip=snapshots.final_months())
     snapshots.write_months(due, ["division"], provisional_from=warehouse.settings.open_month)
     return snapshots.read(snapshots.months(), due.schema)
 
 
-def figures_at_close(warehouse: Warehouse) -> DataFrame:
+def figures_at_close(warehouse: Warehouse, skip: Sequence[date] = ()) -> DataFrame:
     """Every month's figures by division, from just the lines that were loaded before that month closed.
 
-    One scan serves all months. Lines are summed by invoice month and by the first snapshot that saw
-    them, and each such sum is handed to the at most thirteen snapshots that look back on its month.
+    One scan serves all months but those to `skip`. Lines are summed by invoice month and by the first
+    snapshot that saw them, and each sum is handed to the at most thirteen snapshots that look back on it.
     """
     settings = warehouse.settings
-    months = Months(last=warehouse.report_month)
+    wanted = Months(last=warehouse.report_month).contain() & ~F.col("month").isin(list(skip))
     first_seen = F.greatest("month", open_month("_loaded_at", settings.close_day)).alias("first_seen")
-    lines = revenue_lines(warehouse, months).groupBy("division", "fiscal_year", "month", first_seen)
-    arrivals = lines.agg(*sums(["net_revenue", "cogs"])).withColumnRenamed("month", "invoiced")
+    lines = revenue_lines(warehouse, _months_to_read(skip, warehouse.report_month))
+    arrivals = lines.groupBy("division", "fiscal_year", F.col("month").alias("invoiced"), first_seen)
     snapshot_months = F.expr("explode(sequence(invoiced, add_months(invoiced, 12), INTERVAL 1 MONTH))")
-    seen = arrivals.withColumn("month", snapshot_months).where(F.expr("month >= first_seen") & months.contain())
+    seen = arrivals.agg(*sums(["net_revenue", "cogs"])).withColumn("month", snapshot_months)
+    seen = seen.where(F.expr("month >= first_seen") & wanted)
     age = F.months_between("month", "invoiced")
     same_year = F.col("fiscal_year") == settings.fiscal.columns("month")["fiscal_year"]
     figures = seen.groupBy("division", "month").agg(
@@ -87,3 +89,11 @@ def figures_at_close(warehouse: Warehouse) -> DataFrame:
         governed_margin_pct().alias("gross_margin_pct"),
         *("net_revenue_ytd", "net_revenue_r12m", "net_revenue_py"),
     )
+
+
+def _months_to_read(skip: Sequence[date], last: date) -> list[Months]:
+    """The months before the first skipped snapshot, and those from a year before the next one that is wanted."""
+    if not skip:
+        return [Months(last=last)]
+    next_wanted = next(month for month in Months(first=min(skip)) if month not in skip)
+    return [Months(last=add_months(min(skip), -1)), Months(next_wanted, last).reaching_back(12)]

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 from closebook.functions.calendar import clock_literal, hours_crossed
 from closebook.functions.measures import LACKS_AMOUNT
 from closebook.operators.star import join_dimensions
+from closebook.operators.versions import keep_greatest
 from closebook.plans import checks
 from closebook.plans.ledger import ledger_comparison
 from closebook.plans.monitoring import MONITORED_DAYS
 from closebook.session import concurrently, local_rows, stacked
-from closebook.sources.folders import materialize, output_folder
+from closebook.sources.folders import Location, materialize, output_folder
 from closebook.sources.logs import ALERT_LOG, FINDINGS_LOG, LEDGER_LOG, VALIDATION_LOG, Run
 from closebook.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
 
 ERRORED = -1
+REPLAYED = "replayed"
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,17 @@ def post_refresh_validation(spark: SparkSession, source: Source, output_dir: str
     return local_rows(spark, rows, "check_no int, check_name string, passed boolean, row_count bigint, detail string")
 
 
+def check_results(spark: SparkSession, source: Source, folder: Location) -> DataFrame:
+    """check_name, status and detail from the run date's latest validation, which is run now if the log has none."""
+    warehouse = Warehouse.open(spark, source)
+    today = f"CAST(run_time AS date) = DATE '{warehouse.settings.run_date}' AND detail <> '{REPLAYED}'"
+    if VALIDATION_LOG.read(folder).where(today).isEmpty():
+        post_refresh_validation(spark, warehouse, str(folder))
+    entries = VALIDATION_LOG.read(folder).where(today)
+    latest = keep_greatest(entries, ["check_name"], ["run_time", "run_id", "passed", "detail"])
+    return latest.selectExpr("check_name", "if(passed, 'pass', 'fail') AS status", "detail", "run_time")
+
+
 def validation_query_suite(
     spark: SparkSession, source: Source, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
@@ -193,7 +206,7 @@ def replayed_runs(warehouse: Warehouse, run_times: list[datetime]) -> DataFrame:
         ),
     )
     entries = passes.unpivot("run_time", [check.name for check in POST_REFRESH_CHECKS], "check_name", "passed")
-    return entries.withColumns({"row_count": F.when(F.col("passed"), 0), "detail": F.lit("replayed")})
+    return entries.withColumns({"row_count": F.when(F.col("passed"), 0), "detail": F.lit(REPLAYED)})
 
 
 def _describe(count: int, example: str | None) -> str:

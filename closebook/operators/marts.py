@@ -1,4 +1,8 @@
-"""Monthly sums that let many reports share one scan of each fact table."""
+"""Monthly sums that let many reports share one scan of each fact table.
+
+A warehouse that carries a mart serves from it every report that needs no finer grain, under any
+selection on the mart's columns. The other reports go on reading the fact table.
+"""
 
 from __future__ import annotations
 
@@ -8,26 +12,26 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.calendar import ALL_MONTHS
 from closebook.functions.measures import REVENUE_MEASURES
-from closebook.operators.star import expenses_by, revenue_by
+from closebook.operators.star import expense_filters, expenses_by, revenue_by, revenue_filters
 from closebook.sources.folders import Location, materialize
 from closebook.sources.warehouse import Warehouse
 
-PERIOD_KEYS = ("fiscal_year", "fiscal_quarter", "fiscal_month", "month")
-PRODUCT_KEYS = ("product_line", "therapeutic_class", "in_dim_product")
-CURRENCY_KEYS = ("currency_code", "in_dim_currency")
-
 
-def revenue_mart(warehouse: Warehouse, folder: Location | None = None, also_by: Sequence[str] = ()) -> DataFrame:
-    """All revenue by division, product line, currency and month, written below `folder`.
+def revenue_mart(warehouse: Warehouse, by: Sequence[str], folder: Location | None = None) -> DataFrame:
+    """All revenue by month, `by` and the columns being sliced on, for `Warehouse.with_frames(revenue_mart=...)`.
 
-    Given to `Warehouse.with_frames(revenue_mart=...)`, it serves every report that needs no finer
-    grain, under any selection. The other reports go on reading the fact table.
+    Lines with an unknown product or currency are kept and marked, since reports differ in which they need.
     """
-    keys = ("division", "region", *PRODUCT_KEYS, *CURRENCY_KEYS, *PERIOD_KEYS, *also_by)
-    return materialize(revenue_by(warehouse.unsliced(), keys, REVENUE_MEASURES, ALL_MONTHS, matching=()), folder)
+    keys = dict.fromkeys([*by, *revenue_filters(warehouse.selection), "in_dim_product", "in_dim_currency", "month"])
+    monthly = revenue_by(warehouse.unsliced(), list(keys), REVENUE_MEASURES, ALL_MONTHS, matching=())
+    return _written(warehouse, monthly, folder)
+
+
+def expense_mart(warehouse: Warehouse, by: Sequence[str], folder: Location | None = None) -> DataFrame:
+    """All expenses by month, `by` and the columns being sliced on, for `Warehouse.with_frames(expense_mart=...)`."""
+    keys = dict.fromkeys([*by, *expense_filters(warehouse.selection), "month"])
+    return _written(warehouse, expenses_by(warehouse.unsliced(), list(keys), ALL_MONTHS), folder)
 
 
-def expense_mart(warehouse: Warehouse, folder: Location | None = None) -> DataFrame:
-    """All expenses by cost center, category and month, for `Warehouse.with_frames(expense_mart=...)`."""
-    keys = ("cost_center", "department", "function_area", "expense_category", *PERIOD_KEYS)
-    return materialize(expenses_by(warehouse.unsliced(), keys, ALL_MONTHS), folder)
+def _written(warehouse: Warehouse, monthly: DataFrame, folder: Location | None) -> DataFrame:
+    return materialize(monthly.withColumns(warehouse.settings.fiscal.columns("month")), folder)

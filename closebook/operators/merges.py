@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.calendar import clock_literal
-from closebook.operators.joins import lookup
+from closebook.operators.joins import is_small, lookup
 from closebook.sources.folders import materialize
 from closebook.sources.store import Store
 
@@ -32,6 +32,11 @@ def in_partitions(rows: DataFrame, partition_by: str, values: Sequence) -> DataF
     return rows.where(listed | F.col(partition_by).isNull() if None in values else listed)
 
 
+def gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Rows laid out for a partitioned write: a small partition gets one file, and a large one many tasks."""
+    return rows.hint("rebalance", partition_by)
+
+
 def merge_months(store: Store, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
     """Merge rows into a table whose key includes `month`, and return the months that were rewritten.
 
@@ -41,7 +46,7 @@ def merge_months(store: Store, table: str, rows: DataFrame, combine: Callable[[D
     months = partitions_of(rows, "month")
     if table in store:
         rows = rows.unionByName(in_partitions(store.read(table), "month", months), allowMissingColumns=True)
-    store.replace_partitions(table, combine(rows), "month", months)
+    store.replace_partitions(table, gathered(combine(rows), "month"), "month", months)
     return months
 
 
@@ -57,21 +62,28 @@ def merge_keys(
     """Merge `changes`, one row per non-null key, into a table in which a key may lie in any partition.
 
     `resolve(matched, changes)` gets the stored rows that share a key with a change, and returns the
-    rows to keep in place of both. Partitions without a match are not rewritten, but only added to.
-    A table that is not stored yet starts as `initial`, which is merged on its way in.
+    rows to keep in place of both. A table that is not stored yet starts as `initial`, which is merged
+    on its way in.
+
+    A pass over the stored keys finds those that change. Partitions without one are only added to.
+    Most changes are new keys, so the keys found can usually be broadcast, and then the other rows of
+    their partitions are copied without a shuffle.
     """
     with store.root.scratch() as scratch:
         changes = materialize(changes, scratch)
-        changed_keys = changes.select(*keys)
+        found, touched, target = changes, [], initial
         if table in store:
             stored = store.read(table)
-            touched = partitions_of(lookup(stored, changed_keys, keys, "left_semi"), partition_by)
+            found = lookup(stored.select(*keys, partition_by), changes.select(*keys), keys, "left_semi")
+            found = materialize(found.distinct(), scratch)
+            touched = partitions_of(found, partition_by)
             target = in_partitions(stored, partition_by, touched)
-        else:
-            touched, target = [], initial
-        kept, matched = (lookup(target, changed_keys, keys, how) for how in ("left_anti", "left_semi"))
-        merged = kept.unionByName(resolve(matched, changes)).select(*target.columns)
-        store.replace_partitions(table, merged, partition_by, touched)
+        changing = found.select(*keys)
+        kept, matched = (lookup(target, changing, keys, how) for how in ("left_anti", "left_semi"))
+        if not is_small(changing):
+            kept = gathered(kept, partition_by)
+        merged = kept.unionByName(gathered(resolve(matched, changes), partition_by))
+        store.replace_partitions(table, merged.select(*target.columns), partition_by, touched)
 
 
 def pending_loads(store: Store, fact: DataFrame, stops: Sequence[datetime] = ()) -> Iterator[DataFrame]:

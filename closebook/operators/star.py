@@ -7,7 +7,7 @@ up in its dimensions and summed before the first shuffle; what follows works on
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -65,7 +65,7 @@ def revenue_lines(
     `months` defaults to the selected period. `attributes` are further dimension columns to look up;
     they are null where the line's code is unknown.
     """
-    selected = revenue_selection(warehouse.selection)
+    selected = revenue_filters(warehouse.selection)
     lines = reportable_revenue(warehouse, months or warehouse.period)
     lines = join_dimensions(warehouse, lines, ["dim_division", *matching])
     optional = [
@@ -86,7 +86,7 @@ def revenue_by(
 ) -> DataFrame:
     """Sums of `revenue_lines` by any of their own or their dimensions' columns."""
     months = months or warehouse.period
-    selected = revenue_selection(warehouse.selection)
+    selected = revenue_filters(warehouse.selection)
     needed = {*keys, *selected}
     mart = warehouse.frames.get(REVENUE_MART)
     if mart is not None and needed <= set(mart.columns):
@@ -108,16 +108,15 @@ def expenses_by(
     Expenses belong to no division, so the revenue slicers and a division head's role do not narrow them.
     """
     months = months or warehouse.period
-    needed = {*keys, *expense_selection(warehouse.selection)}
-    if warehouse.selection.excluded_categories:
-        needed.add("expense_category")
+    selected = expense_filters(warehouse.selection)
+    needed = {*keys, *selected}
     mart = warehouse.frames.get(EXPENSE_MART)
     if mart is not None and needed <= set(mart.columns):
         rows = mart.where(months.contain())
     else:
         rows = reportable_expenses(warehouse, months)
         rows = join_for_sums(warehouse, rows, "dim_cost_center", "inner", needed, EXPENSE_MEASURES)
-    return keep_selected_expenses(rows, warehouse.selection).groupBy(*keys).agg(*sums(EXPENSE_MEASURES, empty_as_zero))
+    return keep_selected(rows, selected).groupBy(*keys).agg(*sums(EXPENSE_MEASURES, empty_as_zero))
 
 
 def join_for_sums(
@@ -135,27 +134,26 @@ def join_for_sums(
     return rows.groupBy(*own_keys).agg(*sums(measures)).join(table, key, how)
 
 
-def revenue_selection(slicers: Slicers) -> dict[str, Sequence[str]]:
-    chosen = {"division": slicers.divisions, "product_line": slicers.product_lines, "channel": slicers.channels}
-    return {column: values for column, values in chosen.items() if values is not None}
+def revenue_filters(slicers: Slicers) -> dict[str, Column]:
+    """The conditions that the slicers put on invoice lines, by the column that each one reads."""
+    return _one_of(division=slicers.divisions, product_line=slicers.product_lines, channel=slicers.channels)
 
 
-def expense_selection(slicers: Slicers) -> dict[str, Sequence[str]]:
-    chosen = {"department": slicers.departments, "expense_category": slicers.expense_categories}
-    return {column: values for column, values in chosen.items() if values is not None}
+def expense_filters(slicers: Slicers) -> dict[str, Column]:
+    """The same for expenses. Leaving a category out keeps the rows that have no category."""
+    filters = _one_of(department=slicers.departments, expense_category=slicers.expense_categories)
+    if slicers.excluded_categories:
+        excluded = F.col("expense_category").isin(list(slicers.excluded_categories)).eqNullSafe(True)
+        filters["expense_category"] = ~excluded & filters.get("expense_category", True)
+    return filters
 
 
-def keep_selected(rows: DataFrame, selected: dict[str, Sequence[str]]) -> DataFrame:
-    for column, values in selected.items():
-        rows = rows.where(F.col(column).isin(list(values)))
-    return rows
+def keep_selected(rows: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
+    return rows.where(reduce(operator.and_, filters.values())) if filters else rows
 
 
-def keep_selected_expenses(rows: DataFrame, slicers: Slicers) -> DataFrame:
-    """Apply the expense slicers. Leaving a category out keeps the rows that have no category."""
-    for category in slicers.excluded_categories:
-        rows = rows.where(~F.col("expense_category").eqNullSafe(category))
-    return keep_selected(rows, expense_selection(slicers))
+def _one_of(**chosen: Sequence[str] | None) -> dict[str, Column]:
+    return {name: F.col(name).isin(list(values)) for name, values in chosen.items() if values is not None}
 
 
 def _with_measures(rows: DataFrame, measures: dict[str, str]) -> DataFrame:

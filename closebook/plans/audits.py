@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import difference, ratio, sums, total_or_zero
+from closebook.functions.amounts import difference, ratio, sums, total, total_or_zero
 from closebook.functions.calendar import open_month
 from closebook.functions.measures import LACKS_AMOUNT, NET_AMOUNT
-from closebook.operators.joins import broadcast_if_small
 from closebook.operators.star import join_dimensions, revenue_by, revenue_lines
 from closebook.operators.versions import keep_greatest
 from closebook.session import stacked
@@ -18,22 +17,12 @@ from closebook.sources.warehouse import Source, Warehouse
 
 
 def unmapped_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """The work list for master data: every code that fact rows use and its dimension lacks, null included."""
-    warehouse = Warehouse.open(spark, source)
+    """The work list for master data: every code that fact rows use and its dimension lacks, null included.
 
-    def unmapped(fact: str, dimension: str) -> DataFrame:
-        key = key_of(dimension)
-        uses = warehouse.table(fact).groupBy(key)
-        used = uses.agg(
-            F.count("*").alias("orphan_count"),
-            F.min("_loaded_at").alias("first_loaded_at"),
-            F.max("_loaded_at").alias("last_loaded_at"),
-        )
-        unknown = used.join(broadcast_if_small(warehouse.table(dimension)), key, "left_anti")
-        named = {"join_path": F.lit(join_path(fact, dimension)), "code": F.col(key).cast("string")}
-        return unknown.withColumns(named).drop(key)
-
-    codes = materialize(stacked(unmapped(fact, name) for fact, names in DIMENSIONS.items() for name in names))
+    Each fact is read once. Its codes are counted first, so only distinct codes are looked up.
+    """
+    warehouse = Warehouse.open(spark, source)
+    codes = materialize(stacked(_unknown_codes(warehouse, fact) for fact in DIMENSIONS))
     # A window would bring all of a path's codes into one task. The totals are one row for each path.
     paths = codes.groupBy("join_path").agg(F.sum("orphan_count").alias("path_orphans"))
     return codes.join(F.broadcast(paths), "join_path").select(
@@ -91,31 +80,40 @@ def snapshot_restatement_audit(spark: SparkSession, source: Source) -> DataFrame
     as reloaded lines.
     """
     warehouse = Warehouse.open(spark, source).unsliced()
-    keys = ["division", "month"]
-    lines = revenue_lines(warehouse)
+    keys, measures = ["division", "month"], ["net_revenue", "returns", "line_count"]
     is_late = F.col("month") < open_month("_loaded_at", warehouse.settings.close_day)
-    monthly = lines.groupBy(*keys, is_late.alias("is_late")).agg(*sums(["net_revenue", "returns", "line_count"]))
-    both = stacked([monthly, _first_loads(warehouse, lines.where(is_late))])
-    late = F.col("is_late")
-    return both.groupBy(*keys).agg(
+    # Lines that were in time lose their identity, and so add up to one row before the shuffle.
+    lines = revenue_lines(warehouse).withColumns(
+        {name: F.when(is_late, F.col(name)) for name in ("transaction_id", "_loaded_at")}
+    )
+    # Only an id's earliest load in a month can be new, so even the most repeated id has few rows in the join.
+    loads = lines.groupBy(*keys, "transaction_id", "_loaded_at").agg(*sums(measures))
+    earliest = F.min(F.struct("_loaded_at", "net_revenue", "returns")).alias("earliest")
+    ids = loads.groupBy(*keys, "transaction_id").agg(*sums(measures), earliest)
+    first_seen = warehouse.table("fact_revenue").groupBy("transaction_id").agg(F.min("_loaded_at").alias("first_seen"))
+    late, new = F.expr("transaction_id IS NOT NULL"), F.expr("earliest._loaded_at <= first_seen")
+    months = ids.join(first_seen, "transaction_id", "left").groupBy(*keys)
+    return months.agg(
         total_or_zero("net_revenue", ~late).alias("net_at_close"),
-        total_or_zero("new_net").alias("late_new_net"),
-        difference(total_or_zero("net_revenue", late), F.sum("new_net")).alias("reloaded_net"),
+        total_or_zero("earliest.net_revenue", new).alias("late_new_net"),
+        difference(total("net_revenue", late), total("earliest.net_revenue", new)).alias("reloaded_net"),
         total_or_zero("net_revenue").alias("net_now"),
-        difference(total_or_zero("returns", late), F.sum("new_returns")).alias("reloaded_returns"),
-        F.expr("sum(if(is_late, line_count, 0)) AS late_lines"),
+        difference(total("returns", late), total("earliest.returns", new)).alias("reloaded_returns"),
+        F.sum(F.when(late, F.col("line_count")).otherwise(0)).alias("late_lines"),
     )
 
 
-def _first_loads(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """new_net and new_returns of those `lines` that came with the very first load of their id.
+def _unknown_codes(warehouse: Warehouse, fact: str) -> DataFrame:
+    def codes(*dimensions: str) -> str:
+        pairs = ", ".join(f"'{join_path(fact, name)}', CAST({key_of(name)} AS string)" for name in dimensions)
+        return f"stack({len(dimensions)}, {pairs}) AS (join_path, code)"
 
-    Only an id's earliest load in a division and month can be that. Reducing to it first leaves even
-    the most repeated id a few rows in the join.
-    """
-    cell = ["transaction_id", "division", "month"]
-    loads = lines.groupBy(*cell, "_loaded_at").agg(*sums(["net_revenue", "returns"]))
-    earliest = loads.groupBy(*cell).agg(F.min(F.struct("_loaded_at", "net_revenue", "returns")).alias("load"))
-    first_seen = warehouse.table("fact_revenue").groupBy("transaction_id").agg(F.min("_loaded_at").alias("first_seen"))
-    new = earliest.join(first_seen, "transaction_id").where("load._loaded_at <= first_seen")
-    return new.selectExpr("division", "month", "load.net_revenue AS new_net", "load.returns AS new_returns")
+    uses = warehouse.table(fact).selectExpr(codes(*DIMENSIONS[fact]), "_loaded_at").groupBy("join_path", "code")
+    used = uses.agg(
+        F.count("*").alias("orphan_count"),
+        F.min("_loaded_at").alias("first_loaded_at"),
+        F.max("_loaded_at").alias("last_loaded_at"),
+    )
+    known = stacked(warehouse.table(name).selectExpr(codes(name), "true AS known") for name in DIMENSIONS[fact])
+    # Spark would move an anti join below the aggregation, and so look up every row.
+    return used.join(known, ["join_path", "code"], "left").where("known IS NULL").drop("known")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.amounts import difference, sums
-from closebook.operators.star import expenses_by, join_for_sums, keep_selected_expenses
+from closebook.operators.star import expense_filters, expenses_by, join_for_sums, keep_selected
 from closebook.operators.versions import EXPENSE_CELL, approved_plan_lines, latest_plan, original_amount
 from closebook.session import stacked
 from closebook.sources.warehouse import Source, Warehouse
@@ -22,7 +22,7 @@ def original_vs_reforecast_budget(spark: SparkSession, source: Source) -> DataFr
     cells = latest_plan(lines, EXPENSE_CELL, original_budget=original_amount())
     cells = cells.withColumnRenamed("amount", "latest_budget")
     planned = join_for_sums(warehouse, cells, "dim_cost_center", "inner", EXPENSE_CELL, budgets)
-    planned = keep_selected_expenses(planned, warehouse.selection).select(*keys, *budgets)
+    planned = keep_selected(planned, expense_filters(warehouse.selection)).select(*keys, *budgets)
     both = stacked([expenses_by(warehouse, keys), planned])
     monthly = both.groupBy(*keys).agg(*sums(["actual"], empty_as_zero=True), *sums(budgets))
     return monthly.where("latest_budget IS NOT NULL").withColumns(

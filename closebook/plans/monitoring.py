@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import deviates, exceeds, ratio
 from closebook.functions.calendar import date_literal
-from closebook.operators.star import join_dimensions
+from closebook.operators.joins import broadcast_if_small
+from closebook.operators.star import dimension
 from closebook.session import one_row, stacked
-from closebook.sources.schemas import LOADED_FACTS, REQUIRED_DIMENSIONS, SCHEMAS, join_path
+from closebook.sources.schemas import LOADED_FACTS, REQUIRED_DIMENSIONS, SCHEMAS, join_path, key_of
 from closebook.sources.warehouse import Source, Warehouse
 
 MONITORED_DAYS = 30
@@ -22,10 +23,10 @@ def per_fact(warehouse: Warehouse, facts: Sequence[str], *aggregates: Column) ->
     return stacked(warehouse.table(fact).agg(F.lit(fact).alias("table_name"), *aggregates) for fact in facts)
 
 
-def tally(rows: DataFrame, conditions: Mapping[str, str], label: str, count: str) -> DataFrame:
+def tally(rows: DataFrame, conditions: Mapping[str, str], label: str, count: str, weight: str = "1") -> DataFrame:
     """For each labeled SQL condition, how many of the rows meet it and the row_count of all, from one pass."""
-    counts = F.expr(f"array({', '.join(f'count_if({condition})' for condition in conditions.values())})")
-    totals = rows.agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(conditions)), counts).alias("met"))
+    every, *met = (F.expr(f"coalesce(sum(if({test}, {weight}, 0)), 0)") for test in ("true", *conditions.values()))
+    totals = rows.agg(every.alias("row_count"), F.map_from_arrays(F.lit(list(conditions)), F.array(*met)).alias("met"))
     return totals.select(F.explode("met").alias(label, count), "row_count").select(label, "row_count", count)
 
 
@@ -67,9 +68,11 @@ def orphan_counts_by_path(
     warehouse = Warehouse.open(spark, source)
 
     def orphans_in(fact: str) -> DataFrame:
-        looked_up = join_dimensions(warehouse, warehouse.table(fact), paths[fact], "left")
+        codes = warehouse.table(fact).groupBy(*map(key_of, paths[fact])).agg(F.count("*").alias("uses"))
+        for name in paths[fact]:
+            codes = codes.join(broadcast_if_small(dimension(warehouse, name)), key_of(name), "left")
         unmatched = {join_path(fact, name): f"in_{name} IS NULL" for name in paths[fact]}
-        return tally(looked_up, unmatched, "join_path", "orphan_count")
+        return tally(codes, unmatched, "join_path", "orphan_count", weight="uses")
 
     return stacked(map(orphans_in, paths)).withColumn("orphan_rate", ratio("orphan_count", "row_count"))
 

@@ -68,14 +68,11 @@ class Store:
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Iterable[date | int | None]
     ) -> None:
-        """Take the partitions of `values` out of the table and add `rows`, whichever partitions they fall in.
-
-        The rows are rebalanced, so small partitions get one file and a large one is split over many tasks.
-        """
+        """Take the partitions of `values` out of the table and add `rows`, whichever partitions they fall in."""
         replaced = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in values}
         earlier = self._tables[name]["folders"] if name in self else []
         kept = [folder for folder in earlier if folder.rpartition("/")[2] not in replaced]
-        self._write(name, rows.hint("rebalance", partition_by), partition_by, kept)
+        self._write(name, rows, partition_by, kept)
 
     def commit(self) -> None:
         """Make all changes and the notes visible together."""
@@ -85,12 +82,15 @@ class Store:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses, for a retention policy to act on while no job is writing."""
-        return [
-            str(self.root / name / write)
-            for name, table in self._tables.items()
-            for write in (self.root / name).names()
-            if not any(folder.partition("/")[0] == write for folder in table["folders"])
-        ]
+        unused = []
+        for name, table in self._tables.items():
+            current = set(table["folders"])
+            partly_current = {folder.partition("/")[0] for folder in current} - current
+            for write in (self.root / name).names():
+                parts = (self.root / name / write).names() if write in partly_current else []
+                folders = [f"{write}/{part}" for part in parts] or [write]
+                unused += [str(self.root / name / folder) for folder in folders if folder not in current]
+        return unused
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
         target = (self.root / name).fresh(f"write=v{self.version + 1}")

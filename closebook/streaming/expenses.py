@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import total_or_zero
 from closebook.functions.measures import GREEN, budget_status, variance_columns
 from closebook.jobs.expenses import EXPENSE_CELLS, upsert_expense_cells
-from closebook.operators.merges import in_partitions
+from closebook.operators.merges import gathered, in_partitions
 from closebook.operators.star import join_dimensions, reportable_expenses
-from closebook.sources.folders import output_folder
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
-from closebook.streaming.sink import keep_current
+from closebook.streaming.sink import keep_current, stream_folder
 
 BUDGET_ALERTS = "budget_alerts"
 
@@ -38,7 +37,8 @@ def stream_opex_budget_status(
         rated = centers.withColumns(
             {"variance_pct": variance_columns()["variance_pct"], "status": budget_status(warehouse.settings.thresholds)}
         )
-        store.replace_partitions(BUDGET_ALERTS, rated.where(F.col("status") != GREEN), "month", months)
+        alerts = rated.where(F.col("status") != GREEN)
+        store.replace_partitions(BUDGET_ALERTS, gathered(alerts, "month"), "month", months)
 
-    root = output_folder(spark, output_dir) / "streams" / BUDGET_ALERTS
-    return keep_current(warehouse.stream("fact_opex"), root, apply, interval=interval).read(BUDGET_ALERTS)
+    root = stream_folder(spark, output_dir, BUDGET_ALERTS)
+    return keep_current(warehouse.stream("fact_opex"), root, apply, interval).read(BUDGET_ALERTS)

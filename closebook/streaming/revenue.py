@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from closebook.functions.calendar import hour_start, open_month
 from closebook.functions.measures import LACKS_AMOUNT, governed_margin_pct
-from closebook.operators.merges import invoice_month, merge_keys
+from closebook.operators.merges import gathered, invoice_month, merge_keys
 from closebook.operators.star import join_dimensions, revenue_by
 from closebook.operators.versions import keep_greatest
-from closebook.sources.folders import Location, output_folder
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
-from closebook.streaming.sink import keep_current
+from closebook.streaming.sink import keep_aggregate, keep_current, stream_folder
 
 REVENUE_TOTALS, HOURLY_LOADS, LATEST_LINES = "revenue_totals", "hourly_loads", "latest_lines"
 LINE_COLUMNS = tuple(SCHEMAS["fact_revenue"])
@@ -34,7 +33,7 @@ def stream_revenue_totals(
     live = warehouse.with_frames(fact_revenue=warehouse.stream("fact_revenue"))
     measures = ["line_count", "gross_revenue", "returns", "net_revenue", "cogs", "units_sold"]
     totals = revenue_by(live, ["division", "month"], measures).withColumn("gross_margin_pct", governed_margin_pct())
-    return _keep_aggregate(totals, output_folder(spark, output_dir), REVENUE_TOTALS, interval)
+    return keep_aggregate(totals, stream_folder(spark, output_dir, REVENUE_TOTALS), REVENUE_TOTALS, interval)
 
 
 def stream_load_monitor(
@@ -52,7 +51,7 @@ def stream_load_monitor(
         F.count_if(F.col("month") < open_month("_loaded_at", warehouse.settings.close_day)).alias("late_rows"),
     )
     flagged = hours.withColumn("alert", F.expr("orphan_divisions + orphan_products + null_amounts > 0"))
-    return _keep_aggregate(flagged, output_folder(spark, output_dir), HOURLY_LOADS, interval)
+    return keep_aggregate(flagged, stream_folder(spark, output_dir, HOURLY_LOADS), HOURLY_LOADS, interval)
 
 
 def stream_latest_invoice_lines(
@@ -63,8 +62,8 @@ def stream_latest_invoice_lines(
     There are too many ids to hold as streaming state, so each batch is merged into the stored table.
     """
     lines = Warehouse.open(spark, source).stream("fact_revenue").withColumn("versions", F.lit(1).cast("bigint"))
-    root = output_folder(spark, output_dir) / "streams" / LATEST_LINES
-    return keep_current(lines, root, _upsert_lines, interval=interval).read(LATEST_LINES).drop("invoice_month")
+    root = stream_folder(spark, output_dir, LATEST_LINES)
+    return keep_current(lines, root, _upsert_lines, interval).read(LATEST_LINES).drop("invoice_month")
 
 
 def _upsert_lines(store: Store, batch: DataFrame) -> None:
@@ -78,11 +77,4 @@ def _upsert_lines(store: Store, batch: DataFrame) -> None:
     if LATEST_LINES in store:
         merge_keys(store, LATEST_LINES, latest(batch), ["transaction_id"], "invoice_month", resolve)
     else:
-        store.replace_partitions(LATEST_LINES, latest(batch), "invoice_month", [])
-
-
-def _keep_aggregate(aggregate: DataFrame, folder: Location, table: str, interval: str | None) -> DataFrame:
-    def replace(store: Store, result: DataFrame) -> None:
-        store.replace(table, result)
-
-    return keep_current(aggregate, folder / "streams" / table, replace, "complete", interval).read(table)
+        store.replace(LATEST_LINES, gathered(latest(batch), "invoice_month"), "invoice_month")

@@ -1,47 +1,65 @@
-"""Applying a stream's batches to stored tables exactly once."""
+"""Applying a stream's batches to stored tables exactly once.
+
+Without an `interval`, such as '1 minute', a stream takes in the files that are there and ends. Spark's
+checkpoint lies beside the tables and says which files were read. After a stop Spark may hand over the
+last batch again, so the batch's number is committed together with its changes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from closebook.session import no_rows
-from closebook.sources.folders import Location
+from closebook.session import configured, no_rows
+from closebook.sources.folders import Location, output_folder
 from closebook.sources.store import Store
 
+# A stream keeps for good the number of state partitions that it first started with, and writes a file
+# for each in every batch. The cluster's number of shuffle partitions is far too many for a small aggregate.
+STATE_PARTITIONS = 4
+
+
+def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> Location:
+    return output_folder(spark, output_dir) / "streams" / name
+
 
 def keep_current(
     stream: DataFrame,
     root: Location,
     apply: Callable[[Store, DataFrame], None],
-    output_mode: str = "append",
     interval: str | None = None,
+    is_aggregate: bool = False,
 ) -> Store:
-    """Run a stream, let `apply` change the store with each batch, and return the store as the stream left it.
-
-    Without an `interval`, such as '1 minute', the stream takes in the files that are there and ends.
-    Spark's checkpoint lies beside the tables and says which files were read. After a stop Spark may
-    hand over the last batch again, so the batch's number is committed with its changes and a batch
-    that was already applied is skipped.
-    """
+    """Run a stream, let `apply` change the store with each batch, and return the store as the stream left it."""
+    store = Store(root)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(Location(batch.sparkSession, str(root)))
         applied = store.notes.get("batch_id", -1)
-        if batch_id < applied:
-            raise RuntimeError(f"the checkpoint in {root} is behind its tables, so rows would be applied twice")
-        # A stateful query must compute every batch, and its complete result can be stored any number of times.
-        if batch_id > applied or output_mode == "complete":
+        # An aggregate has to be computed to update its state, and its whole result can be stored twice.
+        if batch_id > applied or is_aggregate:
             apply(store, batch)
             store.notes["batch_id"] = batch_id
             store.commit()
 
+    checkpoint = root / "checkpoint"
+    if "batch_id" in store.notes and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files the tables have taken in")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
-    writer.option("checkpointLocation", str(root / "checkpoint")).start().awaitTermination()
-    store = Store(root)
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    with configured(root.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)} if is_aggregate else {}):
+        query = writer.start(outputMode="complete" if is_aggregate else "append", checkpointLocation=str(checkpoint))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if store.version == 0:
         apply(store, no_rows(root.spark, stream.schema))
         store.commit()
-    return store
+    return Store(root)
+
+
+def keep_aggregate(aggregate: DataFrame, root: Location, table: str, interval: str | None = None) -> DataFrame:
+    """Store the whole result of a small streaming aggregation after each batch, and return the last."""
+    store = keep_current(aggregate, root, lambda store, rows: store.replace(table, rows), interval, is_aggregate=True)
+    return store.read(table)

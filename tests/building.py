@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -13,7 +12,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pandas.tseries.holiday import USFederalHolidayCalendar
-from pyspark.sql import SparkSession
 
 from closebook.sources.schemas import SCHEMAS
 
@@ -82,6 +80,16 @@ def landed_file(feed: str, texts: Sequence[str], received_at: datetime = datetim
     return rows_for("landing_lines", *((next(_serial), feed, name, no, text, received_at) for no, text in numbered))
 
 
+def clean_facts() -> dict[str, list[dict]]:
+    """Facts that pass every check: two loads of one size, and a budget for all months since fiscal 2026 began."""
+    loads = {"K1": THIS_MORNING - timedelta(days=1), "K2": THIS_MORNING}
+    months = [year * 10000 + month * 100 + 1 for year in (2025, 2026) for month in range(1, 13)]
+    return {
+        "fact_revenue": [line(_loaded_at=at) for at in loads.values()],
+        "fact_opex": [expense(day, cost_center_id=key, _loaded_at=loads[key]) for key in loads for day in months],
+    }
+
+
 @cache
 def calendar(first_year: int = 2024, last_year: int = 2028) -> list[dict]:
     """The date dimension, worked out without the library and with pandas' list of holidays."""
@@ -120,18 +128,3 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> Path:
         for part in range(files):
             add_file(folder, table, rows[part::files])
     return folder
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

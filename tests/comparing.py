@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -24,6 +25,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def values(frame: DataFrame, *columns: str) -> list:
+    """Some columns of a result in sorted order, with money as floats so that they are short to write down."""
+    rows = [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows_of(frame.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def assert_same_result(actual: DataFrame, expected: DataFrame) -> None:
+    assert actual.dtypes == expected.dtypes
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
 def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -> None:
     """The same rows in any order. Doubles may differ by rounding; everything else, money included, is exact."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from closebook import Warehouse
 from closebook.operators.joins import BROADCAST_LIMIT_SETTING
-from closebook.session import build_session
-from tests.building import CLEAN_DIMENSIONS, configured, write_tables
+from closebook.session import build_session, configured
+from closebook.sources.store import Store
+from tests.building import CLEAN_DIMENSIONS, write_tables
 from tests.dirty import dirty_tables
 
 
@@ -71,3 +74,23 @@ def without_broadcasts(spark):
     """Treat every table as too large to broadcast."""
     with configured(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def stopped_at_commit():
+    """Within the block, a job dies after it has written its files for the given commit, just before making it."""
+
+    @contextmanager
+    def stopped(number: int = 1):
+        commit, attempts = Store.commit, count(1)
+
+        def failing(store: Store) -> None:
+            if next(attempts) == number:
+                raise OSError("stopped for the test")
+            commit(store)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Store, "commit", failing)
+            yield
+
+    return stopped
