@@ -106,7 +106,7 @@ def calendar(first_year: int = 2024, last_year: int = 2028) -> list[dict]:
 
 
 def add_file(folder: Path | str, table: str, rows: Sequence[Mapping]) -> None:
-    """Add a Parquet file to a table's folder, as a load does."""
+    """Add a Parquet file to a table's folder as a load does, so that it appears whole."""
     assert all(row.keys() == SCHEMAS[table].keys() for row in rows)
     columns = {}
     for name, data_type in SCHEMAS[table].items():
@@ -116,7 +116,8 @@ def add_file(folder: Path | str, table: str, rows: Sequence[Mapping]) -> None:
         columns[name] = pa.array(values, ARROW_TYPES[data_type])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(exist_ok=True)
-    pq.write_table(pa.table(columns), path / f"part-{next(_serial)}.parquet")
+    pq.write_table(pa.table(columns), path / "_arriving")
+    (path / "_arriving").rename(path / f"part-{next(_serial)}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> Path:

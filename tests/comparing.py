@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from closebook.definitions import sql_definition
 from closebook.sources.schemas import SCHEMAS
 
 
@@ -51,6 +52,10 @@ def assert_matches_sql(frame: DataFrame, folder: Path, statement: str) -> None:
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def assert_matches_definition(frame: DataFrame, query: Callable, folder: Path) -> None:
+    assert_matches_sql(frame, folder, sql_definition(query))
+
+
 def _equal(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)

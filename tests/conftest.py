@@ -10,6 +10,7 @@ import pytest
 from closebook import Warehouse
 from closebook.operators.joins import BROADCAST_LIMIT_SETTING
 from closebook.session import build_session, configured
+from closebook.sources.folders import Location
 from closebook.sources.store import Store
 from tests.building import CLEAN_DIMENSIONS, write_tables
 from tests.dirty import dirty_tables
@@ -76,18 +77,32 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request):
+    if request.param == "shuffle":
+        request.getfixturevalue("without_broadcasts")
+
+
+@pytest.fixture
+def logged(spark, output):
+    """Read one of the logs in the output folder."""
+    return lambda log: log.read(Location(spark, output))
+
+
 @pytest.fixture
 def stopped_at_commit():
-    """Within the block, a job dies after it has written its files for the given commit, just before making it."""
+    """Within the block, a job dies at its n-th commit: with the files written, and the commit `made` or not."""
 
     @contextmanager
-    def stopped(number: int = 1):
+    def stopped(number: int = 1, made: bool = False):
         commit, attempts = Store.commit, count(1)
 
         def failing(store: Store) -> None:
-            if next(attempts) == number:
+            stops = next(attempts) == number
+            if made or not stops:
+                commit(store)
+            if stops:
                 raise OSError("stopped for the test")
-            commit(store)
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
             patch.setattr(Store, "commit", failing)

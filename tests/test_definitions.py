@@ -3,8 +3,8 @@
 import pytest
 
 from closebook.catalog import QUERIES
-from closebook.definitions import definition_file, sql_definition
-from tests.comparing import assert_matches_sql
+from closebook.definitions import definition_file
+from tests.comparing import assert_matches_definition
 
 DEFINED = [query for query in QUERIES if definition_file(query).is_file()]
 
@@ -13,7 +13,7 @@ DEFINED = [query for query in QUERIES if definition_file(query).is_file()]
 @pytest.mark.parametrize("query", DEFINED)
 def test_query_matches_its_definition(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, sql_definition(query))
+    assert_matches_definition(query(spark, folder), query, folder)
 
 
 def test_only_estimates_and_free_text_go_without_a_definition():
