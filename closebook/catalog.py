@@ -47,12 +47,14 @@ REPORTS = (
     revenue.drill_through_monthly,
     customers.channel_revenue_yoy,
     customers.top_customers,
+    customers.customer_mix_bridge,
     customers.customer_product_drill,
     customers.approx_active_customers,
     margin.margin_cards,
     margin.margin_hierarchy_rollup,
     margin.margin_trend_top_divisions,
     margin.division_margin_scatter,
+    margin.margin_mix_shift,
     expenses.opex_measures_by_cost_center,
     expenses.opex_hierarchy_rollup,
     expenses.top_cost_centers_by_variance_pct,
@@ -74,6 +76,7 @@ REPORTS = (
     currency.fx_rate_coverage,
     pricing.approx_unit_price_quantiles,
     pricing.price_elasticity_by_line,
+    forecast.revenue_outlook_vs_plan,
     forecast.revenue_forecast_backtest,
 )
 

@@ -121,7 +121,10 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _settings(options: Namespace) -> Settings:
     """The run time is the option's, else that of the user's own settings file, else the clock's."""
-    settings = Settings.load(options.settings) if "settings" in options else replace(Settings.load(), run_time=utc_now())
+    if "settings" in options:
+        settings = Settings.load(options.settings)
+    else:
+        settings = replace(Settings.load(), run_time=utc_now())
     return replace(settings, run_time=options.run_time) if "run_time" in options else settings
 
 

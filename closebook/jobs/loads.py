@@ -100,13 +100,12 @@ def _take_in(warehouse: Warehouse, store: Store, feed: Feed, apply: Callable[[Da
         landed = lookup(landed, store.read(LOADED_FILES), ["file_name"], "left_anti")
         if landed.isEmpty():
             return
-    headers = landed.where("line_no = 1").select("file_name", "received_at")
     concurrently(
         warehouse.spark,
         [
             lambda: apply(feed.accepted(landed)),
             lambda: store.append(QUARANTINE, feed.rejected(landed)),
-            lambda: store.append(LOADED_FILES, headers),
+            lambda: store.append(LOADED_FILES, feed.files(landed)),
         ],
     )
     store.commit()

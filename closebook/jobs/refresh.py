@@ -17,7 +17,7 @@ from closebook.plans.monitoring import orphan_counts_by_path
 from closebook.plans.views import REVENUE_GRAIN, VIEW_PREFIX, VIEWS
 from closebook.session import concurrently, local_rows, stacked
 from closebook.settings import utc_now
-from closebook.sources.folders import output_folder
+from closebook.sources.folders import Location, output_folder
 from closebook.sources.logs import REFRESH_LOG, Run
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
@@ -135,7 +135,7 @@ def _publish(store: Store, name: str, schema: str | None) -> DataFrame:
     spark, table = store.root.spark, store.read(name)
     table.createOrReplaceTempView(VIEW_PREFIX + name)
     if schema:
-        (folder,) = store.folders(name)
+        (folder,) = (Location(spark, path).uri() for path in store.folders(name))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
         spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{VIEW_PREFIX}{name} AS SELECT * FROM parquet.`{folder}`")
     return table

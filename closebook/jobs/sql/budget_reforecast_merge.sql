@@ -1,9 +1,11 @@
 WITH loaded AS (
-    SELECT cost_center_id, expense_category, month, sum(actual_amount) AS actual_amount, sum(budget_amount) AS previous_budget
+    SELECT cost_center_id, expense_category, month, sum(actual_amount) AS actual_amount,
+        sum(budget_amount) AS previous_budget
     FROM dated_expenses
     GROUP BY ALL
 ), winners AS (
-    SELECT DISTINCT ON (cost_center_id, expense_category, month) cost_center_id, expense_category, month, version_no, amount
+    SELECT DISTINCT ON (cost_center_id, expense_category, month) cost_center_id, expense_category, month, version_no,
+        amount
     FROM approved_plans
     WHERE plan_kind = 'opex'
     ORDER BY version_no DESC, plan_line_id DESC

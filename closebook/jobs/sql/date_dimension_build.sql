@@ -1,7 +1,8 @@
 WITH years AS (
     SELECT unnest(range(year(max(calendar_date)) + 1, year(max(calendar_date)) + 6)) AS number FROM dim_date
 ), days AS (
-    SELECT unnest(generate_series(make_date(number, 1, 1), make_date(number, 12, 31), INTERVAL 1 DAY))::DATE AS d FROM years
+    SELECT unnest(generate_series(make_date(number, 1, 1), make_date(number, 12, 31), INTERVAL 1 DAY))::DATE AS d
+    FROM years
 ), fixed AS (
     SELECT unnest([
         make_date(number, 1, 1), make_date(number, 6, 19), make_date(number, 7, 4), make_date(number, 11, 11),

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT unnest(generate_series(TIMESTAMP '2026-11-10 06:00:00', TIMESTAMP '2026-12-09 06:00:00', INTERVAL 1 DAY)) AS run_time
+    SELECT unnest(generate_series(TIMESTAMP '2026-11-10 06:00:00', TIMESTAMP '2026-12-09 06:00:00', INTERVAL 1 DAY))
+        AS run_time
 ), results AS (
     SELECT run_time, count(*) FILTER (_loaded_at >= run_time::DATE) > 0 AS loaded_today,
         count(transaction_id) = count(d.division_id) AS orphan_division,
@@ -13,7 +14,8 @@ WITH runs AS (
     LEFT JOIN dim_product AS p ON p.product_id = f.product_id
     GROUP BY run_time
 )
-SELECT name AS check_name, if(arg_max(value, run_time), 'pass', 'fail') AS status, count(*) FILTER (NOT value) AS failed_runs,
+SELECT name AS check_name, if(arg_max(value, run_time), 'pass', 'fail') AS status,
+    count(*) FILTER (NOT value) AS failed_runs,
     max(run_time::DATE) FILTER (NOT value) AS last_failed
 FROM (UNPIVOT results ON * EXCLUDE (run_time))
 GROUP BY name

@@ -4,7 +4,8 @@ WITH last_month AS (
     FROM fact_revenue JOIN dim_date USING (date_key)
     WHERE NOT is_intercompany AND NOT is_test_data AND calendar_date BETWEEN '2026-11-01' AND '2026-11-30'
 ), loads AS (
-    SELECT count(*) FILTER (_loaded_at >= '2026-12-09') AS today, count(*) FILTER (_loaded_at < '2026-12-09') AS earlier,
+    SELECT count(*) FILTER (_loaded_at >= '2026-12-09') AS today,
+        count(*) FILTER (_loaded_at < '2026-12-09') AS earlier,
         date_trunc('hour', max(_loaded_at)) AS latest
     FROM fact_loads
     GROUP BY table_name

@@ -84,10 +84,14 @@ def date_dimension_build(
     years: int = 5,
     fiscal_year_end_month: int | None = None,
 ) -> DataFrame:
-    """Write the days that extend dim_date by whole years. The fiscal year ends as in the settings, by default June."""
+    """Write the days that extend dim_date by whole years.
+
+    The fiscal year ends as in the settings, by default in June. An empty dim_date is started with the
+    first year of the reports' history.
+    """
     warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, "calendar")
     fiscal = FiscalCalendar(fiscal_year_end_month or warehouse.settings.fiscal_year_end_month)
-    latest = F.year(F.max("calendar_date"))
+    latest = F.coalesce(F.year(F.max("calendar_date")), F.lit(warehouse.settings.history.first.year - 1))
     span = warehouse.table("dim_date").agg((latest + 1).alias("first_year"), (latest + years).alias("last_year"))
     store.replace(NEW_DAYS, calendar_days(span, fiscal))
     store.commit()

@@ -142,9 +142,10 @@ def validation_query_suite(
 def gl_monthly_reconciliation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Compare reported revenue with the general ledger by division and month, and log where they are too far apart."""
     warehouse, run = Warehouse.open(spark, source), Run(output_folder(spark, output_dir))
-    comparison = materialize(ledger_comparison(warehouse))
-    failed = comparison.where("NOT passed").withColumn("run_time", clock_literal(warehouse.settings.run_time))
-    LEDGER_LOG.append(run, failed)
+    comparison, run_time = materialize(ledger_comparison(warehouse)), warehouse.settings.run_time
+    failed = comparison.where("NOT passed").withColumn("run_time", clock_literal(run_time))
+    if count := LEDGER_LOG.append(run, failed).count():
+        raise_alert(run, run_time, "gl_monthly_reconciliation", f"{count} division month(s) differ from the ledger")
     return comparison
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.closebook.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-HOT_KEY_SHARE = 0.01
+# Keys with a smaller share of the rows are left to adaptive execution.
+HOT_KEY_SHARE = 0.001
 
 
 def is_small(table: DataFrame) -> bool:

@@ -1,6 +1,7 @@
 -- Every reference from a fact row to a dimension, and whether the dimension has that code.
 WITH codes AS (
-    SELECT 'fact_revenue' AS fact, unnest(['dim_division', 'dim_product', 'dim_customer', 'dim_currency', 'dim_date']) AS dim,
+    SELECT 'fact_revenue' AS fact,
+        unnest(['dim_division', 'dim_product', 'dim_customer', 'dim_currency', 'dim_date']) AS dim,
         unnest([division_id, product_id, customer_id, currency_id, date_key::VARCHAR]) AS code, _loaded_at
     FROM fact_revenue
     UNION ALL

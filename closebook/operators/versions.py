@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.calendar import ALL_MONTHS, Months
-from closebook.operators.star import join_dimensions
+from closebook.operators.star import join_dimensions, keep_selected, revenue_filters
+from closebook.settings import Slicers
 from closebook.sources.warehouse import Warehouse
 
 EXPENSE_CELL = ("cost_center_id", "expense_category", "month")
@@ -43,6 +44,17 @@ def latest_plan(lines: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     return keep_greatest(lines, keys, ["version_no", "plan_line_id", "amount"], **aggregates).drop("plan_line_id")
 
 
+def revenue_plan(warehouse: Warehouse, months: Months) -> DataFrame:
+    """division and amount of every share in the latest approved revenue plan.
+
+    Several cost centers plan shares of one division's revenue, each in versions of its own. Plans have
+    no product lines or channels, so only the division slicer narrows them.
+    """
+    lines = join_dimensions(warehouse, approved_plan_lines(warehouse, "revenue", months), ["dim_division"])
+    lines = keep_selected(lines, revenue_filters(Slicers(divisions=warehouse.selection.divisions)))
+    return latest_plan(lines, ["cost_center_id", "division_id", "division", "month"]).select("division", "amount")
+
+
 def original_amount() -> Column:
     """Aggregate over plan lines: the amount in the lowest version, again by the later line."""
     return F.expr("max(struct(-CAST(version_no AS bigint), plan_line_id, amount)).amount")

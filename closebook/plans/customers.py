@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import total
+from closebook.functions.amounts import or_zero, total, total_or_zero
 from closebook.functions.calendar import Months
 from closebook.functions.measures import growth, margin_columns
 from closebook.operators.joins import broadcast_if_small
@@ -47,6 +47,31 @@ def top_customers(spark: SparkSession, source: Source, count: int = 20) -> DataF
     )
 
 
+def customer_mix_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Each division's walk from last year's revenue to date to this year's: customers won, grown, shrunk and lost.
+
+    A customer is won or lost if the division sold to them in only one of the two periods. Lines without
+    a customer count as one customer, so that the steps add up.
+    """
+    warehouse = Warehouse.open(spark, source)
+    period = warehouse.settings.fiscal.year_to_date(warehouse.report_month)
+    lines, net = revenue_lines(warehouse, [period, period.shifted(-12)]), or_zero("net_revenue")
+    customers = lines.groupBy("division", "customer_id").agg(
+        total(net, period.contain()).alias("now"), total(net, ~period.contain()).alias("before")
+    )
+    now, before = F.col("now"), F.col("before")
+    return customers.groupBy("division").agg(
+        total_or_zero(before).alias("net_revenue_py"),
+        total_or_zero(now, before.isNull()).alias("won"),
+        total_or_zero(now - before, now > before).alias("grown"),
+        total_or_zero(now - before, now < before).alias("shrunk"),
+        total_or_zero(-before, now.isNull()).alias("lost"),
+        total_or_zero(now).alias("net_revenue"),
+        F.count_if(before.isNull()).alias("customers_won"),
+        F.count_if(now.isNull()).alias("customers_lost"),
+    )
+
+
 def customer_product_drill(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and margin by customer and product within each division and month. Unknown customers stay."""
     warehouse = Warehouse.open(spark, source)

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import Value, money, or_zero, ratio
-from closebook.functions.calendar import Months, date_literal
+from closebook.functions.amounts import Value, money, or_zero, ratio, total, total_or_zero
+from closebook.functions.calendar import Months, add_months, date_literal
 from closebook.operators.periods import fill_months, year_before
 from closebook.operators.star import revenue_by
+from closebook.operators.versions import revenue_plan
+from closebook.session import stacked
 from closebook.sources.warehouse import Source, Warehouse
 
 # Ridge penalty on a trend's slope. It leaves a tenth of the slope after five months of history, and
@@ -22,29 +24,42 @@ SLOPE_PENALTY = 100
 DORMANT_MONTHS = 3
 
 
-def forecast(warehouse: Warehouse, horizon: Months) -> DataFrame:
-    """forecast_net for the months of `horizon`, learned only from earlier months, beside actual_net and baseline_net.
+def revenue_outlook_vs_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each division's fiscal year is heading, against its latest approved plan.
 
-    The baseline is the same month a year before. Divisions without sales in the year before the
-    horizon get no rows.
+    The outlook is the revenue of the year's full months plus the forecast for the rest of it.
     """
-    months = Months(min(warehouse.settings.history.first, horizon.reaching_back(12).first), horizon.last)
-    sold = revenue_by(warehouse, ["division", "month"], months=months, empty_as_zero=True)
-    age = F.months_between(date_literal(horizon.first), "month")
-    monthly = fill_months(sold, ["division"], "net_revenue", months).withColumn("age", age)
+    warehouse = Warehouse.open(spark, source)
+    fiscal, next_month = warehouse.settings.fiscal, add_months(warehouse.report_month, 1)
+    year = fiscal.year(fiscal.year_of(next_month))
+    rest = Months(next_month, year.last)
+    months = forecast(warehouse, rest).where(year.contain())
+    divisions = stacked([months, revenue_plan(warehouse, year)]).groupBy("division")
+    totals = divisions.agg(
+        total_or_zero("actual_net", ~rest.contain()).alias("actual_ytd"),
+        or_zero(F.sum("forecast_net")).alias("forecast_rest"),
+        total("amount").alias("plan"),
+    )
+    outlook = F.expr("actual_ytd + forecast_rest")
+    gap = outlook - F.col("plan")
+    return totals.withColumns({"outlook": outlook, "gap": gap, "attainment": ratio(outlook, "plan")})
+
+
+def revenue_forecast_backtest(spark: SparkSession, source: Source, months: int = 6) -> DataFrame:
+    """Hold out the last full months and forecast them, to show how far the method can be trusted."""
+    warehouse = Warehouse.open(spark, source)
+    held_out = Months.ending(warehouse.report_month, months)
+    return forecast(warehouse, held_out).where(held_out.contain())
 
+
+def forecast(warehouse: Warehouse, horizon: Months) -> DataFrame:
+    """Each division's months through `horizon`, with a forecast_net for those in it that is learned from the others.
+
+    Beside it are actual_net and baseline_net, which is the same month a year before. Divisions without
+    sales in the year before the horizon get no rows.
+    """
     division = _whole("division", order="month")
-    age_of_sale = F.expr("if(age > 0 AND net_revenue IS NOT NULL, age, NULL)")
-    dated = monthly.withColumns(
-        {
-            "first_sale": F.max(age_of_sale).over(division),
-            "last_sale": F.min(age_of_sale).over(division),
-            "actual_net": money(or_zero("net_revenue")),
-            "baseline_net": money(or_zero(year_before("net_revenue", ["division"]))),
-        }
-    )
-    observed = F.expr("if(age BETWEEN last_sale AND first_sale, CAST(actual_net AS double), NULL)")
-    fitted = dated.withColumn("observed", observed).withColumn("trend", _trend(F.col("observed"), division))
+    fitted = _history(warehouse, horizon, division).withColumn("trend", _trend(F.col("observed"), division))
 
     same_season = _whole(F.month("month"), order=F.struct("division", "month"))
     expected = F.sum(F.when(F.col("observed").isNotNull(), F.col("trend"))).over(same_season)
@@ -54,16 +69,32 @@ def forecast(warehouse: Warehouse, horizon: Months) -> DataFrame:
     level = F.greatest(_trend(F.expr("observed / season"), division), F.lit(0.0))
     predicted = F.when(F.col("last_sale") <= DORMANT_MONTHS, level * F.col("season")).otherwise(0.0)
     return (
-        seasoned.withColumn("forecast_net", predicted)
-        .where(horizon.contain() & (F.col("last_sale") <= 12))
+        seasoned.withColumn("forecast_net", F.when(horizon.contain(), predicted))
+        .where("last_sale <= 12")
         .select("division", "month", "actual_net", "baseline_net", "forecast_net")
     )
 
 
-def revenue_forecast_backtest(spark: SparkSession, source: Source, months: int = 6) -> DataFrame:
-    """Hold out the last full months and forecast them, to show how far the method can be trusted."""
-    warehouse = Warehouse.open(spark, source)
-    return forecast(warehouse, Months.ending(warehouse.report_month, months))
+def _history(warehouse: Warehouse, horizon: Months, division: WindowSpec) -> DataFrame:
+    """Every month of every division, with its `age` in months before the horizon.
+
+    first_sale and last_sale are ages too. `observed` is the revenue to learn from: that of the months
+    between them, counting one without sales as zero.
+    """
+    months = Months(min(warehouse.settings.history.first, horizon.reaching_back(12).first), horizon.last)
+    sold = revenue_by(warehouse, ["division", "month"], months=months, empty_as_zero=True)
+    monthly = fill_months(sold, ["division"], "net_revenue", months)
+    age_of_sale = F.expr("if(age > 0 AND net_revenue IS NOT NULL, age, NULL)")
+    aged = monthly.withColumn("age", F.months_between(date_literal(horizon.first), "month")).withColumns(
+        {
+            "first_sale": F.max(age_of_sale).over(division),
+            "last_sale": F.min(age_of_sale).over(division),
+            "actual_net": money(or_zero("net_revenue")),
+            "baseline_net": money(or_zero(year_before("net_revenue", ["division"]))),
+        }
+    )
+    observed = F.expr("if(age BETWEEN last_sale AND first_sale, CAST(actual_net AS double), NULL)")
+    return aged.withColumn("observed", observed)
 
 
 def _whole(group: Value, order: Value) -> WindowSpec:

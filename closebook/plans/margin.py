@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import sums
+from closebook.functions.amounts import or_zero, ratio, sums
 from closebook.functions.calendar import Months
 from closebook.functions.measures import margin_columns, margin_pct
+from closebook.operators.periods import beside_prior
 from closebook.operators.ranking import subtotals
 from closebook.operators.star import revenue_by
 from closebook.sources.warehouse import Source, Warehouse
@@ -48,3 +49,31 @@ def division_margin_scatter(spark: SparkSession, source: Source) -> DataFrame:
     """Each division's revenue, margin and units per fiscal year, to set size against profitability."""
     yearly = revenue_by(Warehouse.open(spark, source), ["fiscal_year", "division"], MARGIN_MEASURES)
     return yearly.withColumns(margin_columns())
+
+
+def margin_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
+    """Each division's change in margin on the year before, in points, as its product lines' own margins and their mix.
+
+    A division's margin moves when sales shift between lines, even if no line's margin does. The lines'
+    own part is their changes in margin at last year's shares of revenue, and mix is the rest. A month
+    needs a margin in both years to get a row.
+    """
+    warehouse = Warehouse.open(spark, source)
+    keys, measures = ["division", "product_line", "month"], ["net_revenue", "cogs"]
+    monthly = revenue_by(warehouse, keys, measures, warehouse.period.reaching_back(12))
+    lines = beside_prior(monthly, keys, measures, {"month": F.add_months("month", 12)})
+    margin, prior_margin = margin_pct(), margin_pct("prior_net_revenue", "prior_cogs")
+    divisions = lines.groupBy("division", "month").agg(
+        *sums([*measures, "prior_net_revenue", "prior_cogs"]),
+        or_zero(F.sum((margin - prior_margin) * F.col("prior_net_revenue"))).alias("from_line_margins"),
+    )
+    change, own = 100 * (margin - prior_margin), 100 * ratio("from_line_margins", "prior_net_revenue")
+    return divisions.where(change.isNotNull() & warehouse.period.contain()).select(
+        "division",
+        "month",
+        margin.alias("gross_margin_pct"),
+        prior_margin.alias("gross_margin_pct_py"),
+        change.alias("margin_change_pp"),
+        own.alias("line_margin_pp"),
+        (change - own).alias("mix_pp"),
+    )

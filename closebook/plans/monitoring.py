@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import deviates, exceeds, ratio
+from closebook.functions.amounts import deviates, exceeds, or_zero, ratio
 from closebook.functions.calendar import date_literal
 from closebook.operators.joins import broadcast_if_small
 from closebook.operators.star import dimension
@@ -83,7 +83,9 @@ def daily_load_counts(spark: SparkSession, source: Source, days: int = MONITORED
     today = date_literal(warehouse.settings.run_date)
     first_day = F.date_sub(today, days - 1)
     loaded = (
-        warehouse.table(fact).selectExpr(f"'{fact}' AS table_name", "CAST(_loaded_at AS date) AS load_date", "1 AS row")
+        warehouse.table(fact)
+        .groupBy(F.col("_loaded_at").cast("date").alias("load_date"))
+        .agg(F.lit(fact).alias("table_name"), F.count("*").alias("rows"))
         for fact in LOADED_FACTS
     )
     every_day = (
@@ -91,7 +93,8 @@ def daily_load_counts(spark: SparkSession, source: Source, days: int = MONITORED
         .select(F.explode(F.lit(list(LOADED_FACTS))).alias("table_name"))
         .withColumn("load_date", F.explode(F.sequence(first_day, today)))
     )
-    counts = stacked([*loaded, every_day]).groupBy("table_name", "load_date").agg(F.count("row").alias("row_count"))
+    by_day = stacked([*loaded, every_day]).groupBy("table_name", "load_date")
+    counts = by_day.agg(or_zero(F.sum("rows")).alias("row_count"))
     earlier = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     compared = counts.withColumn("prior_load_count", F.last(F.nullifzero("row_count"), ignorenulls=True).over(earlier))
     too_far = deviates("row_count", "prior_load_count", warehouse.settings.thresholds.row_count_deviation)

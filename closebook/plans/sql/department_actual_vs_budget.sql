@@ -5,4 +5,5 @@ WITH yearly AS (
     WHERE expense_category IS DISTINCT FROM 'Restructuring'
     GROUP BY fiscal_year, department
 )
-SELECT *, (row_number() OVER (PARTITION BY fiscal_year ORDER BY variance DESC, department))::INTEGER AS position FROM yearly
+SELECT *, (row_number() OVER (PARTITION BY fiscal_year ORDER BY variance DESC, department))::INTEGER AS position
+FROM yearly

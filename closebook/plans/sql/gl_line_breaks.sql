@@ -11,7 +11,8 @@ WITH invoiced AS (
     GROUP BY ALL
 ), timed AS (
     SELECT *, if(invoice_date IS NULL OR posted_date IS NULL, NULL, (
-        SELECT count(*) FROM dim_date WHERE is_business_day AND calendar_date > invoice_date AND calendar_date <= posted_date
+        SELECT count(*) FROM dim_date WHERE is_business_day AND calendar_date > invoice_date
+            AND calendar_date <= posted_date
     ))::INTEGER AS business_days
     FROM invoiced FULL JOIN posted USING (transaction_id)
     WHERE invoice_date IS NULL OR invoice_date >= '2026-01-01'

@@ -10,5 +10,6 @@ WITH cells AS (
 SELECT cells.department, cells.month, ifnull(any_value(spent), 0) AS actual, sum(original) AS original_budget,
     sum(latest) AS latest_budget, actual - original_budget AS variance_to_original,
     actual - latest_budget AS variance_to_latest, latest_budget - original_budget AS reforecast_change
-FROM cells LEFT JOIN spending ON spending.department IS NOT DISTINCT FROM cells.department AND spending.month = cells.month
+FROM cells LEFT JOIN spending ON spending.department IS NOT DISTINCT FROM cells.department
+    AND spending.month = cells.month
 GROUP BY cells.department, cells.month

@@ -5,7 +5,8 @@ WITH monthly AS (
     GROUP BY ALL
 ), yearly AS (
     SELECT fiscal_year, cost_center, sum(spent) AS actual, sum(planned) AS budget, actual - budget AS variance,
-        (100 * variance) / nullif(100 * budget, 0) AS variance_pct, map(list(fiscal_month), list(spent - planned)) AS by_month
+        (100 * variance) / nullif(100 * budget, 0) AS variance_pct,
+        map(list(fiscal_month), list(spent - planned)) AS by_month
     FROM monthly
     GROUP BY fiscal_year, cost_center
 )

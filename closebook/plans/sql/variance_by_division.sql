@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT currency_id, max(mean_rate) FILTER (month = '2026-11-01') - max(mean_rate) FILTER (month = '2025-11-01') AS move
+    SELECT currency_id,
+        max(mean_rate) FILTER (month = '2026-11-01') - max(mean_rate) FILTER (month = '2025-11-01') AS move
     FROM dim_currency JOIN mean_rates ON pair = currency_code || '/USD'
     GROUP BY currency_id
 ), sides AS (

@@ -10,8 +10,8 @@ from closebook.functions.calendar import Months
 from closebook.functions.measures import budget_status, growth, margin_pct
 from closebook.operators.periods import beside_prior, to_date, year_before
 from closebook.operators.ranking import position
-from closebook.operators.star import expenses_by, join_dimensions, revenue_by
-from closebook.operators.versions import approved_plan_lines, latest_plan
+from closebook.operators.star import expenses_by, revenue_by
+from closebook.operators.versions import revenue_plan
 from closebook.plans.views import REVENUE_GRAIN, revenue_rank
 from closebook.session import one_row, stacked
 from closebook.sources.warehouse import Source, Warehouse
@@ -49,18 +49,10 @@ def summary_cards(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def revenue_ytd_vs_plan(spark: SparkSession, source: Source) -> DataFrame:
-    """Each division's revenue in the fiscal year so far against the latest approved plan.
-
-    Several cost centers plan shares of one division's revenue, each in versions of its own. Plans have
-    no product lines or channels, so only the division slicer narrows them.
-    """
+    """Each division's revenue in the fiscal year so far against the latest approved plan."""
     warehouse = Warehouse.open(spark, source)
     year_so_far = warehouse.settings.fiscal.year_to_date(warehouse.report_month)
-    lines = join_dimensions(warehouse, approved_plan_lines(warehouse, "revenue", year_so_far), ["dim_division"])
-    if warehouse.selection.divisions is not None:
-        lines = lines.where(F.col("division").isin(list(warehouse.selection.divisions)))
-    plan = latest_plan(lines, ["cost_center_id", "division_id", "division", "month"]).select("division", "amount")
-    both = stacked([revenue_by(warehouse, ["division"], months=year_so_far), plan])
+    both = stacked([revenue_by(warehouse, ["division"], months=year_so_far), revenue_plan(warehouse, year_so_far)])
     return (
         both.groupBy("division")
         .agg(total_or_zero("net_revenue").alias("actual_ytd"), total("amount").alias("plan_ytd"))

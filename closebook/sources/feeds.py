@@ -41,6 +41,11 @@ class Feed:
     def columns(self) -> dict[str, str]:
         return {name: data_type for name, data_type in SCHEMAS[self.table].items() if name != "_loaded_at"}
 
+    def files(self, landed: DataFrame) -> DataFrame:
+        """One row per file. Fields are read by position, so a header that names other columns is worth a look."""
+        matches = F.replace("line_text", F.lit('"')) == ",".join(self.columns)
+        return landed.where("line_no = 1").select("file_name", "received_at", matches.alias("header_matches"))
+
     def accepted(self, landed: DataFrame) -> DataFrame:
         """The well-formed lines below the header as typed rows, loaded at the time their file arrived."""
         lines = landed.where((F.col("line_no") > 1) & self._well_formed()).withColumn("fields", self._fields())
@@ -56,8 +61,9 @@ class Feed:
             .when(F.size("fields") != len(self.columns), "field_count")
             .when(lacks_required, "missing_id")
             .otherwise("bad_value")
+            .alias("reject_reason")
         )
-        return lines.select("line_id", "file_name", "line_no", "line_text", reason.alias("reject_reason"), "received_at")
+        return lines.select("line_id", "file_name", "line_no", "line_text", reason, "received_at")
 
     def _well_formed(self) -> Column:
         text = F.col("line_text")

@@ -41,6 +41,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
+    def uri(self) -> str:
+        """The path with its file system and working directory spelled out, as another session needs it."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)

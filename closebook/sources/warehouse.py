@@ -24,7 +24,8 @@ class Warehouse:
     """A folder with one `<table>.<file_format>` file or folder per table.
 
     `frames` stand in for tables of the same name, so a table can as well come from a catalog, a
-    database or a job's output. `selection` restricts the governed figures; data checks ignore it.
+    database or a job's output. Pass a dimension from a database through `materialize`, since a table
+    of unknown size is not broadcast. `selection` restricts the governed figures; data checks ignore it.
     """
 
     spark: SparkSession

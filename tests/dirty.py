@@ -103,8 +103,8 @@ class _Draw(Random):
 
     def expense(self) -> tuple:
         day = self.day()
-        amounts = self.choices(AMOUNTS, k=2)
-        return self.code("K", 30), self.date_key(day), self.choice(CATEGORIES), *amounts, self.flag(), self.load_time(day)
+        cell = (self.code("K", 30), self.date_key(day), self.choice(CATEGORIES))
+        return *cell, *self.choices(AMOUNTS, k=2), self.flag(), self.load_time(day)
 
     def quote(self) -> tuple:
         pair = self.choice(["EUR/USD", "EUR/USD", "GBP/USD", "eur/USD", "EUR/GBP", "/USD", "USD/USD", None])

@@ -44,6 +44,11 @@ def test_date_dimension_takes_another_year_end(spark, warehouse_of, output):
     assert values(turn, "fiscal_year", "fiscal_quarter", "fiscal_month") == [(2029, 4, 12), (2030, 1, 1)]
 
 
+def test_a_first_date_dimension_spans_two_years_either_side_of_the_run(spark, warehouse_of):
+    days = date_dimension_build(spark, warehouse_of(dim_date=[]))
+    assert values(days, "date_key") == [day["date_key"] for day in calendar(2024, 2028)]
+
+
 def test_clock_arithmetic_ignores_daylight_saving_time(spark):
     pairs = [
         (datetime(2026, 1, 1, 0, 59), datetime(2026, 1, 1, 1, 1)),

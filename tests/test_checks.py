@@ -58,7 +58,8 @@ def test_ledger_breaks_count_business_days(spark, warehouse_of):
     # From Friday the 20th, with Thanksgiving between, the fifth business day is the 30th.
     invoices = [line(20261120, transaction_id=name) for name in ("in time", "late", "twice", "unposted")]
     fifth, sixth = date(2026, 11, 30), date(2026, 12, 1)
-    postings = [posting(name, fifth) for name in ("in time", "twice", "twice", "stray", None)] + [posting("late", sixth)]
+    postings = [posting(name, fifth) for name in ("in time", "twice", "twice", "stray", None)]
+    postings.append(posting("late", sixth))
     breaks = gl_line_breaks(spark, warehouse_of(fact_revenue=invoices, gl_extract=postings))
     assert values(breaks, "transaction_id", "break_type", "business_days") == [
         ("late", "late", 6),

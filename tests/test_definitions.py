@@ -23,4 +23,5 @@ def test_only_estimates_and_free_text_go_without_a_definition():
         "approx_unit_price_quantiles",
         "post_refresh_validation",
         "revenue_forecast_backtest",
+        "revenue_outlook_vs_plan",
     }

@@ -9,10 +9,11 @@ from pytest import approx
 from closebook.definitions import with_row_sets
 from closebook.functions.calendar import Months
 from closebook.plans.customers import approx_active_customers
-from closebook.plans.forecast import revenue_forecast_backtest
+from closebook.plans.forecast import revenue_forecast_backtest, revenue_outlook_vs_plan
 from closebook.plans.pricing import QUANTILES, approx_unit_price_quantiles, price_elasticity_by_line
-from tests.building import line
-from tests.comparing import database, rows_of, values
+from closebook.plans.summary import revenue_ytd_vs_plan
+from tests.building import line, plan_line
+from tests.comparing import assert_same_result, database, rows_of, values
 
 DISTINCT_CUSTOMERS = """
     WITH buyers AS (SELECT division, month, customer_id, count(*) AS lines FROM product_lines GROUP BY ALL)
@@ -50,14 +51,16 @@ def exact(folder, statement, key_columns):
 
 
 def test_customer_counts_are_within_five_percent(spark, folder):
-    estimated, counted = by_key(rows_of(approx_active_customers(spark, folder)), 2), exact(folder, DISTINCT_CUSTOMERS, 2)
+    estimated = by_key(rows_of(approx_active_customers(spark, folder)), 2)
+    counted = exact(folder, DISTINCT_CUSTOMERS, 2)
     assert estimated.keys() == counted.keys()
     for key, (line_count, *customers) in counted.items():
         assert estimated[key] == (line_count, *(approx(n, rel=0.05, abs=2 if n else 0) for n in customers))
 
 
 def test_price_quantiles_are_within_one_percent_of_rank(spark, folder):
-    estimated, prices_of = by_key(rows_of(approx_unit_price_quantiles(spark, folder)), 3), exact(folder, SORTED_PRICES, 3)
+    estimated = by_key(rows_of(approx_unit_price_quantiles(spark, folder)), 3)
+    prices_of = exact(folder, SORTED_PRICES, 3)
     assert estimated.keys() == prices_of.keys()
     for key, (prices,) in prices_of.items():
         count, *estimates = estimated[key]
@@ -91,6 +94,25 @@ def test_the_forecast_learns_growth_and_season_without_seeing_the_held_out_month
     assert seen == approx(truth[-6:], rel=0.05)
 
 
+def test_the_outlook_adds_the_forecast_to_the_full_months(spark, warehouse_of):
+    steady = [line(int(f"{month:%Y%m%d}"), 100) for month in Months.ending(date(2026, 11, 1), 24)]
+    stopped = [line(20260705, 30, division_id="D2"), line(20260706, None, division_id="D2")]
+    plans = [plan_line(day, 750, plan_kind="revenue", division_id="D1") for day in (20260701, 20270601, 20270701)]
+    warehouse = warehouse_of(fact_revenue=[*steady, *stopped, line(20261202, 7)], budget_versions=plans)
+    assert values(revenue_outlook_vs_plan(spark, warehouse), "division", "actual_ytd", "outlook", "attainment") == [
+        ("North", 500, approx(1200), approx(0.8)),
+        ("South", 30, 30, None),
+    ]
+
+
+def test_the_outlook_starts_from_reported_revenue(spark, folder):
+    outlook, reported = (
+        query(spark, folder).select("division", "actual_ytd").where("actual_ytd <> 0")
+        for query in (revenue_outlook_vs_plan, revenue_ytd_vs_plan)
+    )
+    assert_same_result(outlook, reported)
+
+
 def test_elasticity_compares_prices_only_within_a_product(spark, warehouse_of):
     def sales(product_id, base_price, base_quantity):
         pairs = [(base_price * factor, base_quantity // factor**2) for factor in (1, 2, 4)]

@@ -1,4 +1,7 @@
-"""Landed files are taken in once, and malformed lines are set aside. All lines are made up, many corrupted on purpose."""
+"""Landed files are taken in once, and malformed lines are set aside.
+
+All lines here are made up for the tests, and many are corrupted on purpose.
+"""
 
 from datetime import date, datetime
 
@@ -31,8 +34,9 @@ def test_revenue_lines_must_have_exactly_their_form(spark, warehouse_of, output)
         sale(flag="falſe"): "bad_value",
     }
     accepted = [sale(" ", 20261399, "-0.5", flag="tRUE"), "B" + "," * 12]
-    loaded = revenue_file_load(spark, warehouse_of(landing_lines=landed_file("revenue", [*accepted, *rejected])), output)
-    rows = values(loaded.where("reject_reason IS NULL"), "transaction_id", "date_key", "gross_amount", "is_intercompany")
+    warehouse = warehouse_of(landing_lines=landed_file("revenue", [*accepted, *rejected]))
+    loaded = revenue_file_load(spark, warehouse, output).where("reject_reason IS NULL")
+    rows = values(loaded, "transaction_id", "date_key", "gross_amount", "is_intercompany")
     assert rows == [(" ", 20261399, -0.5, True), ("B", None, None, None)]
     assert quarantined(spark, output, "revenue_load") == rejected
 
@@ -64,6 +68,14 @@ def test_a_landed_rate_replaces_all_rows_of_its_day(spark, warehouse_of, output)
     assert quarantined(spark, output, "fx_merge") == dict.fromkeys(bad, "bad_value")
 
 
+def test_loaded_files_record_whether_their_header_is_the_declared_one(spark, warehouse_of, output):
+    (other,), (declared,) = landed_file("fx", []), landed_file("fx", [])
+    declared["line_text"] = "currency_pair,rate_date,rate"
+    fx_file_upsert(spark, warehouse_of(landing_lines=[other, declared]), output)
+    files = dict(values(Store.open(spark, output, "fx_merge").read("loaded_files"), "file_name", "header_matches"))
+    assert files == {other["file_name"]: False, declared["file_name"]: True}
+
+
 def test_a_later_run_takes_only_the_new_files(spark, warehouse_of, output):
     warehouse = warehouse_of(landing_lines=landed_file("revenue", [sale("A"), "junk"]))
     revenue_file_load(spark, warehouse, output)

@@ -56,7 +56,8 @@ def test_all_reports_add_up_to_the_same_revenue(spark, sample):
 
 def test_the_waterfall_arrives_at_current_revenue(spark, sample):
     cards = summary.summary_cards(spark, sample).first()
-    *steps, current = (amount for _, amount in values(bridges.variance_waterfall(spark, sample, "yoy"), "position", "amount"))
+    bars = values(bridges.variance_waterfall(spark, sample, "yoy"), "position", "amount")
+    *steps, current = (amount for _, amount in bars)
     assert (steps[0], current) == (float(cards.net_revenue_py), float(cards.net_revenue))
     assert sum(steps) == approx(current)
 
@@ -70,6 +71,19 @@ def test_a_shift_between_products_is_no_price_change(spark, warehouse_of):
     assert values(by_product, "rate_effect", "volume_effect") == [(0, -100)]
 
 
+def test_a_shift_between_lines_moves_the_margin_by_mix_alone(spark, warehouse_of):
+    before = [line(20251105, 100, cogs=80), line(20251105, 100, cogs=40, product_id="P3")]
+    after = [line(20261105, 100, cogs=80), line(20261105, 300, cogs=120, product_id="P3")]
+    shift = margin.margin_mix_shift(spark, warehouse_of(fact_revenue=before + after))
+    assert values(shift, "margin_change_pp", "line_margin_pp", "mix_pp") == [approx((10, 0, 10))]
+
+
+def test_the_customer_steps_arrive_at_this_years_revenue(spark, sample):
+    bridge = customers.customer_mix_bridge(spark, sample)
+    assert bridge.where("net_revenue_py + won + grown + shrunk + lost <> net_revenue").isEmpty()
+    assert bridge.agg(F.sum("net_revenue")).first()[0] == summary.summary_cards(spark, sample).first().net_revenue_ytd
+
+
 def test_time_measures_move_the_period_and_keep_the_other_slicers(spark, warehouse_of):
     retail = [line(day, amount, customer_id="C2") for day, amount in ((20250205, 50), (20250805, 7), (20260205, 60))]
     warehouse = warehouse_of(fact_revenue=[*retail, line(20250205, 1000), line(20260205, 1000)])

@@ -76,7 +76,8 @@ def test_a_mart_stands_in_for_the_fact_only_where_it_has_the_columns(spark, dirt
     summed = warehouse.with_frames(revenue_mart=revenue_mart(warehouse, ["division"]))
 
     def reads_fact(slicers):
-        return any("fact_revenue" in path for path in division_revenue_ranking(spark, summed.sliced(slicers)).inputFiles())
+        report = division_revenue_ranking(spark, summed.sliced(slicers))
+        return any("fact_revenue" in path for path in report.inputFiles())
 
     assert not reads_fact(Slicers(divisions=["a"]))
     assert reads_fact(Slicers(channels=["direct"]))

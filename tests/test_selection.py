@@ -7,7 +7,7 @@ import pytest
 from closebook import Slicers, User, Warehouse
 from closebook.catalog import REPORTS
 from closebook.operators.security import ANALYST, CFO, DIVISION_HEAD
-from closebook.plans import bridges, budgets, checks, currency, customers, expenses, revenue, summary
+from closebook.plans import bridges, budgets, checks, currency, customers, expenses, margin, revenue, summary
 from closebook.plans.access import revenue_by_user
 from closebook.session import local_rows
 from tests.building import expense, line
@@ -36,6 +36,7 @@ def test_a_division_head_sees_the_company_as_if_it_had_no_other_division(spark,
         customers.channel_revenue_yoy,
         expenses.opex_measures_by_cost_center,
         expenses.opex_trend_rolling_average,
+        margin.margin_mix_shift,
         revenue.revenue_time_intelligence,
         summary.division_revenue_ranking,
         summary.monthly_profit_and_loss,

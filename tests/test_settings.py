@@ -36,7 +36,10 @@ def test_the_report_month_in_january_is_last_december():
         (Slicers(), ALL_MONTHS),
         (Slicers(fiscal_year=2026), Months(date(2025, 7, 1), date(2026, 6, 1))),
         (Slicers(fiscal_quarter=1), Months(date(2026, 7, 1), date(2026, 9, 1))),
-        (Slicers(first_month=date(2025, 2, 3), last_month=date(2025, 4, 5)), Months(date(2025, 2, 1), date(2025, 4, 1))),
+        (
+            Slicers(first_month=date(2025, 2, 3), last_month=date(2025, 4, 5)),
+            Months(date(2025, 2, 1), date(2025, 4, 1)),
+        ),
     ],
 )
 def test_selected_period(slicers, period):

@@ -32,7 +32,8 @@ def test_a_month_without_rows_is_exported_as_a_header(spark, warehouse_of, outpu
 
 def test_a_rerun_replaces_its_month_and_keeps_what_it_replaced(spark, warehouse_of, output):
     for month, amount in (("2026-10", 1), ("2026-11", 2), ("2026-11", 3)):
-        kpi_snapshot_export(spark, warehouse_of(fact_revenue=[line(20261005, amount), line(20261105, amount)]), output, month)
+        warehouse = warehouse_of(fact_revenue=[line(20261005, amount), line(20261105, amount)])
+        kpi_snapshot_export(spark, warehouse, output, month)
     folders = sorted(Path(output, "snapshots").glob("**/kpi_snapshot_*"))
     assert [(folder.parent.name, read_csv(folder)[1][5]) for folder in folders] == [
         ("snapshots", "1.00"),

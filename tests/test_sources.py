@@ -22,7 +22,8 @@ def numbers(spark, *rows):
 def test_other_file_formats_give_the_same_figures(spark, sample, tmp_path, file_format):
     keep_text = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     for table in BRIDGE_TABLES:
-        Warehouse(spark, str(sample)).table(table).write.save(f"{tmp_path}/{table}.{file_format}", file_format, **keep_text)
+        rows = Warehouse(spark, str(sample)).table(table)
+        rows.write.save(f"{tmp_path}/{table}.{file_format}", file_format, **keep_text)
     converted = Warehouse(spark, str(tmp_path), file_format=file_format)
     assert_same_result(margin_bridge_view(spark, converted), margin_bridge_view(spark, sample))
 

@@ -23,7 +23,7 @@ def file_by_file(spark, dirty):
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, file_by_file, output, stopped_at_commit, stream):
+def test_stops_around_a_commit_lose_and_double_nothing(spark, file_by_file, output, stopped_at_commit, stream):
     with stopped_at_commit(2):
         stream(spark, file_by_file, output)
     with stopped_at_commit(1, made=True):

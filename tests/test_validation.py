@@ -73,6 +73,7 @@ def test_only_failed_ledger_comparisons_are_logged(spark, warehouse_of, output,
     compared = validation.gl_monthly_reconciliation(spark, warehouse, output)
     assert values(compared, "division", "passed") == [("North", True), ("South", False)]
     assert values(logged(LEDGER_LOG), "division", "difference") == [("South", 1.01)]
+    assert values(logged(ALERT_LOG), "job") == ["gl_monthly_reconciliation"]
 
 
 def test_days_without_a_run_are_replayed_once_and_real_runs_stand(spark, warehouse_of, output, logged):
