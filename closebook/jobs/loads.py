@@ -7,6 +7,7 @@ run again, after a stop or without one, loses and doubles nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from closebook.operators.merges import invoice_month, merge_keys
 from closebook.operators.versions import keep_greatest
 from closebook.session import concurrently, stacked
 from closebook.sources.feeds import FX_FEED, OPEX_FEED, REVENUE_FEED, Feed
+from closebook.sources.folders import materialize
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
@@ -96,16 +98,15 @@ def _merge_files(
 def _take_in(warehouse: Warehouse, store: Store, feed: Feed, apply: Callable[[DataFrame], None]) -> None:
     """Hand the accepted rows of the files that the store has not seen to `apply`, and commit."""
     landed = warehouse.table("landing_lines").where(F.col("feed") == feed.name)
-    if LOADED_FILES in store:
-        landed = lookup(landed, store.read(LOADED_FILES), ["file_name"], "left_anti")
-        if landed.isEmpty():
-            return
-    concurrently(
-        warehouse.spark,
-        [
-            lambda: apply(feed.accepted(landed)),
-            lambda: store.append(QUARANTINE, feed.rejected(landed)),
-            lambda: store.append(LOADED_FILES, feed.files(landed)),
-        ],
-    )
+    with store.root.scratch() as scratch:
+        if LOADED_FILES in store:
+            landed = materialize(lookup(landed, store.read(LOADED_FILES), ["file_name"], "left_anti"), scratch)
+            if landed.isEmpty():
+                return
+        writes = (
+            partial(apply, feed.accepted(landed)),
+            partial(store.append, QUARANTINE, feed.rejected(landed)),
+            partial(store.append, LOADED_FILES, feed.files(landed)),
+        )
+        concurrently(warehouse.spark, writes)
     store.commit()

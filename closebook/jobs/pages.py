@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.jobs.validation import check_results
 from closebook.operators.marts import expense_mart, revenue_mart
 from closebook.operators.security import DEFAULT_USER, ROLES, User
+from closebook.operators.star import EXPENSE_MART, REVENUE_MART
 from closebook.plans import bridges, customers, expenses, margin, monitoring, revenue, summary
 from closebook.session import concurrently, local_rows
 from closebook.settings import Slicers
@@ -68,6 +69,16 @@ def pages_store(folder: Location, user: User) -> Store:
     return Store(folder / "pages" / "+".join(quote(part, safe="") for part in (user.role, user.username)))
 
 
+def with_page_marts(warehouse: Warehouse, folder: Location | None = None) -> Warehouse:
+    """The warehouse with the marts that the pages read. Refreshes for many users can share the result."""
+    builds = {
+        REVENUE_MART: partial(revenue_mart, warehouse, REVENUE_DETAIL, folder),
+        EXPENSE_MART: partial(expense_mart, warehouse, EXPENSE_DETAIL, folder),
+    }
+    missing = {name: build for name, build in builds.items() if name not in warehouse.frames}
+    return warehouse.with_frames(**dict(zip(missing, concurrently(warehouse.spark, missing.values()), strict=True)))
+
+
 def all_pages_refresh(
     spark: SparkSession,
     source: Source,
@@ -92,12 +103,7 @@ def all_pages_refresh(
         return page, visual, store.read(visual).count()
 
     with store.root.scratch() as scratch:
-        builds = (
-            partial(revenue_mart, warehouse, REVENUE_DETAIL, scratch),
-            partial(expense_mart, warehouse, EXPENSE_DETAIL, scratch),
-        )
-        revenue_sums, expense_sums = concurrently(spark, builds)
-        summed = warehouse.with_frames(revenue_mart=revenue_sums, expense_mart=expense_sums)
+        summed = with_page_marts(warehouse, scratch)
         visuals = [("data_quality", "check_results", partial(check_results, folder=folder))]
         visuals += [(page, visual, query) for page, queries in PAGES.items() for visual, query in queries.items()]
         written = concurrently(spark, [partial(refresh, summed, *visual) for visual in visuals])

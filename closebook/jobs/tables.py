@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import money, sums
 from closebook.functions.calendar import FiscalCalendar, is_business_day, weekday_name
 from closebook.functions.measures import governed_margin_pct
-from closebook.operators.merges import pending_loads
+from closebook.operators.increments import pending_loads
 from closebook.operators.periods import to_date
 from closebook.operators.star import revenue_lines
 from closebook.session import stacked
@@ -21,7 +21,7 @@ MONTHLY_REVENUE, INVOICE_LINES, NEW_DAYS = "monthly_revenue", "invoice_lines", "
 def incremental_revenue_refresh(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Bring stored monthly revenue up to date from the lines loaded since the last run, late ones included.
 
-    Sums can be added to, so a run reads its new lines and the small monthly table, and never the history.
+    Sums can be added to, so a run needs only its new lines and the small monthly table.
     """
     warehouse, store = Warehouse.open(spark, source).unsliced(), Store.open(spark, output_dir, "incremental_revenue")
     keys, measures = ["division", "product_line", "month"], ["line_count", "net_revenue", "cogs", "units_sold"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 AMOUNT = "decimal(15,2)"
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -104,6 +106,13 @@ def ddl(table: str) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
 
 
+def with_declared_types(table: str, rows: DataFrame) -> DataFrame:
+    """Cast the columns whose type is not the declared one, such as amounts in doubles or load times with a zone."""
+    declared = SCHEMAS[table]
+    casts = {name: rows[name].cast(declared[name]) for name, found in rows.dtypes if declared.get(name, found) != found}
+    return rows.withColumns(casts) if casts else rows
+
+
 def join_path(fact: str, dimension: str) -> str:
     return f"{fact} -> {dimension}"
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.calendar import Months
 from closebook.settings import Settings, Slicers
 from closebook.sources.folders import Location
-from closebook.sources.schemas import ddl
+from closebook.sources.schemas import ddl, with_declared_types
 
 # Reader options by file format. CSV extracts have a header, double their quotes and may end before _loaded_at.
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "csv": {"header": "true", "escape": '"'}}
@@ -74,7 +74,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name in self.frames:
-            return self.frames[name]
+            return with_declared_types(name, self.frames[name])
         options = FORMAT_OPTIONS[self.file_format]
         return self.spark.read.load(str(self.location(name)), self.file_format, ddl(name), **options)
 

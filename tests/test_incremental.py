@@ -1,11 +1,14 @@
 """Jobs that keep a table current must end up where a full rebuild does, however they are stopped and rerun."""
 
+import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from closebook.jobs.expenses import EXPENSE_CELLS, budget_reforecast_merge, opex_reload_merge, upsert_expense_cells
 from closebook.jobs.tables import conformed_invoice_lines, incremental_revenue_refresh
+from closebook.operators.increments import pending_loads
 from closebook.operators.star import reportable_expenses
 from closebook.sources.store import Store
 from tests.building import add_file, expense, line, plan_line
@@ -31,6 +34,28 @@ def test_a_refresh_adds_late_lines_without_the_history(spark, warehouse_of, outp
     assert values(refreshed, "net_revenue", "net_revenue_ytd", "line_count") == [(15, 15, 2), (20, 35, 1)]
 
 
+def test_a_step_opens_only_the_files_that_came_with_it(spark, warehouse_of, output):
+    warehouse, store = warehouse_of(fact_revenue=[line(gross_amount=1)]), Store.open(spark, output, "steps")
+    (old_file,) = Path(warehouse.root, "fact_revenue.parquet").iterdir()
+    os.utime(old_file, (0, 0))
+    add_file(warehouse.root, "fact_revenue", [line(gross_amount=2, _loaded_at=TOMORROW)])
+    earlier, later = pending_loads(store, warehouse.table("fact_revenue"), stops=[TOMORROW])
+    assert values(earlier, "gross_amount") == [1]
+    old_file.write_text("corrupted for the test, so that opening it would raise")
+    assert values(later, "gross_amount") == [2]
+
+
+def test_a_fact_need_not_come_from_files(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line(), line(_loaded_at=datetime(2026, 11, 6))])
+    in_memory = warehouse.with_frames(fact_revenue=spark.createDataFrame(warehouse.table("fact_revenue").toArrow()))
+    assert values(incremental_revenue_refresh(spark, in_memory, output), "line_count") == [2]
+
+
+def test_rows_without_a_load_time_are_refused_and_not_skipped(spark, warehouse_of, output):
+    with pytest.raises(ValueError, match="without a load time"):
+        incremental_revenue_refresh(spark, warehouse_of(fact_revenue=[line(), line(_loaded_at=None)]), output)
+
+
 def test_an_older_expense_row_never_replaces_a_newer_one(spark, warehouse_of, output):
     store = Store.open(spark, output, "cells")
     newer, older = expense(20261115, None, _loaded_at=TOMORROW), expense(20261101, 500)
