@@ -27,6 +27,8 @@ FLOATING_HOLIDAYS = (
     (10, "Monday", 8),
     (11, "Thursday", 22),
 )
+# The longest range of months whose date keys are listed one by one in a filter.
+LISTED_MONTHS = 15
 
 
 def add_months(month: date, count: int) -> date:
@@ -47,6 +49,10 @@ def clock_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+def _date_key(month: date, day: int) -> str:
+    return f"{month.year * 10000 + month.month * 100 + day}L"
+
+
 @dataclass(frozen=True)
 class Months:
     """An unbroken range of months, both ends included. An end that is left out is open."""
@@ -67,11 +73,12 @@ class Months:
     def through(self, last: date) -> Months:
         return Months(self.first, min(self.last, last))
 
+    @property
+    def count(self) -> int:
+        return (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
+
     def __iter__(self) -> Iterator[date]:
-        month = self.first
-        while month <= self.last:
-            yield month
-            month = add_months(month, 1)
+        return (add_months(self.first, index) for index in range(self.count))
 
     def contain(self, column: str = "month") -> Column:
         if self == ALL_MONTHS:
@@ -82,11 +89,18 @@ class Months:
         return F.expr(f"{column} BETWEEN DATE '{self.first}' AND last_day(DATE '{self.last}')")
 
     def contain_date_key(self) -> Column:
-        """The same test on a fact's YYYYMMDD key, which Spark can push down to the scan."""
+        """The same test on a fact's YYYYMMDD key, in a form that lets a scan skip other months.
+
+        A stray key such as 99991231 stretches a row group's minimum and maximum over any range. So a
+        short range also lists its keys, which Parquet looks up in the row group's dictionary.
+        """
         if self == ALL_MONTHS:
             return F.lit(True)
-        first, last = (month.year * 10000 + month.month * 100 for month in (self.first, self.last))
-        return F.expr(f"date_key BETWEEN {first + 1} AND {last + 31}")
+        condition = f"date_key BETWEEN {_date_key(self.first, 1)} AND {_date_key(self.last, 31)}"
+        if 0 < self.count <= LISTED_MONTHS:
+            keys = (_date_key(month, day) for month in self for day in range(1, 32))
+            condition += f" AND date_key IN ({', '.join(keys)})"
+        return F.expr(condition)
 
     def as_array(self) -> Column:
         return F.expr(f"sequence(DATE '{self.first}', DATE '{self.last}', INTERVAL 1 MONTH)")

@@ -10,7 +10,7 @@ from closebook.operators.increments import pending_loads
 from closebook.operators.merges import merge_months
 from closebook.operators.star import reportable_expenses
 from closebook.operators.versions import EXPENSE_CELL, approved_plan_lines, latest_expense_cells
-from closebook.session import stacked
+from closebook.session import no_rows, stacked
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
@@ -44,7 +44,7 @@ def budget_reforecast_merge(spark: SparkSession, source: Source, output_dir: str
     """
     warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, "reforecast")
     fact = warehouse.table("fact_opex")
-    load = next(pending_loads(store, fact), fact.limit(0))
+    load = next(pending_loads(store, fact), no_rows(spark, fact.schema))
     expenses = reportable_expenses(warehouse.with_frames(fact_opex=load)).selectExpr(
         *EXPENSE_CELL, "actual_amount", "budget_amount AS previous_budget", "'unchanged' AS action"
     )

@@ -88,8 +88,10 @@ def _merge_files(
     def merge(rows: DataFrame) -> None:
         latest = keep_greatest(rows, keys, [*ARRIVAL, *(name for name in feed.columns if name not in keys)])
         changes = latest.withColumns({"action": F.lit("inserted"), partition_by: partition})
-        copy = warehouse.table(feed.table).withColumns({"action": F.lit("unchanged"), partition_by: partition})
-        merge_keys(store, feed.table, changes, keys, partition_by, resolve, stacked([copy, changes.limit(0)]))
+        copy = warehouse.table(feed.table).withColumns(
+            {"line_id": F.lit(None).cast("bigint"), "action": F.lit("unchanged"), partition_by: partition}
+        )
+        merge_keys(store, feed.table, changes, keys, partition_by, resolve, copy)
 
     _take_in(warehouse, store, feed, merge)
     return store.read(feed.table).select(*SCHEMAS[feed.table], "action")

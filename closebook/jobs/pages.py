@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.jobs.validation import check_results
 from closebook.operators.marts import expense_mart, revenue_mart
 from closebook.operators.security import DEFAULT_USER, ROLES, User
-from closebook.operators.star import EXPENSE_MART, REVENUE_MART
 from closebook.plans import bridges, customers, expenses, margin, monitoring, revenue, summary
 from closebook.session import concurrently, local_rows
 from closebook.settings import Slicers
@@ -72,11 +71,11 @@ def pages_store(folder: Location, user: User) -> Store:
 def with_page_marts(warehouse: Warehouse, folder: Location | None = None) -> Warehouse:
     """The warehouse with the marts that the pages read. Refreshes for many users can share the result."""
     builds = {
-        REVENUE_MART: partial(revenue_mart, warehouse, REVENUE_DETAIL, folder),
-        EXPENSE_MART: partial(expense_mart, warehouse, EXPENSE_DETAIL, folder),
+        "fact_revenue": partial(revenue_mart, warehouse, REVENUE_DETAIL, folder),
+        "fact_opex": partial(expense_mart, warehouse, EXPENSE_DETAIL, folder),
     }
-    missing = {name: build for name, build in builds.items() if name not in warehouse.frames}
-    return warehouse.with_frames(**dict(zip(missing, concurrently(warehouse.spark, missing.values()), strict=True)))
+    missing = {name: build for name, build in builds.items() if name not in warehouse.marts}
+    return warehouse.with_marts(**dict(zip(missing, concurrently(warehouse.spark, missing.values()), strict=True)))
 
 
 def all_pages_refresh(

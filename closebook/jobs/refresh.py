@@ -119,7 +119,7 @@ def _logged_refresh(
 def _build_revenue_tables(warehouse: Warehouse, store: Store) -> int:
     """Write the three revenue views from one scan of the fact."""
     with store.root.scratch() as scratch:
-        summed = warehouse.with_frames(revenue_mart=revenue_mart(warehouse, [*REVENUE_GRAIN, "currency_code"], scratch))
+        summed = warehouse.with_marts(fact_revenue=revenue_mart(warehouse, [*REVENUE_GRAIN, "currency_code"], scratch))
         names = (name for name in VIEWS if name != "opex_variance")
         concurrently(warehouse.spark, [partial(store.replace, name, VIEWS[name](summed)) for name in names])
     return store.read("revenue_by_division").count()

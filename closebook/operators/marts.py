@@ -18,7 +18,7 @@ from closebook.sources.warehouse import Warehouse
 
 
 def revenue_mart(warehouse: Warehouse, by: Sequence[str], folder: Location | None = None) -> DataFrame:
-    """All revenue by month, `by` and the columns being sliced on, for `Warehouse.with_frames(revenue_mart=...)`.
+    """All revenue by month, `by` and the columns being sliced on, for `Warehouse.with_marts(fact_revenue=...)`.
 
     Lines with an unknown product or currency are kept and marked, since reports differ in which they need.
     """
@@ -28,7 +28,7 @@ def revenue_mart(warehouse: Warehouse, by: Sequence[str], folder: Location | Non
 
 
 def expense_mart(warehouse: Warehouse, by: Sequence[str], folder: Location | None = None) -> DataFrame:
-    """All expenses by month, `by` and the columns being sliced on, for `Warehouse.with_frames(expense_mart=...)`."""
+    """All expenses by month, `by` and the columns being sliced on, for `Warehouse.with_marts(fact_opex=...)`."""
     keys = dict.fromkeys([*by, *expense_filters(warehouse.selection), "month"])
     return _written(warehouse, expenses_by(warehouse.unsliced(), list(keys), ALL_MONTHS), folder)
 

@@ -26,8 +26,6 @@ DERIVED_COLUMNS = {
     "dim_date": ("trunc(calendar_date, 'month') AS month",),
     "dim_cost_center": ("cost_center_name AS cost_center",),
 }
-# Names under which a warehouse may carry monthly sums that stand in for the facts; see marts.py.
-REVENUE_MART, EXPENSE_MART = "revenue_mart", "expense_mart"
 
 
 def dimension(warehouse: Warehouse, name: str) -> DataFrame:
@@ -88,7 +86,7 @@ def revenue_by(
     months = months or warehouse.period
     selected = revenue_filters(warehouse.selection)
     needed = {*keys, *selected}
-    mart = warehouse.frames.get(REVENUE_MART)
+    mart = warehouse.marts.get("fact_revenue")
     if mart is not None and needed <= set(mart.columns):
         in_months = reduce(operator.or_, (span.contain() for span in _spans(months)))
         rows = mart.where(reduce(operator.and_, (F.col(f"in_{name}") for name in matching), in_months))
@@ -110,7 +108,7 @@ def expenses_by(
     months = months or warehouse.period
     selected = expense_filters(warehouse.selection)
     needed = {*keys, *selected}
-    mart = warehouse.frames.get(EXPENSE_MART)
+    mart = warehouse.marts.get("fact_opex")
     if mart is not None and needed <= set(mart.columns):
         rows = mart.where(months.contain())
     else:

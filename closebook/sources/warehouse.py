@@ -34,6 +34,7 @@ class Warehouse:
     file_format: str = "parquet"
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
     selection: Slicers = Slicers()
+    marts: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Warehouse:
@@ -43,7 +44,12 @@ class Warehouse:
         return replace(self, settings=replace(self.settings, **changes))
 
     def with_frames(self, **frames: DataFrame) -> Warehouse:
-        return replace(self, frames={**self.frames, **frames})
+        """The warehouse with some tables replaced, and so without the marts that were made of the old ones."""
+        return replace(self, frames={**self.frames, **frames}, marts={})
+
+    def with_marts(self, **marts: DataFrame) -> Warehouse:
+        """The warehouse with monthly sums, named by their fact table, that reports read instead; see marts.py."""
+        return replace(self, marts={**self.marts, **marts})
 
     def sliced(self, slicers: Slicers) -> Warehouse:
         """The warehouse under a further selection, which can only narrow the one in force."""

@@ -73,7 +73,7 @@ def test_pages_are_refused_to_an_unknown_role(spark, dirty, output):
 
 def test_a_mart_stands_in_for_the_fact_only_where_it_has_the_columns(spark, dirty):
     warehouse = Warehouse(spark, str(dirty))
-    summed = warehouse.with_frames(revenue_mart=revenue_mart(warehouse, ["division"]))
+    summed = warehouse.with_marts(fact_revenue=revenue_mart(warehouse, ["division"]))
 
     def reads_fact(slicers):
         report = division_revenue_ranking(spark, summed.sliced(slicers))
@@ -81,3 +81,4 @@ def test_a_mart_stands_in_for_the_fact_only_where_it_has_the_columns(spark, dirt
 
     assert not reads_fact(Slicers(divisions=["a"]))
     assert reads_fact(Slicers(channels=["direct"]))
+    assert not summed.with_frames(fact_revenue=warehouse.table("fact_revenue").limit(0)).marts

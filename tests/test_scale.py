@@ -41,7 +41,7 @@ def test_plans_pair_no_rows_and_call_no_python(spark, sample, plan_of, query):
 
 def test_a_months_report_reads_only_that_month_and_its_columns(spark, sample, plan_of):
     plan = plan_of(margin.margin_cards(spark, sample))
-    assert "GreaterThanOrEqual(date_key,20261101), LessThanOrEqual(date_key,20261131)" in plan
+    assert "GreaterThanOrEqual(date_key,20261101), LessThanOrEqual(date_key,20261131), In(date_key, [20261101," in plan
     assert not re.search("transaction_id|customer_id|_loaded_at|product_name", plan)
 
 
