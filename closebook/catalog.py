@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from closebook.jobs import expenses as expense_jobs
-from closebook.jobs import loads, pages, refresh, snapshots, tables, validation
+from closebook.jobs import history, loads, pages, refresh, snapshots, tables, validation
 from closebook.plans import (
     audits,
     bridges,
@@ -117,7 +117,7 @@ JOBS = (
     validation.post_refresh_validation,
     validation.validation_query_suite,
     validation.gl_monthly_reconciliation,
-    validation.latest_validation_results,
+    history.latest_validation_results,
     snapshots.kpi_snapshot_export,
     snapshots.kpi_snapshot_backfill,
     pages.all_pages_refresh,

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import MONEY, sums
+from closebook.functions.frames import no_rows, stacked
 from closebook.operators.increments import pending_loads
 from closebook.operators.merges import merge_months
 from closebook.operators.star import reportable_expenses
 from closebook.operators.versions import EXPENSE_CELL, approved_plan_lines, latest_expense_cells
-from closebook.session import no_rows, stacked
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.frames import no_rows, stacked
 from closebook.operators.joins import lookup
 from closebook.operators.merges import invoice_month, merge_keys
 from closebook.operators.versions import keep_greatest
-from closebook.session import concurrently, stacked
+from closebook.session import concurrently
 from closebook.sources.feeds import FX_FEED, OPEX_FEED, REVENUE_FEED, Feed
 from closebook.sources.folders import materialize
 from closebook.sources.schemas import SCHEMAS
@@ -71,32 +72,33 @@ def _merge_files(
 ) -> DataFrame:
     """Each key's last landed line replaces all its stored rows ('updated') or is added ('inserted').
 
-    The stored table remembers the line_id that a row came from, so a file that is taken in late does
+    The stored table remembers when and in which line a row landed, so a file that is taken in late does
     not undo one that arrived after it. Rows that no file has touched are 'unchanged'.
     """
     warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, f"{feed.name}_merge")
-    arrival = F.struct(*ARRIVAL)
-
-    def resolve(matched: DataFrame, changes: DataFrame) -> DataFrame:
-        values = [name for name in changes.columns if name not in (*keys, *ARRIVAL, "action")]
-        rivals = stacked([changes.withColumn("is_new", F.lit(True)), matched])
-        landed = F.when(F.col("line_id").isNotNull(), F.struct(arrival.alias("arrival"), *values, "action", "is_new"))
-        winners = rivals.groupBy(*keys).agg(F.max(landed).alias("winner"), F.count("*").alias("rivals"))
-        action = F.expr("if(winner.is_new AND rivals > 1, 'updated', winner.action) AS action")
-        return winners.select(*keys, "winner.arrival.*", *(f"winner.{name}" for name in values), action)
 
     def merge(rows: DataFrame) -> None:
         latest = keep_greatest(rows, keys, [*ARRIVAL, *(name for name in feed.columns if name not in keys)])
         changes = latest.withColumns({"action": F.lit("inserted"), partition_by: partition})
-        copy = warehouse.table(feed.table).withColumns(
-            {"line_id": F.lit(None).cast("bigint"), "action": F.lit("unchanged"), partition_by: partition}
-        )
-        merge_keys(store, feed.table, changes, keys, partition_by, resolve, copy)
+        copy = stacked([warehouse.table(feed.table), no_rows(spark, latest.schema)])
+        copy = copy.withColumns({"action": F.lit("unchanged"), partition_by: partition})
+        merge_keys(store, feed.table, changes, keys, partition_by, partial(_last_landed, keys), copy)
 
     _take_in(warehouse, store, feed, merge)
     return store.read(feed.table).select(*SCHEMAS[feed.table], "action")
 
 
+def _last_landed(keys: Sequence[str], stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each changed key: the new line, unless a stored row came from a line that landed after it."""
+    columns = [*ARRIVAL, *(name for name in changes.columns if name not in (*keys, *ARRIVAL))]
+    # A row that no file has touched always loses, so only its key is needed.
+    stored = stored.selectExpr(*keys, *(f"if(line_id IS NULL, NULL, {name}) AS {name}" for name in columns))
+    rivals = stacked([changes.withColumn("is_new", F.lit(True)), stored])
+    winners = keep_greatest(rivals, keys, [*columns, "is_new"], rivals=F.count("*"))
+    action = F.expr("if(is_new AND rivals > 1, 'updated', action)")
+    return winners.withColumn("action", action).select(*keys, *columns)
+
+
 def _take_in(warehouse: Warehouse, store: Store, feed: Feed, apply: Callable[[DataFrame], None]) -> None:
     """Hand the accepted rows of the files that the store has not seen to `apply`, and commit."""
     landed = warehouse.table("landing_lines").where(F.col("feed") == feed.name)

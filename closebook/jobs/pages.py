@@ -8,17 +8,19 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.jobs.validation import check_results
+from closebook.functions.frames import local_rows
+from closebook.jobs.history import check_results
 from closebook.operators.marts import expense_mart, revenue_mart
 from closebook.operators.security import DEFAULT_USER, ROLES, User
 from closebook.plans import bridges, customers, expenses, margin, monitoring, revenue, summary
-from closebook.session import concurrently, local_rows
+from closebook.session import concurrently
 from closebook.settings import Slicers
 from closebook.sources.folders import Location, output_folder
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
-# The queries behind each page, by the name of the table that each one fills.
+# The queries behind each page, by the name of the table that each one fills. The data quality page also
+# shows the check results, which come from the validation log.
 PAGES = {
     "executive_summary": {
         "summary_cards": summary.summary_cards,

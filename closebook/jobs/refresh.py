@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import total_or_zero
+from closebook.functions.frames import local_rows, stacked
 from closebook.jobs.validation import raise_alert
 from closebook.operators.marts import revenue_mart
 from closebook.plans.checks import repeated_transactions
 from closebook.plans.monitoring import orphan_counts_by_path
 from closebook.plans.views import REVENUE_GRAIN, VIEW_PREFIX, VIEWS
-from closebook.session import concurrently, local_rows, stacked
+from closebook.session import concurrently
 from closebook.settings import utc_now
 from closebook.sources.folders import Location, output_folder
 from closebook.sources.logs import REFRESH_LOG, Run

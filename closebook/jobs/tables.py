@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import money, sums
 from closebook.functions.calendar import FiscalCalendar, is_business_day, weekday_name
+from closebook.functions.frames import stacked
 from closebook.functions.measures import governed_margin_pct
 from closebook.operators.increments import pending_loads
 from closebook.operators.periods import to_date
 from closebook.operators.star import revenue_lines
-from closebook.session import stacked
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.calendar import month_number, month_of
-from closebook.session import stacked
+from closebook.functions.frames import stacked
 from closebook.sources.warehouse import Warehouse
 
 

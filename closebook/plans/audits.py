@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import difference, ratio, sums, total, total_or_zero
 from closebook.functions.calendar import open_month
+from closebook.functions.frames import stacked
 from closebook.functions.measures import LACKS_AMOUNT, NET_AMOUNT
 from closebook.operators.star import join_dimensions, revenue_by, revenue_lines
 from closebook.operators.versions import keep_greatest
-from closebook.session import stacked
 from closebook.sources.folders import materialize
 from closebook.sources.schemas import DIMENSIONS, join_path, key_of
 from closebook.sources.warehouse import Source, Warehouse

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.amounts import difference, sums
+from closebook.functions.frames import stacked
 from closebook.operators.star import expense_filters, expenses_by, join_for_sums, keep_selected
 from closebook.operators.versions import EXPENSE_CELL, approved_plan_lines, latest_plan, original_amount
-from closebook.session import stacked
 from closebook.sources.warehouse import Source, Warehouse
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import deviates, exceeds, money, or_zero, ratio, total
 from closebook.functions.calendar import ALL_MONTHS, Months, clock_literal, hours_crossed
+from closebook.functions.frames import stacked
 from closebook.functions.measures import LACKS_AMOUNT
 from closebook.operators.star import join_dimensions, join_for_sums, reportable_expenses, reportable_revenue, revenue_by
 from closebook.operators.versions import EXPENSE_CELL
 from closebook.plans.monitoring import daily_load_counts, null_rates_by_field, orphan_counts_by_path, per_fact, tally
 from closebook.plans.views import REVENUE_GRAIN, REVENUE_SERIES
-from closebook.session import stacked
 from closebook.sources.schemas import LOADED_FACTS, REQUIRED_DIMENSIONS
 from closebook.sources.warehouse import Source, Warehouse
 

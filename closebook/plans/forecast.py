@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import Value, money, or_zero, ratio, total, total_or_zero
 from closebook.functions.calendar import Months, add_months, date_literal
+from closebook.functions.frames import stacked
 from closebook.operators.periods import fill_months, year_before
 from closebook.operators.star import revenue_by
 from closebook.operators.versions import revenue_plan
-from closebook.session import stacked
 from closebook.sources.warehouse import Source, Warehouse
 
 # Ridge penalty on a trend's slope. It leaves a tenth of the slope after five months of history, and

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import deviates, difference, ratio, sums
 from closebook.functions.calendar import date_literal, month_of
+from closebook.functions.frames import stacked
 from closebook.operators.joins import lookup
 from closebook.operators.star import join_dimensions, reportable_revenue, revenue_by
-from closebook.session import stacked
 from closebook.sources.warehouse import Source, Warehouse
 
 REVENUE_ACCOUNTS = ("sales", "returns", "adjustments")

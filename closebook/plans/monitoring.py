@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import deviates, exceeds, or_zero, ratio
 from closebook.functions.calendar import date_literal
+from closebook.functions.frames import one_row, stacked
 from closebook.operators.joins import broadcast_if_small
 from closebook.operators.star import dimension
-from closebook.session import one_row, stacked
 from closebook.sources.schemas import LOADED_FACTS, REQUIRED_DIMENSIONS, SCHEMAS, join_path, key_of
 from closebook.sources.warehouse import Source, Warehouse
 

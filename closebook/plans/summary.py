@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import difference, money, or_zero, ratio, sums, total, total_or_zero
 from closebook.functions.calendar import Months
+from closebook.functions.frames import one_row, stacked
 from closebook.functions.measures import budget_status, growth, margin_pct
 from closebook.operators.periods import beside_prior, to_date, year_before
 from closebook.operators.ranking import position
 from closebook.operators.star import expenses_by, revenue_by
 from closebook.operators.versions import revenue_plan
 from closebook.plans.views import REVENUE_GRAIN, revenue_rank
-from closebook.session import one_row, stacked
 from closebook.sources.warehouse import Source, Warehouse
 
 TREND_MONTHS = 13

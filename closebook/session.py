@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,49 +26,12 @@ CONCURRENT_JOBS = 8
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and shuffle partitions are left to spark-submit unless given."""
-    builder = SparkSession.builder.appName("closebook").config(map={**SESSION_DEFAULTS, **(config or {})})
+    builder = SparkSession.builder.appName("closebook").config(map={**SESSION_SETTINGS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that the cluster is not idle in each one's last stage."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
-
-
-def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A handful of Python rows, such as log entries, as a one-partition frame that needs no Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
-
-
-def one_row(spark: SparkSession) -> DataFrame:
-    """A start for frames that are generated, such as the days of a range."""
-    return spark.range(1, numPartitions=1)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
-
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from closebook.session import local_rows, no_rows
+from closebook.functions.frames import local_rows, no_rows
 from closebook.settings import utc_now
 from closebook.sources.folders import Location
 

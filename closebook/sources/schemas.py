@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 AMOUNT = "decimal(15,2)"
 
 SCHEMAS: dict[str, dict[str, str]] = {
+    # One row per invoice line, with amounts in the line's currency. Returns are negative.
     "fact_revenue": {
         "transaction_id": "string",
         "division_id": "string",
@@ -23,6 +24,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "is_test_data": "boolean",
         "_loaded_at": "timestamp_ntz",
     },
+    # Meant as one row per cost center, category and month.
     "fact_opex": {
         "cost_center_id": "string",
         "date_key": "bigint",
@@ -32,6 +34,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "is_test_data": "boolean",
         "_loaded_at": "timestamp_ntz",
     },
+    # Daily quotes. The rate of EUR/USD is dollars for one euro.
     "fact_fx_rates": {"currency_pair": "string", "rate_date": "date", "rate": "decimal(12,6)"},
     "dim_division": {"division_id": "string", "division": "string", "region": "string", "segment": "string"},
     "dim_product": {
@@ -41,6 +44,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "therapeutic_class": "string",
     },
     "dim_customer": {"customer_id": "string", "customer_name": "string", "channel": "string", "territory": "string"},
+    # successor_id is the center that took this one over in a reorganization.
     "dim_cost_center": {
         "cost_center_id": "string",
         "cost_center_name": "string",
@@ -49,6 +53,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "successor_id": "string",
     },
     "dim_currency": {"currency_id": "string", "currency_code": "string", "currency_name": "string"},
+    # Every day once, with a date_key of the form YYYYMMDD.
     "dim_date": {
         "date_key": "bigint",
         "calendar_date": "date",
@@ -60,6 +65,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "day_of_week": "string",
         "is_business_day": "boolean",
     },
+    # The raw lines of CSV files for the 'revenue', 'opex' and 'fx' feeds. Line 1 of a file is its header.
     "landing_lines": {
         "line_id": "bigint",
         "feed": "string",
@@ -68,6 +74,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "line_text": "string",
         "received_at": "timestamp_ntz",
     },
+    # Every version of the 'opex' and 'revenue' plans. A draft has no approved_at.
     "budget_versions": {
         "plan_line_id": "bigint",
         "plan_kind": "string",
@@ -79,6 +86,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "amount": AMOUNT,
         "approved_at": "timestamp_ntz",
     },
+    # General ledger postings, with revenue positive. A manual entry has no transaction_id.
     "gl_extract": {
         "journal_line_id": "bigint",
         "transaction_id": "string",

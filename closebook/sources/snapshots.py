@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.session import no_rows
+from closebook.functions.frames import no_rows
 from closebook.sources.folders import Location
 from closebook.sources.logs import new_run_id
 

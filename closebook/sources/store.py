@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from closebook.session import no_rows
+from closebook.functions.frames import no_rows
 from closebook.sources.folders import Location, output_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -11,14 +11,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.session import configured, no_rows
+from closebook.functions.frames import no_rows
 from closebook.sources.folders import Location, output_folder
 from closebook.sources.store import Store
 
-# A stream keeps for good the number of state partitions that it first started with, and writes a file
-# for each in every batch. The cluster's number of shuffle partitions is far too many for a small aggregate.
-STATE_PARTITIONS = 4
-
 
 def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> Location:
     return output_folder(spark, output_dir) / "streams" / name
@@ -47,8 +43,7 @@ def keep_current(
         raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files the tables have taken in")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    with configured(root.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)} if is_aggregate else {}):
-        query = writer.start(outputMode="complete" if is_aggregate else "append", checkpointLocation=str(checkpoint))
+    query = writer.start(outputMode="complete" if is_aggregate else "append", checkpointLocation=str(checkpoint))
     try:
         query.awaitTermination()
     finally:

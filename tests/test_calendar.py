@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.functions.calendar import FiscalCalendar, Months, add_months, hour_start, hours_crossed, open_month
+from closebook.functions.frames import local_rows
 from closebook.jobs.tables import calendar_days, date_dimension_build
-from closebook.session import local_rows
 from tests.building import calendar
 from tests.comparing import assert_same_rows, rows_of, values
 

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns just what DuckDB makes of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from closebook.catalog import QUERIES
@@ -9,11 +11,24 @@ from tests.comparing import assert_matches_definition
 DEFINED = [query for query in QUERIES if definition_file(query).is_file()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons side by side, since one query on small tables leaves most cores idle."""
+
+    def compare(query, folder):
+        assert_matches_definition(query(spark, folder), query, folder)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["query"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {(query, tables): pool.submit(compare, query, request.getfixturevalue(tables)) for query, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "dirty", "empty"])
 @pytest.mark.parametrize("query", DEFINED)
-def test_query_matches_its_definition(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_definition(query(spark, folder), query, folder)
+def test_query_matches_its_definition(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 def test_only_estimates_and_free_text_go_without_a_definition():

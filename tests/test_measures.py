@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from closebook import Slicers, Thresholds
+from closebook.functions.frames import local_rows
 from closebook.functions.measures import AMBER, GREEN, RED, budget_status, trend_status
 from closebook.plans import audits, bridges, customers, margin, slicing, summary, views
-from closebook.session import local_rows
 from tests.building import expense, line
 from tests.comparing import rows_of, values
 

@@ -6,10 +6,10 @@ import pytest
 
 from closebook import Slicers, User, Warehouse
 from closebook.catalog import REPORTS
+from closebook.functions.frames import local_rows
 from closebook.operators.security import ANALYST, CFO, DIVISION_HEAD
 from closebook.plans import bridges, budgets, checks, currency, customers, expenses, margin, revenue, summary
 from closebook.plans.access import revenue_by_user
-from closebook.session import local_rows
 from tests.building import expense, line
 from tests.comparing import assert_same_result, values
 

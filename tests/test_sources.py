@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from closebook import Warehouse
+from closebook.functions.frames import local_rows
 from closebook.plans.views import margin_bridge_view
-from closebook.session import local_rows
 from closebook.sources.folders import SHARED_FOLDER_SETTING, Location, shared_folder
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store

@@ -66,4 +66,3 @@ def test_a_running_stream_takes_in_new_files(spark, warehouse_of, output):
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

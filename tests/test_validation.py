@@ -3,6 +3,7 @@ from datetime import timedelta
 import pytest
 
 from closebook.jobs import validation
+from closebook.jobs.history import latest_validation_results
 from closebook.jobs.validation import ERRORED, POST_REFRESH_CHECKS
 from closebook.sources.logs import ALERT_LOG, FINDINGS_LOG, LEDGER_LOG, VALIDATION_LOG
 from tests.building import RUN_TIME, clean_facts, line, posting
@@ -79,7 +80,7 @@ def test_only_failed_ledger_comparisons_are_logged(spark, warehouse_of, output,
 def test_days_without_a_run_are_replayed_once_and_real_runs_stand(spark, warehouse_of, output, logged):
     validation.post_refresh_validation(spark, warehouse_of(fact_revenue=repeats(1)), output)
     for _ in range(2):
-        latest = validation.latest_validation_results(spark, warehouse_of(fact_revenue=[line()]), output, days=3)
+        latest = latest_validation_results(spark, warehouse_of(fact_revenue=[line()]), output, days=3)
     assert logged(VALIDATION_LOG).count() == 3 * len(POST_REFRESH_CHECKS)
     assert values(latest.where("failed_runs > 0"), "check_name", "status", "failed_runs") == [
         ("duplicates", "fail", 1),
