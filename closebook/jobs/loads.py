@@ -6,15 +6,16 @@ run again, after a stop or without one, loses and doubles nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.frames import no_rows, stacked
+from closebook.functions.frames import stacked
 from closebook.operators.joins import lookup
-from closebook.operators.merges import invoice_month, merge_keys
+from closebook.operators.merges import INVOICE_MONTH, replace_keys
 from closebook.operators.versions import keep_greatest
 from closebook.session import concurrently
 from closebook.sources.feeds import FX_FEED, OPEX_FEED, REVENUE_FEED, Feed
@@ -24,8 +25,50 @@ from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
 QUARANTINE, LOADED_FILES = "quarantine", "loaded_files"
-# Of several landed lines for one key, the last by these columns counts.
-ARRIVAL = ("_loaded_at", "line_id")
+# When and in which line a row landed. Of several lines for one key, the last by this counts.
+ARRIVAL_TYPE = "struct<_loaded_at: timestamp_ntz, line_id: bigint>"
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """How a feed's lines are merged into a stored copy of its table.
+
+    Each key's last landed line replaces all its stored rows ('updated') or is added ('inserted'). Rows
+    that no file has touched are 'unchanged'. The copy remembers when and in which line a row landed,
+    so a file that is taken in late does not undo one that arrived after it.
+    """
+
+    feed: Feed
+    keys: tuple[str, ...]
+    partition_by: str
+    partition_value: str
+
+    def apply(self, store: Store, original: DataFrame, lines: DataFrame) -> None:
+        table, keys = self.feed.table, list(self.keys)
+        copy = self._labeled(original.withColumn("arrival", F.lit(None).cast(ARRIVAL_TYPE)), "'unchanged'")
+        values = [name for name in SCHEMAS[table] if name not in keys]
+        lines = lines.withColumn("arrival", F.struct("_loaded_at", "line_id"))
+        with store.root.scratch() as scratch:
+            latest = materialize(keep_greatest(lines, keys, ["arrival", *values]), scratch)
+            found = materialize(self._matches(store.read(table) if table in store else copy, latest), scratch)
+            judged = latest.join(found.select(*keys, "replaced").distinct(), keys, "left")
+            incoming = self._labeled(judged.where("replaced IS NOT FALSE"), "if(replaced, 'updated', 'inserted')")
+            replace_keys(store, table, found.where("replaced").drop("replaced"), incoming, self.partition_by, copy)
+
+    def _matches(self, stored: DataFrame, latest: DataFrame) -> DataFrame:
+        """The landed keys that are stored already, their partitions, and whether their rows are `replaced`."""
+        located = stored.select(*self.keys, self.partition_by, "arrival")
+        pairs = lookup(located, latest.selectExpr(*self.keys, "arrival AS new_arrival"), self.keys)
+        replaced = "arrival IS NULL OR arrival < new_arrival AS replaced"
+        return pairs.selectExpr(*self.keys, self.partition_by, replaced).distinct()
+
+    def _labeled(self, rows: DataFrame, action: str) -> DataFrame:
+        partition = f"{self.partition_value} AS {self.partition_by}"
+        return rows.selectExpr(*SCHEMAS[self.feed.table], "arrival", f"{action} AS action", partition)
+
+
+REVENUE_UPSERT = Upsert(REVENUE_FEED, ("transaction_id",), "invoice_month", INVOICE_MONTH)
+FX_UPSERT = Upsert(FX_FEED, ("currency_pair", "rate_date"), "rate_year", "year(rate_date)")
 
 
 def revenue_file_load(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -46,59 +89,27 @@ def late_returns_merge(spark: SparkSession, source: Source, output_dir: str | No
     A return comes as the whole invoice line sent again. It takes the place of the stored line, and so
     restates the month of the invoice and not that of the return.
     """
-    return _merge_files(spark, source, output_dir, REVENUE_FEED, ["transaction_id"], "invoice_month", invoice_month())
+    return _merge_files(spark, source, output_dir, REVENUE_UPSERT)
 
 
 def fx_file_upsert(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge new rate files into a stored copy of fact_fx_rates, and return it with each row's `action`."""
-    keys = ["currency_pair", "rate_date"]
-    return _merge_files(spark, source, output_dir, FX_FEED, keys, "rate_year", F.year("rate_date"))
+    return _merge_files(spark, source, output_dir, FX_UPSERT)
 
 
 def _append_files(spark: SparkSession, source: Source, output_dir: str | None, feed: Feed) -> Store:
     store = Store.open(spark, output_dir, f"{feed.name}_load")
-    _take_in(Warehouse.open(spark, source), store, feed, lambda rows: store.append(feed.table, rows))
+    _take_in(Warehouse.open(spark, source), store, feed, partial(store.append, feed.table))
     return store
 
 
-def _merge_files(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None,
-    feed: Feed,
-    keys: Sequence[str],
-    partition_by: str,
-    partition: Column,
-) -> DataFrame:
-    """Each key's last landed line replaces all its stored rows ('updated') or is added ('inserted').
-
-    The stored table remembers when and in which line a row landed, so a file that is taken in late does
-    not undo one that arrived after it. Rows that no file has touched are 'unchanged'.
-    """
+def _merge_files(spark: SparkSession, source: Source, output_dir: str | None, upsert: Upsert) -> DataFrame:
+    feed = upsert.feed
     warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, f"{feed.name}_merge")
-
-    def merge(rows: DataFrame) -> None:
-        latest = keep_greatest(rows, keys, [*ARRIVAL, *(name for name in feed.columns if name not in keys)])
-        changes = latest.withColumns({"action": F.lit("inserted"), partition_by: partition})
-        copy = stacked([warehouse.table(feed.table), no_rows(spark, latest.schema)])
-        copy = copy.withColumns({"action": F.lit("unchanged"), partition_by: partition})
-        merge_keys(store, feed.table, changes, keys, partition_by, partial(_last_landed, keys), copy)
-
-    _take_in(warehouse, store, feed, merge)
+    _take_in(warehouse, store, feed, partial(upsert.apply, store, warehouse.table(feed.table)))
     return store.read(feed.table).select(*SCHEMAS[feed.table], "action")
 
 
-def _last_landed(keys: Sequence[str], stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row for each changed key: the new line, unless a stored row came from a line that landed after it."""
-    columns = [*ARRIVAL, *(name for name in changes.columns if name not in (*keys, *ARRIVAL))]
-    # A row that no file has touched always loses, so only its key is needed.
-    stored = stored.selectExpr(*keys, *(f"if(line_id IS NULL, NULL, {name}) AS {name}" for name in columns))
-    rivals = stacked([changes.withColumn("is_new", F.lit(True)), stored])
-    winners = keep_greatest(rivals, keys, [*columns, "is_new"], rivals=F.count("*"))
-    action = F.expr("if(is_new AND rivals > 1, 'updated', action)")
-    return winners.withColumn("action", action).select(*keys, *columns)
-
-
 def _take_in(warehouse: Warehouse, store: Store, feed: Feed, apply: Callable[[DataFrame], None]) -> None:
     """Hand the accepted rows of the files that the store has not seen to `apply`, and commit."""
     landed = warehouse.table("landing_lines").where(F.col("feed") == feed.name)

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.frames import stacked
 from closebook.operators.joins import is_small, lookup
-from closebook.sources.folders import materialize
 from closebook.sources.store import Store
 
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def invoice_month() -> Column:
-    """YYYYMM of date_key to partition by. Keys that are no month of this century share the null partition."""
-    plausible = "date_key BETWEEN 20000101 AND 20991231 AND date_key DIV 100 % 100 BETWEEN 1 AND 12"
-    return F.expr(f"if({plausible}, CAST(date_key DIV 100 AS int), NULL)")
+# YYYYMM of date_key, to partition by. Keys that are no month of this century share the null partition.
+INVOICE_MONTH = """CASE WHEN date_key BETWEEN 20000101 AND 20991231 AND date_key DIV 100 % 100 BETWEEN 1 AND 12
+                        THEN CAST(date_key DIV 100 AS int) END"""
 
 
 def partitions_of(rows: DataFrame, partition_by: str) -> list:
@@ -48,37 +44,24 @@ def merge_months(store: Store, table: str, rows: DataFrame, combine: Callable[[D
     return months
 
 
-def merge_keys(
+def replace_keys(
     store: Store,
     table: str,
-    changes: DataFrame,
-    keys: Sequence[str],
+    outgoing: DataFrame,
+    incoming: DataFrame,
     partition_by: str,
-    resolve: Resolver,
     initial: DataFrame | None = None,
 ) -> None:
-    """Merge `changes`, one row per non-null key, into a table in which a key may lie in any partition.
+    """Take all rows of some keys out of a table, in which a key may lie in any partition, and add `incoming`.
 
-    `resolve(matched, changes)` gets the stored rows that share a key with a change, and returns the
-    rows to keep in place of both. A table that is not stored yet starts as `initial`, which is merged
-    on its way in.
-
-    A pass over the stored keys finds those that change. Partitions without one are only added to.
-    Most changes are new keys, so the keys found can usually be broadcast, and then the other rows of
-    their partitions are copied without a shuffle.
+    `outgoing` has the key columns and `partition_by`, and lists each key with every partition it lies
+    in. Other partitions are only added to. While the keys can be broadcast, the rows that stay are
+    copied without a shuffle. A table that is not stored yet starts as `initial`, changed on its way in.
     """
-    with store.root.scratch() as scratch:
-        changes = materialize(changes, scratch)
-        found, touched, target = changes, [], initial
-        if table in store:
-            stored = store.read(table)
-            found = lookup(stored.select(*keys, partition_by), changes.select(*keys), keys, "left_semi")
-            found = materialize(found.distinct(), scratch)
-            touched = partitions_of(found, partition_by)
-            target = in_partitions(stored, partition_by, touched)
-        changing = found.select(*keys)
-        kept, matched = (lookup(target, changing, keys, how) for how in ("left_anti", "left_semi"))
-        if not is_small(changing):
-            kept = gathered(kept, partition_by)
-        merged = kept.unionByName(gathered(resolve(matched, changes), partition_by))
-        store.replace_partitions(table, merged.select(*target.columns), partition_by, touched)
+    touched, target, keys = [], initial, outgoing.drop(partition_by)
+    if table in store:
+        touched = partitions_of(outgoing, partition_by)
+        target = in_partitions(store.read(table), partition_by, touched)
+    kept = lookup(target, keys, keys.columns, "left_anti")
+    rows = stacked([kept if is_small(keys) else gathered(kept, partition_by), gathered(incoming, partition_by)])
+    store.replace_partitions(table, rows, partition_by, touched)

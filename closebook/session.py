@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spares a large join its sorts if every partition of the smaller side turns out to be within this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets a task keep a sketch for every division and month in memory, where it would sort its lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Noting the Python call site of every column expression is a good part of the time to build a plan.

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from closebook.functions.calendar import hour_start, open_month
 from closebook.functions.measures import LACKS_AMOUNT, governed_margin_pct
-from closebook.operators.merges import gathered, invoice_month, merge_keys
+from closebook.operators.joins import lookup
+from closebook.operators.merges import INVOICE_MONTH, gathered, in_partitions, partitions_of, replace_keys
 from closebook.operators.star import join_dimensions, revenue_by
 from closebook.operators.versions import keep_greatest
+from closebook.sources.folders import materialize
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
@@ -67,14 +69,18 @@ def stream_latest_invoice_lines(
 
 
 def _upsert_lines(store: Store, batch: DataFrame) -> None:
-    def latest(rows: DataFrame) -> DataFrame:
-        winners = keep_greatest(rows, ["transaction_id"], LINE_ORDER, versions=F.sum("versions"))
-        return winners.select(*LINE_COLUMNS, "versions", invoice_month().alias("invoice_month"))
-
-    def resolve(matched: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest(matched.unionByName(changes))
-
-    if LATEST_LINES in store:
-        merge_keys(store, LATEST_LINES, latest(batch), ["transaction_id"], "invoice_month", resolve)
-    else:
-        store.replace(LATEST_LINES, gathered(latest(batch), "invoice_month"), "invoice_month")
+    """Let a batch's lines compete with the stored lines of their ids, which a pass over the ids alone finds."""
+    key, month = ["transaction_id"], "invoice_month"
+    if LATEST_LINES not in store:
+        store.replace(LATEST_LINES, gathered(_latest(batch), month), month)
+        return
+    with store.root.scratch() as scratch:
+        stored, changes = store.read(LATEST_LINES), materialize(_latest(batch), scratch)
+        found = materialize(lookup(stored.select(*key, month), changes.select(key), key, "left_semi"), scratch)
+        rivals = lookup(in_partitions(stored, month, partitions_of(found, month)), found.select(key), key, "left_semi")
+        replace_keys(store, LATEST_LINES, found, _latest(rivals.unionByName(changes)), month)
+
+
+def _latest(lines: DataFrame) -> DataFrame:
+    winners = keep_greatest(lines, ["transaction_id"], LINE_ORDER, versions=F.sum("versions"))
+    return winners.selectExpr(*LINE_COLUMNS, "versions", f"{INVOICE_MONTH} AS invoice_month")

@@ -117,5 +117,5 @@ def test_later_merges_rewrite_only_the_months_they_touch(spark, warehouse_of, ou
         ("C", 4, "updated"),
         ("D", 2, "inserted"),
     ]
-    (untouched,) = before & set(Store.open(spark, output, "revenue_merge").folders("fact_revenue"))
-    assert untouched.endswith("invoice_month=202602")
+    untouched = before & set(Store.open(spark, output, "revenue_merge").folders("fact_revenue"))
+    assert {folder.rpartition("=")[2] for folder in untouched} == {"202602", "202611"}
