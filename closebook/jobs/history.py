@@ -40,7 +40,7 @@ def latest_validation_results(
 
     Days for which the log has no run are first filled in by replaying the checks as of that day.
     """
-    warehouse, run = Warehouse.open(spark, source), Run(output_folder(spark, output_dir))
+    warehouse, run = Warehouse.open(spark, source), Run("latest_validation_results", output_folder(spark, output_dir))
     run_times = [warehouse.settings.run_time - timedelta(days=back) for back in reversed(range(days))]
     run_date = F.col("run_time").cast("date")
     logged_days = VALIDATION_LOG.read(run.folder).select(run_date.alias("logged_day"))

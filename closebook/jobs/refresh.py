@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import total_or_zero
 from closebook.functions.frames import local_rows, stacked
-from closebook.jobs.validation import raise_alert
 from closebook.operators.marts import revenue_mart
 from closebook.plans.checks import repeated_transactions
 from closebook.plans.monitoring import orphan_counts_by_path
@@ -19,7 +18,7 @@ from closebook.plans.views import REVENUE_GRAIN, VIEW_PREFIX, VIEWS
 from closebook.session import concurrently
 from closebook.settings import utc_now
 from closebook.sources.folders import Location, output_folder
-from closebook.sources.logs import REFRESH_LOG, Run
+from closebook.sources.logs import REFRESH_LOG, Run, raise_alert
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
@@ -47,7 +46,7 @@ def daily_refresh_run(spark: SparkSession, source: Source, output_dir: str | Non
 
     result = _logged_refresh(
         warehouse,
-        Run(output_folder(spark, output_dir)),
+        Run("daily_refresh_run", output_folder(spark, output_dir)),
         revenue_rows=partial(count, "revenue_by_division"),
         opex_rows=partial(count, "opex_variance"),
     )
@@ -62,7 +61,7 @@ def morning_import_run(spark: SparkSession, source: Source, output_dir: str | No
     earlier ones, and a run for a run time that is already published builds nothing.
     """
     warehouse = Warehouse.open(spark, source).unsliced()
-    run = Run(output_folder(spark, output_dir))
+    run = Run("morning_import_run", output_folder(spark, output_dir))
     store = Store(run.folder / "reporting")
     run_time = warehouse.settings.run_time
     if store.notes.get("run_time") != run_time.isoformat():
@@ -72,8 +71,6 @@ def morning_import_run(spark: SparkSession, source: Source, output_dir: str | No
             revenue_rows=partial(_build_revenue_tables, warehouse, store),
             opex_rows=partial(_build_expense_table, warehouse, store),
         )
-        if not result.validation_pass:
-            raise_alert(run, run_time, "morning_import_run", result.error_message)
         store.notes.update(run_time=run_time.isoformat(), validation_pass=result.validation_pass)
         store.commit()
     controls = (
@@ -102,6 +99,7 @@ def _logged_refresh(
         revenue, opex, orphaned, repeated = concurrently(warehouse.spark, [revenue_rows, opex_rows, orphans, repeats])
     except Exception as error:
         REFRESH_LOG.append(run, [(started, utc_now(), "failed", None, None, str(error), False)])
+        raise_alert(run, warehouse.settings.run_time, str(error))
         raise
     passed = not (orphaned or repeated)
     entry = {
@@ -112,6 +110,8 @@ def _logged_refresh(
         "validation_pass": passed,
     }
     REFRESH_LOG.append(run, [(started, utc_now(), *entry.values())])
+    if not passed:
+        raise_alert(run, warehouse.settings.run_time, entry["error_message"])
     result = Row(**entry, message=f"{entry['status']}: revenue_rows={revenue}, opex_rows={opex}")
     logger.info("refresh %s", result.message)
     return result

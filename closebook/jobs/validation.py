@@ -18,7 +18,7 @@ from closebook.plans import checks
 from closebook.plans.ledger import ledger_comparison
 from closebook.session import concurrently
 from closebook.sources.folders import materialize, output_folder
-from closebook.sources.logs import ALERT_LOG, FINDINGS_LOG, LEDGER_LOG, VALIDATION_LOG, Run
+from closebook.sources.logs import FINDINGS_LOG, LEDGER_LOG, VALIDATION_LOG, Run, raise_alert
 from closebook.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -88,25 +88,19 @@ WAREHOUSE_CHECKS = (
 )
 
 
-def raise_alert(run: Run, run_time: datetime, job: str, message: str) -> None:
-    """Add a row to the alerts table, which is what paging and mail tools watch."""
-    logger.warning("%s: %s", job, message)
-    ALERT_LOG.append(run, [(run_time, job, message)])
-
-
 def post_refresh_validation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Run the six revenue checks that follow a refresh, log them, and return one row for each.
 
     Each is a query of its own on a few columns, so one that errors fails alone, with a row_count of -1.
     """
-    warehouse, run = Warehouse.open(spark, source), Run(output_folder(spark, output_dir))
+    warehouse, run = Warehouse.open(spark, source), Run("post_refresh_validation", output_folder(spark, output_dir))
     settings = warehouse.settings
     outcomes = concurrently(spark, [partial(check.outcome, warehouse) for check in POST_REFRESH_CHECKS])
     results = {
         check: (count == 0, count, detail) for check, (count, detail) in zip(POST_REFRESH_CHECKS, outcomes, strict=True)
     }
     VALIDATION_LOG.append(run, [(settings.run_time, check.name, *result) for check, result in results.items()])
-    _report(run, warehouse, "post_refresh_validation", {check: passed for check, (passed, _, _) in results.items()})
+    _report(run, warehouse, {check: passed for check, (passed, _, _) in results.items()})
     rows = [
         (number, check.title.format(limits=settings.thresholds), *result)
         for number, (check, result) in enumerate(results.items(), start=1)
@@ -118,29 +112,29 @@ def validation_query_suite(
     spark: SparkSession, source: Source, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Run the seven warehouse checks as one Spark job, log every offending row, and return each check's count."""
-    warehouse, run = Warehouse.open(spark, source), Run(output_folder(spark, output_dir))
+    warehouse, run = Warehouse.open(spark, source), Run("validation_query_suite", output_folder(spark, output_dir))
     warehouse = warehouse.with_settings(run_time=run_time or warehouse.settings.run_time)
     findings = stacked(check.findings(warehouse) for check in WAREHOUSE_CHECKS)
     logged = FINDINGS_LOG.append(run, findings.withColumn("run_time", clock_literal(warehouse.settings.run_time)))
     counts = dict(logged.groupBy("check_name").count().collect())
-    _report(run, warehouse, "validation_query_suite", {check: check.name not in counts for check in WAREHOUSE_CHECKS})
+    _report(run, warehouse, {check: check.name not in counts for check in WAREHOUSE_CHECKS})
     rows = [(check.name, counts.get(check.name, 0), check.name not in counts) for check in WAREHOUSE_CHECKS]
     return local_rows(spark, rows, "check_name string, findings bigint, passed boolean")
 
 
 def gl_monthly_reconciliation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Compare reported revenue with the general ledger by division and month, and log where they are too far apart."""
-    warehouse, run = Warehouse.open(spark, source), Run(output_folder(spark, output_dir))
+    warehouse, run = Warehouse.open(spark, source), Run("gl_monthly_reconciliation", output_folder(spark, output_dir))
     comparison, run_time = materialize(ledger_comparison(warehouse)), warehouse.settings.run_time
     failed = comparison.where("NOT passed").withColumn("run_time", clock_literal(run_time))
     if count := LEDGER_LOG.append(run, failed).count():
-        raise_alert(run, run_time, "gl_monthly_reconciliation", f"{count} division month(s) differ from the ledger")
+        raise_alert(run, run_time, f"{count} division month(s) differ from the ledger")
     return comparison
 
 
-def _report(run: Run, warehouse: Warehouse, job: str, passed: dict[Check, bool]) -> None:
+def _report(run: Run, warehouse: Warehouse, passed: dict[Check, bool]) -> None:
     settings = warehouse.settings
     failed = [check.title.format(limits=settings.thresholds) for check, ok in passed.items() if not ok]
-    logger.info("%s: %d of %d checks passed", job, len(passed) - len(failed), len(passed))
+    logger.info("%s: %d of %d checks passed", run.job, len(passed) - len(failed), len(passed))
     if failed:
-        raise_alert(run, settings.run_time, job, "failed checks: " + "; ".join(failed))
+        raise_alert(run, settings.run_time, "failed checks: " + "; ".join(failed))

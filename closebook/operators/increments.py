@@ -7,44 +7,52 @@ from datetime import datetime
 from operator import attrgetter
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.functions.calendar import clock_literal
 from closebook.sources.store import Store
 
-MARK = "loaded_through"
-
 
 def pending_loads(store: Store, fact: DataFrame, stops: Sequence[datetime] = ()) -> Iterator[DataFrame]:
     """The fact's rows that were loaded after the store's mark, in steps that are cut at the load times in `stops`.
 
     Each step moves the mark. The caller commits it together with the step's changes, so after a stop
     no row is lost or applied twice. A store that is still empty gets a step even from an empty fact.
-    Rows must arrive in the order of their load times, and all those of one time together.
+    Rows must arrive in the order of their load times; if there are more behind the mark than there
+    were, this raises.
 
     Spark cannot skip Parquet data by a timestamp without a zone, but it can skip files by their age.
     So a pass over the load times alone finds each step's oldest file, and the step opens no older one.
     """
-    loaded_at, written_at = F.col("_loaded_at"), _file_time(fact)
-    if MARK in store.notes:
-        fact = fact.where(loaded_at > clock_literal(datetime.fromisoformat(store.notes[MARK])))
-    steps = fact.groupBy(*(loaded_at >= clock_literal(stop) for stop in stops))
-    spans = steps.agg(
+    mark = datetime.fromisoformat(store.notes.get("loaded_through", datetime.min.isoformat()))
+    spans = _load_spans(fact, mark, stops)
+    rows_behind = sum(span.rows for span in spans if span.last <= mark)
+    if rows_behind > store.notes.get("rows_behind", 0):
+        raise ValueError(f"rows loaded by {mark} have turned up since; rebuild the table in a new output folder")
+    if not spans and store.version == 0:
+        yield fact
+    for span in spans:
+        if span.last > mark:
+            rows_behind += span.rows
+            store.notes.update(loaded_through=span.last.isoformat(), rows_behind=rows_behind)
+            in_span = F.col("_loaded_at").between(clock_literal(span.first), clock_literal(span.last))
+            yield fact.where(in_span & (_file_time(fact) >= span.oldest_file))
+
+
+def _load_spans(fact: DataFrame, mark: datetime, stops: Sequence[datetime]) -> list[Row]:
+    """The stretches of load times between the mark and the stops that have rows, in order."""
+    loaded_at = F.col("_loaded_at")
+    stretches = fact.groupBy(loaded_at > clock_literal(mark), *(loaded_at >= clock_literal(stop) for stop in stops))
+    spans = stretches.agg(
         F.min(loaded_at).alias("first"),
         F.max(loaded_at).alias("last"),
-        F.min(written_at).alias("oldest_file"),
-        F.count_if(loaded_at.isNull()).alias("untimed"),
-    )
-    spans = spans.where("oldest_file IS NOT NULL").collect()
-    if any(span.untimed for span in spans):
+        F.count("*").alias("rows"),
+        F.min(_file_time(fact)).alias("oldest_file"),
+    ).collect()
+    if any(span.first is None for span in spans):
         raise ValueError("rows without a load time cannot be taken in step by step")
-    if not spans and store.version == 0:
-        yield fact
-    for span in sorted(spans, key=attrgetter("first")):
-        store.notes[MARK] = span.last.isoformat()
-        in_span = loaded_at.between(clock_literal(span.first), clock_literal(span.last))
-        yield fact.where(in_span & (written_at >= span.oldest_file))
+    return sorted(spans, key=attrgetter("first"))
 
 
 def _file_time(fact: DataFrame) -> Column:

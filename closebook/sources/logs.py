@@ -6,9 +6,11 @@ and earlier entries are never touched.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from closebook.functions.frames import local_rows, no_rows
 from closebook.settings import utc_now
 from closebook.sources.folders import Location
 
+logger = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
     """An id that no other run has, and that sorts by the time it was made."""
@@ -27,6 +31,7 @@ def new_run_id() -> str:
 class Run:
     """One execution of a job: the output folder that it logs to and the id that its entries bear."""
 
+    job: str
     folder: Location
     run_id: str = field(default_factory=new_run_id)
 
@@ -67,3 +72,9 @@ LEDGER_LOG = Log(
     "difference decimal(25,2), pct_difference double",
 )
 ALERT_LOG = Log("alerts", "run_time timestamp_ntz, job string, message string")
+
+
+def raise_alert(run: Run, run_time: datetime, message: str) -> None:
+    """Add a row to the alerts table, which is what paging and mail tools watch."""
+    logger.warning("%s: %s", run.job, message)
+    ALERT_LOG.append(run, [(run_time, run.job, message)])

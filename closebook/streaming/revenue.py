@@ -2,6 +2,7 @@
 
 No stream here has a watermark: a return can restate an invoice month at any time, so no row is too
 late. The aggregations' state has a row per division and month, or per hour, however many lines come.
+They see the dimensions as these were when the stream was last started.
 """
 
 from __future__ import annotations

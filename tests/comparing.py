@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from closebook.definitions import sql_definition
+from closebook.session import concurrently
 from closebook.sources.schemas import SCHEMAS
 
 
@@ -35,7 +37,7 @@ def values(frame: DataFrame, *columns: str) -> list:
 
 def assert_same_result(actual: DataFrame, expected: DataFrame) -> None:
     assert actual.dtypes == expected.dtypes
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert_same_rows(*concurrently(actual.sparkSession, [partial(rows_of, actual), partial(rows_of, expected)]))
 
 
 def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -> None:

@@ -56,6 +56,14 @@ def test_rows_without_a_load_time_are_refused_and_not_skipped(spark, warehouse_o
         incremental_revenue_refresh(spark, warehouse_of(fact_revenue=[line(), line(_loaded_at=None)]), output)
 
 
+def test_a_row_that_turns_up_behind_the_mark_is_noticed(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line()])
+    incremental_revenue_refresh(spark, warehouse, output)
+    add_file(warehouse.root, "fact_revenue", [line()])
+    with pytest.raises(ValueError, match="have turned up since"):
+        incremental_revenue_refresh(spark, warehouse, output)
+
+
 def test_an_older_expense_row_never_replaces_a_newer_one(spark, warehouse_of, output):
     store = Store.open(spark, output, "cells")
     newer, older = expense(20261115, None, _loaded_at=TOMORROW), expense(20261101, 500)

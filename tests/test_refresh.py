@@ -28,6 +28,7 @@ def test_every_refresh_adds_a_row_to_the_log(spark, warehouse_of, output, logged
     assert [run.status for run in (success, failure, error)] == ["success", "failed", "failed"]
     assert failure.error_message == "orphan_keys=3, duplicates=1"
     assert "is_test_data" in error.error_message
+    assert values(logged(ALERT_LOG), "run_id") == [failure.run_id, error.run_id]
     assert success.run_start < success.run_end <= failure.run_start
 
 

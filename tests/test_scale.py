@@ -40,6 +40,14 @@ def test_plans_pair_no_rows_and_call_no_python(spark, sample, plan_of, query):
     assert plan.count("fact_revenue.parquet") <= (1 if query in REPORTS else 2)
 
 
+@pytest.mark.parametrize(
+    "report",
+    [customers.top_customers, expenses.top_cost_centers_by_abs_variance, expenses.top_cost_centers_by_variance_pct],
+)
+def test_top_lists_are_cut_down_before_their_shuffle(spark, sample, plan_of, report):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(report(spark, sample)))
+
+
 def test_a_months_report_reads_only_that_month_and_its_columns(spark, sample, plan_of):
     plan = plan_of(margin.margin_cards(spark, sample))
     assert "GreaterThanOrEqual(date_key,20261101), LessThanOrEqual(date_key,20261131), In(date_key, [20261101," in plan
