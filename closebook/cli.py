@@ -24,6 +24,7 @@ from closebook.session import build_session
 from closebook.settings import Settings, Slicers, utc_now
 from closebook.sources.folders import materialize
 from closebook.sources.warehouse import FORMAT_OPTIONS, Warehouse
+from closebook.streaming.revenue import stream_load_monitor, stream_revenue_totals
 
 SHOWN_ROWS = 50
 
@@ -34,6 +35,10 @@ VERDICTS = {
     validation.validation_query_suite: "passed",
     validation.gl_monthly_reconciliation: "passed",
 }
+# These streams keep little state, but write a file for each of its partitions in every batch.
+OWN_SESSION_SETTINGS = {
+    stream: {"spark.sql.shuffle.partitions": "8"} for stream in (stream_revenue_totals, stream_load_monitor)
+}
 # Options that a command has if its function has a parameter of the same name.
 QUERY_OPTIONS = {
     "month": {"type": parse_month, "metavar": "YYYY-MM", "help": "the month to export"},
@@ -64,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("closebook").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(config=OWN_SESSION_SETTINGS.get(options.query))
     result = _run(spark, options)
     if "save" in options:
         result.write.parquet(options.save)

@@ -18,9 +18,9 @@ from tests.dirty import dirty_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session that retries failed tasks, in a zone with daylight saving time, which no result may depend on."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

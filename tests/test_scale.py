@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from closebook import Warehouse
 from closebook.catalog import AUDITS, CHECKS, REPORTS
 from closebook.functions.frames import local_rows
 from closebook.jobs.loads import late_returns_merge
@@ -97,6 +99,19 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 9000 / 8
 
 
+@pytest.mark.usefixtures("either_join")
+def test_tasks_that_die_and_are_retried_lose_and_double_nothing(spark, dirty):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("died for the test")
+
+    warehouse = Warehouse(spark, str(dirty))
+    fact = warehouse.table("fact_revenue")
+    unreliable = warehouse.with_frames(fact_revenue=fact.mapInArrow(die_on_first_attempt, fact.schema))
+    assert_matches_definition(late_returns_merge(spark, unreliable), late_returns_merge, dirty)
+
+
 def test_successor_chains_of_any_length_and_loops(spark):
     successors = {f"chain{n}": f"chain{n + 1}" for n in range(300)}
     successors |= {f"loop{n}": f"loop{(n + 1) % 16}" for n in range(16)}
