@@ -112,6 +112,13 @@ class Settings:
     thresholds: Thresholds = Thresholds()
     saved_slicers: Slicers = Slicers()
 
+    def __post_init__(self) -> None:
+        for moment in (self.run_time, *self.revenue_load_stops, *self.opex_load_stops):
+            if not isinstance(moment, datetime) or moment.tzinfo:
+                raise ValueError(f"{moment} must be a date and time in UTC, written without a zone")
+        if not 1 <= self.close_day <= 28:
+            raise ValueError(f"not every month has a day {self.close_day}")
+
     @classmethod
     def load(cls, path: str | None = None) -> Settings:
         """Read a TOML settings file, by default the one in the package. A misspelled key raises."""

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -26,6 +26,14 @@ def test_a_misspelled_setting_raises(tmp_path):
         Settings.load(str(path))
 
 
+@pytest.mark.parametrize(
+    "setting", [{"run_time": datetime(2026, 1, 1, tzinfo=UTC)}, {"run_time": date(2026, 1, 1)}, {"close_day": 31}]
+)
+def test_unusable_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        Settings(**setting)
+
+
 def test_the_report_month_in_january_is_last_december():
     assert Settings(run_time=datetime(2027, 1, 15)).report_month == date(2026, 12, 1)
 
