@@ -64,14 +64,17 @@ def revenue_lines(
     they are null where the line's code is unknown.
     """
     selected = revenue_filters(warehouse.selection)
+    wanted = {*attributes, *selected}
+    lookups = dict.fromkeys(["dim_division", *matching], "inner")
+    for name in ("dim_product", "dim_currency", "dim_customer"):
+        if _attributes_of(name) & wanted:
+            lookups.setdefault(name, "left")
     lines = reportable_revenue(warehouse, months or warehouse.period)
-    lines = join_dimensions(warehouse, lines, ["dim_division", *matching])
-    optional = [
-        name
-        for name in ("dim_product", "dim_currency", "dim_customer")
-        if name not in matching and _attributes_of(name) & {*attributes, *selected}
-    ]
-    return keep_selected(join_dimensions(warehouse, lines, optional, "left"), selected)
+    # Looking up customers may shuffle the lines: best after slicers have thinned them out, else while they are narrow.
+    for name in sorted(lookups, key=lambda name: name == "dim_customer", reverse=not selected):
+        lines = join_dimensions(warehouse, lines, [name], lookups[name])
+        lines = keep_selected(lines, {column: test for column, test in selected.items() if column in SCHEMAS[name]})
+    return lines
 
 
 def revenue_by(

@@ -77,9 +77,8 @@ def customer_product_drill(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.open(spark, source)
     keys, measures = ["division", "month", "customer_id", "product_id"], ["net_revenue", "cogs", "units_sold"]
     totals = revenue_by(warehouse, keys, measures)
-    named = totals.join(broadcast_if_small(warehouse.table("dim_product")), "product_id").join(
-        broadcast_if_small(warehouse.table("dim_customer")), "customer_id", "left"
-    )
+    customers, products = (broadcast_if_small(warehouse.table(name)) for name in ("dim_customer", "dim_product"))
+    named = totals.join(customers, "customer_id", "left").join(products, "product_id")
     return named.select(*keys, "customer_name", "product_name", *measures).withColumns(margin_columns())
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from closebook import Slicers, User, Warehouse
 from closebook.catalog import REPORTS
+from closebook.functions.amounts import sums
 from closebook.functions.frames import local_rows
 from closebook.operators.security import ANALYST, CFO, DIVISION_HEAD
+from closebook.operators.star import revenue_by, revenue_lines
 from closebook.plans import bridges, budgets, checks, currency, customers, expenses, margin, revenue, summary
 from closebook.plans.access import revenue_by_user
 from tests.building import expense, line
@@ -48,6 +50,15 @@ def test_a_period_picks_rows_and_changes_no_figure(spark, dirty, report):
     assert_same_result(report(spark, spring), expected)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_lines_and_sums_agree_under_all_slicers(spark, dirty):
+    warehouse = Warehouse(spark, str(dirty))
+    warehouse = warehouse.sliced(warehouse.settings.saved_slicers)
+    from_lines = revenue_lines(warehouse).groupBy("division").agg(*sums(["net_revenue", "line_count"]))
+    assert not from_lines.isEmpty()
+    assert_same_result(from_lines, revenue_by(warehouse, ["division"], ["net_revenue", "line_count"]))
+
+
 def test_a_slicer_cannot_widen_a_role(spark, warehouse_of):
     warehouse = warehouse_of(fact_revenue=[line(), line(division_id="D2")]).sliced(User("North", DIVISION_HEAD).scope)
     both = warehouse.sliced(Slicers(divisions=["North", "South"]))
