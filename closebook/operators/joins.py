@@ -14,7 +14,7 @@ HOT_KEY_SHARE = 0.001
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table is within the broadcast limit, going by the size of its files. An unknown size is not."""
+    """Whether Spark's estimate of a table's size on disk is within the broadcast limit. An unknown size is not."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
