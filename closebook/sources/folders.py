@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,6 +92,14 @@ class Location:
         if not files.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
+    def temporary(self, prefix: str) -> Location:
+        """A new folder inside this one, removed again when the application ends."""
+        folder = self.fresh(prefix)
+        files, path = folder._resolve()
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        return folder
+
     @contextmanager
     def scratch(self) -> Iterator[Location]:
         """A new folder inside this one, removed again on leaving the block."""
@@ -112,11 +121,15 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="closebook-"))
-        folder = context.getCheckpointDir()
+        folder = _local_folder()
     return Location(spark, folder)
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='closebook-')}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """Where a job keeps its tables: `output_dir`, or else a new folder below the shared one."""
     if output_dir is None:
@@ -125,11 +138,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 
 def materialize(frame: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute a frame once into a table below `folder`, by default the shared one.
+    """Compute a frame once into a table below `folder`, or else in the shared one until the application ends.
 
     The table outlives any executor, cuts the lineage, and has a true size to plan joins by.
     """
     spark = frame.sparkSession
-    path = str((folder or shared_folder(spark)).fresh("closebook-stage"))
+    path = str((folder or shared_folder(spark).temporary("closebook")).fresh("stage"))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -9,10 +9,10 @@ import pytest
 
 from closebook import Warehouse
 from closebook.operators.joins import BROADCAST_LIMIT_SETTING
-from closebook.session import build_session
+from closebook.session import build_session, configured
 from closebook.sources.folders import Location
 from closebook.sources.store import Store
-from tests.building import CLEAN_DIMENSIONS, configured, write_tables
+from tests.building import CLEAN_DIMENSIONS, write_tables
 from tests.dirty import dirty_tables
 
 
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample warehouse in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

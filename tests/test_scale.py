@@ -14,9 +14,9 @@ from closebook.jobs.tables import conformed_invoice_lines
 from closebook.operators.joins import salted_join
 from closebook.operators.succession import final_successors
 from closebook.plans import audits, budgets, checks, customers, expenses, margin, slicing, views
+from closebook.session import configured
 from closebook.streaming.expenses import stream_opex_budget_status
 from closebook.streaming.revenue import stream_load_monitor
-from tests.building import configured
 from tests.comparing import assert_matches_definition, assert_same_result, values
 
 
