@@ -108,7 +108,7 @@ def chat_windows(
         {
             "formatted": F.concat("header", "body", F.lit(template.footer)),
             "tokens": budget.count_tokens(F.col("body")) + budget.marker_tokens,
-            "is_target": F.col("is_new") & (F.col("role") == ASSISTANT),
+            "is_target": F.col("role") == ASSISTANT,
             "header": F.length("header"),
             "body": F.length("body"),
         }
@@ -206,7 +206,8 @@ def _windows(spans: DataFrame, budget: Budget) -> DataFrame:
             start = shift + turn["chars_before"] + turn["header"]
             return F.struct(start.cast("int").alias("start"), turn["body"].alias("length"))
 
-        return F.transform(F.filter(shown, lambda turn: turn["is_target"]), loss_span)
+        targets = F.filter(shown, lambda turn, at: turn["is_target"] & (at >= F.col("history_turns")))
+        return F.transform(targets, loss_span)
 
     n_tokens = F.aggregate(shown["tokens"], F.coalesce(system["tokens"], F.lit(0)).cast("long"), lambda a, b: a + b)
     return spans.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +32,11 @@ class Example(NamedTuple):
     held_out: bool
 
 
-def train_license_model(
-    spark: SparkSession, labelled: DataFrame | None = None, max_examples: int = 2000, false_accept_rate: float = 0.02
-) -> LicenseModel:
+def train_license_model(spark: SparkSession, labelled: DataFrame | None = None, max_examples: int = 2000) -> LicenseModel:
     """Fit the classifier to the built-in examples and at most `max_examples` rows of (text, label) more.
 
-    The softmax temperature is the one that suits held-out examples best. These include licenses that the
-    fit never saw, and the threshold for a family lets at most `false_accept_rate` of the held-out
-    examples of no family pass for one.
+    The softmax temperature, and the probability below which a family is reported as unknown, are those
+    that suit held-out examples best. These include licenses that the fit never saw.
     """
     choices = random.Random(0)
     examples = list(_built_in_examples(choices))
@@ -62,14 +60,14 @@ def train_license_model(
     weights = _fit(vectors[fitted], labels[fitted], len(classes))
     weights /= _temperature(vectors[~fitted] @ weights, labels[~fitted])
     is_family = ~np.isin(classes, [UNKNOWN, NONE])
-    impostors = _softmax(vectors[~fitted & ~is_family[labels]] @ weights)[:, is_family].max(axis=1)
+    min_probability = _threshold(_softmax(vectors[~fitted] @ weights), labels[~fitted], is_family)
     weights = weights.astype(float).round(4).tolist()
     return LicenseModel(
         classes,
         ngrams,
         weights=weights[:-1],
         bias=weights[-1],
-        min_probability=float(np.quantile(impostors, 1 - false_accept_rate, method="higher")),
+        min_probability=min_probability,
         templates=[Template(*known, found) for known, found in zip(templates, features[len(examples) :], strict=True)],
     )
 
@@ -90,12 +88,13 @@ def _built_in_examples(choices: random.Random) -> Iterator[Example]:
         return Example(f"{choices.choice(texts.ORDINARY)} {text}", label, held_out)
 
     for family, names in texts.NAMES.items():
-        for notice in (frame.format(name.replace("|", "")) for name in names for frame in texts.FRAMES):
+        for name, frame in product(names, texts.FRAMES):
             held_out = choices.random() < HELD_OUT_SHARE
-            yield from (Example(notice, family, held_out), amid_prose(notice, family, held_out))
+            yield Example(frame.format(name.partition("|")[0]), family, held_out)
+            yield amid_prose(frame.format(name.replace("|", "")), family, held_out)
     for family, template in _templates():
-        yield Example(template, family, False)
-        yield from (amid_prose(template, family, held_out) for held_out in (False, False, True))
+        yield from [Example(template, family, False)] * 3
+        yield from (amid_prose(template, family, held_out) for held_out in (False, False, False, True))
     for number, name in enumerate(texts.OTHER_NAMES):
         for notice in (frame.format(name) for frame in (*texts.FRAMES, texts.IDENTIFIER_FRAME)):
             make = amid_prose if choices.random() < 0.3 else Example
@@ -138,6 +137,16 @@ def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return min(np.geomspace(0.5, 4, 31), key=surprise)
 
 
+def _threshold(probabilities: np.ndarray, labels: np.ndarray, is_family: np.ndarray) -> float:
+    """The threshold with the fewest wrong families above it and right ones below it."""
+    predicted, confidence = probabilities.argmax(axis=1), probabilities.max(axis=1)
+
+    def errors(threshold: float) -> int:
+        return np.sum(is_family[predicted] & ((confidence >= threshold) != (predicted == labels)))
+
+    return float(min(np.linspace(0.5, 0.99, 50), key=errors))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(axis=1, keepdims=True))
     return raised / raised.sum(axis=1, keepdims=True)

@@ -26,6 +26,8 @@ from closebook.sources.folders import materialize, shared_folder
 SPACE, PUNCTUATION, WORD = range(3)
 TOKEN_CLASSES = arrays.byte_classes(string.whitespace.encode(), string.punctuation.encode(), others=WORD)
 LETTER_CASES = arrays.byte_classes(string.ascii_uppercase.encode(), string.digits.encode(), others=2)
+# A word's shape says whether it is among so many tokens before it.
+STUTTER_TOKENS = 4
 MAX_HASH_BITS = 24
 
 
@@ -53,7 +55,9 @@ class Features:
         starts, ends = arrays.class_runs(TOKEN_CLASSES[data], bounds)
         row, _ = arrays.ragged(np.diff(np.searchsorted(starts, bounds)))
         words = arrays.span_hashes(np.frombuffer(data.tobytes().lower(), np.uint8), starts, ends)
-        is_repeat = ~(arrays.changes(words) | arrays.changes(row))
+        is_repeat = np.zeros(len(words), bool)
+        for lag in range(1, STUTTER_TOKENS + 1):
+            is_repeat[lag:] |= (words[lag:] == words[:-lag]) & (row[lag:] == row[:-lag])
         outline = 1 + LETTER_CASES[data[starts]] + 3 * LETTER_CASES[data[ends - 1]] + 9 * is_repeat
         shapes = arrays.mixed(np.where(TOKEN_CLASSES[data[starts]] == WORD, outline.astype(np.uint64), words))
 

@@ -3,7 +3,7 @@
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words, so an
 insult still counts with characters put into it. The Nyström landmarks are one-word sentences, which
 makes a sentence's margin a sum over its words: each worker compares a word with the landmarks once and
-remembers its share. A text's score is a logistic function of its sentences' margins.
+remembers its share. A text's score is a logistic function of its worst sentences' margins.
 
 `toxicity_training` fits the model.
 """
@@ -29,6 +29,8 @@ ENDS_SENTENCE = arrays.byte_classes(b".!?", others=1) == 0
 # Longer words and sentences are read as several, which keeps the cost linear and the margins comparable.
 WORD_BYTES = 24
 SENTENCE_WORDS = 32
+# Only so many sentences of a text decide its score, so that length alone does not raise it.
+WORST_SENTENCES = 3
 BATCH_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 
@@ -52,12 +54,13 @@ class Sentences:
         data = np.frombuffer(raw.tobytes().lower(), np.uint8)
         starts, ends = arrays.class_runs(NOT_SPACE[data], text_bounds)
         row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_bounds)))
-        opens = arrays.changes(row) | (data[starts - 1] == ord("\n")) | np.roll(ENDS_SENTENCE[data[ends - 1]], 1)
+        opens_line = arrays.changes(row) | (data[starts - 1] == ord("\n"))
+        line, sentence = np.cumsum(opens_line), np.cumsum(opens_line | np.roll(ENDS_SENTENCE[data[ends - 1]], 1))
         is_letter = IS_LETTER[data]
         sizes = np.add.reduceat(is_letter, starts, dtype=np.int64)
-        row, sentence, sizes = row[sizes > 0], np.cumsum(opens)[sizes > 0], sizes[sizes > 0]
+        row, line, sentence, sizes = (values[sizes > 0] for values in (row, line, sentence, sizes))
 
-        spelled = (sizes == 1) & (np.roll(sizes, 1) == 1) & ~arrays.changes(row)
+        spelled = (sizes == 1) & (np.roll(sizes, 1) == 1) & ~arrays.changes(line)
         heads = np.flatnonzero(~(spelled & (np.roll(spelled, 1) | np.roll(spelled, -1))))
         token, piece = arrays.ragged(-(-np.add.reduceat(sizes, heads) // WORD_BYTES))
         letters, token = data[is_letter], heads[token]
@@ -96,22 +99,22 @@ class SentenceSvm:
 
         return word_share(word)
 
-    def evidence(self, text: Column | str) -> Column:
-        """A text's `highest` margin, never below that of no words, and the `total` of its positive margins."""
+    def worst_margins(self, text: Column | str) -> Column:
+        """The highest margins among a text's sentences, in descending order, and never below that of no words."""
 
-        @F.arrow_udf("highest double, total double")
-        def toxic_evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @F.arrow_udf("array<double>")
+        def worst_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             shares = _worker_shares(self)
             for texts in (texts[part] for texts in batches for part in arrays.byte_slices(texts, BATCH_BYTES)):
                 sentences = Sentences.of(texts)
-                by_word = shares.of(sentences.vocabulary)[sentences.words]
-                margins = self.bias + np.add.reduceat(by_word, sentences.bounds[:-1])
-                highest, total = np.full(len(texts), self.bias), np.zeros(len(texts))
-                np.maximum.at(highest, sentences.row, margins)
-                np.add.at(total, sentences.row, margins.clip(min=0))
-                yield pa.StructArray.from_arrays([highest, total], ["highest", "total"])
+                sums = np.add.reduceat(shares.of(sentences.vocabulary)[sentences.words], sentences.bounds[:-1])
+                sums = sums[np.lexsort((-sums, sentences.row))].clip(min=0)
+                row, rank = arrays.ragged(np.bincount(sentences.row))
+                worst, among_worst = np.full((len(texts), WORST_SENTENCES), self.bias), rank < WORST_SENTENCES
+                worst[row[among_worst], rank[among_worst]] += sums[among_worst]
+                yield pa.array(worst.tolist())
 
-        return toxic_evidence(text)
+        return worst_margins(text)
 
 
 @dataclass(frozen=True)
@@ -119,19 +122,20 @@ class ToxicityModel:
     """The machine, and the Platt scaling of a text's `calibration_inputs`."""
 
     svm: SentenceSvm
-    slopes: tuple[float, float]
+    slopes: tuple[float, ...]
     intercept: float
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add to each row the probability that its text is toxic. Null and empty texts get the lowest score."""
-        inputs = calibration_inputs(self.svm.evidence("text"))
+        inputs = calibration_inputs(self.svm, "text")
         logit = sum(slope * value for slope, value in zip(self.slopes, inputs, strict=True)) + self.intercept
         return docs.withColumn(name, 0.5 + 0.5 * F.tanh(logit / 2))
 
 
-def calibration_inputs(evidence: Column) -> tuple[Column, Column]:
-    """How bad the worst sentence is, and how much else there is, both damped against outliers."""
-    return F.asinh(evidence["highest"]), F.log1p(evidence["total"])
+def calibration_inputs(svm: SentenceSvm, text: Column | str) -> list[Column]:
+    """The margins of a text's worst sentences, damped against outliers."""
+    margins = svm.worst_margins(text)
+    return [F.asinh(margins[rank]) for rank in range(WORST_SENTENCES)]
 
 
 class _WordShares:

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from closebook.llm import arrays
 from closebook.llm.columns import or_empty
 from closebook.llm.subsequences import Landmarks, SubsequenceKernel
-from closebook.llm.toxicity import Sentences, SentenceSvm, ToxicityModel, calibration_inputs, spelling
+from closebook.llm.toxicity import WORST_SENTENCES, Sentences, SentenceSvm, ToxicityModel, calibration_inputs, spelling
 from closebook.sources.folders import materialize, shared_folder
 
-STEM_CHARACTERS = 5
+STEM_LENGTHS = (5, 7)
 # An insult has at least this share of its occurrences in toxic texts.
 TOXIC_SHARE = 0.75
 # A word that shares this many of its toxic texts with one stronger insult is just part of a copied text.
@@ -36,6 +36,7 @@ EXPLAINED_SHARE = 0.8
 # The cost of misjudging an insult with an inserted character, beside that of a real sentence.
 DISGUISED_COST = 0.3
 SENTENCES_AT_ONCE = 1000
+CALIBRATION_STEPS = 5000
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Training:
     """The kernel, the machine's `cost` of an error, and the bounds on all that is collected to fit it."""
 
     kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 2.0
+    cost: float = 4.0
     candidates: int = 20_000
     insult_landmarks: int = 256
     sentences_per_label: int = 8000
@@ -135,7 +136,8 @@ def _word_counts(sentences: DataFrame) -> DataFrame:
 
 def _insults(texts: DataFrame, sentences: DataFrame, words: DataFrame, training: Training) -> list[str]:
     """The words that mark a text as toxic, alone or by their stem, the most common first."""
-    clues = F.array("word", F.concat(F.substring("word", 1, STEM_CHARACTERS), F.lit("-")))
+    stems = (F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-"))) for n in STEM_LENGTHS)
+    clues = F.array_compact(F.array("word", *stems))
     mostly_toxic = F.col("toxic") >= TOXIC_SHARE * (F.col("toxic") + F.col("clean"))
     counts = words.withColumn("clue", F.explode(clues)).groupBy("clue")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -204,14 +206,15 @@ def _lookalikes(words: DataFrame, svm: SentenceSvm, count: int) -> list[str]:
 
 
 def _calibrated(svm: SentenceSvm, texts: DataFrame, count: int) -> ToxicityModel:
-    """Platt scaling on some of the texts, drawn towards the machine's own boundary where they say little."""
+    """Platt scaling on some of the texts, with no slope below 0, drawn towards the machine's own boundary."""
     chosen = texts.join(F.broadcast(texts.select("example").orderBy("example").limit(count)), "example")
-    rows = np.array(chosen.select(*calibration_inputs(svm.evidence("text")), F.lit(1.0), "label").collect(), float)
-    inputs, labels = np.hsplit(rows.reshape(-1, 4), [3])
-    prior = weights = np.array([2.0, 0.0, 0.0])
-    # The curvature of the logistic loss is at most a quarter, so steps by this bound always descend.
-    step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(3))
-    for _ in range(2000):
-        weights = weights - step @ (inputs.T @ (arrays.sigmoid(inputs @ weights) - labels[:, 0]) + weights - prior)
+    rows = np.array(chosen.select(*calibration_inputs(svm, "text"), F.lit(1.0), "label").collect(), float)
+    inputs, labels = np.hsplit(rows.reshape(-1, WORST_SENTENCES + 2), [-1])
+    prior = weights = np.array([2.0, *[0.0] * WORST_SENTENCES])
+    # The curvature of the logistic loss is at most a quarter, so steps of this size always descend.
+    step = 1 / np.linalg.norm(inputs.T @ inputs / 4 + np.eye(len(prior)), 2)
+    for _ in range(CALIBRATION_STEPS):
+        weights = weights - step * (inputs.T @ (arrays.sigmoid(inputs @ weights) - labels[:, 0]) + weights - prior)
+        weights[:-1] = weights[:-1].clip(min=0)
     *slopes, intercept = weights.tolist()
     return ToxicityModel(svm, tuple(slopes), intercept)
