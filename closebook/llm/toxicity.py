@@ -3,7 +3,7 @@
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words, so an
 insult still counts with characters put into it. The Nyström landmarks are one-word sentences, which
 makes a sentence's margin a sum over its words: each worker compares a word with the landmarks once and
-remembers its share. A text's score is a logistic function of its worst sentences' margins.
+remembers its share. A text's score is a logistic function of its worst margins.
 
 `toxicity_training` fits the model.
 """
@@ -29,8 +29,8 @@ ENDS_SENTENCE = arrays.byte_classes(b".!?", others=1) == 0
 # Longer words and sentences are read as several, which keeps the cost linear and the margins comparable.
 WORD_BYTES = 24
 SENTENCE_WORDS = 32
-# Only so many sentences of a text decide its score, so that length alone does not raise it.
-WORST_SENTENCES = 3
+# Only one sentence and so many words of a text decide its score, so that length alone does not raise it.
+WORST_WORDS = 3
 BATCH_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 
@@ -100,19 +100,20 @@ class SentenceSvm:
         return word_share(word)
 
     def worst_margins(self, text: Column | str) -> Column:
-        """The highest margins among a text's sentences, in descending order, and never below that of no words."""
+        """The margin of a text's worst sentence, then those of its worst words as sentences of their own.
+
+        None is below the margin of no words.
+        """
 
         @F.arrow_udf("array<double>")
         def worst_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             shares = _worker_shares(self)
             for texts in (texts[part] for texts in batches for part in arrays.byte_slices(texts, BATCH_BYTES)):
                 sentences = Sentences.of(texts)
-                sums = np.add.reduceat(shares.of(sentences.vocabulary)[sentences.words], sentences.bounds[:-1])
-                sums = sums[np.lexsort((-sums, sentences.row))].clip(min=0)
-                row, rank = arrays.ragged(np.bincount(sentences.row))
-                worst, among_worst = np.full((len(texts), WORST_SENTENCES), self.bias), rank < WORST_SENTENCES
-                worst[row[among_worst], rank[among_worst]] += sums[among_worst]
-                yield pa.array(worst.tolist())
+                by_word = shares.of(sentences.vocabulary)[sentences.words]
+                sentence = _highest(np.add.reduceat(by_word, sentences.bounds[:-1]), sentences.row, len(texts), 1)
+                words = _highest(by_word, np.repeat(sentences.row, np.diff(sentences.bounds)), len(texts), WORST_WORDS)
+                yield pa.array((self.bias + np.hstack([sentence, words])).tolist())
 
         return worst_margins(text)
 
@@ -133,9 +134,20 @@ class ToxicityModel:
 
 
 def calibration_inputs(svm: SentenceSvm, text: Column | str) -> list[Column]:
-    """The margins of a text's worst sentences, damped against outliers."""
+    """A text's worst margins, damped against outliers."""
     margins = svm.worst_margins(text)
-    return [F.asinh(margins[rank]) for rank in range(WORST_SENTENCES)]
+    return [F.asinh(margins[rank]) for rank in range(1 + WORST_WORDS)]
+
+
+def _highest(values: np.ndarray, row: np.ndarray, row_count: int, count: int) -> np.ndarray:
+    """Each row's `count` highest positive values in descending order, filled up with zeros."""
+    highest = np.zeros((count, row_count))
+    values, row = values[values > 0], row[values > 0]
+    for best in highest:
+        np.maximum.at(best, row, values)
+        taken = np.flatnonzero(values == best[row])
+        values[taken[arrays.changes(row[taken])]] = 0
+    return highest.T
 
 
 class _WordShares:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from closebook.llm import arrays
 from closebook.llm.columns import or_empty
 from closebook.llm.subsequences import Landmarks, SubsequenceKernel
-from closebook.llm.toxicity import WORST_SENTENCES, Sentences, SentenceSvm, ToxicityModel, calibration_inputs, spelling
+from closebook.llm.toxicity import Sentences, SentenceSvm, ToxicityModel, calibration_inputs, spelling
 from closebook.sources.folders import materialize, shared_folder
 
 STEM_LENGTHS = (5, 7)
@@ -208,9 +208,9 @@ def _lookalikes(words: DataFrame, svm: SentenceSvm, count: int) -> list[str]:
 def _calibrated(svm: SentenceSvm, texts: DataFrame, count: int) -> ToxicityModel:
     """Platt scaling on some of the texts, with no slope below 0, drawn towards the machine's own boundary."""
     chosen = texts.join(F.broadcast(texts.select("example").orderBy("example").limit(count)), "example")
-    rows = np.array(chosen.select(*calibration_inputs(svm, "text"), F.lit(1.0), "label").collect(), float)
-    inputs, labels = np.hsplit(rows.reshape(-1, WORST_SENTENCES + 2), [-1])
-    prior = weights = np.array([2.0, *[0.0] * WORST_SENTENCES])
+    rows = chosen.select(*calibration_inputs(svm, "text"), F.lit(1.0), "label")
+    inputs, labels = np.hsplit(np.array(rows.collect(), float).reshape(-1, len(rows.columns)), [-1])
+    prior = weights = 2 * np.eye(inputs.shape[1])[0]
     # The curvature of the logistic loss is at most a quarter, so steps of this size always descend.
     step = 1 / np.linalg.norm(inputs.T @ inputs / 4 + np.eye(len(prior)), 2)
     for _ in range(CALIBRATION_STEPS):
