@@ -1,7 +1,7 @@
 """What each query returns, said a second time in plain SQL.
 
 A query's definition is `sql/<function name>.sql` beside its module. The definitions are written for
-DuckDB and for reading, not for speed, and assume the packaged settings. The tests hold every query
+DuckDB and for reading, not for speed, and assume the tests' sample settings. The tests hold every query
 to its definition. Definitions can use the named row sets in `operators/sql`.
 """
 

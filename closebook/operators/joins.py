@@ -4,36 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.closebook.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+# Files can hide repeated text almost entirely, so a table must also fit this many times the limit once decoded.
+DECODED_FACTOR = 6
 # Keys with a smaller share of the rows are left to adaptive execution.
 HOT_KEY_SHARE = 0.001
+# A stream cannot be searched for hot keys, so the rows of every key go to this many tasks.
+STREAM_SALTS = 16
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's estimate of a table's size on disk is within the broadcast limit. An unknown size is not."""
+def is_small(table: DataFrame, grows: bool = True) -> bool:
+    """Whether a table may be broadcast. One of unknown size may not.
+
+    Spark's estimate of its size on disk must be within the limit. If the table `grows` with the facts and
+    holds text or lists, one small job then measures what it takes in memory.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > limit:
+        return False
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    if not (grows and varying):
+        return True
+    lengths = (F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in varying)
+    (decoded,) = table.coalesce(1).agg(F.sum(sum(lengths, start=8 * len(table.columns)))).first()
+    return (decoded or 0) <= DECODED_FACTOR * limit
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, grows: bool = True) -> DataFrame:
     """For joins with rows that are already summed by the key, and so have no hot key left."""
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if is_small(table, grows) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", grows: bool = True) -> DataFrame:
     """Join by broadcast while `table` is small, and beyond that by a shuffle that spreads the hot keys.
 
-    `how` is inner, left, left_semi or left_anti. A stream cannot be searched for hot keys; its batches
-    are bounded instead.
+    `how` is inner, left, left_semi or left_anti.
     """
-    if is_small(table):
+    if is_small(table, grows):
         return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(table, list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
@@ -44,10 +56,14 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     only their rows of `table` are copied. The salt is the input partition's number: unlike a random
     number it is the same when a task is retried, and unlike a hash it also spreads exact copies.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    salt_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), salt_count).otherwise(1)
+    salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts_by_heat(rows, keys)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_by_heat(rows: DataFrame, keys: Sequence[str]) -> Column:
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+    salt_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key_hash.isin(hot_hashes), salt_count).otherwise(1)

@@ -23,15 +23,32 @@ class User:
 
     @property
     def scope(self) -> Slicers:
-        """The selection that `Warehouse.sliced` holds this user to."""
+        """The selection that `Warehouse.for_user` holds this user to."""
         if self.role in COMPANY_ROLES:
             return Slicers()
         if self.role == DIVISION_HEAD:
             return Slicers(divisions=[self.username])
         return Slicers(divisions=[], departments=[])
 
+    def may_read_whole(self, table: str) -> bool:
+        """Whether the user may see a table other than through the governed figures. Expenses belong to no division."""
+        is_open = table.startswith("dim_") or table == "fact_fx_rates"
+        return is_open or self.role in COMPANY_ROLES or (self.role == DIVISION_HEAD and table == "fact_opex")
 
-DEFAULT_USER = User("cfo", CFO)
+
+def served_accounts(accounts: DataFrame) -> DataFrame:
+    """The distinct (username, role) of the accounts that have a name and a known role."""
+    return accounts.where(F.col("username").isNotNull() & F.col("role").isin(*ROLES)).select("username", "role").distinct()
+
+
+def find_user(username: str | None, role: str | None = None, accounts: DataFrame | None = None) -> User:
+    """The user with the one known role that `accounts` gives them, or, if there is no such table, with `role`."""
+    roles = [role]
+    if accounts is not None:
+        roles = [account.role for account in served_accounts(accounts).where(F.col("username") == username).collect()]
+    if username is None or len(roles) != 1 or roles[0] not in ROLES:
+        raise PermissionError(f"the reports need a user with one of the roles {ROLES}, which {username!r} is not")
+    return User(username, roles[0])
 
 
 def visible_to(users: DataFrame, figures: DataFrame) -> DataFrame:
@@ -47,3 +64,8 @@ def visible_to(users: DataFrame, figures: DataFrame) -> DataFrame:
     addressed = F.explode(F.array(company, F.concat(F.lit("division:"), "division")))
     served = users.withColumn("audience", listening).join(figures.withColumn("audience", addressed), "audience")
     return served.drop("audience")
+
+
+def shown_to_all(users: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each user with a known role beside each row of `figures` that belong to no division."""
+    return users.join(figures.withColumn("role", F.explode(F.lit(list(ROLES)))), "role")

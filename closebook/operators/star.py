@@ -18,7 +18,7 @@ from closebook.functions.calendar import ALL_MONTHS, Months
 from closebook.functions.measures import EXPENSE_MEASURES, REVENUE_MEASURES
 from closebook.operators.joins import is_small, lookup
 from closebook.settings import Slicers
-from closebook.sources.schemas import SCHEMAS, key_of
+from closebook.sources.schemas import GROWING_DIMENSIONS, SCHEMAS, key_of
 from closebook.sources.warehouse import Warehouse
 
 # Columns that reports see on a dimension besides the stored ones.
@@ -35,7 +35,7 @@ def dimension(warehouse: Warehouse, name: str) -> DataFrame:
 
 def join_dimensions(warehouse: Warehouse, rows: DataFrame, names: Iterable[str], how: str = "inner") -> DataFrame:
     for name in names:
-        rows = lookup(rows, dimension(warehouse, name), [key_of(name)], how)
+        rows = lookup(rows, dimension(warehouse, name), [key_of(name)], how, grows=name in GROWING_DIMENSIONS)
     return rows
 
 
@@ -69,7 +69,7 @@ def revenue_lines(
     for name in ("dim_product", "dim_currency", "dim_customer"):
         if _attributes_of(name) & wanted:
             lookups.setdefault(name, "left")
-    lines = reportable_revenue(warehouse, months or warehouse.period)
+    lines = reportable_revenue(warehouse.governed(), months or warehouse.period)
     # Looking up customers may shuffle the lines: best after slicers have thinned them out, else while they are narrow.
     for name in sorted(lookups, key=lambda name: name == "dim_customer", reverse=not selected):
         lines = join_dimensions(warehouse, lines, [name], lookups[name])
@@ -115,7 +115,7 @@ def expenses_by(
     if mart is not None and needed <= set(mart.columns):
         rows = mart.where(months.contain())
     else:
-        rows = reportable_expenses(warehouse, months)
+        rows = reportable_expenses(warehouse.governed(), months)
         rows = join_for_sums(warehouse, rows, "dim_cost_center", "inner", needed, EXPENSE_MEASURES)
     return keep_selected(rows, selected).groupBy(*keys).agg(*sums(EXPENSE_MEASURES, empty_as_zero))
 

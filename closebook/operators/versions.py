@@ -48,10 +48,11 @@ def revenue_plan(warehouse: Warehouse, months: Months) -> DataFrame:
     """division and amount of every share in the latest approved revenue plan.
 
     Several cost centers plan shares of one division's revenue, each in versions of its own. Plans have
-    no product lines or channels, so only the division slicer narrows them.
+    no product lines or channels, so under a slicer on those there is no plan.
     """
-    lines = join_dimensions(warehouse, approved_plan_lines(warehouse, "revenue", months), ["dim_division"])
-    lines = keep_selected(lines, revenue_filters(Slicers(divisions=warehouse.selection.divisions)))
+    divisions = [] if warehouse.selection.splits_divisions else warehouse.selection.divisions
+    lines = join_dimensions(warehouse, approved_plan_lines(warehouse.governed(), "revenue", months), ["dim_division"])
+    lines = keep_selected(lines, revenue_filters(Slicers(divisions=divisions)))
     return latest_plan(lines, ["cost_center_id", "division_id", "division", "month"]).select("division", "amount")
 
 

@@ -55,7 +55,7 @@ def revenue_exclusion_walk(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicate_revenue_inflation(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each division's monthly revenue would go if only the latest line of every transaction id counted."""
-    warehouse = Warehouse.open(spark, source).unsliced()
+    warehouse = Warehouse.open(spark, source).company_wide()
     keys = ["division", "month"]
     # Only the columns that decide between versions go through the shuffle; the names are looked up again.
     order = ["_loaded_at", "net_revenue", "date_key", "division_id"]
@@ -79,7 +79,7 @@ def snapshot_restatement_audit(spark: SparkSession, source: Source) -> DataFrame
     A late line is new if no row of its id was loaded earlier, and reloaded otherwise. Late returns come
     as reloaded lines.
     """
-    warehouse = Warehouse.open(spark, source).unsliced()
+    warehouse = Warehouse.open(spark, source).company_wide()
     keys, measures = ["division", "month"], ["net_revenue", "returns", "line_count"]
     is_late = F.col("month") < open_month("_loaded_at", warehouse.settings.close_day)
     # Lines that were in time lose their identity, and so add up to one row before the shuffle.

@@ -18,7 +18,7 @@ def original_vs_reforecast_budget(spark: SparkSession, source: Source) -> DataFr
     """
     warehouse = Warehouse.open(spark, source)
     keys, budgets = ["department", "month"], ["original_budget", "latest_budget"]
-    lines = approved_plan_lines(warehouse, "opex", warehouse.period)
+    lines = approved_plan_lines(warehouse.governed(), "opex", warehouse.period)
     cells = latest_plan(lines, EXPENSE_CELL, original_budget=original_amount())
     cells = cells.withColumnRenamed("amount", "latest_budget")
     planned = join_for_sums(warehouse, cells, "dim_cost_center", "inner", EXPENSE_CELL, budgets)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, field, fields, replace
@@ -12,6 +13,8 @@ from pathlib import Path
 
 from closebook.functions.calendar import ALL_MONTHS, FiscalCalendar, Months, add_months
 
+SETTINGS_VARIABLE = "CLOSEBOOK_SETTINGS"
+
 
 def utc_now() -> datetime:
     """The UTC clock time without a zone, which is how the warehouse records load times."""
@@ -62,6 +65,17 @@ class Slicers:
     def has_period(self) -> bool:
         return any(value is not None for value in (self.first_month, self.fiscal_year, self.fiscal_quarter))
 
+    @property
+    def splits_divisions(self) -> bool:
+        """Whether only a part of a division's revenue is selected, for which there is no plan."""
+        return self.product_lines is not None or self.channels is not None
+
+    @property
+    def is_whole_company(self) -> bool:
+        """Whether nothing but a period is selected, so that revenue and expenses belong together."""
+        chosen = (self.divisions, self.product_lines, self.channels, self.departments, self.expense_categories)
+        return all(values is None for values in chosen) and not self.excluded_categories
+
     def within(self, outer: Slicers) -> Slicers:
         """This selection without the values that `outer` rules out, so that a slicer never widens a role.
 
@@ -100,6 +114,8 @@ class Settings:
     """Everything about a run that is not in the tables. settings.toml explains each value."""
 
     run_time: datetime = field(default_factory=utc_now)
+    username: str | None = None
+    role: str | None = None
     fiscal_year_end_month: int = 6
     close_day: int = 10
     base_currency: str = "USD"
@@ -121,7 +137,8 @@ class Settings:
 
     @classmethod
     def load(cls, path: str | None = None) -> Settings:
-        """Read a TOML settings file, by default the one in the package. A misspelled key raises."""
+        """Read a TOML file: this one, else the one the environment names, else the package's. A misspelled key raises."""
+        path = path or os.environ.get(SETTINGS_VARIABLE)
         source = Path(path) if path else resources.files("closebook") / "settings.toml"
         values = tomllib.loads(source.read_text(encoding="utf-8"), parse_float=Decimal)
         return cls(

@@ -100,6 +100,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
 }
 
 LOADED_FACTS = ("fact_revenue", "fact_opex")
+GROWING_DIMENSIONS = ("dim_customer", "dim_cost_center")
 
 # The dimensions that each fact points to.
 DIMENSIONS = {
@@ -110,8 +111,8 @@ DIMENSIONS = {
 REQUIRED_DIMENSIONS = {"fact_revenue": ("dim_division", "dim_product"), "fact_opex": ("dim_cost_center",)}
 
 
-def ddl(table: str) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
+def ddl(table: str, without: str | None = None) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items() if name != without)
 
 
 def with_declared_types(table: str, rows: DataFrame) -> DataFrame:

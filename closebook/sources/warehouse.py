@@ -11,12 +11,18 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.calendar import Months
+from closebook.operators.security import COMPANY_ROLES, User
 from closebook.settings import Settings, Slicers
 from closebook.sources.folders import Location
-from closebook.sources.schemas import ddl, with_declared_types
+from closebook.sources.schemas import SCHEMAS, ddl, with_declared_types
 
 # Reader options by file format. CSV extracts have a header, double their quotes and may end before _loaded_at.
-FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "csv": {"header": "true", "escape": '"'}}
+# A header that names other columns, or a field that is not of its type, raises.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "csv": {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
+}
 
 
 @dataclass(frozen=True)
@@ -25,7 +31,10 @@ class Warehouse:
 
     `frames` stand in for tables of the same name, so a table can as well come from a catalog, a
     database or a job's output. Pass a dimension from a database through `materialize`, since a table
-    of unknown size is not broadcast. `selection` restricts the governed figures; data checks ignore it.
+    of unknown size is not broadcast. `slicers` restrict the governed figures; data checks ignore them.
+
+    Without a `user` this is the whole warehouse, as whoever can read its files has it. With one, no slicer
+    widens their role, and a table that they may not see whole raises PermissionError.
     """
 
     spark: SparkSession
@@ -33,7 +42,8 @@ class Warehouse:
     settings: Settings = field(default_factory=Settings.load)
     file_format: str = "parquet"
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
-    selection: Slicers = Slicers()
+    slicers: Slicers = Slicers()
+    user: User | None = None
     marts: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -53,7 +63,7 @@ class Warehouse:
 
     def sliced(self, slicers: Slicers) -> Warehouse:
         """The warehouse under a further selection, which can only narrow the one in force."""
-        return replace(self, selection=slicers.within(self.selection))
+        return replace(self, slicers=slicers.within(self.slicers))
 
     def with_default_period(self) -> Warehouse:
         """Select the current fiscal year, unless a period is selected already."""
@@ -62,7 +72,27 @@ class Warehouse:
         return self.sliced(Slicers(fiscal_year=self.settings.fiscal.year_of(self.settings.run_month)))
 
     def unsliced(self) -> Warehouse:
-        return replace(self, selection=Slicers())
+        """The warehouse without slicers, and still under its user's role."""
+        return replace(self, slicers=Slicers())
+
+    def for_user(self, user: User) -> Warehouse:
+        if user != self.user:
+            self._require_company_role()
+        return replace(self, user=user)
+
+    def company_wide(self) -> Warehouse:
+        """The warehouse without slicers, for audits and stored tables. It is refused to a restricted role."""
+        self._require_company_role()
+        return self.unsliced()
+
+    def governed(self) -> Warehouse:
+        """The warehouse with its tables open and the role turned into slicers, for operators that apply those."""
+        return replace(self, slicers=self.selection, user=None)
+
+    @property
+    def selection(self) -> Slicers:
+        """The slicers, within what the user's role allows."""
+        return self.slicers.within(self.user.scope) if self.user else self.slicers
 
     @property
     def period(self) -> Months:
@@ -79,20 +109,46 @@ class Warehouse:
         return Location(self.spark, self.root) / f"{table}.{self.file_format}"
 
     def table(self, name: str) -> DataFrame:
+        self._require_access(name)
         if name in self.frames:
             return with_declared_types(name, self.frames[name])
         options = FORMAT_OPTIONS[self.file_format]
-        return self.spark.read.load(str(self.location(name)), self.file_format, ddl(name), **options)
+        rows = self.spark.read.load(str(self.location(name)), self.file_format, self._stored_columns(name), **options)
+        return _with_load_time(name, rows)
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as a stream: those already there first, then each one that is added."""
+        self._require_access(name)
         location = self.location(name)
         path = str(location)
         if location.is_file():
             # A file stream takes a folder or a pattern, so a single file is given as a pattern of one.
             path = re.sub(r"(\w)$", r"[\1]", path)
         options = {**FORMAT_OPTIONS[self.file_format], "maxBytesPerTrigger": self.settings.stream_batch_bytes}
-        return self.spark.readStream.load(path, self.file_format, ddl(name), **options)
+        rows = self.spark.readStream.load(path, self.file_format, self._stored_columns(name), **options)
+        return _with_load_time(name, rows)
+
+    def _stored_columns(self, name: str) -> str:
+        if self.file_format == "csv" and "_loaded_at" in SCHEMAS[name]:
+            header = self.spark.read.csv(str(self.location(name)), header=True).columns
+            if header and "_loaded_at" not in header:
+                return ddl(name, without="_loaded_at")
+        return ddl(name)
+
+    def _require_access(self, table: str) -> None:
+        if self.user and not self.user.may_read_whole(table):
+            raise PermissionError(f"the role {self.user.role!r} may not read all of {table}")
+
+    def _require_company_role(self) -> None:
+        if self.user and self.user.role not in COMPANY_ROLES:
+            raise PermissionError(f"the role {self.user.role!r} may not see the whole company")
+
+
+def _with_load_time(table: str, rows: DataFrame) -> DataFrame:
+    """An extract that ends before _loaded_at gets a null one."""
+    if len(rows.columns) == len(SCHEMAS[table]):
+        return rows
+    return rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS _loaded_at")
 
 
 Source = Warehouse | str | PathLike

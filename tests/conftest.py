@@ -10,12 +10,20 @@ import pytest
 from closebook import Warehouse
 from closebook.operators.joins import BROADCAST_LIMIT_SETTING
 from closebook.session import build_session, configured
+from closebook.settings import SETTINGS_VARIABLE
 from closebook.sources.folders import Location
 from closebook.sources.store import Store
 from tests.building import CLEAN_DIMENSIONS, write_tables
 from tests.dirty import dirty_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_settings():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SETTINGS_VARIABLE, str(Path(__file__).with_name("sample_settings.toml")))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session that retries failed tasks, in a zone with daylight saving time, which no result may depend on."""

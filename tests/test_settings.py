@@ -5,10 +5,14 @@ import pytest
 
 from closebook import Settings, Slicers, Thresholds
 from closebook.functions.calendar import ALL_MONTHS, Months
+from closebook.settings import SETTINGS_VARIABLE, utc_now
 
 
-def test_packaged_thresholds_are_the_defaults():
-    assert Settings.load().thresholds == Thresholds()
+def test_the_packaged_settings_go_by_the_clock_and_select_nothing(monkeypatch):
+    monkeypatch.delenv(SETTINGS_VARIABLE)
+    before, settings = utc_now(), Settings.load()
+    assert before <= settings.run_time <= utc_now()
+    assert (settings.thresholds, settings.saved_slicers, settings.role) == (Thresholds(), Slicers(), None)
 
 
 def test_a_settings_file_changes_only_what_it_names(tmp_path):
