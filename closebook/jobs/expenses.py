@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import MONEY, sums
-from closebook.functions.frames import no_rows, stacked
+from closebook.functions.frames import stacked
 from closebook.operators.increments import pending_loads
 from closebook.operators.merges import merge_months
 from closebook.operators.star import reportable_expenses
@@ -29,31 +29,36 @@ def upsert_expense_cells(store: Store, rows: DataFrame) -> list:
 def opex_reload_merge(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Keep one row per cost center, category and month, so that a month loaded twice does not double the actuals."""
     warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, "opex_reload")
-    for load in pending_loads(store, warehouse.table("fact_opex"), warehouse.settings.opex_load_stops):
+    for load in pending_loads(store, warehouse, "fact_opex", warehouse.settings.opex_load_stops):
         upsert_expense_cells(store, reportable_expenses(warehouse.with_frames(fact_opex=load)))
         store.commit()
     return store.read(EXPENSE_CELLS)
 
 
 def budget_reforecast_merge(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Merge the latest approved budgets, and the expenses loaded since the last run, into a monthly table.
+    """Merge the approved budgets and the expenses that were added since the last run into a monthly table.
 
     A reforecast replaces budget_amount and leaves the actuals alone. previous_budget stays the budget
     that came with the expense rows, so `action` always compares with that, and a rerun changes nothing.
-    The version history is only read.
+    Each cell keeps its winning plan line, so versions may come in any order. The history is only read.
     """
     warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, "reforecast")
-    fact = warehouse.table("fact_opex")
-    load = next(pending_loads(store, fact), no_rows(spark, fact.schema))
-    expenses = reportable_expenses(warehouse.with_frames(fact_opex=load)).selectExpr(
-        *EXPENSE_CELL, "actual_amount", "budget_amount AS previous_budget", "'unchanged' AS action"
-    )
-    plans = approved_plan_lines(warehouse, "opex").selectExpr(
-        *EXPENSE_CELL, "struct(version_no, plan_line_id, amount) AS plan"
-    )
-    merge_months(store, MONTHLY_EXPENSES, stacked([expenses, plans]), _apply_budgets)
-    store.commit()
-    return store.read(MONTHLY_EXPENSES)
+    expenses = [
+        reportable_expenses(warehouse.with_frames(fact_opex=load)).selectExpr(
+            *EXPENSE_CELL, "actual_amount", "budget_amount AS previous_budget", "'unchanged' AS action"
+        )
+        for load in pending_loads(store, warehouse, "fact_opex")
+    ]
+    plans = [
+        approved_plan_lines(warehouse.with_frames(budget_versions=load), "opex").selectExpr(
+            *EXPENSE_CELL, "struct(version_no, plan_line_id, amount) AS plan"
+        )
+        for load in pending_loads(store, warehouse, "budget_versions")
+    ]
+    if expenses or plans:
+        merge_months(store, MONTHLY_EXPENSES, stacked(expenses + plans), _apply_budgets)
+        store.commit()
+    return store.read(MONTHLY_EXPENSES).drop("plan")
 
 
 def _apply_budgets(rows: DataFrame) -> DataFrame:
@@ -68,6 +73,7 @@ def _apply_budgets(rows: DataFrame) -> DataFrame:
         "previous_budget",
         f"CAST(coalesce(plan.amount, previous_budget) AS {MONEY}) AS budget_amount",
         "plan.version_no",
+        "plan",
         """CASE WHEN NOT has_expenses THEN 'inserted'
                 WHEN plan IS NOT NULL AND plan.amount IS DISTINCT FROM previous_budget THEN 'updated'
                 ELSE 'unchanged' END AS action""",

@@ -6,20 +6,21 @@ run again, after a stop or without one, loses and doubles nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.frames import stacked
+from closebook.operators.increments import pending_loads
 from closebook.operators.joins import lookup
-from closebook.operators.merges import INVOICE_MONTH, replace_keys
-from closebook.operators.versions import keep_greatest
+from closebook.operators.merges import KeyedTable
 from closebook.session import concurrently
 from closebook.sources.feeds import FX_FEED, OPEX_FEED, REVENUE_FEED, Feed
 from closebook.sources.folders import materialize
+from closebook.sources.logs import Run, raise_alerts
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
@@ -31,44 +32,63 @@ ARRIVAL_TYPE = "struct<_loaded_at: timestamp_ntz, line_id: bigint>"
 
 @dataclass(frozen=True)
 class Upsert:
-    """How a feed's lines are merged into a stored copy of its table.
+    """How a feed's lines are merged into a stored copy of its table. `keys` are SQL expressions by name.
 
-    Each key's last landed line replaces all its stored rows ('updated') or is added ('inserted'). Rows
-    that no file has touched are 'unchanged'. The copy remembers when and in which line a row landed,
-    so a file that is taken in late does not undo one that arrived after it.
+    Each key's last landed line replaces all the fact's rows of that key ('updated') or is added ('inserted').
+    Rows that no file has touched are 'unchanged'. The copy remembers when and in which line a row landed,
+    and whether the fact has its key, so the order in which files and fact rows come does not matter.
     """
 
     feed: Feed
-    keys: tuple[str, ...]
-    partition_by: str
-    partition_value: str
-
-    def apply(self, store: Store, original: DataFrame, lines: DataFrame) -> None:
-        table, keys = self.feed.table, list(self.keys)
-        copy = self._labeled(original.withColumn("arrival", F.lit(None).cast(ARRIVAL_TYPE)), "'unchanged'")
-        values = [name for name in SCHEMAS[table] if name not in keys]
-        lines = lines.withColumn("arrival", F.struct("_loaded_at", "line_id"))
-        with store.root.scratch() as scratch:
-            latest = materialize(keep_greatest(lines, keys, ["arrival", *values]), scratch)
-            found = materialize(self._matches(store.read(table) if table in store else copy, latest), scratch)
-            judged = latest.join(found.select(*keys, "replaced").distinct(), keys, "left")
-            incoming = self._labeled(judged.where("replaced IS NOT FALSE"), "if(replaced, 'updated', 'inserted')")
-            replace_keys(store, table, found.where("replaced").drop("replaced"), incoming, self.partition_by, copy)
-
-    def _matches(self, stored: DataFrame, latest: DataFrame) -> DataFrame:
-        """The landed keys that are stored already, their partitions, and whether their rows are `replaced`."""
-        located = stored.select(*self.keys, self.partition_by, "arrival")
-        pairs = lookup(located, latest.selectExpr(*self.keys, "arrival AS new_arrival"), self.keys)
-        replaced = "arrival IS NULL OR arrival < new_arrival AS replaced"
-        return pairs.selectExpr(*self.keys, self.partition_by, replaced).distinct()
-
-    def _labeled(self, rows: DataFrame, action: str) -> DataFrame:
-        partition = f"{self.partition_value} AS {self.partition_by}"
-        return rows.selectExpr(*SCHEMAS[self.feed.table], "arrival", f"{action} AS action", partition)
-
-
-REVENUE_UPSERT = Upsert(REVENUE_FEED, ("transaction_id",), "invoice_month", INVOICE_MONTH)
-FX_UPSERT = Upsert(FX_FEED, ("currency_pair", "rate_date"), "rate_year", "year(rate_date)")
+    keys: Mapping[str, str]
+
+    @property
+    def table(self) -> KeyedTable:
+        values = (name for name in SCHEMAS[self.feed.table] if name not in self.keys)
+        return KeyedTable(self.feed.table, tuple(self.keys), ("arrival", *values), {"in_fact": "max(in_fact)"})
+
+    def store(self, spark: SparkSession, output_dir: str | None) -> Store:
+        return Store.open(spark, output_dir, f"{self.feed.name}_merge")
+
+    def add_fact_rows(self, store: Store, rows: DataFrame) -> None:
+        table, rows = self.table, self._stored(rows, arrival=F.lit(None))
+        if store.notes.get("folded"):
+            # A landed line that is no longer among the changes must still win over a later row of its key.
+            overruled, rows = table.split(rows, store.read(table.name).where("arrival IS NOT NULL"))
+            table.change(store, overruled)
+        store.append(table.name, rows)
+
+    def add_lines(self, store: Store, lines: DataFrame) -> None:
+        self.table.change(store, self._stored(lines, arrival=F.struct("_loaded_at", "line_id")))
+
+    def read(self, store: Store) -> DataFrame:
+        action = "CASE WHEN arrival IS NULL THEN 'unchanged' WHEN in_fact THEN 'updated' ELSE 'inserted' END AS action"
+        return self.table.read(store).selectExpr(*SCHEMAS[self.feed.table], action)
+
+    def merge(self, warehouse: Warehouse, output_dir: str | None) -> DataFrame:
+        """Take the fact's new rows and the feed's new files into the stored copy, and return it."""
+        store = self.store(warehouse.spark, output_dir)
+
+        def copy_fact() -> None:
+            for rows in pending_loads(store, warehouse, self.feed.table):
+                self.add_fact_rows(store, rows)
+
+        take_in = partial(_take_in, warehouse, store, self.feed, partial(self.add_lines, store))
+        concurrently(warehouse.spark, [copy_fact, take_in])
+        store.commit_if_changed()
+        return self.read(store)
+
+    def _stored(self, rows: DataFrame, arrival: Column) -> DataFrame:
+        rows = rows.select(*SCHEMAS[self.feed.table], arrival.cast(ARRIVAL_TYPE).alias("arrival"))
+        return rows.withColumns({"in_fact": F.isnull("arrival"), **{key: F.expr(sql) for key, sql in self.keys.items()}})
+
+
+REVENUE_UPSERT = Upsert(REVENUE_FEED, {"transaction_id": "transaction_id"})
+FX_UPSERT = Upsert(FX_FEED, {"currency_pair": "currency_pair", "rate_date": "rate_date"})
+# As one text, a cell's key also matches where its category is null. Test rows replace only test rows.
+OPEX_UPSERT = Upsert(
+    OPEX_FEED, {"cell": "to_json(struct(cost_center_id, expense_category, date_key DIV 100 AS month, is_test_data))"}
+)
 
 
 def revenue_file_load(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -87,41 +107,37 @@ def late_returns_merge(spark: SparkSession, source: Source, output_dir: str | No
     """Merge new revenue files into a stored copy of fact_revenue, and return it with each row's `action`.
 
     A return comes as the whole invoice line sent again. It takes the place of the stored line, and so
-    restates the month of the invoice and not that of the return.
+    restates the month of the invoice and not that of the return. A run writes only its new rows;
+    `fold_revenue_changes` tidies up after many runs.
     """
-    return _merge_files(spark, source, output_dir, REVENUE_UPSERT)
+    return REVENUE_UPSERT.merge(Warehouse.open(spark, source).company_wide(), output_dir)
 
 
 def fx_file_upsert(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge new rate files into a stored copy of fact_fx_rates, and return it with each row's `action`."""
-    return _merge_files(spark, source, output_dir, FX_UPSERT)
+    return FX_UPSERT.merge(Warehouse.open(spark, source).company_wide(), output_dir)
 
 
 def _append_files(spark: SparkSession, source: Source, output_dir: str | None, feed: Feed) -> Store:
     store = Store.open(spark, output_dir, f"{feed.name}_load")
     _take_in(Warehouse.open(spark, source), store, feed, partial(store.append, feed.table))
+    store.commit_if_changed()
     return store
 
 
-def _merge_files(spark: SparkSession, source: Source, output_dir: str | None, upsert: Upsert) -> DataFrame:
-    feed = upsert.feed
-    warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, f"{feed.name}_merge")
-    _take_in(warehouse, store, feed, partial(upsert.apply, store, warehouse.table(feed.table)))
-    return store.read(feed.table).select(*SCHEMAS[feed.table], "action")
-
-
 def _take_in(warehouse: Warehouse, store: Store, feed: Feed, apply: Callable[[DataFrame], None]) -> None:
-    """Hand the accepted rows of the files that the store has not seen to `apply`, and commit."""
+    """Hand the accepted rows of the files that the store has not seen to `apply`, and alert on wrong headers."""
     landed = warehouse.table("landing_lines").where(F.col("feed") == feed.name)
     with store.root.scratch() as scratch:
         if LOADED_FILES in store:
             landed = materialize(lookup(landed, store.read(LOADED_FILES), ["file_name"], "left_anti"), scratch)
             if landed.isEmpty():
                 return
+        wrong = feed.files(landed).where("NOT header_matches").selectExpr("file_name || ' has a wrong header'")
         writes = (
             partial(apply, feed.accepted(landed)),
             partial(store.append, QUARANTINE, feed.rejected(landed)),
             partial(store.append, LOADED_FILES, feed.files(landed)),
+            partial(raise_alerts, Run(store.root.name, store.root.parent), warehouse.settings.run_time, wrong),
         )
         concurrently(warehouse.spark, writes)
-    store.commit()

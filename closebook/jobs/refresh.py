@@ -39,7 +39,7 @@ CONTROL_COLUMNS = {
 
 def daily_refresh_run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Count the rows of the revenue and expense views, test revenue for orphan and repeated keys, and log the run."""
-    warehouse = Warehouse.open(spark, source).unsliced()
+    warehouse = Warehouse.open(spark, source).company_wide()
 
     def count(view: str) -> int:
         return VIEWS[view](warehouse).count()
@@ -58,21 +58,19 @@ def morning_import_run(spark: SparkSession, source: Source, output_dir: str | No
 
     A failed validation is logged and raises an alert, but does not hold the import: readers are better
     served by flagged figures than by yesterday's. Until the tables are published readers keep the
-    earlier ones, and a run for a run time that is already published builds nothing.
+    earlier ones. Every run reads the live facts, so a restart with the same facts gives the same tables.
     """
-    warehouse = Warehouse.open(spark, source).unsliced()
+    warehouse = Warehouse.open(spark, source).company_wide()
     run = Run("morning_import_run", output_folder(spark, output_dir))
     store = Store(run.folder / "reporting")
-    run_time = warehouse.settings.run_time
-    if store.notes.get("run_time") != run_time.isoformat():
-        result = _logged_refresh(
-            warehouse,
-            run,
-            revenue_rows=partial(_build_revenue_tables, warehouse, store),
-            opex_rows=partial(_build_expense_table, warehouse, store),
-        )
-        store.notes.update(run_time=run_time.isoformat(), validation_pass=result.validation_pass)
-        store.commit()
+    result = _logged_refresh(
+        warehouse,
+        run,
+        revenue_rows=partial(_build_revenue_tables, warehouse, store),
+        opex_rows=partial(_build_expense_table, warehouse, store),
+    )
+    store.notes.update(run_time=warehouse.settings.run_time.isoformat(), validation_pass=result.validation_pass)
+    store.commit()
     controls = (
         _publish(store, name, warehouse.settings.reporting_schema).agg(
             F.lit(name).alias("view_name"), F.count("*").alias("row_count"), total_or_zero(column).alias("total")

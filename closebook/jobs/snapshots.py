@@ -28,7 +28,7 @@ def kpi_snapshot_export(
 
     Every row repeats the company's expense totals for the month, so those columns must not be summed.
     """
-    warehouse = Warehouse.open(spark, source).unsliced()
+    warehouse = Warehouse.open(spark, source).company_wide()
     period = Months.ending(parse_month(month) if isinstance(month, str) else month or warehouse.report_month)
     first_day = period.first
     revenue = revenue_by_division(warehouse).where(period.contain())
@@ -40,7 +40,7 @@ def kpi_snapshot_export(
         money(F.expr("actual - budget")).alias("opex_variance"),
         clock_literal(warehouse.settings.run_time).alias("snapshot_timestamp"),
     )
-    snapshots = Snapshots(output_folder(spark, output_dir) / "snapshots")
+    snapshots = Snapshots.open(output_folder(spark, output_dir) / "snapshots")
     snapshots.write_month(first_day, rows, REVENUE_GRAIN)
     exported = snapshots.read([first_day], rows.schema)
     logger.info("exported %d rows to %s", exported.count(), snapshots.location(first_day))
@@ -53,8 +53,8 @@ def kpi_snapshot_backfill(spark: SparkSession, source: Source, output_dir: str |
     Finished snapshots are left alone, so a restart does only the rest. The snapshot of a month that
     has not closed yet is provisional, and the next run writes it again.
     """
-    warehouse = Warehouse.open(spark, source).unsliced()
-    snapshots = Snapshots(output_folder(spark, output_dir) / "snapshots_at_close")
+    warehouse = Warehouse.open(spark, source).company_wide()
+    snapshots = Snapshots.open(output_folder(spark, output_dir) / "snapshots_at_close")
     due = figures_at_close(warehouse, skip=snapshots.final_months())
     snapshots.write_months(due, ["division"], provisional_from=warehouse.settings.open_month)
     return snapshots.read(snapshots.months(), due.schema)

@@ -19,18 +19,19 @@ MONTHLY_REVENUE, INVOICE_LINES, NEW_DAYS = "monthly_revenue", "invoice_lines", "
 
 
 def incremental_revenue_refresh(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Bring stored monthly revenue up to date from the lines loaded since the last run, late ones included.
+    """Bring stored monthly revenue up to date from the files added since the last run, late ones included.
 
     Sums can be added to, so a run needs only its new lines and the small monthly table.
     """
-    warehouse, store = Warehouse.open(spark, source).unsliced(), Store.open(spark, output_dir, "incremental_revenue")
+    warehouse = Warehouse.open(spark, source).company_wide()
+    store = Store.open(spark, output_dir, "incremental_revenue")
     keys, measures = ["division", "product_line", "month"], ["line_count", "net_revenue", "cogs", "units_sold"]
     fiscal_year = ["division", "product_line", warehouse.settings.fiscal.columns("month")["fiscal_year"]]
 
     def monthly(rows: DataFrame, loaded_at: str) -> DataFrame:
         return rows.groupBy(*keys).agg(*sums(measures, empty_as_zero=True), F.max(loaded_at).alias("last_loaded_at"))
 
-    for load in pending_loads(store, warehouse.table("fact_revenue"), warehouse.settings.revenue_load_stops):
+    for load in pending_loads(store, warehouse, "fact_revenue", warehouse.settings.revenue_load_stops):
         totals = monthly(revenue_lines(warehouse.with_frames(fact_revenue=load)), "_loaded_at")
         if MONTHLY_REVENUE in store:
             totals = monthly(stacked([totals, store.read(MONTHLY_REVENUE)]), "last_loaded_at")
@@ -45,7 +46,7 @@ def conformed_invoice_lines(spark: SparkSession, source: Source, output_dir: str
 
     Each task writes the lines that it read, a file for each fiscal year, so the write adds no shuffle.
     """
-    warehouse, store = Warehouse.open(spark, source), Store.open(spark, output_dir, "conformed")
+    warehouse, store = Warehouse.open(spark, source).company_wide(), Store.open(spark, output_dir, "conformed")
     lines = revenue_lines(warehouse, attributes=["customer_name", "currency_code"]).select(
         "transaction_id",
         F.col("calendar_date").alias("invoice_date"),

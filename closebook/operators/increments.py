@@ -1,63 +1,99 @@
-"""Finding the fact rows that a job has not taken in yet."""
+"""Finding the rows of a table that a job has not taken in yet.
+
+Progress goes by file and not by load time, so late, older and repeated loads are all taken in. A job's
+store keeps a ledger of the files it has seen, and a hash of each of their rows. The hashes matter only
+once a file is gone: rows that come back in a new file, as after a compaction or an overwrite, were moved
+and are not taken twice. Rows that do not come back count as archived, and stay in the job's tables.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import operator
+import secrets
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
-from operator import attrgetter
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.calendar import clock_literal
+from closebook.functions.frames import local_rows
+from closebook.operators.joins import lookup
+from closebook.session import concurrently
 from closebook.sources.store import Store
+from closebook.sources.warehouse import Warehouse
 
+# A file's rows that were loaded before `taken_before` are in. `present` is as of the job's last finished run.
+LEDGER = "file_id bigint, taken_before timestamp_ntz, present boolean"
+NOTHING, EVERYTHING = datetime.min, datetime.max
+FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
-def pending_loads(store: Store, fact: DataFrame, stops: Sequence[datetime] = ()) -> Iterator[DataFrame]:
-    """The fact's rows that were loaded after the store's mark, in steps that are cut at the load times in `stops`.
 
-    Each step moves the mark. The caller commits it together with the step's changes, so after a stop
-    no row is lost or applied twice. A store that is still empty gets a step even from an empty fact.
-    Rows must arrive in the order of their load times; if there are more behind the mark than there
-    were, this raises.
+def pending_loads(store: Store, warehouse: Warehouse, table: str, stops: Sequence[datetime] = ()) -> Iterator[DataFrame]:
+    """The table's rows that the store has not taken in, read from the new files alone.
 
-    Spark cannot skip Parquet data by a timestamp without a zone, but it can skip files by their age.
-    So a pass over the load times alone finds each step's oldest file, and the step opens no older one.
+    The first backlog comes in steps that are cut at the load times in `stops`. Each step updates the
+    ledger, and the caller commits that together with the step's changes, so after a stop no row is lost
+    or applied twice. A store that is still empty gets a step even from an empty table.
     """
-    mark = datetime.fromisoformat(store.notes.get("loaded_through", datetime.min.isoformat()))
-    spans = _load_spans(fact, mark, stops)
-    rows_behind = sum(span.rows for span in spans if span.last <= mark)
-    if rows_behind > store.notes.get("rows_behind", 0):
-        raise ValueError(f"rows loaded by {mark} have turned up since; rebuild the table in a new output folder")
-    if not spans and store.version == 0:
-        yield fact
-    for span in spans:
-        if span.last > mark:
-            rows_behind += span.rows
-            store.notes.update(loaded_through=span.last.isoformat(), rows_behind=rows_behind)
-            in_span = F.col("_loaded_at").between(clock_literal(span.first), clock_literal(span.last))
-            yield fact.where(in_span & (_file_time(fact) >= span.oldest_file))
-
-
-def _load_spans(fact: DataFrame, mark: datetime, stops: Sequence[datetime]) -> list[Row]:
-    """The stretches of load times between the mark and the stops that have rows, in order."""
-    loaded_at = F.col("_loaded_at")
-    stretches = fact.groupBy(loaded_at > clock_literal(mark), *(loaded_at >= clock_literal(stop) for stop in stops))
-    spans = stretches.agg(
-        F.min(loaded_at).alias("first"),
-        F.max(loaded_at).alias("last"),
-        F.count("*").alias("rows"),
-        F.min(_file_time(fact)).alias("oldest_file"),
-    ).collect()
-    if any(span.first is None for span in spans):
-        raise ValueError("rows without a load time cannot be taken in step by step")
-    return sorted(spans, key=attrgetter("first"))
-
-
-def _file_time(fact: DataFrame) -> Column:
-    """When a row's file was written, as a number; the same for all rows of a table that is not read from files."""
-    try:
-        return F.unix_micros(fact.metadataColumn("_metadata")["file_modification_time"])
-    except AnalysisException:
-        return F.lit(0)
+    rows, files = _with_file_ids(warehouse, table)
+    ledger, hashes = f"{table}_files", f"{table}_hashes"
+    entries = store.read(ledger).collect() if ledger in store else []
+    taken = {entry.file_id: entry.taken_before for entry in entries}
+    gone = {entry.file_id for entry in entries if entry.present} - files
+    for stop in [EVERYTHING] if EVERYTHING in taken.values() else [*sorted(stops), EVERYTHING]:
+        due = {file: since for file in files if (since := taken.get(file, NOTHING)) < stop}
+        if not due and ledger in store:
+            continue
+        load = rows.where(_is_due(due, stop))
+        load = load.withColumn("row_hash", _row_hash(load.drop("file_id").columns))
+        new = _without_moved(load, store.read(hashes).where(_in_files(gone))) if gone else load
+
+        taken |= dict.fromkeys(due, stop)
+        present = files if stop == EVERYTHING else files | gone
+        entries = local_rows(warehouse.spark, [(*entry, entry[0] in present) for entry in taken.items()], LEDGER)
+        writes = partial(store.replace, ledger, entries), partial(store.append, hashes, load["file_id", "row_hash"])
+        concurrently(warehouse.spark, writes)
+        yield new.drop("file_id", "row_hash")
+
+
+def _with_file_ids(warehouse: Warehouse, table: str) -> tuple[DataFrame, set[int]]:
+    """The table's rows with the id of their file, and all such ids. A frame is one file that is new every time."""
+    rows = warehouse.table(table)
+    if table in warehouse.frames:
+        file_id = secrets.randbits(63)
+        return rows.withColumn("file_id", F.lit(file_id).cast("bigint")), {file_id}
+    listing = warehouse.spark.read.load(str(warehouse.location(table)), "binaryFile", recursiveFileLookup=True)
+    return rows.withColumn("file_id", F.expr(FILE_ID)), {file_id for (file_id,) in listing.selectExpr(FILE_ID).collect()}
+
+
+def _in_files(files) -> Column:
+    return F.expr(f"file_id IN ({', '.join(f'{file}L' for file in files)})")
+
+
+def _is_due(due: Mapping[int, datetime], stop: datetime) -> Column:
+    """Whether a row is in a due file and was loaded from that file's time on and before the stop. Null is earliest."""
+    files_since = defaultdict(list)
+    for file, since in due.items():
+        files_since[since].append(file)
+
+    def loaded_before(moment: datetime) -> Column:
+        if moment in (NOTHING, EVERYTHING):
+            return F.lit(moment == EVERYTHING)
+        return F.coalesce(F.col("_loaded_at") < clock_literal(moment), F.lit(True))
+
+    untaken = (_in_files(files) & ~loaded_before(since) for since, files in files_since.items())
+    return reduce(operator.or_, untaken, F.lit(False)) & loaded_before(stop)
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    """Spark's hash passes over nulls, so their places are hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _without_moved(load: DataFrame, gone: DataFrame) -> DataFrame:
+    """The load, less one copy of a row for each that the files which are gone held."""
+    surplus = load.select("row_hash").exceptAll(gone.select("row_hash"))
+    return lookup(surplus, load.drop("file_id").distinct(), ["row_hash"])

@@ -1,19 +1,62 @@
-"""Upserts into stored tables that rewrite only the partitions they touch."""
+"""Upserts into stored tables, at a cost that follows what changed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.frames import stacked
-from closebook.operators.joins import is_small, lookup
+from closebook.operators.joins import lookup
+from closebook.operators.versions import keep_greatest
 from closebook.sources.store import Store
 
-# YYYYMM of date_key, to partition by. Keys that are no month of this century share the null partition.
-INVOICE_MONTH = """CASE WHEN date_key BETWEEN 20000101 AND 20991231 AND date_key DIV 100 % 100 BETWEEN 1 AND 12
-                        THEN CAST(date_key DIV 100 AS int) END"""
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table whose changes may hit any part of it, and so are kept beside it and merged in when it is read.
+
+    Where a key has changes, its greatest row by `order` replaces all its others, and each column of `totals`
+    is that SQL aggregate over all of them. `fold` makes this the table itself, so that reading is cheap again.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    totals: Mapping[str, str]
+
+    @property
+    def changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, self.keys, self.order, **{name: F.expr(sql) for name, sql in self.totals.items()})
+
+    def change(self, store: Store, rows: DataFrame) -> None:
+        """Record changes, without reading or writing anything else."""
+        store.append(self.changes, self.winners(rows))
+
+    def read(self, store: Store) -> DataFrame:
+        if not store.folders(self.changes):
+            return store.read(self.name)
+        changes = store.read(self.changes)
+        changed, unchanged = self.split(store.read(self.name), changes)
+        return unchanged.unionByName(self.winners(changed.unionByName(changes)))
+
+    def split(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is among those of `others`, and the rest."""
+        marked = lookup(rows, others.select(*self.keys, F.lit(True).alias("is_among")).distinct(), self.keys, "left")
+        return marked.where("is_among").drop("is_among"), marked.where("is_among IS NULL").drop("is_among")
+
+    def fold(self, store: Store) -> None:
+        """Rewrite the table with its changes, if it has any, and commit. Readers see the same rows throughout."""
+        if store.folders(self.changes):
+            store.replace(self.name, self.read(store))
+            store.clear(self.changes)
+            store.notes["folded"] = True
+            store.commit()
+            store.discard_own_superseded()
 
 
 def partitions_of(rows: DataFrame, partition_by: str) -> list:
@@ -42,26 +85,3 @@ def merge_months(store: Store, table: str, rows: DataFrame, combine: Callable[[D
         rows = rows.unionByName(in_partitions(store.read(table), "month", months), allowMissingColumns=True)
     store.replace_partitions(table, gathered(combine(rows), "month"), "month", months)
     return months
-
-
-def replace_keys(
-    store: Store,
-    table: str,
-    outgoing: DataFrame,
-    incoming: DataFrame,
-    partition_by: str,
-    initial: DataFrame | None = None,
-) -> None:
-    """Take all rows of some keys out of a table, in which a key may lie in any partition, and add `incoming`.
-
-    `outgoing` has the key columns and `partition_by`, and lists each key with every partition it lies
-    in. Other partitions are only added to. While the keys can be broadcast, the rows that stay are
-    copied without a shuffle. A table that is not stored yet starts as `initial`, changed on its way in.
-    """
-    touched, target, keys = [], initial, outgoing.drop(partition_by)
-    if table in store:
-        touched = partitions_of(outgoing, partition_by)
-        target = in_partitions(store.read(table), partition_by, touched)
-    kept = lookup(target, keys, keys.columns, "left_anti")
-    rows = stacked([kept if is_small(keys) else gathered(kept, partition_by), gathered(incoming, partition_by)])
-    store.replace_partitions(table, rows, partition_by, touched)

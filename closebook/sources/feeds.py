@@ -27,7 +27,7 @@ FORMS = {
 QUOTABLE_FIELD = '(?:"[^"]*+"|[^",]*+)'
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of landed file. Its fields are the table's columns, in order, without the load time."""
 
@@ -41,9 +41,13 @@ class Feed:
     def columns(self) -> dict[str, str]:
         return {name: data_type for name, data_type in SCHEMAS[self.table].items() if name != "_loaded_at"}
 
+    @property
+    def header(self) -> str:
+        return ",".join(self.columns)
+
     def files(self, landed: DataFrame) -> DataFrame:
         """One row per file. Fields are read by position, so a header that names other columns is worth a look."""
-        matches = F.replace("line_text", F.lit('"')) == ",".join(self.columns)
+        matches = F.replace("line_text", F.lit('"')) == self.header
         return landed.where("line_no = 1").select("file_name", "received_at", matches.alias("header_matches"))
 
     def accepted(self, landed: DataFrame) -> DataFrame:
@@ -105,3 +109,4 @@ FX_FEED = Feed(
     required=("currency_pair", "rate_date", "rate"),
     text_forms={"currency_pair": "[A-Z]{3}/[A-Z]{3}"},
 )
+FEEDS = (REVENUE_FEED, OPEX_FEED, FX_FEED)

@@ -107,8 +107,12 @@ class Location:
         try:
             yield folder
         finally:
-            files, path = folder._resolve()
-            files.delete(path, True)
+            folder.remove()
+
+    def remove(self) -> None:
+        """Only for a folder that the caller got from `fresh` in this run."""
+        files, path = self._resolve()
+        files.delete(path, True)
 
 
 def shared_folder(spark: SparkSession) -> Location:

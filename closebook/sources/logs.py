@@ -13,8 +13,10 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.functions.calendar import clock_literal
 from closebook.functions.frames import local_rows, no_rows
 from closebook.settings import utc_now
 from closebook.sources.folders import Location
@@ -78,3 +80,10 @@ def raise_alert(run: Run, run_time: datetime, message: str) -> None:
     """Add a row to the alerts table, which is what paging and mail tools watch."""
     logger.warning("%s: %s", run.job, message)
     ALERT_LOG.append(run, [(run_time, run.job, message)])
+
+
+def raise_alerts(run: Run, run_time: datetime, messages: DataFrame) -> None:
+    """The same for each row of a one-column frame."""
+    if not messages.isEmpty():
+        entries = messages.toDF("message").withColumns({"run_time": clock_literal(run_time), "job": F.lit(run.job)})
+        logger.warning("%s: %d alert(s)", run.job, ALERT_LOG.append(run, entries).count())

@@ -4,7 +4,8 @@
     <folder>/superseded/kpi_snapshot_YYYYMM-<run id>/
 
 A snapshot is written aside and then renamed into place, so it is there whole or not at all. One that
-is replaced is kept under `superseded`, since an auditor may have seen it.
+is replaced is kept under `superseded`, since an auditor may have seen it. If a job stops between those
+two renames, the next one to open the folder puts it back.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from closebook.sources.folders import Location
 from closebook.sources.logs import new_run_id
 
 PREFIX = "kpi_snapshot_"
+SUPERSEDED = "superseded"
 PROVISIONAL = "_PROVISIONAL"
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 WRITE_OPTIONS = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,6 +35,14 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "nullValue": "\0", "mode": "FAILFA
 class Snapshots:
     folder: Location
 
+    @classmethod
+    def open(cls, folder: Location) -> Snapshots:
+        """The folder, after undoing any replacement that was stopped halfway."""
+        latest = {name.partition("-")[0]: name for name in (folder / SUPERSEDED).names()}
+        for missing in latest.keys() - folder.names():
+            (folder / SUPERSEDED / latest[missing]).move_to(folder / missing)
+        return cls(folder)
+
     def location(self, month: date) -> Location:
         return self.folder / f"{PREFIX}{month:%Y%m}"
 
@@ -67,8 +77,12 @@ class Snapshots:
     def _put_in_place(self, written: Location, month: date) -> None:
         target = self.location(month)
         if target.exists():
-            target.move_to(self.folder / "superseded" / f"{target.name}-{new_run_id()}")
-        written.move_to(target)
+            target.move_to(self.folder / SUPERSEDED / f"{target.name}-{new_run_id()}")
+        try:
+            written.move_to(target)
+        except BaseException:
+            Snapshots.open(self.folder)
+            raise
 
 
 def _one_file_per_month(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Spark writes every change into a new folder. A small JSON commit file then lists the folders that
 make up each table, beside the job's notes on how far it got. Until that file exists nothing has
-changed, so a job that stops, or loses executors, is simply run again. Nothing is overwritten or
-deleted, and readers keep a whole version while the next is written.
+changed, so a job that stops, or loses executors, is simply run again. Nothing is overwritten, nothing
+of an earlier run is deleted, and readers keep a whole version while the next is written.
 
     <root>/commits/0000000007.json
     <root>/<table>/write=<id>/[<partition column>=<value>/]part-*.parquet
@@ -14,8 +14,9 @@ A store has one writer at a time; of two that start from the same commit, the se
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,6 +37,9 @@ class Store:
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
         self._tables: dict[str, dict] = state.get("tables", {})
+        self._own_writes: list[Location] = []
+        self._changed = False
+        self._lock = Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str | None, area: str) -> Store:
@@ -47,7 +51,7 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The full paths of the folders that hold a table's current rows."""
-        return [str(self.root / name / folder) for folder in self._tables[name]["folders"]]
+        return [str(self.root / name / folder) for folder in self._listed(name)]
 
     def read(self, name: str) -> DataFrame:
         spark, folders = self.root.spark, self.folders(name)
@@ -59,26 +63,39 @@ class Store:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add `rows` to the table, creating it if need be."""
-        self._write(name, rows, partition_by, kept=self._tables[name]["folders"] if name in self else [])
+        self._write(name, rows, partition_by, keeps=lambda folder: True)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(name, rows, partition_by, kept=[])
+        self._write(name, rows, partition_by, keeps=lambda folder: False)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Iterable[date | int | None]
     ) -> None:
         """Take the partitions of `values` out of the table and add `rows`, whichever partitions they fall in."""
         replaced = {f"{partition_by}={NULL_PARTITION if value is None else value}" for value in values}
-        earlier = self._tables[name]["folders"] if name in self else []
-        kept = [folder for folder in earlier if folder.rpartition("/")[2] not in replaced]
-        self._write(name, rows, partition_by, kept)
+        self._write(name, rows, partition_by, keeps=lambda folder: folder.rpartition("/")[2] not in replaced)
+
+    def clear(self, name: str) -> None:
+        """Take all rows out of the table."""
+        self._tables[name]["folders"], self._changed = [], True
 
     def commit(self) -> None:
         """Make all changes and the notes visible together."""
         state = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
         (self.root / "commits" / f"{self.version + 1:010d}.json").create_text(json.dumps(state))
-        self.version += 1
+        self.version, self._changed = self.version + 1, False
+
+    def commit_if_changed(self) -> None:
+        if self._changed:
+            self.commit()
+
+    def discard_own_superseded(self) -> None:
+        """After a commit, remove what this very object wrote and has since replaced."""
+        superseded = set(self.superseded_folders())
+        for folder in self._own_writes:
+            if str(folder) in superseded:
+                folder.remove()
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses, for a retention policy to act on while no job is writing."""
@@ -92,8 +109,15 @@ class Store:
                 unused += [str(self.root / name / folder) for folder in folders if folder not in current]
         return unused
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
+    def _listed(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if name in self else []
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, keeps: Callable[[str], bool]) -> None:
         target = (self.root / name).fresh(f"write=v{self.version + 1}")
         rows.write.parquet(str(target), partitionBy=partition_by)
         added = [f"{target.name}/{partition}" for partition in target.names()] if partition_by else [target.name]
-        self._tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": kept + added}
+        schema = rows.schema.toNullable().jsonValue()
+        with self._lock:
+            self._tables[name] = {"schema": schema, "folders": [*filter(keeps, self._listed(name)), *added]}
+            self._own_writes.append(target)
+            self._changed = True

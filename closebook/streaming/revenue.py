@@ -12,27 +12,25 @@ from pyspark.sql import functions as F
 
 from closebook.functions.calendar import hour_start, open_month
 from closebook.functions.measures import LACKS_AMOUNT, governed_margin_pct
-from closebook.operators.joins import lookup
-from closebook.operators.merges import INVOICE_MONTH, gathered, in_partitions, partitions_of, replace_keys
+from closebook.operators.merges import KeyedTable
 from closebook.operators.star import join_dimensions, revenue_by
-from closebook.operators.versions import keep_greatest
-from closebook.sources.folders import materialize
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 from closebook.streaming.sink import keep_aggregate, keep_current, stream_folder
 
-REVENUE_TOTALS, HOURLY_LOADS, LATEST_LINES = "revenue_totals", "hourly_loads", "latest_lines"
+REVENUE_TOTALS, HOURLY_LOADS = "revenue_totals", "hourly_loads"
 LINE_COLUMNS = tuple(SCHEMAS["fact_revenue"])
 # The latest load wins. The other columns settle ties, so that the winner never depends on the batches.
 LINE_ORDER = ("_loaded_at", *(name for name in LINE_COLUMNS if name not in ("transaction_id", "_loaded_at")))
+LATEST_LINES = KeyedTable("latest_lines", ("transaction_id",), LINE_ORDER, {"versions": "sum(versions)"})
 
 
 def stream_revenue_totals(
     spark: SparkSession, source: Source, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep monthly revenue and margin by division current. A late line restates its invoice month."""
-    warehouse = Warehouse.open(spark, source).unsliced()
+    warehouse = Warehouse.open(spark, source).company_wide()
     live = warehouse.with_frames(fact_revenue=warehouse.stream("fact_revenue"))
     measures = ["line_count", "gross_revenue", "returns", "net_revenue", "cogs", "units_sold"]
     totals = revenue_by(live, ["division", "month"], measures).withColumn("gross_margin_pct", governed_margin_pct())
@@ -62,26 +60,16 @@ def stream_latest_invoice_lines(
 ) -> DataFrame:
     """Keep one current row per transaction id, with the number of `versions` seen, so that reloads count once.
 
-    There are too many ids to hold as streaming state, so each batch is merged into the stored table.
+    There are too many ids to hold as streaming state. Each batch's winners are stored as changes, which
+    `fold_streamed_changes` folds in from time to time.
     """
     lines = Warehouse.open(spark, source).stream("fact_revenue").withColumn("versions", F.lit(1).cast("bigint"))
-    root = stream_folder(spark, output_dir, LATEST_LINES)
-    return keep_current(lines, root, _upsert_lines, interval).read(LATEST_LINES).drop("invoice_month")
+    store = keep_current(lines, stream_folder(spark, output_dir, LATEST_LINES.name), _upsert_lines, interval)
+    return LATEST_LINES.read(store).select(*LINE_COLUMNS, "versions")
 
 
 def _upsert_lines(store: Store, batch: DataFrame) -> None:
-    """Let a batch's lines compete with the stored lines of their ids, which a pass over the ids alone finds."""
-    key, month = ["transaction_id"], "invoice_month"
-    if LATEST_LINES not in store:
-        store.replace(LATEST_LINES, gathered(_latest(batch), month), month)
-        return
-    with store.root.scratch() as scratch:
-        stored, changes = store.read(LATEST_LINES), materialize(_latest(batch), scratch)
-        found = materialize(lookup(stored.select(*key, month), changes.select(key), key, "left_semi"), scratch)
-        rivals = lookup(in_partitions(stored, month, partitions_of(found, month)), found.select(key), key, "left_semi")
-        replace_keys(store, LATEST_LINES, found, _latest(rivals.unionByName(changes)), month)
-
-
-def _latest(lines: DataFrame) -> DataFrame:
-    winners = keep_greatest(lines, ["transaction_id"], LINE_ORDER, versions=F.sum("versions"))
-    return winners.selectExpr(*LINE_COLUMNS, "versions", f"{INVOICE_MONTH} AS invoice_month")
+    if LATEST_LINES.name in store:
+        LATEST_LINES.change(store, batch)
+    else:
+        store.replace(LATEST_LINES.name, LATEST_LINES.winners(batch))

@@ -9,6 +9,7 @@ from functools import partial
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from closebook.definitions import sql_definition
@@ -58,6 +59,11 @@ def assert_matches_definition(frame: DataFrame, query: Callable, folder: Path) -
     assert_matches_sql(frame, folder, sql_definition(query))
 
 
+def stored_rows(folder: str) -> int:
+    """The rows in all Parquet files below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def _equal(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)

@@ -6,13 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from closebook.jobs.expenses import EXPENSE_CELLS, budget_reforecast_merge, opex_reload_merge, upsert_expense_cells
+from closebook.jobs.expenses import budget_reforecast_merge, opex_reload_merge
 from closebook.jobs.tables import conformed_invoice_lines, incremental_revenue_refresh
-from closebook.operators.increments import pending_loads
-from closebook.operators.star import reportable_expenses
-from closebook.sources.store import Store
 from tests.building import add_file, expense, line, plan_line
-from tests.comparing import assert_matches_definition, values
+from tests.comparing import assert_matches_definition, stored_rows, values
 
 TOMORROW = datetime(2026, 12, 10, 4)
 
@@ -34,42 +31,55 @@ def test_a_refresh_adds_late_lines_without_the_history(spark, warehouse_of, outp
     assert values(refreshed, "net_revenue", "net_revenue_ytd", "line_count") == [(15, 15, 2), (20, 35, 1)]
 
 
-def test_a_step_opens_only_the_files_that_came_with_it(spark, warehouse_of, output):
-    warehouse, store = warehouse_of(fact_revenue=[line(gross_amount=1)]), Store.open(spark, output, "steps")
-    (old_file,) = Path(warehouse.root, "fact_revenue.parquet").iterdir()
-    os.utime(old_file, (0, 0))
-    add_file(warehouse.root, "fact_revenue", [line(gross_amount=2, _loaded_at=TOMORROW)])
-    earlier, later = pending_loads(store, warehouse.table("fact_revenue"), stops=[TOMORROW])
-    assert values(earlier, "gross_amount") == [1]
-    old_file.write_text("corrupted for the test, so that opening it would raise")
-    assert values(later, "gross_amount") == [2]
+@pytest.mark.parametrize("job", [incremental_revenue_refresh, opex_reload_merge, budget_reforecast_merge])
+def test_older_equal_and_repeated_loads_give_what_a_rebuild_gives(spark, warehouse_of, output, job):
+    first = {"fact_revenue": [line(gross_amount=10)], "fact_opex": [expense(actual=None)]}
+    warehouse = warehouse_of(**first, budget_versions=[plan_line(amount=7, version_no=2)])
+    job(spark, warehouse, output)
+    older = datetime(2026, 3, 1)
+    add_file(warehouse.root, "fact_revenue", [line(gross_amount=5), line(gross_amount=1, _loaded_at=older)])
+    add_file(warehouse.root, "fact_opex", [expense(20261001, 5), expense(actual=500, _loaded_at=older)])
+    add_file(warehouse.root, "budget_versions", [plan_line(amount=9)])
+    for table, rows in first.items():
+        add_file(warehouse.root, table, rows)
+    assert_matches_definition(job(spark, warehouse, output), job, warehouse.root)
 
+    written = stored_rows(output)
+    assert_matches_definition(job(spark, warehouse, output), job, warehouse.root)
+    assert stored_rows(output) == written
 
-def test_a_fact_need_not_come_from_files(spark, warehouse_of, output):
-    warehouse = warehouse_of(fact_revenue=[line(), line(_loaded_at=datetime(2026, 11, 6))])
-    in_memory = warehouse.with_frames(fact_revenue=spark.createDataFrame(warehouse.table("fact_revenue").toArrow()))
-    assert values(incremental_revenue_refresh(spark, in_memory, output), "line_count") == [2]
+
+def test_a_refresh_opens_only_the_new_files(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line(gross_amount=1)])
+    incremental_revenue_refresh(spark, warehouse, output)
+    (old_file,) = Path(warehouse.root, "fact_revenue.parquet").iterdir()
+    # Corrupted for the test, so that opening it would raise, with the size and time that it had.
+    before = old_file.stat()
+    old_file.write_bytes(bytes(before.st_size))
+    os.utime(old_file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    add_file(warehouse.root, "fact_revenue", [line(gross_amount=2)])
+    assert values(incremental_revenue_refresh(spark, warehouse, output), "net_revenue") == [3]
 
 
-def test_rows_without_a_load_time_are_refused_and_not_skipped(spark, warehouse_of, output):
-    with pytest.raises(ValueError, match="without a load time"):
-        incremental_revenue_refresh(spark, warehouse_of(fact_revenue=[line(), line(_loaded_at=None)]), output)
+def test_rows_that_a_rewrite_moved_to_other_files_count_once(spark, warehouse_of, output):
+    twice, other = line(gross_amount=1), line(gross_amount=10)
+    incremental_revenue_refresh(spark, warehouse_of(fact_revenue=[twice, twice]), output)
+    rewritten = warehouse_of(fact_revenue=[twice, twice, twice, other])
+    assert values(incremental_revenue_refresh(spark, rewritten, output), "net_revenue") == [13]
+    add_file(rewritten.root, "fact_revenue", [twice])
+    assert values(incremental_revenue_refresh(spark, rewritten, output), "net_revenue") == [14]
 
 
-def test_a_row_that_turns_up_behind_the_mark_is_noticed(spark, warehouse_of, output):
-    warehouse = warehouse_of(fact_revenue=[line()])
-    incremental_revenue_refresh(spark, warehouse, output)
-    add_file(warehouse.root, "fact_revenue", [line()])
-    with pytest.raises(ValueError, match="have turned up since"):
-        incremental_revenue_refresh(spark, warehouse, output)
+def test_a_fact_need_not_come_from_files(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line(), line(_loaded_at=datetime(2026, 11, 6))])
+    in_memory = warehouse.with_frames(fact_revenue=spark.createDataFrame(warehouse.table("fact_revenue").toArrow()))
+    for _ in range(2):
+        assert values(incremental_revenue_refresh(spark, in_memory, output), "line_count") == [2]
 
 
-def test_an_older_expense_row_never_replaces_a_newer_one(spark, warehouse_of, output):
-    store = Store.open(spark, output, "cells")
-    newer, older = expense(20261115, None, _loaded_at=TOMORROW), expense(20261101, 500)
-    for load in ([newer, expense(20261001, 7)], [older], [older]):
-        upsert_expense_cells(store, reportable_expenses(warehouse_of(fact_opex=load)))
-    assert values(store.read(EXPENSE_CELLS), "actual_amount") == [None, 7]
+def test_rows_without_a_load_time_are_taken_in(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line(), line(_loaded_at=None)])
+    assert values(incremental_revenue_refresh(spark, warehouse, output), "line_count") == [2]
 
 
 def test_a_reforecast_replaces_the_budget_and_leaves_the_actuals(spark, warehouse_of, output):

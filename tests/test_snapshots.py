@@ -42,6 +42,15 @@ def test_a_rerun_replaces_its_month_and_keeps_what_it_replaced(spark, warehouse_
     ]
 
 
+def test_a_snapshot_whose_replacement_was_stopped_comes_back(spark, warehouse_of, output):
+    warehouse, folder = warehouse_of(fact_revenue=[line()]), Path(output, "snapshots")
+    kpi_snapshot_export(spark, warehouse, output)
+    (folder / "superseded").mkdir()
+    (folder / "kpi_snapshot_202611").rename(folder / "superseded" / "kpi_snapshot_202611-stopped")
+    kpi_snapshot_export(spark, warehouse, output, "2026-10")
+    assert read_csv(folder / "kpi_snapshot_202611")[1][5] == "100.00"
+
+
 def test_a_stopped_backfill_keeps_its_months_and_completes_the_rest(spark, dirty, output, monkeypatch):
     move_to = Location.move_to
 

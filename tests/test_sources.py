@@ -35,6 +35,18 @@ def test_a_csv_extract_needs_no_load_time(spark, tmp_path):
     assert values(rows, *rows.columns) == [("K1", 20261101, "Rent", 1.5, None, False, None)]
 
 
+@pytest.mark.parametrize(
+    ("amounts", "fields", "error"),
+    [("actual_amount,budget_amount", "1O0,1", "MALFORMED_RECORD"), ("budget_amount,actual_amount", "2,1", "CSV header")],
+)
+def test_a_csv_extract_with_a_bad_amount_or_header_raises(spark, tmp_path, amounts, fields, error):
+    # Corrupted for the test.
+    text = f"cost_center_id,date_key,expense_category,{amounts},is_test_data\nK1,20261101,Rent,{fields},False\n"
+    (tmp_path / "fact_opex.csv").write_text(text)
+    with pytest.raises(Exception, match=error):
+        Warehouse(spark, str(tmp_path), file_format="csv").table("fact_opex").collect()
+
+
 def test_frames_stand_in_for_a_folder(spark, sample):
     frames = {table: spark.read.parquet(str(sample / f"{table}.parquet")) for table in BRIDGE_TABLES}
     assert_same_result(margin_bridge_view(spark, Warehouse(spark, frames=frames)), margin_bridge_view(spark, sample))
@@ -67,6 +79,19 @@ def test_replaced_partitions_are_listed_for_retention_and_not_removed(spark, out
     assert all(Path(folder).is_dir() for folder in before)
 
 
+def test_a_store_discards_only_what_it_wrote_itself(spark, output):
+    earlier_run = Store.open(spark, output, "area")
+    earlier_run.replace("table", numbers(spark, (1, 10)))
+    earlier_run.commit()
+    store = Store.open(spark, output, "area")
+    for value in (20, 30):
+        store.replace("table", numbers(spark, (1, value)))
+    store.commit()
+    store.discard_own_superseded()
+    assert store.superseded_folders() == earlier_run.folders("table")
+    assert values(store.read("table"), "value") == [30]
+
+
 def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     (folder / "kept").create_text("text")
