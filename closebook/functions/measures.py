@@ -98,3 +98,9 @@ def bridge_columns(net: Value, units: Value, prior_net: Value, prior_units: Valu
 
 def effect_sums() -> list[Column]:
     return [F.sum(effect).alias(effect) for effect in EFFECTS]
+
+
+def unexplained(change: Column) -> Column:
+    """Aggregate over the governed bridge: the change in rows that lack units or revenue, and so lack effects."""
+    rest = or_zero(change) - or_zero("rate_effect") - or_zero("volume_effect")
+    return or_zero(F.sum(F.when(F.col("mix_effect").isNull(), rest)))

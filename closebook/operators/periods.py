@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import Value, money, ratio, sums
-from closebook.functions.calendar import Months, month_number
+from closebook.functions.calendar import Months, date_literal, month_number
 
 
 def months_back(measure: str, series: Sequence[str], earliest: int, latest: int = 0) -> Column:
@@ -32,13 +32,19 @@ def mean_of_last_rows(measure: str, series: WindowSpec, count: int) -> Column:
     return ratio(F.sum(measure).over(rows), F.count(measure).over(rows))
 
 
-def fill_months(monthly: DataFrame, series: Sequence[str], measure: str, months: Months) -> DataFrame:
+def fill_months(
+    monthly: DataFrame, series: Sequence[str], measure: str, months: Months, from_first: bool = False
+) -> DataFrame:
     """Give every series exactly the rows of `months`, with a null measure where it had none.
 
+    With `from_first`, a series that begins before them is filled from its own first month on.
     A series is gathered into one map, which holds no more entries than the calendar has months.
     """
     by_month = F.map_from_entries(F.collect_list(F.struct("month", measure)))
-    filled = monthly.groupBy(*series).agg(by_month.alias("by_month")).withColumn("month", F.explode(months.as_array()))
+    first = F.least(F.min("month"), date_literal(months.first)) if from_first else date_literal(months.first)
+    shown = F.sequence(first, date_literal(months.last), F.expr("INTERVAL 1 MONTH"))
+    gathered = monthly.groupBy(*series).agg(by_month.alias("by_month"), shown.alias("shown"))
+    filled = gathered.withColumn("month", F.explode("shown"))
     return filled.select(*series, "month", F.try_element_at("by_month", "month").alias(measure))
 
 

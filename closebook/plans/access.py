@@ -1,19 +1,49 @@
-"""Who may see which revenue."""
+"""Who may see which revenue, and pick which slicer values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from closebook.operators.security import visible_to
-from closebook.operators.star import revenue_by
+from closebook.functions.frames import one_row, stacked
+from closebook.operators.security import served_accounts, shown_to_all, visible_to
+from closebook.operators.star import expenses_by, revenue_by
 from closebook.sources.warehouse import Source, Warehouse
 
+# The dimension whose column of the same name each slicer lists.
+SLICER_TABLES = {
+    "product_line": "dim_product",
+    "channel": "dim_customer",
+    "department": "dim_cost_center",
+    "fiscal_year": "dim_date",
+}
+QUARTER_CHOICES = ("Q1", "Q2", "Q3", "Q4", "Full Year")
+
 
 def revenue_by_user(spark: SparkSession, source: Source, users: DataFrame) -> DataFrame:
     """Yearly revenue by division as each of the `users` (username, role) gets to see it.
 
     This serves a whole directory of accounts at once, for instance to review the rules before
-    publishing. To run any report as one user, see `Warehouse.sliced` and `User.scope`.
+    publishing. To run any report as one user, see `Warehouse.for_user`.
     """
     figures = revenue_by(Warehouse.open(spark, source), ["division", "fiscal_year"], ["net_revenue", "cogs"])
     return visible_to(users.select("role", "username").distinct(), figures)
+
+
+def slicer_values(spark: SparkSession, source: Source, accounts: DataFrame, asking: DataFrame | None = None) -> DataFrame:
+    """The values that each user may pick in every slicer, with their position in its list.
+
+    Roles come from `accounts` (username, role), and `asking` names the users to answer for, by default all.
+    One without an account or a known role gets nothing, and a division head only their own division.
+    """
+    warehouse, served = Warehouse.open(spark, source).company_wide(), served_accounts(accounts)
+    if asking is not None:
+        served = served.join(asking, "username", "left_semi")
+    sources = {slicer: warehouse.table(table) for slicer, table in SLICER_TABLES.items()}
+    sources["expense_category"] = expenses_by(warehouse, ["expense_category"])
+    sources["fiscal_quarter"] = one_row(spark).select(F.explode(F.lit(list(QUARTER_CHOICES))).alias("fiscal_quarter"))
+    lists = stacked(rows.selectExpr(f"'{name}' AS slicer", f"string({name}) AS value") for name, rows in sources.items())
+    divisions = warehouse.table("dim_division").selectExpr("'division' AS slicer", "division AS value", "division")
+    offered = stacked([shown_to_all(served, lists.distinct()), visible_to(served, divisions.distinct())])
+    in_list = Window.partitionBy("username", "role", "slicer").orderBy(F.asc_nulls_last("value"))
+    return offered.select("username", "role", "slicer", "value", F.row_number().over(in_list).alias("position"))

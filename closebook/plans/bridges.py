@@ -2,7 +2,7 @@
 
 Rate, volume and mix explain the whole change in unconverted net revenue. Exchange and returns are
 other readings of the same change, so where they are shown a reconciling item takes them out again.
-Apart from `margin_waterfall` and `returns_effect`, which follow the governed view, periods are
+Apart from the two margin waterfalls and `returns_effect`, which follow the governed view, periods are
 compared by the calendar, and product lines that are new or were discontinued take part.
 """
 
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import difference, or_zero, ratio, sums, total_or_zero
 from closebook.functions.calendar import ALL_MONTHS, Months
-from closebook.functions.measures import EFFECTS, bridge_columns, effect_sums
+from closebook.functions.measures import EFFECTS, bridge_columns, effect_sums, unexplained
 from closebook.operators.periods import beside_prior
 from closebook.operators.rates import with_monthly_rates
 from closebook.operators.star import revenue_by
 from closebook.plans.views import REVENUE_SERIES, margin_bridge
+from closebook.settings import Slicers
 from closebook.sources.warehouse import Source, Warehouse
 
 # How many months back the prior period lies: month over month and year over year.
@@ -39,6 +40,19 @@ def margin_waterfall(spark: SparkSession, source: Source) -> DataFrame:
     return monthly.select("month", _bars({effect.removesuffix("_effect"): F.col(effect) for effect in EFFECTS}))
 
 
+def period_margin_waterfall(spark: SparkSession, source: Source, slicers: Slicers = Slicers()) -> DataFrame:
+    """The same bars for each selected fiscal quarter and full year. With `unexplained` they add up to its change."""
+    warehouse = Warehouse.open(spark, source).sliced(slicers)
+    months = margin_bridge(warehouse).where(warehouse.period.contain())
+    periods = "'Q' || fiscal_quarter" if warehouse.selection.fiscal_quarter else "'Q' || fiscal_quarter, 'Full Year'"
+    rows = months.withColumns(warehouse.settings.fiscal.columns("month"))
+    rows = rows.withColumn("period", F.expr(f"explode(array({periods}))"))
+    bars = {effect.removesuffix("_effect"): or_zero(F.sum(effect)) for effect in EFFECTS}
+    bars["unexplained"] = unexplained(F.col("net_revenue") - or_zero("net_revenue_pp"))
+    totals = rows.groupBy("fiscal_year", "period").agg(*(amount.alias(name) for name, amount in bars.items()))
+    return totals.select("fiscal_year", "period", _bars({name: F.col(name) for name in bars}))
+
+
 def bridge_period_toggle(spark: SparkSession, source: Source) -> DataFrame:
     """The bridge by division and product line for both settings of the period toggle, 'mom' and 'yoy'."""
     warehouse = Warehouse.open(spark, source)

@@ -6,27 +6,29 @@ Checks look at the whole warehouse, whatever is selected, and take their limits
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.amounts import deviates, exceeds, money, or_zero, ratio, total
-from closebook.functions.calendar import ALL_MONTHS, Months, clock_literal, hours_crossed
+from closebook.functions.calendar import ALL_MONTHS, Months, clock_literal, date_literal, hours_crossed
 from closebook.functions.frames import stacked
-from closebook.functions.measures import LACKS_AMOUNT
 from closebook.operators.star import join_dimensions, join_for_sums, reportable_expenses, reportable_revenue, revenue_by
 from closebook.operators.versions import EXPENSE_CELL
-from closebook.plans.monitoring import daily_load_counts, null_rates_by_field, orphan_counts_by_path, per_fact, tally
+from closebook.plans.monitoring import (
+    daily_load_counts,
+    null_rates_by_field,
+    orphan_counts_by_path,
+    per_fact,
+    rows_loaded,
+    rows_without,
+)
 from closebook.plans.views import REVENUE_GRAIN, REVENUE_SERIES
 from closebook.sources.schemas import LOADED_FACTS, REQUIRED_DIMENSIONS
 from closebook.sources.warehouse import Source, Warehouse
 
-# For each fact, the fields that reports need, and when a row lacks one.
-REQUIRED_FIELDS = {
-    "fact_revenue": {"net_revenue": LACKS_AMOUNT, "division_id": "division_id IS NULL"},
-    "fact_opex": {"actual_amount": "actual_amount IS NULL"},
-}
+# For each fact, the fields that reports need.
+REQUIRED_FIELDS = {"fact_revenue": ("net_revenue", "division_id"), "fact_opex": ("actual_amount",)}
 
 
 def check_row_count_deviation(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +55,7 @@ def check_load_freshness(spark: SparkSession, source: Source, facts: Sequence[st
     """Facts whose latest load is too many hour boundaries ago. An empty table has no load to be stale."""
     warehouse = Warehouse.open(spark, source)
     settings = warehouse.settings
-    latest = per_fact(warehouse, facts, F.max("_loaded_at").alias("last_refresh"))
+    latest = per_fact(warehouse, facts, F.max("last_loaded_at").alias("last_refresh"))
     age = hours_crossed(F.col("last_refresh"), clock_literal(settings.run_time))
     return latest.withColumn("hours_since_refresh", age).where(age > settings.thresholds.stale_hours)
 
@@ -66,14 +68,14 @@ def check_orphan_keys(
 
 
 def check_required_nulls(
-    spark: SparkSession, source: Source, required: Mapping[str, Mapping[str, str]] = REQUIRED_FIELDS
+    spark: SparkSession, source: Source, required: Mapping[str, Sequence[str]] = REQUIRED_FIELDS
 ) -> DataFrame:
     """Fields that reports need and that some rows lack, with the number of such rows."""
     warehouse = Warehouse.open(spark, source)
 
     def nulls_in(fact: str) -> DataFrame:
-        lacking = {f"{fact}.{name} nulls": condition for name, condition in required[fact].items()}
-        return tally(warehouse.table(fact), lacking, "check_name", "null_count")
+        labels = {name: f"{fact}.{name} nulls" for name in required[fact]}
+        return rows_without(warehouse, fact, labels, "check_name", "null_count")
 
     return stacked(map(nulls_in, required)).where("null_count > 0").drop("row_count")
 
@@ -85,7 +87,7 @@ def check_null_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Last month's reported revenue, if the dimension lookups moved it too far from the fact table's own total."""
-    warehouse = Warehouse.open(spark, source).unsliced()
+    warehouse = Warehouse.open(spark, source).company_wide()
     month = Months.ending(warehouse.report_month)
     reported = revenue_by(warehouse, [], months=month).selectExpr("net_revenue AS reported")
     raw = reportable_revenue(warehouse, month).select("net_revenue")
@@ -126,7 +128,7 @@ def check_view_grain(spark: SparkSession, source: Source) -> DataFrame:
     That happens when a division spans regions or a line spans classes, and it distorts the view's
     prior periods and running totals, which count rows.
     """
-    view_rows = revenue_by(Warehouse.open(spark, source).unsliced(), [*REVENUE_GRAIN, "month"], months=ALL_MONTHS)
+    view_rows = revenue_by(Warehouse.open(spark, source).company_wide(), [*REVENUE_GRAIN, "month"], months=ALL_MONTHS)
     groups = view_rows.groupBy(*REVENUE_SERIES, "month").agg(
         F.count("*").alias("view_rows"),
         F.count_distinct(F.struct("region")).alias("regions"),
@@ -173,5 +175,5 @@ def check_budget_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _counts_around_midnight(warehouse: Warehouse, facts: Sequence[str]) -> DataFrame:
-    today = F.col("_loaded_at") >= clock_literal(datetime.combine(warehouse.settings.run_date, time.min))
-    return per_fact(warehouse, facts, F.count_if(today).alias("current_count"), F.count_if(~today).alias("prior_count"))
+    today = F.col("load_date") >= date_literal(warehouse.settings.run_date)
+    return per_fact(warehouse, facts, rows_loaded(today).alias("current_count"), rows_loaded(~today).alias("prior_count"))

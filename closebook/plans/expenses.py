@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import difference, sortable_ratio, sums
-from closebook.functions.calendar import ALL_MONTHS
+from closebook.functions.amounts import difference, exceeds, sortable_ratio, sums, total
+from closebook.functions.calendar import ALL_MONTHS, Months, date_literal, month_number
 from closebook.functions.measures import EXPENSE_MEASURES, budget_status, over_budget, variance_columns
 from closebook.operators.joins import broadcast_if_small
-from closebook.operators.periods import fiscal_month_cells, mean_of_last_rows, to_date
+from closebook.operators.periods import fiscal_month_cells, mean_of_last_rows, months_back, to_date
 from closebook.operators.ranking import position, subtotals, top
 from closebook.operators.star import expenses_by
 from closebook.operators.succession import final_successors
@@ -107,6 +107,32 @@ def opex_variance_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def opex_overrun_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each cost center's unbroken runs of full months that are amber or red, and whether they are still open.
+
+    A single closed month `is_timing` if it is within budget together with the months before and after
+    it, as when an invoice was merely paid early. A selected period picks the runs that reach into it.
+    """
+    warehouse = Warehouse.open(spark, source)
+    limits, last_full_month = warehouse.settings.thresholds, warehouse.report_month
+    monthly = expenses_by(warehouse, ["cost_center", "month"], Months(last=last_full_month), empty_as_zero=True)
+    around = (months_back(measure, ["cost_center"], 1, -1) for measure in ("variance", "budget"))
+    judged = monthly.withColumns(variance_columns()).withColumn("lasts", exceeds(*around, limits.opex_amber))
+    episode = month_number() - F.row_number().over(Window.partitionBy("cost_center").orderBy("month"))
+    overruns = judged.where(over_budget(limits.opex_amber)).withColumn("episode", episode)
+    is_open = F.max("month") == date_literal(last_full_month)
+    episodes = overruns.groupBy("cost_center", "episode").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count("*").cast("int").alias("months"),
+        F.count_if(over_budget(limits.opex_red)).cast("int").alias("red_months"),
+        total("variance").alias("overrun"),
+        is_open.alias("is_open"),
+        ((F.count("*") == 1) & ~is_open & ~F.max("lasts")).alias("is_timing"),
+    )
+    return episodes.where(F.col("last_month") >= date_literal(warehouse.period.first)).drop("episode")
+
+
 def opex_reorg_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """Expense history restated under the cost centers that exist today, after all reorganizations.
 

@@ -81,9 +81,8 @@ def _history(warehouse: Warehouse, horizon: Months, division: WindowSpec) -> Dat
     first_sale and last_sale are ages too. `observed` is the revenue to learn from: that of the months
     between them, counting one without sales as zero.
     """
-    months = Months(min(warehouse.settings.history.first, horizon.reaching_back(12).first), horizon.last)
-    sold = revenue_by(warehouse, ["division", "month"], months=months, empty_as_zero=True)
-    monthly = fill_months(sold, ["division"], "net_revenue", months)
+    sold = revenue_by(warehouse, ["division", "month"], months=Months(last=horizon.last), empty_as_zero=True)
+    monthly = fill_months(sold, ["division"], "net_revenue", horizon.reaching_back(12), from_first=True)
     age_of_sale = F.expr("if(age > 0 AND net_revenue IS NOT NULL, age, NULL)")
     aged = monthly.withColumn("age", F.months_between(date_literal(horizon.first), "month")).withColumns(
         {

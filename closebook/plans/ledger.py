@@ -8,14 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import deviates, difference, ratio, sums
+from closebook.functions.amounts import deviates, difference, ratio, sums, total_or_zero
 from closebook.functions.calendar import date_literal, month_of
 from closebook.functions.frames import stacked
 from closebook.operators.joins import lookup
-from closebook.operators.star import join_dimensions, reportable_revenue, revenue_by
+from closebook.operators.star import join_dimensions, reportable_revenue, revenue_by, revenue_lines
 from closebook.sources.warehouse import Source, Warehouse
 
 REVENUE_ACCOUNTS = ("sales", "returns", "adjustments")
+# Why a transaction's postings and invoice lines differ in a month. The first reason that applies counts.
+GAP_REASONS = {
+    "manual_entries": "transaction_id IS NULL",
+    "amount_differences": "invoiced AND posted",
+    "posted_other_month": "invoiced AND ever_posted",
+    "invoiced_other_month": "posted AND ever_invoiced",
+    "never_posted": "invoiced",
+    "never_reported": "posted",
+}
 
 
 def revenue_postings(warehouse: Warehouse) -> DataFrame:
@@ -26,7 +35,7 @@ def ledger_comparison(warehouse: Warehouse) -> DataFrame:
     """Reported and posted revenue by division and month, and whether they agree within the tolerance."""
     settings = warehouse.settings
     keys = ["division", "month"]
-    reported = revenue_by(warehouse.unsliced(), keys, months=settings.ledger_months)
+    reported = revenue_by(warehouse.company_wide(), keys, months=settings.ledger_months)
     postings = revenue_postings(warehouse).where(settings.ledger_months.contain_day("accounting_date"))
     posted = join_dimensions(warehouse, postings, ["dim_division"]).select(
         "division", month_of("accounting_date").alias("month"), F.col("amount").alias("gl_net")
@@ -43,6 +52,32 @@ def ledger_comparison(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def gl_cutoff_walk(spark: SparkSession, source: Source) -> DataFrame:
+    """From each division's reported revenue in a month to the ledger's, by the six `GAP_REASONS`.
+
+    Lines and postings are summed by transaction and month first, so even the most repeated id, and the
+    manual entries without one, bring only a row per month to the window that looks at other months.
+    """
+    warehouse = Warehouse.open(spark, source).company_wide()
+    item = ["division", "transaction_id"]
+    lines = revenue_lines(warehouse).selectExpr(*item, "month", "coalesce(net_revenue, 0) AS reported_net")
+    postings = join_dimensions(warehouse, revenue_postings(warehouse), ["dim_division"]).selectExpr(
+        *item, "trunc(accounting_date, 'month') AS month", "coalesce(amount, 0) AS gl_net"
+    )
+    month = F.when(warehouse.settings.ledger_months.contain(), F.col("month")).alias("month")
+    totals = stacked([lines, postings]).groupBy(*item, month).agg(*sums(["reported_net", "gl_net"]))
+    sides = {"invoiced": F.isnotnull("reported_net"), "posted": F.isnotnull("gl_net")}
+    ever = {f"ever_{side}": F.max(present).over(Window.partitionBy(*item)) for side, present in sides.items()}
+    reason = F.coalesce(*(F.when(F.expr(applies), name) for name, applies in GAP_REASONS.items()))
+    explained = totals.withColumns(sides | ever).where("month IS NOT NULL").withColumn("reason", reason)
+    gap = difference("gl_net", "reported_net")
+    return explained.groupBy("division", "month").agg(
+        total_or_zero("reported_net").alias("reported_net"),
+        *(total_or_zero(gap, F.col("reason") == name).alias(name) for name in GAP_REASONS),
+        total_or_zero("gl_net").alias("gl_net"),
+    )
+
+
 def gl_line_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions that were not posted, not invoiced, posted with another amount, or posted too late.
 

@@ -1,8 +1,12 @@
-"""The data quality page: how the loads are going. Every fact row counts here, test rows and repeats too."""
+"""The data quality page: how the loads are going. Every fact row counts here, test rows and repeats too.
+
+All of it is worked out from a fact's `load_profile`, so that a job with many such figures can scan once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,30 +14,65 @@ from pyspark.sql import functions as F
 from closebook.functions.amounts import deviates, exceeds, or_zero, ratio
 from closebook.functions.calendar import date_literal
 from closebook.functions.frames import one_row, stacked
-from closebook.operators.joins import broadcast_if_small
-from closebook.operators.star import dimension
-from closebook.sources.schemas import LOADED_FACTS, REQUIRED_DIMENSIONS, SCHEMAS, join_path, key_of
+from closebook.functions.measures import LACKS_AMOUNT
+from closebook.operators.star import join_dimensions
+from closebook.session import concurrently
+from closebook.sources.folders import Location, materialize
+from closebook.sources.schemas import DIMENSIONS, LOADED_FACTS, REQUIRED_DIMENSIONS, SCHEMAS, join_path
 from closebook.sources.warehouse import Source, Warehouse
 
 MONITORED_DAYS = 30
 
 
+def load_profile(warehouse: Warehouse, fact: str, lacking: Collection[str] = ()) -> DataFrame:
+    """A fact's row_count and last_loaded_at by load_date, with the rows `without_<name>` for each of `lacking`.
+
+    Those are fields, net_revenue, or dimensions that a row should match. A stored profile is used if it has them.
+    """
+    if _has_profile(warehouse, fact, lacking):
+        return warehouse.marts[f"{fact}_profile"]
+    dimensions = [name for name in lacking if name in DIMENSIONS[fact]]
+    tests = {"net_revenue": LACKS_AMOUNT, **{name: f"in_{name} IS NULL" for name in dimensions}}
+    counts = (F.expr(f"count_if({tests.get(name, f'{name} IS NULL')}) AS without_{name}") for name in lacking)
+    rows = join_dimensions(warehouse, warehouse.table(fact), dimensions, "left")
+    days = rows.groupBy(F.col("_loaded_at").cast("date").alias("load_date"))
+    return days.agg(F.count("*").alias("row_count"), F.max("_loaded_at").alias("last_loaded_at"), *counts)
+
+
+def with_profiles(
+    warehouse: Warehouse, lacking: Mapping[str, Collection[str]], folder: Location | None = None
+) -> Warehouse:
+    """The warehouse with a stored `load_profile` of each of these facts."""
+    builds = {
+        f"{fact}_profile": partial(materialize, load_profile(warehouse, fact, names), folder)
+        for fact, names in lacking.items()
+        if not _has_profile(warehouse, fact, names)
+    }
+    return warehouse.with_marts(**dict(zip(builds, concurrently(warehouse.spark, builds.values()), strict=True)))
+
+
 def per_fact(warehouse: Warehouse, facts: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row of `aggregates` for each fact table, even an empty one, named by table_name."""
-    return stacked(warehouse.table(fact).agg(F.lit(fact).alias("table_name"), *aggregates) for fact in facts)
+    """One row of `aggregates` over the profile of each fact table, even an empty one, named by table_name."""
+    return stacked(load_profile(warehouse, fact).agg(F.lit(fact).alias("table_name"), *aggregates) for fact in facts)
 
 
-def tally(rows: DataFrame, conditions: Mapping[str, str], label: str, count: str, weight: str = "1") -> DataFrame:
-    """For each labeled SQL condition, how many of the rows meet it and the row_count of all, from one pass."""
-    every, *met = (F.expr(f"coalesce(sum(if({test}, {weight}, 0)), 0)") for test in ("true", *conditions.values()))
-    totals = rows.agg(every.alias("row_count"), F.map_from_arrays(F.lit(list(conditions)), F.array(*met)).alias("met"))
-    return totals.select(F.explode("met").alias(label, count), "row_count").select(label, "row_count", count)
+def rows_loaded(condition: Column | None = None) -> Column:
+    """Aggregate over a profile: the rows of the days that meet a condition, or of all."""
+    return or_zero(F.sum("row_count" if condition is None else F.when(condition, F.col("row_count"))))
+
+
+def rows_without(warehouse: Warehouse, fact: str, labels: Mapping[str, str], label: str, count: str) -> DataFrame:
+    """For each labeled field or dimension, the fact's row_count and how many of those rows lack it."""
+    counts = F.array(*(or_zero(F.sum(f"without_{name}")) for name in labels))
+    labeled = F.map_from_arrays(F.lit(list(labels.values())), counts).alias("lacking")
+    totals = load_profile(warehouse, fact, labels).agg(rows_loaded().alias("row_count"), labeled)
+    return totals.select(F.explode("lacking").alias(label, count), "row_count").select(label, "row_count", count)
 
 
 def refresh_status_cards(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the time of the last load and the size of both fact tables."""
     warehouse = Warehouse.open(spark, source)
-    facts = per_fact(warehouse, LOADED_FACTS, F.max("_loaded_at").alias("loaded_at"), F.count("*").alias("rows"))
+    facts = per_fact(warehouse, LOADED_FACTS, F.max("last_loaded_at").alias("loaded_at"), rows_loaded().alias("rows"))
     return facts.agg(
         F.max("loaded_at").alias("last_refresh"),
         *(
@@ -49,8 +88,7 @@ def null_rates_by_field(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.open(spark, source)
 
     def nulls_in(fact: str) -> DataFrame:
-        is_null = {name: f"{name} IS NULL" for name in SCHEMAS[fact]}
-        counts = tally(warehouse.table(fact), is_null, "column_name", "null_count")
+        counts = rows_without(warehouse, fact, {name: name for name in SCHEMAS[fact]}, "column_name", "null_count")
         return counts.select(F.lit(fact).alias("table_name"), "*")
 
     return stacked(map(nulls_in, LOADED_FACTS)).withColumns(
@@ -68,11 +106,8 @@ def orphan_counts_by_path(
     warehouse = Warehouse.open(spark, source)
 
     def orphans_in(fact: str) -> DataFrame:
-        codes = warehouse.table(fact).groupBy(*map(key_of, paths[fact])).agg(F.count("*").alias("uses"))
-        for name in paths[fact]:
-            codes = codes.join(broadcast_if_small(dimension(warehouse, name)), key_of(name), "left")
-        unmatched = {join_path(fact, name): f"in_{name} IS NULL" for name in paths[fact]}
-        return tally(codes, unmatched, "join_path", "orphan_count", weight="uses")
+        labels = {name: join_path(fact, name) for name in paths[fact]}
+        return rows_without(warehouse, fact, labels, "join_path", "orphan_count")
 
     return stacked(map(orphans_in, paths)).withColumn("orphan_rate", ratio("orphan_count", "row_count"))
 
@@ -82,19 +117,14 @@ def daily_load_counts(spark: SparkSession, source: Source, days: int = MONITORED
     warehouse = Warehouse.open(spark, source)
     today = date_literal(warehouse.settings.run_date)
     first_day = F.date_sub(today, days - 1)
-    loaded = (
-        warehouse.table(fact)
-        .groupBy(F.col("_loaded_at").cast("date").alias("load_date"))
-        .agg(F.lit(fact).alias("table_name"), F.count("*").alias("rows"))
-        for fact in LOADED_FACTS
-    )
+    loaded = (load_profile(warehouse, fact).withColumn("table_name", F.lit(fact)) for fact in LOADED_FACTS)
     every_day = (
         one_row(spark)
         .select(F.explode(F.lit(list(LOADED_FACTS))).alias("table_name"))
         .withColumn("load_date", F.explode(F.sequence(first_day, today)))
     )
     by_day = stacked([*loaded, every_day]).groupBy("table_name", "load_date")
-    counts = by_day.agg(or_zero(F.sum("rows")).alias("row_count"))
+    counts = by_day.agg(rows_loaded().alias("row_count"))
     earlier = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     compared = counts.withColumn("prior_load_count", F.last(F.nullifzero("row_count"), ignorenulls=True).over(earlier))
     too_far = deviates("row_count", "prior_load_count", warehouse.settings.thresholds.row_count_deviation)
@@ -104,3 +134,8 @@ def daily_load_counts(spark: SparkSession, source: Source, days: int = MONITORED
             "flagged": (F.col("row_count") == 0) | too_far.eqNullSafe(True),
         }
     )
+
+
+def _has_profile(warehouse: Warehouse, fact: str, lacking: Collection[str]) -> bool:
+    stored = warehouse.marts.get(f"{fact}_profile")
+    return stored is not None and all(f"without_{name}" in stored.columns for name in lacking)

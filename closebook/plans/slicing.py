@@ -11,19 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import difference, sums, total
+from closebook.functions.amounts import difference, total, total_or_zero
 from closebook.functions.calendar import ALL_MONTHS, Months
 from closebook.functions.measures import (
-    EFFECTS,
     EXPENSE_MEASURES,
     budget_status,
     effect_sums,
     growth,
     margin_pct,
+    unexplained,
     variance_columns,
 )
 from closebook.operators.star import expenses_by, revenue_by
-from closebook.plans.views import constant_currency_revenue, margin_bridge
+from closebook.plans.views import converted_revenue, margin_bridge
 from closebook.settings import Slicers
 from closebook.sources.warehouse import Source, Warehouse
 
@@ -73,12 +73,13 @@ def sliced_bridge_measures(
 ) -> DataFrame:
     """The governed bridge's rate, volume and mix over the period, by division, product_line or month.
 
-    They explain revenue_change, the sum of the period's changes from one month to the next.
+    With `unexplained` they add up to revenue_change, the sum of the period's changes from one month to the next.
     """
     warehouse = _sliced(spark, source, slicers)
     rows = margin_bridge(warehouse).where(warehouse.period.contain())
-    totals = rows.groupBy(*by).agg(*sums(["net_revenue", "net_revenue_pp"]), *effect_sums())
-    return totals.select(*by, difference("net_revenue", "net_revenue_pp").alias("revenue_change"), *EFFECTS)
+    change = difference("net_revenue", "net_revenue_pp")
+    totals = total_or_zero(change).alias("revenue_change"), *effect_sums(), unexplained(change).alias("unexplained")
+    return rows.groupBy(*by).agg(*totals)
 
 
 def sliced_currency_measures(
@@ -87,12 +88,13 @@ def sliced_currency_measures(
     """Converted and constant-currency revenue and the exchange impact, by division, currency_code or month.
 
     These sum the governed view in its complete form, so that sales in the base currency count and the
-    impact is the difference of the other two.
+    impact is the difference of the other two. `unconverted_lines` have no rate and are in none of them.
     """
     warehouse = _sliced(spark, source, slicers)
-    rows = constant_currency_revenue(warehouse, complete=True).where(warehouse.period.contain())
+    rows = converted_revenue(warehouse, complete=True).where(warehouse.period.contain())
     measures = ("net_revenue_usd", "net_revenue_constant_currency", "fx_impact")
-    return rows.groupBy(*by).agg(*(F.sum(measure).alias(measure) for measure in measures))
+    unconverted = F.expr("coalesce(sum(line_count) FILTER (WHERE lacks_rate), 0) AS unconverted_lines")
+    return rows.groupBy(*by).agg(*(F.sum(measure).alias(measure) for measure in measures), unconverted)
 
 
 def _sliced(spark: SparkSession, source: Source, slicers: Slicers | None) -> Warehouse:

@@ -13,6 +13,6 @@ WITH monthly AS (
     WHERE now.month BETWEEN '2026-10-01' AND '2026-12-01'
 )
 SELECT division, sum(change) AS revenue_change, sum(rate) AS rate_effect, sum(volume) AS volume_effect,
-    sum(mix) AS mix_effect
+    sum(mix) AS mix_effect, sum(change - ifnull(rate, 0) - ifnull(volume, 0) - ifnull(mix, 0)) AS unexplained
 FROM effects
 GROUP BY division

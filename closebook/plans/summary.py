@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.amounts import difference, money, or_zero, ratio, sums, total, total_or_zero
+from closebook.functions.amounts import difference, money, or_zero, ratio, sortable_ratio, sums, total, total_or_zero
 from closebook.functions.calendar import Months
 from closebook.functions.frames import one_row, stacked
 from closebook.functions.measures import budget_status, growth, margin_pct
@@ -48,6 +50,38 @@ def summary_cards(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def card_yoy_directions(spark: SparkSession, source: Source, month: date | None = None) -> DataFrame:
+    """Each headline card's figure for a month, by default the report month, beside that of the year before.
+
+    `direction` is 1 if it improved, -1 if it declined and 0 if neither; for the expense variance less is
+    better. A figure is null if its period has no rows.
+    """
+    warehouse = Warehouse.open(spark, source)
+    current = Months.ending(month or warehouse.report_month)
+    revenue = revenue_by(warehouse, ["month"], ["net_revenue", "cogs"], current.reaching_back(23), empty_as_zero=True)
+    expenses = expenses_by(warehouse, ["month"], current.reaching_back(12), empty_as_zero=True)
+
+    def figures(period: Months) -> dict[str, Column]:
+        net, profit = total("net_revenue", period.contain()), total(F.expr("net_revenue - cogs"), period.contain())
+        return {
+            "net_revenue": net,
+            "net_revenue_ytd": total("net_revenue", warehouse.settings.fiscal.year_to_date(period.last).contain()),
+            "net_revenue_r12m": total("net_revenue", period.reaching_back(11).contain()),
+            "gross_profit": profit,
+            "gross_margin_pct": sortable_ratio(profit, net),
+            "opex_variance": total(F.expr("actual - budget"), period.contain()),
+        }
+
+    def card(name: str, value: Column, prior: Column) -> Column:
+        amounts = {"value": value, "value_py": prior, "change": value - prior}
+        return F.struct(F.lit(name).alias("card"), *(amount.cast("double").alias(key) for key, amount in amounts.items()))
+
+    now, before = figures(current), figures(current.shifted(-12))
+    cards = stacked([revenue, expenses]).agg(F.array(*(card(name, now[name], before[name]) for name in now)).alias("cards"))
+    direction = F.expr("CAST(signum(change) AS int) * if(card = 'opex_variance', -1, 1)")
+    return cards.select(F.inline("cards")).withColumn("direction", direction)
+
+
 def revenue_ytd_vs_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Each division's revenue in the fiscal year so far against the latest approved plan."""
     warehouse = Warehouse.open(spark, source)
@@ -92,7 +126,11 @@ def leading_lines_per_month(spark: SparkSession, source: Source, ranks: int = 3)
 
 
 def monthly_profit_and_loss(spark: SparkSession, source: Source) -> DataFrame:
-    """The company's income statement by month, from gross revenue down to operating income."""
+    """The company's income statement by month, from gross revenue down to operating income.
+
+    Expenses belong to no division, product or channel. Under a slicer or role that selects only a part of
+    the company, they and the lines below them are therefore null.
+    """
     warehouse = Warehouse.open(spark, source)
     months = warehouse.period.reaching_back(11)
     lines = ["gross_revenue", "returns", "adjustments", "net_revenue", "cogs"]
@@ -100,6 +138,8 @@ def monthly_profit_and_loss(spark: SparkSession, source: Source) -> DataFrame:
     both = stacked([revenue_by(warehouse, ["month"], lines, months), expenses])
     income = money(F.expr("net_revenue - cogs - opex"))
     statement = both.groupBy("month").agg(*sums([*lines, "opex"], empty_as_zero=True))
+    if not warehouse.selection.is_whole_company:
+        statement = statement.withColumn("opex", money(F.lit(None)))
     return statement.select(
         "month",
         *lines,

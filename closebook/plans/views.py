@@ -70,20 +70,26 @@ def opex_variance(warehouse: Warehouse) -> DataFrame:
 
 
 def constant_currency_revenue(warehouse: Warehouse, complete: bool = False) -> DataFrame:
-    local = revenue_by(warehouse, ("division", "month", "currency_code"), months=ALL_MONTHS, matching=["dim_currency"])
+    return converted_revenue(warehouse, complete).drop("line_count", "lacks_rate")
+
+
+def converted_revenue(warehouse: Warehouse, complete: bool) -> DataFrame:
+    """The rows of the constant currency view, with their line_count and whether their month `lacks_rate`."""
+    keys = ("division", "month", "currency_code")
+    local = revenue_by(warehouse, keys, ["net_revenue", "line_count"], ALL_MONTHS, matching=["dim_currency"])
     rate, prior_rate = F.col("rate"), F.col("rate_12_back")
     if complete:
         rate = at_par(warehouse, "rate")
         prior_rate = constant_rate(rate, at_par(warehouse, "rate_12_back"))
     net = F.col("net_revenue")
     return with_monthly_rates(warehouse, local).select(
-        "division",
-        "month",
-        "currency_code",
+        *keys,
         net.alias("net_revenue_local"),
         (net * rate).alias("net_revenue_usd"),
         (net * prior_rate).alias("net_revenue_constant_currency"),
         (net * (rate - F.coalesce(prior_rate, rate))).alias("fx_impact"),
+        "line_count",
+        rate.isNull().alias("lacks_rate"),
     )
 
 

@@ -1,7 +1,7 @@
 """Sketches against exact answers, and fitted models against what the data was made from or what was held out."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pytest import approx
@@ -122,3 +122,12 @@ def test_elasticity_compares_prices_only_within_a_product(spark, warehouse_of):
     warehouse = warehouse_of(fact_revenue=sales("P1", 1, 16) + sales("P2", 50, 1600) + one_price)
     fitted = values(price_elasticity_by_line(spark, warehouse), "product_line", "elasticity", "r_squared")
     assert fitted == [("Syrups", None, None), ("Tablets", approx(-2), approx(1))]
+
+
+def test_a_forecast_learns_from_months_before_the_reports_history(spark, warehouse_of):
+    def forecast(oldest_sale):
+        lines = [line(20240105, oldest_sale), *(line(20260005 + 100 * month) for month in range(1, 13))]
+        warehouse = warehouse_of(fact_revenue=lines).with_settings(run_time=datetime(2027, 1, 15))
+        return values(revenue_outlook_vs_plan(spark, warehouse), "forecast_rest")
+
+    assert forecast(100) != approx(forecast(900))
