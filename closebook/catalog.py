@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from closebook.jobs import expenses as expense_jobs
-from closebook.jobs import history, loads, pages, refresh, snapshots, tables, validation
+from closebook.jobs import compaction, daily, history, intake, loads, packs, pages, refresh, snapshots, tables, validation
 from closebook.plans import (
+    access,
     audits,
     bridges,
     budgets,
@@ -36,6 +37,7 @@ REPORTS = (
     slicing.sliced_bridge_measures,
     slicing.sliced_currency_measures,
     summary.summary_cards,
+    summary.card_yoy_directions,
     summary.revenue_ytd_vs_plan,
     summary.revenue_trend_vs_prior_year,
     summary.division_revenue_ranking,
@@ -62,9 +64,11 @@ REPORTS = (
     expenses.department_actual_vs_budget,
     expenses.opex_trend_rolling_average,
     expenses.opex_variance_heatmap,
+    expenses.opex_overrun_episodes,
     expenses.opex_reorg_restatement,
     budgets.original_vs_reforecast_budget,
     bridges.margin_waterfall,
+    bridges.period_margin_waterfall,
     bridges.bridge_period_toggle,
     bridges.quarterly_board_bridge,
     bridges.sku_level_bridge,
@@ -80,7 +84,7 @@ REPORTS = (
     forecast.revenue_forecast_backtest,
 )
 
-# Figures about the data itself, always of the whole warehouse.
+# Figures about the data itself, always of the whole warehouse. Like checks, they are refused to restricted roles.
 AUDITS = (
     monitoring.refresh_status_cards,
     monitoring.null_rates_by_field,
@@ -90,6 +94,7 @@ AUDITS = (
     audits.revenue_exclusion_walk,
     audits.duplicate_revenue_inflation,
     audits.snapshot_restatement_audit,
+    ledger.gl_cutoff_walk,
     ledger.gl_line_breaks,
 )
 
@@ -114,6 +119,7 @@ CHECKS = (
 JOBS = (
     refresh.daily_refresh_run,
     refresh.morning_import_run,
+    daily.landed_files_to_reports_run,
     validation.post_refresh_validation,
     validation.validation_query_suite,
     validation.gl_monthly_reconciliation,
@@ -141,3 +147,12 @@ STREAMS = (
 )
 
 QUERIES = (*REPORTS, *AUDITS, *CHECKS, *JOBS, *STREAMS)
+
+# Commands that need more than the warehouse's tables: files, accounts, or what another job has stored.
+TOOLS = (
+    access.slicer_values,
+    intake.take_in_csv_folders,
+    packs.publish_report_packs,
+    compaction.fold_revenue_changes,
+    compaction.fold_streamed_changes,
+)

@@ -14,19 +14,21 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.catalog import CHECKS, JOBS, QUERIES, REPORTS, STREAMS
+from closebook.catalog import CHECKS, QUERIES, REPORTS, TOOLS
 from closebook.functions.calendar import parse_month
 from closebook.jobs import refresh, validation
 from closebook.jobs.pages import all_pages_refresh
-from closebook.operators.security import DEFAULT_USER, ROLES, User
+from closebook.operators.security import ROLES, find_user
 from closebook.plans.bridges import COMPARISONS
 from closebook.session import build_session
-from closebook.settings import Settings, Slicers, utc_now
+from closebook.settings import Settings, Slicers
 from closebook.sources.folders import materialize
 from closebook.sources.warehouse import FORMAT_OPTIONS, Warehouse
 from closebook.streaming.revenue import stream_load_monitor, stream_revenue_totals
 
 SHOWN_ROWS = 50
+# The commands that are run for one user, and serve nothing without one.
+PERSONAL = (*REPORTS, all_pages_refresh)
 
 # Jobs that fail unless this column is true in every row. The morning import publishes regardless, and is not here.
 VERDICTS = {
@@ -41,7 +43,7 @@ OWN_SESSION_SETTINGS = {
 }
 # Options that a command has if its function has a parameter of the same name.
 QUERY_OPTIONS = {
-    "month": {"type": parse_month, "metavar": "YYYY-MM", "help": "the month to export"},
+    "month": {"type": parse_month, "metavar": "YYYY-MM", "help": "the month to report"},
     "by": {"nargs": "*", "metavar": "COLUMN", "help": "the columns to group by"},
     "count": {"type": int, "help": "how many of the leading entries to keep"},
     "comparison": {"choices": list(COMPARISONS), "help": "the prior period: a month or a year before"},
@@ -83,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="closebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for query in QUERIES:
+    for query in (*QUERIES, *TOOLS):
         text = inspect.getdoc(query)
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(query.__name__, help=summary, description=text, argument_default=SUPPRESS)
@@ -97,15 +99,19 @@ def _add_options(command: ArgumentParser, query: Callable) -> None:
     command.add_argument("--format", choices=list(FORMAT_OPTIONS), default="parquet", help="the tables' file format")
     command.add_argument("--settings", metavar="FILE", help="a settings file to use in place of the packaged one")
     command.add_argument("--run-time", type=_utc_time, help="report as of this UTC time, such as 2026-12-09T06:00")
-    if query in (*JOBS, *STREAMS):
+    parameters = inspect.signature(query).parameters
+    if "output_dir" in parameters:
         command.add_argument("--output", dest="output_dir", required=True, help="the folder for tables and logs")
     else:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
-    parameters = inspect.signature(query).parameters
     named = {name: option for name, option in QUERY_OPTIONS.items() if name in parameters}
-    if query in (*REPORTS, all_pages_refresh):
-        command.add_argument("--role", choices=ROLES, default=DEFAULT_USER.role, help="show what this role may see")
-        command.add_argument("--username", default=DEFAULT_USER.username, help="a division head's is their division")
+    if query in PERSONAL or "accounts" in parameters:
+        accounts = "a Parquet table of username and role"
+        command.add_argument("--accounts", required=query not in PERSONAL, metavar="FOLDER", help=accounts)
+    if query in PERSONAL:
+        command.add_argument("--username", help="who is asking; a division head's is their division")
+        command.add_argument("--role", choices=ROLES, help="their role, if there is no accounts table")
+    if query in PERSONAL or "slicers" in parameters:
         named |= SLICER_OPTIONS
     for name, option in named.items():
         command.add_argument("--" + name.replace("_", "-"), **option)
@@ -115,9 +121,11 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Call the query. A user or slicers that it has no parameter for narrow the warehouse instead."""
     given, parameters = vars(options).copy(), inspect.signature(options.query).parameters
     warehouse = Warehouse(spark, options.warehouse, _settings(options), options.format)
-    if "role" in given:
-        given["user"] = User(options.username, options.role)
-        warehouse = warehouse.sliced(given["user"].scope)
+    if "accounts" in given:
+        given["accounts"] = spark.read.parquet(options.accounts)
+    if options.query in PERSONAL:
+        stated = given if given.keys() & {"username", "role"} else vars(warehouse.settings)
+        warehouse = warehouse.for_user(find_user(stated.get("username"), stated.get("role"), given.get("accounts")))
     if selected := {name: given[name] for name in SLICER_OPTIONS if name in given}:
         given["slicers"] = Slicers(**selected)
         warehouse = warehouse.sliced(given["slicers"])
@@ -125,11 +133,8 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _settings(options: Namespace) -> Settings:
-    """The run time is the option's, else that of the user's own settings file, else the clock's."""
-    if "settings" in options:
-        settings = Settings.load(options.settings)
-    else:
-        settings = replace(Settings.load(), run_time=utc_now())
+    """The run time is the option's, else that of the settings file, else the clock's."""
+    settings = Settings.load(vars(options).get("settings"))
     return replace(settings, run_time=options.run_time) if "run_time" in options else settings
 
 

@@ -40,14 +40,15 @@ def latest_validation_results(
 
     Days for which the log has no run are first filled in by replaying the checks as of that day.
     """
-    warehouse, run = Warehouse.open(spark, source), Run("latest_validation_results", output_folder(spark, output_dir))
+    warehouse = Warehouse.open(spark, source).company_wide()
+    run = Run("latest_validation_results", output_folder(spark, output_dir))
     run_times = [warehouse.settings.run_time - timedelta(days=back) for back in reversed(range(days))]
     run_date = F.col("run_time").cast("date")
-    logged_days = VALIDATION_LOG.read(run.folder).select(run_date.alias("logged_day"))
-    VALIDATION_LOG.append(
-        run, replayed_runs(warehouse, run_times).join(logged_days, run_date == F.col("logged_day"), "left_anti")
-    )
-    recent = VALIDATION_LOG.read(run.folder).where(run_date.between(run_times[0].date(), run_times[-1].date()))
+    is_recent = run_date.between(run_times[0].date(), run_times[-1].date())
+    logged = {day for (day,) in VALIDATION_LOG.read(run.folder).where(is_recent).select(run_date).distinct().collect()}
+    if missing := [moment for moment in run_times if moment.date() not in logged]:
+        VALIDATION_LOG.append(run, replayed_runs(warehouse, missing))
+    recent = VALIDATION_LOG.read(run.folder).where(is_recent)
     # If a run was repeated, its last attempt counts.
     runs = recent.groupBy("check_name", "run_time").agg(F.max_by("passed", "run_id").alias("passed"))
     return runs.groupBy("check_name").agg(

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.functions.frames import local_rows
 from closebook.jobs.history import check_results
+from closebook.jobs.validation import CHECKED
 from closebook.operators.marts import expense_mart, revenue_mart
-from closebook.operators.security import DEFAULT_USER, ROLES, User
+from closebook.operators.security import User, find_user
 from closebook.plans import bridges, customers, expenses, margin, monitoring, revenue, summary
 from closebook.session import concurrently
 from closebook.settings import Slicers
 from closebook.sources.folders import Location, output_folder
+from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
@@ -24,6 +28,7 @@ from closebook.sources.warehouse import Source, Warehouse
 PAGES = {
     "executive_summary": {
         "summary_cards": summary.summary_cards,
+        "card_directions": summary.card_yoy_directions,
         "revenue_ytd_vs_plan": summary.revenue_ytd_vs_plan,
         "revenue_trend": summary.revenue_trend_vs_prior_year,
         "division_ranking": summary.division_revenue_ranking,
@@ -40,6 +45,7 @@ PAGES = {
         "margin_cards": margin.margin_cards,
         "margin_trend": margin.margin_trend_top_divisions,
         "margin_waterfall": bridges.margin_waterfall,
+        "period_waterfall": bridges.period_margin_waterfall,
         "margin_scatter": margin.division_margin_scatter,
     },
     "opex_tracking": {
@@ -60,6 +66,14 @@ PAGES = {
         "orphan_counts": monitoring.orphan_counts_by_path,
     },
 }
+# The slicers that act on one page only. Divisions and the period act on all.
+SLICER_PAGES = {
+    "product_lines": "revenue_deep_dive",
+    "channels": "revenue_deep_dive",
+    "departments": "opex_tracking",
+    "expense_categories": "opex_tracking",
+    "excluded_categories": "opex_tracking",
+}
 # What the visuals tell apart within a month.
 REVENUE_DETAIL = ("division", "product_line", "channel", "currency_code")
 EXPENSE_DETAIL = ("department", "cost_center")
@@ -70,43 +84,63 @@ def pages_store(folder: Location, user: User) -> Store:
     return Store(folder / "pages" / "+".join(quote(part, safe="") for part in (user.role, user.username)))
 
 
+def on_page(warehouse: Warehouse, page: str) -> Warehouse:
+    """The warehouse without the slicers of other pages.
+
+    The data quality page shows only counts of rows and the checks' results, and is the same for every user.
+    """
+    if page == "data_quality":
+        return replace(warehouse.unsliced(), user=None)
+    unset = {name: getattr(Slicers(), name) for name, owner in SLICER_PAGES.items() if owner != page}
+    return replace(warehouse, slicers=replace(warehouse.slicers, **unset))
+
+
 def with_page_marts(warehouse: Warehouse, folder: Location | None = None) -> Warehouse:
-    """The warehouse with the marts that the pages read. Refreshes for many users can share the result."""
+    """The warehouse with the marts and load profiles that the pages read. Refreshes for many users can share it."""
+    profiled = {fact: dict.fromkeys([*SCHEMAS[fact], *checked]) for fact, checked in CHECKED.items()}
     builds = {
         "fact_revenue": partial(revenue_mart, warehouse, REVENUE_DETAIL, folder),
         "fact_opex": partial(expense_mart, warehouse, EXPENSE_DETAIL, folder),
     }
     missing = {name: build for name, build in builds.items() if name not in warehouse.marts}
-    return warehouse.with_marts(**dict(zip(missing, concurrently(warehouse.spark, missing.values()), strict=True)))
+    profile = partial(monitoring.with_profiles, on_page(warehouse, "data_quality"), profiled, folder)
+    with_profiles, *marts = concurrently(warehouse.spark, [profile, *missing.values()])
+    return warehouse.with_marts(**with_profiles.marts, **dict(zip(missing, marts, strict=True)))
 
 
 def all_pages_refresh(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    user: User = DEFAULT_USER,
+    user: User | str | None = None,
     slicers: Slicers | None = None,
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
     """Write the table of every visual under a user's role and slicers, and return page, visual and row_count.
 
+    The user is the one given, else the warehouse's, else that of the settings. With a table of `accounts`
+    (username, role) their name is enough. Without a user or a known role nothing is served.
+
     The period defaults to the current fiscal year. Each fact is summed once into a mart, and the
     financial visuals read the marts, all but the top customers. The tables are committed together,
     so no two pages ever show different refreshes.
     """
-    if user.role not in ROLES:
-        raise PermissionError(f"the role {user.role!r} may not see the reports")
-    warehouse = Warehouse.open(spark, source).sliced(user.scope).sliced(slicers or Slicers()).with_default_period()
+    warehouse = Warehouse.open(spark, source)
+    user = user or warehouse.user or User(warehouse.settings.username, warehouse.settings.role)
+    user = find_user(user, None, accounts) if isinstance(user, str) else find_user(user.username, user.role, accounts)
+    warehouse = warehouse.for_user(user).sliced(slicers or Slicers()).with_default_period()
     folder = output_folder(spark, output_dir)
     store = pages_store(folder, user)
 
     def refresh(tables: Warehouse, page: str, visual: str, query: Callable) -> tuple[str, str, int]:
-        store.replace(visual, query(spark, tables))
-        return page, visual, store.read(visual).count()
+        written = Observation()
+        store.replace(visual, query(spark, on_page(tables, page)).observe(written, F.count("*").alias("rows")))
+        return page, visual, written.get["rows"]
 
     with store.root.scratch() as scratch:
         summed = with_page_marts(warehouse, scratch)
         visuals = [("data_quality", "check_results", partial(check_results, folder=folder))]
         visuals += [(page, visual, query) for page, queries in PAGES.items() for visual, query in queries.items()]
-        written = concurrently(spark, [partial(refresh, summed, *visual) for visual in visuals])
+        counts = concurrently(spark, [partial(refresh, summed, *visual) for visual in visuals])
     store.commit()
-    return local_rows(spark, written, "page string, visual string, row_count bigint")
+    return local_rows(spark, counts, "page string, visual string, row_count bigint")

@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from closebook.functions.calendar import clock_literal
 from closebook.functions.frames import local_rows, stacked
-from closebook.functions.measures import LACKS_AMOUNT
 from closebook.plans import checks
 from closebook.plans.ledger import ledger_comparison
+from closebook.plans.monitoring import with_profiles
 from closebook.session import concurrently
 from closebook.sources.folders import materialize, output_folder
 from closebook.sources.logs import FINDINGS_LOG, LEDGER_LOG, VALIDATION_LOG, Run, raise_alert
+from closebook.sources.schemas import REQUIRED_DIMENSIONS
 from closebook.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
 
 # The row count of a check that could not run.
 ERRORED = -1
+# What the checks count in each fact. One pass serves them all.
+CHECKED = {fact: (*fields, *REQUIRED_DIMENSIONS[fact]) for fact, fields in checks.REQUIRED_FIELDS.items()}
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ POST_REFRESH_CHECKS = (
     Check(
         "null_amounts",
         "Null revenue amounts",
-        partial(checks.check_required_nulls, required={"fact_revenue": {"net_revenue": LACKS_AMOUNT}}),
+        partial(checks.check_required_nulls, required={"fact_revenue": ["net_revenue"]}),
     ),
     Check("duplicates", "Duplicate transaction IDs", partial(checks.check_duplicate_transactions, count=5)),
     Check(
@@ -91,11 +94,17 @@ WAREHOUSE_CHECKS = (
 def post_refresh_validation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Run the six revenue checks that follow a refresh, log them, and return one row for each.
 
-    Each is a query of its own on a few columns, so one that errors fails alone, with a row_count of -1.
+    The fact is read twice: for the duplicates, and for all the rest. If that shared pass errors, the checks
+    run one by one, so that one which errors fails alone, with a row_count of -1.
     """
-    warehouse, run = Warehouse.open(spark, source), Run("post_refresh_validation", output_folder(spark, output_dir))
-    settings = warehouse.settings
-    outcomes = concurrently(spark, [partial(check.outcome, warehouse) for check in POST_REFRESH_CHECKS])
+    warehouse = Warehouse.open(spark, source).company_wide()
+    run, settings = Run("post_refresh_validation", output_folder(spark, output_dir)), warehouse.settings
+    with run.folder.scratch() as scratch:
+        try:
+            warehouse = with_profiles(warehouse, {"fact_revenue": CHECKED["fact_revenue"]}, scratch)
+        except Exception:
+            logger.exception("the shared pass could not run")
+        outcomes = concurrently(spark, [partial(check.outcome, warehouse) for check in POST_REFRESH_CHECKS])
     results = {
         check: (count == 0, count, detail) for check, (count, detail) in zip(POST_REFRESH_CHECKS, outcomes, strict=True)
     }
@@ -111,11 +120,13 @@ def post_refresh_validation(spark: SparkSession, source: Source, output_dir: str
 def validation_query_suite(
     spark: SparkSession, source: Source, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Run the seven warehouse checks as one Spark job, log every offending row, and return each check's count."""
+    """Run the seven warehouse checks together, log every offending row, and return each check's count."""
     warehouse, run = Warehouse.open(spark, source), Run("validation_query_suite", output_folder(spark, output_dir))
     warehouse = warehouse.with_settings(run_time=run_time or warehouse.settings.run_time)
-    findings = stacked(check.findings(warehouse) for check in WAREHOUSE_CHECKS)
-    logged = FINDINGS_LOG.append(run, findings.withColumn("run_time", clock_literal(warehouse.settings.run_time)))
+    with run.folder.scratch() as scratch:
+        profiled = with_profiles(warehouse, CHECKED, scratch)
+        findings = stacked(check.findings(profiled) for check in WAREHOUSE_CHECKS)
+        logged = FINDINGS_LOG.append(run, findings.withColumn("run_time", clock_literal(warehouse.settings.run_time)))
     counts = dict(logged.groupBy("check_name").count().collect())
     _report(run, warehouse, {check: check.name not in counts for check in WAREHOUSE_CHECKS})
     rows = [(check.name, counts.get(check.name, 0), check.name not in counts) for check in WAREHOUSE_CHECKS]

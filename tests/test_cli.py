@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 import closebook
-from closebook.catalog import QUERIES
+from closebook.catalog import QUERIES, TOOLS
 from closebook.cli import build_parser, main
+from closebook.functions.frames import local_rows
+from closebook.settings import SETTINGS_VARIABLE
 from tests.building import RUN_TIME, expense, line
 from tests.comparing import values
 
@@ -17,7 +19,7 @@ def command(name, warehouse, *options):
 
 def test_every_query_is_a_command():
     text = build_parser().format_help()
-    assert all(query.__name__ in text for query in QUERIES)
+    assert all(query.__name__ in text for query in (*QUERIES, *TOOLS))
 
 
 @pytest.mark.parametrize(("copies", "status"), [(1, 0), (2, 1)])
@@ -48,6 +50,17 @@ def test_a_report_under_a_role_and_slicers(spark, warehouse_of, output):
     assert values(spark.read.parquet(output), "product_line", "net_revenue") == [("Syrups", 2), ("Tablets", 1)]
 
 
+def test_a_report_needs_a_user_whose_role_may_come_from_a_table(spark, warehouse_of, output, tmp_path, monkeypatch):
+    monkeypatch.delenv(SETTINGS_VARIABLE)
+    report = command("margin_cards", warehouse_of(fact_revenue=[line(gross_amount=1), line(division_id="D2")]))
+    with pytest.raises(PermissionError):
+        main(report)
+    # A made-up account.
+    local_rows(spark, [("North", "Division Head")], "username string, role string").write.parquet(f"{tmp_path}/accounts")
+    main([*report, "--accounts", f"{tmp_path}/accounts", "--username", "North", "--save", output])
+    assert values(spark.read.parquet(output), "net_revenue") == [1]
+
+
 def test_a_settings_file_sets_the_thresholds_and_the_run_time(warehouse_of, tmp_path):
     warehouse, path = warehouse_of(fact_revenue=[line()], fact_opex=[expense()]), tmp_path / "own.toml"
     for hours, status in ((2, 0), (1, 1)):

@@ -36,6 +36,7 @@ def test_only_estimates_and_free_text_go_without_a_definition():
         "all_pages_refresh",
         "approx_active_customers",
         "approx_unit_price_quantiles",
+        "landed_files_to_reports_run",
         "post_refresh_validation",
         "revenue_forecast_backtest",
         "revenue_outlook_vs_plan",

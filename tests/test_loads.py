@@ -7,11 +7,22 @@ from datetime import date, datetime
 
 import pytest
 
-from closebook.jobs.loads import QUARANTINE, fx_file_upsert, late_returns_merge, opex_file_load, revenue_file_load
+from closebook.jobs.compaction import fold_revenue_changes
+from closebook.jobs.daily import landed_files_to_reports_run
+from closebook.jobs.loads import (
+    QUARANTINE,
+    REVENUE_UPSERT,
+    fx_file_upsert,
+    late_returns_merge,
+    opex_file_load,
+    revenue_file_load,
+)
 from closebook.plans.views import revenue_by_division_view
+from closebook.sources.logs import ALERT_LOG
 from closebook.sources.store import Store
+from closebook.streaming.revenue import stream_latest_invoice_lines
 from tests.building import add_file, landed_file, line, quote
-from tests.comparing import assert_same_result, values
+from tests.comparing import assert_same_result, stored_rows, values
 
 
 def sale(transaction_id="A", date_key=20261105, gross="100", returned="0", flag="False"):
@@ -68,12 +79,13 @@ def test_a_landed_rate_replaces_all_rows_of_its_day(spark, warehouse_of, output)
     assert quarantined(spark, output, "fx_merge") == dict.fromkeys(bad, "bad_value")
 
 
-def test_loaded_files_record_whether_their_header_is_the_declared_one(spark, warehouse_of, output):
+def test_loaded_files_record_whether_their_header_is_the_declared_one(spark, warehouse_of, output, logged):
     (other,), (declared,) = landed_file("fx", []), landed_file("fx", [])
     declared["line_text"] = "currency_pair,rate_date,rate"
     fx_file_upsert(spark, warehouse_of(landing_lines=[other, declared]), output)
     files = dict(values(Store.open(spark, output, "fx_merge").read("loaded_files"), "file_name", "header_matches"))
     assert files == {other["file_name"]: False, declared["file_name"]: True}
+    assert values(logged(ALERT_LOG), "message") == [f"{other['file_name']} has a wrong header"]
 
 
 def test_a_later_run_takes_only_the_new_files(spark, warehouse_of, output):
@@ -100,22 +112,82 @@ def test_a_late_return_restates_the_month_of_its_invoice(spark, warehouse_of, ou
     assert values(revenue_by_division_view(spark, restated), "month", "net_revenue") == [(date(2026, 1, 1), 60)]
 
 
-@pytest.mark.usefixtures("either_join")
-def test_later_merges_rewrite_only_the_months_they_touch(spark, warehouse_of, output):
+@pytest.mark.parametrize(("folds", "joins"), [(False, "without_broadcasts"), (True, "spark")])
+def test_files_and_fact_rows_may_come_in_any_order(spark, warehouse_of, output, request, folds, joins):
+    request.getfixturevalue(joins)
     warehouse = warehouse_of(
-        fact_revenue=[line(day, transaction_id=name) for name, day in (("A", 20260105), ("B", 20260205), ("C", None))],
-        landing_lines=landed_file("revenue", [sale("D", gross="2")], datetime(2026, 12, 12)),
+        fact_revenue=[line(transaction_id="A"), line(transaction_id="B")],
+        landing_lines=landed_file("revenue", [sale(name, gross="2") for name in "CDE"], datetime(2026, 12, 12)),
     )
     late_returns_merge(spark, warehouse, output)
-    before = set(Store.open(spark, output, "revenue_merge").folders("fact_revenue"))
-    # This file arrived before the first one, so its line for D comes too late.
-    overtaken = [sale("A", 20260305, "3"), sale("C", gross="4"), sale("D", gross="1")]
-    add_file(warehouse.root, "landing_lines", landed_file("revenue", overtaken, datetime(2026, 12, 11)))
+    if folds:
+        fold_revenue_changes(spark, warehouse, output)
+    # The first of these files arrived before the one above, so its line for C comes too late.
+    for names, day in (("AC", 11), ("D", 13)):
+        lines = [sale(name, gross=str(day)) for name in names]
+        add_file(warehouse.root, "landing_lines", landed_file("revenue", lines, datetime(2026, 12, day)))
+    add_file(warehouse.root, "fact_revenue", [line(transaction_id=name) for name in "BEF"])
     assert values(late_returns_merge(spark, warehouse, output), "transaction_id", "gross_amount", "action") == [
-        ("A", 3, "updated"),
+        ("A", 11, "updated"),
         ("B", 100, "unchanged"),
-        ("C", 4, "updated"),
-        ("D", 2, "inserted"),
+        ("B", 100, "unchanged"),
+        ("C", 2, "inserted"),
+        ("D", 13, "inserted"),
+        ("E", 2, "updated"),
+        ("F", 100, "unchanged"),
+    ]
+
+
+def test_new_daily_rates_reach_the_stored_table(spark, warehouse_of, output):
+    warehouse = warehouse_of(landing_lines=landed_file("fx", ["EUR/USD,2026-12-01,1.4"]))
+    fx_file_upsert(spark, warehouse, output)
+    add_file(warehouse.root, "fact_fx_rates", [quote(date(2026, 12, 1), 1.1), quote(date(2026, 12, 2), 1.2)])
+    assert values(fx_file_upsert(spark, warehouse, output), "rate", "action") == [(1.2, "unchanged"), (1.4, "updated")]
+
+
+@pytest.mark.parametrize("job", [late_returns_merge, stream_latest_invoice_lines])
+def test_changes_in_every_month_cost_only_their_own_rows(spark, warehouse_of, output, job):
+    lines = [line(20260105 + 100 * (number % 12), transaction_id=f"L{number}") for number in range(1200)]
+    warehouse = warehouse_of(fact_revenue=lines)
+    job(spark, warehouse, output)
+    before = stored_rows(output)
+    add_file(warehouse.root, "landing_lines", landed_file("revenue", [sale(f"L{number}") for number in range(12)]))
+    add_file(warehouse.root, "fact_revenue", lines[:12])
+    assert job(spark, warehouse, output).count() == 1200
+    assert stored_rows(output) - before < 50
+
+
+def test_folding_changes_nothing_for_readers(spark, warehouse_of, output, stopped_at_commit):
+    lines = [line(transaction_id="A")] * 2 + [line(None, 7)] * 2
+    warehouse = warehouse_of(fact_revenue=lines, landing_lines=landed_file("revenue", [sale("A", gross="3"), sale("N")]))
+    before = late_returns_merge(spark, warehouse, output)
+    with stopped_at_commit():
+        fold_revenue_changes(spark, warehouse, output)
+    for _ in range(2):
+        totals = fold_revenue_changes(spark, warehouse, output)
+        assert values(totals, *totals.columns[:4]) == [(None, 2, 0, 14), (date(2026, 11, 1), 2, 2, 103)]
+    store = REVENUE_UPSERT.store(spark, output)
+    assert_same_result(REVENUE_UPSERT.read(store), before)
+    assert (store.version, store.folders(REVENUE_UPSERT.table.changes)) == (2, [])
+    assert len(store.superseded_folders()) == 3
+
+
+def test_a_day_from_landed_files_to_published_views(spark, warehouse_of, output, stopped_at_commit):
+    feeds = {
+        "revenue": ["A,D1,P1,C1,E,20261105,100,-40,0,0,1,False,False", "junk"],
+        "opex": ["K1,20261130,,70,100,False"],
+        "fx": ["EUR/USD,2026-11-02,2"],
+    }
+    warehouse = warehouse_of(
+        fact_revenue=[line(transaction_id="A")] * 2,
+        fact_opex=[expense(expense_category=None), expense(actual=5)],
+        landing_lines=[row for feed, texts in feeds.items() for row in landed_file(feed, texts)],
+    )
+    with stopped_at_commit(2):
+        landed_files_to_reports_run(spark, warehouse, output)
+    controls = landed_files_to_reports_run(spark, warehouse, output)
+    assert values(controls, "total", "validation_pass", "failed_checks", "quarantined_lines") == [
+        *[(60, True, 0, 1)] * 3,
+        (75, True, 0, 1),
     ]
-    untouched = before & set(Store.open(spark, output, "revenue_merge").folders("fact_revenue"))
-    assert {folder.rpartition("=")[2] for folder in untouched} == {"202602", "202611"}
+    assert values(spark.table("v_rpt_constant_currency_revenue"), "net_revenue_usd") == [120]

@@ -3,18 +3,19 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from closebook import Slicers, User, Warehouse
+from closebook import Settings, Slicers, User, Warehouse
+from closebook.functions.frames import local_rows
 from closebook.jobs.pages import PAGES, all_pages_refresh, pages_store
 from closebook.jobs.refresh import daily_refresh_run, morning_import_run
 from closebook.jobs.validation import post_refresh_validation
 from closebook.operators.marts import revenue_mart
-from closebook.operators.security import DIVISION_HEAD
+from closebook.operators.security import CFO, DIVISION_HEAD, find_user
 from closebook.plans.summary import division_revenue_ranking
 from closebook.plans.views import VIEWS
 from closebook.sources.folders import Location
 from closebook.sources.logs import ALERT_LOG, REFRESH_LOG, VALIDATION_LOG
 from closebook.sources.store import Store
-from tests.building import RUN_TIME, expense, line
+from tests.building import RUN_TIME, add_file, expense, line
 from tests.comparing import assert_same_result, values
 
 
@@ -38,8 +39,15 @@ def test_the_import_publishes_the_views_even_if_validation_fails(spark, dirty, o
         assert set(values(morning_import_run(spark, warehouse, output), "validation_pass")) == {False}
     for name, view in VIEWS.items():
         assert_same_result(spark.table(f"reporting.v_rpt_{name}"), view(warehouse))
-    assert values(logged(REFRESH_LOG), "status") == ["failed"]
-    assert values(logged(ALERT_LOG), "job") == ["morning_import_run"]
+    assert values(logged(REFRESH_LOG), "status") == ["failed"] * 2
+    assert values(logged(ALERT_LOG), "job") == ["morning_import_run"] * 2
+
+
+def test_a_second_import_on_the_same_morning_publishes_what_came_since(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line(gross_amount=1)])
+    morning_import_run(spark, warehouse, output)
+    add_file(warehouse.root, "fact_revenue", [line(gross_amount=50)])
+    assert values(morning_import_run(spark, warehouse, output), "total") == [0, 51, 51, 51]
 
 
 def test_readers_keep_yesterdays_tables_until_an_import_finishes(spark, warehouse_of, output, stopped_at_commit):
@@ -58,18 +66,31 @@ def test_pages_from_the_marts_equal_the_reports_from_the_facts(spark, dirty, out
     slicers = Slicers(channels=["direct"], excluded_categories=["Payroll"], fiscal_year=2027)
     post_refresh_validation(spark, dirty, output)
     counts = dict(values(all_pages_refresh(spark, dirty, output, user, slicers), "visual", "row_count"))
-    store, warehouse = pages_store(Location(spark, output), user), Warehouse(spark, str(dirty)).sliced(user.scope)
-    for visuals in PAGES.values():
+    store, warehouse = pages_store(Location(spark, output), user), Warehouse(spark, str(dirty)).for_user(user)
+    own = {"revenue_deep_dive": Slicers(channels=["direct"]), "opex_tracking": Slicers(excluded_categories=["Payroll"])}
+    for page, visuals in PAGES.items():
+        selected = warehouse.sliced(Slicers(fiscal_year=2027)).sliced(own.get(page, Slicers()))
         for visual, query in visuals.items():
-            assert_same_result(store.read(visual), query(spark, warehouse.sliced(slicers)))
+            assert_same_result(store.read(visual), query(spark, dirty if page == "data_quality" else selected))
             assert counts[visual] == store.read(visual).count() > 0
     assert set(values(store.read("division_ranking"), "division")) == {user.username}
     assert counts["check_results"] == logged(VALIDATION_LOG).count() == 6
 
 
-def test_pages_are_refused_to_an_unknown_role(spark, dirty, output):
+@pytest.mark.parametrize("user", [None, User("someone", "Guest"), "a name without accounts"])
+def test_pages_are_refused_without_a_user_of_a_known_role(spark, dirty, output, user):
     with pytest.raises(PermissionError):
-        all_pages_refresh(spark, dirty, output, User("someone", "Guest"))
+        all_pages_refresh(spark, Warehouse(spark, str(dirty), Settings()), output, user)
+
+
+def test_the_accounts_table_decides_the_role(spark, dirty, output):
+    # Made-up accounts. One is listed twice, and one with two roles.
+    rows = [("North", DIVISION_HEAD), ("North", DIVISION_HEAD), ("visitor", "Guest"), ("both", CFO), ("both", DIVISION_HEAD)]
+    accounts = local_rows(spark, rows, "username string, role string")
+    assert find_user("North", CFO, accounts) == User("North", DIVISION_HEAD)
+    for user in ("visitor", "both", User("stranger", CFO)):
+        with pytest.raises(PermissionError):
+            all_pages_refresh(spark, dirty, output, user, accounts=accounts)
 
 
 def test_a_mart_stands_in_for_the_fact_only_where_it_has_the_columns(spark, dirty):

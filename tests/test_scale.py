@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from closebook import Warehouse
 from closebook.catalog import AUDITS, CHECKS, REPORTS
 from closebook.functions.frames import local_rows
+from closebook.jobs.history import latest_validation_results
 from closebook.jobs.loads import late_returns_merge
+from closebook.jobs.pages import all_pages_refresh
 from closebook.jobs.tables import conformed_invoice_lines
-from closebook.operators.joins import salted_join
+from closebook.jobs.validation import post_refresh_validation, validation_query_suite
+from closebook.operators.joins import is_small, salted_join
 from closebook.operators.succession import final_successors
 from closebook.plans import audits, budgets, checks, customers, expenses, margin, slicing, views
 from closebook.session import configured
+from closebook.sources.folders import materialize
 from closebook.streaming.expenses import stream_opex_budget_status
 from closebook.streaming.revenue import stream_load_monitor
 from tests.comparing import assert_matches_definition, assert_same_result, values
@@ -35,6 +39,41 @@ def skewed(spark):
     return spark.range(9000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
+@pytest.fixture
+def revenue_scans(spark, dirty):
+    """Run a job, and tell how many times over it read fact_revenue."""
+    warehouse, read = Warehouse(spark, str(dirty)), spark.sparkContext.accumulator(0)
+    fact = warehouse.table("fact_revenue")
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def scans(job, output):
+        before = read.value
+        job(spark, warehouse.with_frames(fact_revenue=fact.mapInArrow(counting, fact.schema)), output).collect()
+        return (read.value - before) / fact.count()
+
+    return scans
+
+
+@pytest.mark.parametrize(("job", "scans"), [(post_refresh_validation, 2), (validation_query_suite, 4), (all_pages_refresh, 4)])
+def test_checks_and_pages_share_their_scans(revenue_scans, output, job, scans):
+    """Two of the suite's are the sides of the reconciliation, which on files read one month."""
+    assert revenue_scans(job, output) == scans
+
+
+def test_a_full_validation_log_needs_no_fact_rows(revenue_scans, output):
+    assert [revenue_scans(latest_validation_results, output) for _ in range(2)] == [2, 0]
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    customers = materialize(spark.range(100_000).selectExpr("id", "repeat('long name ', 100) AS customer_name"))
+    assert is_small(customers, grows=False)
+    assert not is_small(customers)
+
+
 @pytest.mark.parametrize("query", [*REPORTS, *AUDITS, *CHECKS])
 def test_plans_pair_no_rows_and_call_no_python(spark, sample, plan_of, query):
     plan = plan_of(query(spark, sample))

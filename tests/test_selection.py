@@ -5,24 +5,25 @@ from datetime import date
 import pytest
 
 from closebook import Slicers, User, Warehouse
-from closebook.catalog import REPORTS
+from closebook.catalog import QUERIES, REPORTS
 from closebook.functions.amounts import sums
 from closebook.functions.frames import local_rows
+from closebook.jobs.tables import conformed_invoice_lines, date_dimension_build
 from closebook.operators.security import ANALYST, CFO, DIVISION_HEAD
 from closebook.operators.star import revenue_by, revenue_lines
-from closebook.plans import bridges, budgets, checks, currency, customers, expenses, margin, revenue, summary
+from closebook.plans import bridges, budgets, checks, currency, customers, expenses, forecast, margin, revenue, summary
 from closebook.plans.access import revenue_by_user
-from tests.building import expense, line
+from tests.building import expense, line, plan_line
 from tests.comparing import assert_same_result, values
 
 HEAD = User("Avrelin Care", DIVISION_HEAD)
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", [report for report in REPORTS if report is not summary.monthly_profit_and_loss])
 def test_a_division_head_sees_the_company_as_if_it_had_no_other_division(spark, dirty, report):
     warehouse = Warehouse(spark, str(dirty))
     alone = warehouse.with_frames(dim_division=warehouse.table("dim_division").where(f"division = '{HEAD.username}'"))
-    assert_same_result(report(spark, warehouse.sliced(HEAD.scope)), report(spark, alone))
+    assert_same_result(report(spark, warehouse.for_user(HEAD)), report(spark, alone))
 
 
 @pytest.mark.parametrize(
@@ -60,14 +61,53 @@ def test_lines_and_sums_agree_under_all_slicers(spark, dirty):
 
 
 def test_a_slicer_cannot_widen_a_role(spark, warehouse_of):
-    warehouse = warehouse_of(fact_revenue=[line(), line(division_id="D2")]).sliced(User("North", DIVISION_HEAD).scope)
+    warehouse = warehouse_of(fact_revenue=[line(), line(division_id="D2")]).for_user(User("North", DIVISION_HEAD))
     both = warehouse.sliced(Slicers(divisions=["North", "South"]))
     assert values(summary.division_revenue_ranking(spark, both), "division", "share") == [("North", 1)]
 
 
-def test_an_unknown_role_sees_neither_revenue_nor_expenses(spark, warehouse_of):
-    warehouse = warehouse_of(fact_revenue=[line()], fact_opex=[expense()]).sliced(User("North", "Guest").scope)
-    assert summary.monthly_profit_and_loss(spark, warehouse).isEmpty()
+def test_a_role_outlasts_the_slicers_and_cannot_be_swapped(spark, warehouse_of):
+    warehouse = warehouse_of(fact_revenue=[line(), line(division_id="D2")]).for_user(User("North", DIVISION_HEAD))
+    assert values(summary.division_revenue_ranking(spark, warehouse.unsliced()), "division") == ["North"]
+    with pytest.raises(PermissionError):
+        warehouse.for_user(User("ann", CFO))
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_an_unknown_role_sees_the_company_as_if_it_had_no_facts(spark, dirty, report):
+    warehouse = Warehouse(spark, str(dirty))
+    facts = {name: warehouse.table(name).limit(0) for name in ("fact_revenue", "fact_opex", "budget_versions")}
+    guest = warehouse.for_user(User(HEAD.username, "Guest"))
+    assert_same_result(report(spark, guest), report(spark, warehouse.with_frames(**facts)))
+
+
+@pytest.mark.parametrize("query", [query for query in QUERIES if query not in (*REPORTS, date_dimension_build)])
+def test_an_unknown_role_is_refused_all_audits_checks_and_jobs(spark, dirty, query):
+    with pytest.raises(PermissionError):
+        query(spark, Warehouse(spark, str(dirty)).for_user(User("someone", "Guest")))
+
+
+@pytest.mark.parametrize("query", [checks.check_duplicate_transactions, conformed_invoice_lines])
+def test_a_division_head_is_refused_the_whole_revenue_table(spark, dirty, query):
+    with pytest.raises(PermissionError):
+        query(spark, Warehouse(spark, str(dirty)).for_user(HEAD))
+
+
+def test_a_part_of_the_company_has_no_operating_income(spark, warehouse_of):
+    warehouse = warehouse_of(fact_revenue=[line(cogs=30), line(division_id="D2")], fact_opex=[expense(actual=20)])
+    columns = ("gross_profit", "opex", "operating_income", "operating_margin_pct", "operating_income_ytd")
+    assert values(summary.monthly_profit_and_loss(spark, warehouse), *columns) == [(170, 20, 150, 0.75, 150)]
+    own = summary.monthly_profit_and_loss(spark, warehouse.for_user(User("North", DIVISION_HEAD)))
+    assert values(own, *columns) == [(70, None, None, None, None)]
+
+
+@pytest.mark.parametrize("report", [summary.revenue_ytd_vs_plan, forecast.revenue_outlook_vs_plan])
+def test_a_part_of_a_division_has_no_plan(spark, warehouse_of, report):
+    plan = plan_line(plan_kind="revenue", division_id="D1")
+    warehouse = warehouse_of(fact_revenue=[line(), line(product_id="P3")], budget_versions=[plan])
+    assert values(report(spark, warehouse), "attainment")[0] >= 2
+    syrups = report(spark, warehouse.sliced(Slicers(product_lines=["Syrups"])))
+    assert values(syrups, "actual_ytd", "gap", "attainment") == [(100, None, None)]
 
 
 def test_checks_ignore_the_selection(spark, warehouse_of):
