@@ -134,9 +134,12 @@ def chat_windows(
 
 def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add what each window's text says: its new `turns` as (role, text), and the `targets` under its loss mask."""
-    text, context = F.col("text"), F.col("context_turns")
-    targets = F.transform("loss_spans", lambda span: template.unescape(F.substr(text, span["start"] + 1, span["length"])))
-    return windows.withColumns({"turns": F.filter(template.parse(text), lambda _, at: at >= context), "targets": targets})
+
+    def target(span: Column) -> Column:
+        return template.unescape(F.substr("text", span["start"] + 1, span["length"]))
+
+    turns = F.filter(template.parse(F.col("text")), lambda _, at: at >= F.col("context_turns"))
+    return windows.withColumns({"turns": turns, "targets": F.transform("loss_spans", target)})
 
 
 def _with_context(turns: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
@@ -149,15 +152,20 @@ def _with_context(turns: DataFrame, history_turns: int, section_turns: int) -> D
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    history = own.where(F.pmod("turn", F.lit(section_turns)) >= section_turns - history_turns)
+
+    def is_history_of_next(turn: str) -> Column:
+        return F.coalesce(F.pmod(turn, F.lit(section_turns)) >= section_turns - history_turns, F.lit(False)).cast("int")
+
     systems = own.where(F.col("role") == SYSTEM).groupBy(F.col("conv_id").alias("of"))
     systems = systems.agg(F.min(F.struct("section", "turn", "role", "text")).alias("first"))
-    is_later = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("section") > F.col("first.section"))
-    carried = own.select("conv_id", "section").distinct().join(systems, is_later)
-    carried = carried.select("conv_id", "section", "first.turn", "first.role", "first.text")
-    history = history.withColumn("section", F.col("section") + 1)
-    context = history.unionByName(carried).distinct()
-    return own.withColumn("is_new", F.lit(True)).unionByName(context.withColumn("is_new", F.lit(False)))
+    is_later = F.col("section") - is_history_of_next("first.turn") > F.col("first.section")
+    sections = own.select("conv_id", "section").distinct()
+    carried = sections.join(systems, F.col("conv_id").eqNullSafe(F.col("of")) & is_later).select(
+        "conv_id", "section", "first.turn", "first.role", "first.text", F.lit(False).alias("is_new")
+    )
+    copied = own.withColumn("ahead", F.explode(F.sequence(F.lit(0), is_history_of_next("turn"))))
+    copied = copied.withColumns({"section": F.col("section") + F.col("ahead"), "is_new": F.col("ahead") == 0})
+    return copied.drop("ahead").unionByName(carried)
 
 
 def _spans(turns: Column, system: Column, budget: Budget) -> Column:

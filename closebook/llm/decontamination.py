@@ -124,7 +124,7 @@ def find_overlap(
     for items in _item_blocks(benchmark, block_bytes):
         if windows is not None:
             found = docs.select("doc_id", text_key().alias("text_key"), _overlap(windows, no_spans).alias("found"))
-            earlier.append(materialize(found).where("found.n_hit > 0").distinct())
+            earlier.append(materialize(found.where("found.n_hit > 0").distinct()))
             windows.destroy()
         windows = context.broadcast(WindowSet(items, window_words))
 

@@ -20,7 +20,9 @@ NAMES = {
     "AGPL": ("GNU Affero General Public License|, version 3", "GNU AGPL| v3", "AGPLv3"),
     "MPL": ("Mozilla Public License|, v. 2.0", "MPL 2.0"),
     "CC-BY": ("CC BY| 4.0", "CC BY| 3.0 license", "Creative Commons Attribution| 4.0 International License"),
-    "CC-BY-SA": ("CC BY-SA| 4.0", "CC BY-SA| 3.0", "Creative Commons Attribution-ShareAlike| 4.0 International License"),
+    "CC-BY-SA": (
+        "CC BY-SA| 4.0", "CC BY-SA| 3.0", "Creative Commons Attribution-ShareAlike| 4.0 International License"
+    ),
     "CC-BY-ND": ("CC BY-ND| 4.0", "Creative Commons Attribution-NoDerivatives| 4.0 International License"),
     "CC-BY-NC": (
         "CC BY-NC| 4.0",
@@ -147,5 +149,7 @@ ORDINARY = (
 
 # Words that say nothing alone. N-grams of only such words are no features.
 FUNCTION_WORDS = frozenset(
-    "a all an and any are as at be by can for he her in is it its may no not of on or she that the this to was with you".split()
+    """
+    a all an and any are as at be by can for he her in is it its may no not of on or she that the this to was with you
+    """.split()
 )

@@ -32,7 +32,9 @@ class Example(NamedTuple):
     held_out: bool
 
 
-def train_license_model(spark: SparkSession, labelled: DataFrame | None = None, max_examples: int = 2000) -> LicenseModel:
+def train_license_model(
+    spark: SparkSession, labelled: DataFrame | None = None, max_examples: int = 2000
+) -> LicenseModel:
     """Fit the classifier to the built-in examples and at most `max_examples` rows of (text, label) more.
 
     The softmax temperature, and the probability below which a family is reported as unknown, are those
@@ -47,7 +49,9 @@ def train_license_model(spark: SparkSession, labelled: DataFrame | None = None,
     ngram_sets = _ngram_sets(spark, [*(example.text for example in examples), *(text for _, text in templates)])
 
     fitted = np.array([not example.held_out for example in examples])
-    notices = (ngrams for ngrams, example in zip(ngram_sets, examples) if not example.held_out and example.label != NONE)
+    notices = (
+        ngrams for ngrams, example in zip(ngram_sets, examples) if not example.held_out and example.label != NONE
+    )
     ngrams = sorted(set().union(*notices, *ngram_sets[len(examples) :]))
     feature_of = {ngram: feature for feature, ngram in enumerate(ngrams)}
     features = [sorted(feature_of[ngram] for ngram in found if ngram in feature_of) for found in ngram_sets]

@@ -45,7 +45,7 @@ class LicenseModel:
 
 
 def with_ngrams(paragraphs: DataFrame) -> DataFrame:
-    """A row for each word and each pair of words in `text`, with its hash as `ngram` and its `first` and `last` word."""
+    """A row for each word and pair of words in `text`, with its hash as `ngram` and its `first` and `last` word."""
     words = paragraphs.withColumn("words", lower_words("text"))
     rows = words.select("*", F.posexplode_outer("words").alias("at", "first"))
     rows = rows.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
@@ -60,8 +60,9 @@ def find_notices(docs: DataFrame, model: LicenseModel, min_containment: float =
     the paragraph holds the largest share, its `containment`. `family` is the prediction if both are high
     enough, and else `unknown`. Repeated rows give their notices once.
     """
-    paragraphs = docs.select("doc_id", F.posexplode_outer(F.split(or_empty("text"), PARAGRAPH_BREAK)).alias("paragraph", "text"))
-    vocabulary = one_row(docs.sparkSession).select(F.posexplode(constant(model.ngrams, "array<long>")).alias("feature", "ngram"))
+    texts, ngrams = F.split(or_empty("text"), PARAGRAPH_BREAK), constant(model.ngrams, "array<long>")
+    paragraphs = docs.select("doc_id", F.posexplode_outer(texts).alias("paragraph", "text"))
+    vocabulary = one_row(docs.sparkSession).select(F.posexplode(ngrams).alias("feature", "ngram"))
     vectors = (
         with_ngrams(paragraphs.withColumn("text_key", F.hash("text")))
         .join(F.broadcast(vocabulary), "ngram")
@@ -69,10 +70,11 @@ def find_notices(docs: DataFrame, model: LicenseModel, min_containment: float =
         .agg(F.sort_array(F.collect_set("feature")).alias("features"))
     )
     predictions = vectors.select("*", F.inline(F.array(_prediction(F.col("features"), model))))
-    notices = predictions.where(F.col("predicted") != NONE)
-    compared = notices.select("*", F.inline_outer(F.array(_closest_template(F.col("features"), F.col("predicted"), model))))
+    closest = _closest_template(F.col("features"), F.col("predicted"), model)
+    compared = predictions.where(F.col("predicted") != NONE).select("*", F.inline_outer(F.array(closest)))
     confirmed = (F.col("probability") >= model.min_probability) & (F.col("containment") >= min_containment)
-    return compared.withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN)).select("doc_id", *NOTICE_FIELDS)
+    family = F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN)
+    return compared.withColumn("family", family).select("doc_id", *NOTICE_FIELDS)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -118,6 +120,8 @@ def _closest_template(features: Column, family: Column, model: LicenseModel) ->
     def compared(template: Column) -> Column:
         size = F.size(template["features"])
         containment = F.size(F.array_intersect(template["features"], features)) / size
-        return F.struct(containment.alias("containment"), size.alias("template_size"), template["text"].alias("template"))
+        return F.struct(
+            containment.alias("containment"), size.alias("template_size"), template["text"].alias("template")
+        )
 
     return F.array_max(F.transform(F.filter(templates, lambda template: template["family"] == family), compared))

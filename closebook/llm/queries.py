@@ -21,7 +21,7 @@ from closebook.llm.licenses import scan_licenses
 from closebook.llm.packing import pack_pieces, token_pieces
 from closebook.llm.quality import QualityModel, train_quality_model
 from closebook.llm.simhash import near_duplicate_groups
-from closebook.llm.spotsigs import SpotSigs, fingerprint, likeness
+from closebook.llm.spotsigs import SpotSigs, fingerprint, likeness, matching_groups
 from closebook.llm.suffix_dedup import find_repeats
 from closebook.llm.tokens import Vocabulary, count_tokens
 from closebook.llm.toxicity import ToxicityModel
@@ -36,11 +36,13 @@ PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    return train_quality_model(labelled_sample(docs, labels.where(~in_fold(*QUALITY_HELD_OUT)), "quality", MAX_EXAMPLES))
+    learnable = labels.where(~in_fold(*QUALITY_HELD_OUT))
+    return train_quality_model(labelled_sample(docs, learnable, "quality", MAX_EXAMPLES))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    return train_toxicity_model(labelled_sample(docs, labels.where(~in_fold(*TOXICITY_HELD_OUT)), "toxic", MAX_EXAMPLES))
+    learnable = labels.where(~in_fold(*TOXICITY_HELD_OUT))
+    return train_toxicity_model(labelled_sample(docs, learnable, "toxic", MAX_EXAMPLES))
 
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
@@ -75,6 +77,11 @@ def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def spot_signature_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's SpotSigs fingerprint, and the first document that it reaches through matching ones."""
+    return matching_groups(read_table(spark, corpus, "documents"))
+
+
 def token_counts(spark: SparkSession, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a short context."""
     counted = count_tokens(read_table(spark, corpus, "documents"), Vocabulary.load(COUNTING_TOKENIZER, tokenizer_dir))

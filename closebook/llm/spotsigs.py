@@ -89,8 +89,8 @@ def fingerprint(signatures: Column | str) -> Column:
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The Jaccard likeness of two sets, from 0 to 1. Two empty sets are alike."""
-    total = F.size(left) + F.size(right)
-    return let(F.size(F.array_intersect(left, right)), lambda both: F.when(total > 0, both / (total - both)).otherwise(1.0))
+    total, shared = F.size(left) + F.size(right), F.size(F.array_intersect(left, right))
+    return let(shared, lambda both: F.when(total > 0, both / (total - both)).otherwise(1.0))
 
 
 def matching_groups(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
@@ -143,7 +143,8 @@ def _still_apart(postings: DataFrame, roots: DataFrame, spots: SpotSigs, scratch
     rivals = groups.join(groups.toDF("list", "other_root"), "list").where("root < other_root")
     pairs = rivals.join(postings, ["list", "root"])
     pairs = pairs.join(postings.toDF("list", "other_root", "right", "other_size"), ["list", "other_root"])
-    return pairs.where(spots.lengths_allow(F.col("size"), F.col("other_size"))).select(F.col("node").alias("left"), "right")
+    possible = pairs.where(spots.lengths_allow(F.col("size"), F.col("other_size")))
+    return possible.select(F.col("node").alias("left"), "right")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, spots: SpotSigs, scratch: Location) -> DataFrame:

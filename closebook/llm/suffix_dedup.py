@@ -146,7 +146,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     found = find_repeats(docs, min_bytes, name=name)
     untouched = F.size(name) == 0
     kept = found.where(untouched | (spans.covered_bytes(name) < F.octet_length("text")))
-    return kept.withColumn("text", F.when(untouched, F.col("text")).otherwise(spans.text_outside("text", name))).drop(name)
+    text = F.when(untouched, F.col("text")).otherwise(spans.text_outside("text", name))
+    return kept.withColumn("text", text).drop(name)
 
 
 def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int, scratch: Location) -> np.ndarray:
@@ -233,7 +234,8 @@ def _sort_buckets(texts: DataFrame, layout: Layout, splitters: np.ndarray) -> Da
         if places:
             edges = shared.value[max(parcel["bucket"] - 1, 0) : parcel["bucket"] + 1]
             split_leads = [edge[: layout.lead] for edge in edges if len(edge) > layout.lead]
-            yield from _findings(np.frombuffer(places, PLACE), np.frombuffer(suffixes, layout.suffix), layout, split_leads)
+            places, suffixes = np.frombuffer(places, PLACE), np.frombuffer(suffixes, layout.suffix)
+            yield from _findings(places, suffixes, layout, split_leads)
 
     parcels = texts.mapInArrow(deal, "bucket int, places binary, suffixes binary")
     return parcels.repartitionById(len(splitters) + 1, "bucket").mapInArrow(sort, FINDINGS)
@@ -243,9 +245,10 @@ def _findings(
     places: np.ndarray, suffixes: np.ndarray, layout: Layout, split_leads: list[bytes]
 ) -> Iterator[pa.RecordBatch]:
     """Sort one bucket. Other buckets also hold suffixes that start with one of `split_leads`."""
-    by_place = np.lexsort((places["position"], places["doc_id"]))
+    doc_id, position = places["doc_id"], places["position"]
+    by_place = np.lexsort((position, doc_id))
     rank = np.empty_like(by_place)
-    rank[by_place] = np.cumsum(arrays.changes(places["doc_id"][by_place]) | arrays.changes(places["position"][by_place]))
+    rank[by_place] = np.cumsum(arrays.changes(doc_id[by_place]) | arrays.changes(position[by_place]))
 
     order, shared = multikey_quicksort(suffixes.view(np.uint8), by_place * suffixes.itemsize, layout.suffix_keys)
     order = by_place[order]

@@ -93,7 +93,8 @@ def fit_svm(sentences: Sequence[Sentence], landmark_words: Sequence[str], traini
         part = sentences[start : start + SENTENCES_AT_ONCE]
         distinct, which = np.unique([word for sentence in part for word in sentence.words], return_inverse=True)
         firsts = arrays.bounds_of([len(sentence.words) for sentence in part])[:-1]
-        features[start : start + len(part), :-1] = np.add.reduceat(landmarks.likeness(distinct)[which], firsts) @ projection
+        likeness = np.add.reduceat(landmarks.likeness(distinct)[which], firsts)
+        features[start : start + len(part), :-1] = likeness @ projection
     features *= np.array([[1 if sentence.is_toxic else -1] for sentence in sentences], np.float32)
     costs = training.cost * np.array([sentence.cost for sentence in sentences], np.float32)
 
@@ -141,7 +142,8 @@ def _insults(texts: DataFrame, sentences: DataFrame, words: DataFrame, training:
     mostly_toxic = F.col("toxic") >= TOXIC_SHARE * (F.col("toxic") + F.col("clean"))
     counts = words.withColumn("clue", F.explode(clues)).groupBy("clue")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    candidates = counts.where(mostly_toxic).where("toxic > 1").orderBy(F.desc("toxic"), "clue").limit(training.candidates)
+    suspects = counts.where(mostly_toxic & (F.col("toxic") > 1))
+    candidates = suspects.orderBy(F.desc("toxic"), "clue").limit(training.candidates)
     occurrences = sentences.where("label = 1").select("example", F.explode("words").alias("word"))
     found_in = (
         occurrences.select("example", F.explode(clues).alias("clue"))

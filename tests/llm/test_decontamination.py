@@ -35,7 +35,9 @@ def test_hits_items_and_the_share_that_contaminates(spark, block_bytes):
         (7, ""),
         (None, "y " * 600_000 + ITEM),
     ]
-    found = find_overlap(documents(spark, rows, "n_hit", "earlier", "fields"), benchmark(spark), block_bytes=block_bytes)
+    found = find_overlap(
+        documents(spark, rows, "n_hit", "earlier", "fields"), benchmark(spark), block_bytes=block_bytes
+    )
     assert values(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated", "earlier", "fields") == [
         (*row, "mine", "mine")
         for row in [

@@ -47,7 +47,7 @@ def test_families_unknown_licenses_and_ordinary_prose(spark, model):
 def test_every_template_is_confirmed_as_its_own_family(spark, model):
     docs = documents(spark, [(number, template.text) for number, template in enumerate(model.templates)])
     found = [family for _, family in values(scan_licenses(docs, model), "doc_id", "license")]
-    assert [template.text for template, family in zip(model.templates, found, strict=True) if template.family != family] == []
+    assert found == [template.family for template in model.templates]
 
 
 def test_a_prediction_without_its_template_stays_unknown(spark, model):
@@ -72,13 +72,17 @@ def test_odd_rows_and_notices_deep_in_a_long_text(spark, model, choices):
 def test_labelled_paragraphs_correct_the_model(spark, model):
     texts = [f"Pilots are licensed under the Aviation License Act, section {number}." for number in range(10, 40)]
     docs = documents(spark, [(1, "Crews are licensed under the Aviation License Act.")])
-    taught = train_license_model(spark, local_rows(spark, [(text, "none") for text in texts], "text string, label string"))
+    taught = train_license_model(
+        spark, local_rows(spark, [(text, "none") for text in texts], "text string, label string")
+    )
     assert values(scan_licenses(docs, model), "license") == ["unknown"]
     assert values(scan_licenses(docs, taught), "license") == ["none"]
 
 
 def test_the_license_lines_of_the_sample_corpus(spark, sample_data):
-    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights reserved"}
+    marks = {
+        "Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights reserved"
+    }
     texts = texts_of(sample_data / "sf0.01")
     expected = [(doc_id, [family for family, mark in marks.items() if mark in text]) for doc_id, text in texts]
     assert values(document_licenses(spark, str(sample_data / "sf0.01")), "doc_id", "families") == sorted(expected)

@@ -73,7 +73,9 @@ def test_only_long_documents_are_cut_and_sequences_give_them_back(spark, tokeniz
         (6, 2, 16, 3),
     ]
     a, b = whole_text_encoder(tokenizer_dir, WORD_LEVEL)("a b")
-    sequences = {tuple(row.doc_ids): np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        tuple(row.doc_ids): np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
     assert sorted(filled(packed, 8)) == [6, 8, 8, 8, 8, 8]
     assert sequences[5, 5, None] == [a, b, 1, a, b, 1, a, 1]
     assert sequences[6, 1, 2, 4] == [a, b, 1, 1, 1, 1]

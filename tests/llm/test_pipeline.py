@@ -9,7 +9,7 @@ import corpus_pipeline
 from closebook.llm import queries
 from closebook.llm.corpus import read_table
 from closebook.sources.folders import materialize
-from tests.comparing import values
+from tests.comparing import assert_for_all, values
 from tests.llm.corpora import prose, write_corpus
 
 JUNK, COPY, NEAR_COPY, QUOTING, LEAKED = range(100, 105)
@@ -24,6 +24,10 @@ def fingerprints(spark, corpus):
     return queries.fingerprint_comparison(docs.selectExpr("*", "lang AS edited_text", "source AS next_text"))
 
 
+NATIVE = (queries.document_licenses, chat_digests, fingerprints)
+SCANS = (queries.quality_scores, queries.toxicity_scores, queries.token_counts, queries.benchmark_overlap)
+
+
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, choices, tokenizer_dir):
     clean = {number: prose(choices, 3000 if number == 1 else 80) for number in range(40)}
     junk = {number: " >> ".join(prose(choices, 50).split()) for number in (*range(40, 60), JUNK)}
@@ -36,7 +40,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         labels=[(number, int(number in clean)) for number in range(60)],
         benchmark=[(1, item)],
     )
-    docs = read_table(spark, corpus, "documents").withColumns(dict.fromkeys(["score", "repeats", "n_hit"], F.lit("mine")))
+    docs = read_table(spark, corpus, "documents").withColumns(
+        dict.fromkeys(["score", "repeats", "n_hit"], F.lit("mine"))
+    )
     columns, gone = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = set(values(docs, "doc_id")), materialize(stage(spark, docs, corpus))
@@ -49,38 +55,30 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_null_and_empty_texts_go_through_all_stages(spark, tmp_path, tokenizer_dir):
     corpus = write_corpus(tmp_path, documents=[(1, None), (2, ""), (None, "no id"), (3, "a b"), (3, "a b")])
-    assert values(corpus_pipeline.run(spark, corpus), "doc_id", "length", "offset") == [(None, 3, 0), (1, 1, 6), (3, 3, 3)]
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.quality_scores,
-        queries.document_licenses,
-        queries.repeated_passages,
-        queries.simhash_groups,
-        chat_digests,
-        queries.token_counts,
-        queries.benchmark_overlap,
-        fingerprints,
-        queries.packed_pieces,
-        queries.toxicity_scores,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, tokenizer_dir, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
-
-
-@pytest.mark.parametrize("query", [queries.document_licenses, chat_digests, fingerprints])
+    assert values(corpus_pipeline.run(spark, corpus), "doc_id", "length", "offset") == [
+        (None, 3, 0), (1, 1, 6), (3, 3, 3)
+    ]
+
+
+def test_empty_tables_give_an_empty_result(spark, tmp_path, tokenizer_dir):
+    corpus = write_corpus(tmp_path)
+
+    def check(query):
+        assert query(spark, corpus).collect() == []
+
+    shuffling = [
+        queries.repeated_passages, queries.simhash_groups, queries.spot_signature_groups, queries.packed_pieces
+    ]
+    assert_for_all(spark, [corpus_pipeline.run, *shuffling, *NATIVE, *SCANS], check)
+
+
+@pytest.mark.parametrize("query", NATIVE)
 def test_native_operators_run_no_python(spark, tmp_path, capsys, query):
     query(spark, write_corpus(tmp_path)).explain()
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize(
-    "query", [queries.quality_scores, queries.toxicity_scores, queries.token_counts, queries.benchmark_overlap]
-)
+@pytest.mark.parametrize("query", SCANS)
 def test_scans_send_each_text_to_python_once_and_shuffle_nothing(spark, tmp_path, capsys, tokenizer_dir, query):
     query(spark, write_corpus(tmp_path)).explain()
     plan = capsys.readouterr().out

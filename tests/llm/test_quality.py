@@ -39,7 +39,9 @@ def test_a_text_s_features_do_not_depend_on_its_neighbours_in_the_batch():
     rows, slots, weights = Features().vectors(pa.array(texts))
     for row, text in enumerate(texts):
         _, own_slots, own_weights = Features().vectors(pa.array([text], pa.string()))
-        assert (slots[rows == row].tolist(), weights[rows == row].tolist()) == (own_slots.tolist(), own_weights.tolist())
+        assert (slots[rows == row].tolist(), weights[rows == row].tolist()) == (
+            own_slots.tolist(), own_weights.tolist()
+        )
 
 
 def test_accuracy_on_new_texts(spark, model, choices):

@@ -43,7 +43,9 @@ def test_the_index_loses_no_link_however_shards_are_split(spark, choices, tmp_pa
     for size in (200, 30, 5, 2, 2, 2, 2, 1):
         centre = choices.getrandbits(64)
         for _ in range(size):
-            prints.add(centre ^ sum(1 << bit for bit in choices.sample(range(64), choices.randint(1, max_distance + 1))))
+            prints.add(
+                centre ^ sum(1 << bit for bit in choices.sample(range(64), choices.randint(1, max_distance + 1)))
+            )
     prints = sorted(prints)
     nodes, scratch = [signed(value) for value in prints], Location(spark, tmp_path)
     roots = components(nodes, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= max_distance)

@@ -38,7 +38,9 @@ def edited(choices, text: str, edits: int) -> str:
 def test_likeness_is_that_of_the_chains_after_common_words(spark, choices, chain_words, distance):
     text, long = prose(choices, 200), prose(choices, 100_000)
     pairs = [(text, edited(choices, text, edits)) for edits in (0, 3, 30, 200)]
-    pairs += [(None, ""), (None, "the"), ("The CAT, sat", "the cat sat"), ("x y z w", "x y z v"), (long, long[:300_000])]
+    pairs += [
+        (None, ""), (None, "the"), ("The CAT, sat", "the cat sat"), ("x y z w", "x y z v"), (long, long[:300_000])
+    ]
     spots = SpotSigs(chain_words=chain_words, spot_distance=distance)
     table = local_rows(spark, pairs, "one string, other string")
     sets = table.select(spots.signatures("one").alias("one"), spots.signatures("other").alias("other"))
@@ -51,7 +53,8 @@ def test_menus_between_the_prose_leave_the_fingerprint_alone(spark):
     rows = [(1, text, f"{text} Home | Sport | Weather", "A dry spell ended."), (2, None, "", text)]
     versions = local_rows(spark, rows, "doc_id long, text string, edited_text string, next_text string")
     compared = fingerprint_comparison(versions).selectExpr("*", "fingerprint = edited_fingerprint AS same")
-    assert values(compared, "doc_id", "n_chars", "same", "near_edited", "near_next", "matches_edited", "matches_next") == [
+    columns = ("doc_id", "n_chars", "same", "near_edited", "near_next", "matches_edited", "matches_next")
+    assert values(compared, *columns) == [
         (1, len(text), True, 1.0, 0.0, True, False),
         (2, 0, True, 1.0, 0.0, True, False),
     ]

@@ -41,7 +41,9 @@ def model(spark):
 
 
 def scores(spark, model, texts) -> list[float]:
-    return [score for _, score in values(model.score(documents(spark, list(enumerate(texts)), "score")), "doc_id", "score")]
+    return [
+        score for _, score in values(model.score(documents(spark, list(enumerate(texts)), "score")), "doc_id", "score")
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -92,7 +94,9 @@ def test_gapped_and_padded_insults_count_and_copied_neighbours_do_not(spark, mod
 
 def test_odd_texts_and_the_end_of_a_very_long_one(spark, model, choices):
     long = prose(choices, 50_000) * 10
-    null, empty, marks, clean, unbroken, toxic = scores(spark, model, [None, "", "?!", long, "ba" * 10**6, long + " dunxy"])
+    null, empty, marks, clean, unbroken, toxic = scores(
+        spark, model, [None, "", "?!", long, "ba" * 10**6, long + " dunxy"]
+    )
     assert 0 <= null == empty == marks <= min(clean, unbroken) <= max(clean, unbroken) < 0.5 < toxic <= 1
 
 
