@@ -2,8 +2,20 @@
 
 from __future__ import annotations
 
+from closebook.jobs import (
+    compaction,
+    daily,
+    history,
+    intake,
+    loads,
+    packs,
+    pages,
+    refresh,
+    snapshots,
+    tables,
+    validation,
+)
 from closebook.jobs import expenses as expense_jobs
-from closebook.jobs import compaction, daily, history, intake, loads, packs, pages, refresh, snapshots, tables, validation
 from closebook.plans import (
     access,
     audits,

@@ -39,9 +39,12 @@ def take_in_csv_folders(spark: SparkSession, source: Source, output_dir: str | N
         numbered = [(*file, number) for number, file in enumerate(named, start=len(taken))]
         files = local_rows(spark, numbered, "feed string, file_name string, file_no bigint")
         with store.root.scratch() as scratch:
-            lines = materialize(stacked(_raw_lines(inbox, feed, names) for feed, names in new.items() if names), scratch)
+            lines = stacked(_raw_lines(inbox, feed, names) for feed, names in new.items() if names)
+            lines = materialize(lines, scratch)
             splits = materialize(_splits(lines).join(files, ["feed", "file_name"], "right"), scratch)
-            wrong = splits.where("header_ok IS NOT TRUE").selectExpr("feed || '/' || file_name || ' has a wrong header'")
+            wrong = splits.where("header_ok IS NOT TRUE").selectExpr(
+                "feed || '/' || file_name || ' has a wrong header'"
+            )
             writes = (
                 partial(store.append, LANDING_LINES, _numbered(lines, splits)),
                 partial(store.append, LANDED_FILES, files),
@@ -81,6 +84,7 @@ def _splits(lines: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    numbers = {"line_no": F.expr("CAST(place + shift AS int)"), "line_id": F.expr("shiftleft(file_no, 32) + place + shift")}
+    line_no = F.col("place") + F.col("shift")
+    numbers = {"line_no": line_no.cast("int"), "line_id": F.shiftleft("file_no", 32) + line_no}
     located = lookup(lines, splits, ["feed", "file_name", "split"])
     return located.withColumns(numbers).select(*SCHEMAS[LANDING_LINES], "header_ok")

@@ -80,7 +80,8 @@ class Upsert:
 
     def _stored(self, rows: DataFrame, arrival: Column) -> DataFrame:
         rows = rows.select(*SCHEMAS[self.feed.table], arrival.cast(ARRIVAL_TYPE).alias("arrival"))
-        return rows.withColumns({"in_fact": F.isnull("arrival"), **{key: F.expr(sql) for key, sql in self.keys.items()}})
+        keys = {key: F.expr(sql) for key, sql in self.keys.items()}
+        return rows.withColumns({"in_fact": F.isnull("arrival"), **keys})
 
 
 REVENUE_UPSERT = Upsert(REVENUE_FEED, {"transaction_id": "transaction_id"})

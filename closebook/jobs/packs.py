@@ -26,6 +26,8 @@ from closebook.settings import Slicers
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
+REVENUE_DETAIL = (*REVENUE_SERIES, "channel")
+
 
 @dataclass(frozen=True)
 class PackPage:
@@ -59,7 +61,7 @@ def _bridge(warehouse: Warehouse) -> DataFrame:
 
 PACK_PAGES = (
     PackPage("executive_summary", partial(_beside_last_year, by=("division",)), visible_to, "net_revenue"),
-    PackPage("revenue_deep_dive", partial(_beside_last_year, by=(*REVENUE_SERIES, "channel")), visible_to, "net_revenue"),
+    PackPage("revenue_deep_dive", partial(_beside_last_year, by=REVENUE_DETAIL), visible_to, "net_revenue"),
     PackPage("margin_analysis", _margins, visible_to, "gross_profit"),
     PackPage("opex_tracking", _expenses, shown_to_all, "variance"),
     PackPage("variance_bridge", _bridge, visible_to, "net_revenue - prior_net_revenue"),
@@ -89,7 +91,7 @@ def publish_report_packs(
         store.replace(page.name, gathered(packs, "account"), partition_by="account")
 
     with store.root.scratch() as scratch:
-        summed = warehouse.with_marts(fact_revenue=revenue_mart(warehouse, [*REVENUE_SERIES, "channel"], scratch))
+        summed = warehouse.with_marts(fact_revenue=revenue_mart(warehouse, REVENUE_DETAIL, scratch))
         concurrently(spark, [partial(write, summed, page) for page in PACK_PAGES])
     store.commit()
     written = [

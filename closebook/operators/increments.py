@@ -31,7 +31,9 @@ NOTHING, EVERYTHING = datetime.min, datetime.max
 FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
-def pending_loads(store: Store, warehouse: Warehouse, table: str, stops: Sequence[datetime] = ()) -> Iterator[DataFrame]:
+def pending_loads(
+    store: Store, warehouse: Warehouse, table: str, stops: Sequence[datetime] = ()
+) -> Iterator[DataFrame]:
     """The table's rows that the store has not taken in, read from the new files alone.
 
     The first backlog comes in steps that are cut at the load times in `stops`. Each step updates the
@@ -66,7 +68,8 @@ def _with_file_ids(warehouse: Warehouse, table: str) -> tuple[DataFrame, set[int
         file_id = secrets.randbits(63)
         return rows.withColumn("file_id", F.lit(file_id).cast("bigint")), {file_id}
     listing = warehouse.spark.read.load(str(warehouse.location(table)), "binaryFile", recursiveFileLookup=True)
-    return rows.withColumn("file_id", F.expr(FILE_ID)), {file_id for (file_id,) in listing.selectExpr(FILE_ID).collect()}
+    files = {file_id for (file_id,) in listing.selectExpr(FILE_ID).collect()}
+    return rows.withColumn("file_id", F.expr(FILE_ID)), files
 
 
 def _in_files(files) -> Column:

@@ -38,7 +38,8 @@ class User:
 
 def served_accounts(accounts: DataFrame) -> DataFrame:
     """The distinct (username, role) of the accounts that have a name and a known role."""
-    return accounts.where(F.col("username").isNotNull() & F.col("role").isin(*ROLES)).select("username", "role").distinct()
+    is_served = F.col("username").isNotNull() & F.col("role").isin(*ROLES)
+    return accounts.where(is_served).select("username", "role").distinct()
 
 
 def find_user(username: str | None, role: str | None = None, accounts: DataFrame | None = None) -> User:

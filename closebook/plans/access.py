@@ -30,7 +30,9 @@ def revenue_by_user(spark: SparkSession, source: Source, users: DataFrame) -> Da
     return visible_to(users.select("role", "username").distinct(), figures)
 
 
-def slicer_values(spark: SparkSession, source: Source, accounts: DataFrame, asking: DataFrame | None = None) -> DataFrame:
+def slicer_values(
+    spark: SparkSession, source: Source, accounts: DataFrame, asking: DataFrame | None = None
+) -> DataFrame:
     """The values that each user may pick in every slicer, with their position in its list.
 
     Roles come from `accounts` (username, role), and `asking` names the users to answer for, by default all.
@@ -42,7 +44,9 @@ def slicer_values(spark: SparkSession, source: Source, accounts: DataFrame, aski
     sources = {slicer: warehouse.table(table) for slicer, table in SLICER_TABLES.items()}
     sources["expense_category"] = expenses_by(warehouse, ["expense_category"])
     sources["fiscal_quarter"] = one_row(spark).select(F.explode(F.lit(list(QUARTER_CHOICES))).alias("fiscal_quarter"))
-    lists = stacked(rows.selectExpr(f"'{name}' AS slicer", f"string({name}) AS value") for name, rows in sources.items())
+    lists = stacked(
+        rows.selectExpr(f"'{name}' AS slicer", f"string({name}) AS value") for name, rows in sources.items()
+    )
     divisions = warehouse.table("dim_division").selectExpr("'division' AS slicer", "division AS value", "division")
     offered = stacked([shown_to_all(served, lists.distinct()), visible_to(served, divisions.distinct())])
     in_list = Window.partitionBy("username", "role", "slicer").orderBy(F.asc_nulls_last("value"))

@@ -176,4 +176,5 @@ def check_budget_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 def _counts_around_midnight(warehouse: Warehouse, facts: Sequence[str]) -> DataFrame:
     today = F.col("load_date") >= date_literal(warehouse.settings.run_date)
-    return per_fact(warehouse, facts, rows_loaded(today).alias("current_count"), rows_loaded(~today).alias("prior_count"))
+    counts = rows_loaded(today).alias("current_count"), rows_loaded(~today).alias("prior_count")
+    return per_fact(warehouse, facts, *counts)

@@ -12,8 +12,8 @@ WITH periods(month, year_start) AS (
     FROM periods AS p
 ), cards AS (
     SELECT month,
-        unnest(['net_revenue', 'net_revenue_ytd', 'net_revenue_r12m', 'gross_profit', 'gross_margin_pct', 'opex_variance'])
-            AS card,
+        unnest(['net_revenue', 'net_revenue_ytd', 'net_revenue_r12m', 'gross_profit', 'gross_margin_pct',
+            'opex_variance']) AS card,
         unnest([net_revenue, net_revenue_ytd, net_revenue_r12m, gross_profit, gross_profit / nullif(net_revenue, 0),
             opex_variance]::DOUBLE[]) AS value
     FROM figures

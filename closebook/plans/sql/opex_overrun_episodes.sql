@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT cost_center, month, ifnull(sum(budget_amount), 0) AS budget, ifnull(sum(actual_amount), 0) - budget AS variance
+    SELECT cost_center, month, ifnull(sum(budget_amount), 0) AS budget,
+        ifnull(sum(actual_amount), 0) - budget AS variance
     FROM center_expenses
     WHERE month <= '2026-11-01'
     GROUP BY cost_center, month

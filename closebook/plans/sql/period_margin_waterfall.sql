@@ -17,6 +17,7 @@ WITH monthly AS (
     FROM (SELECT *, unnest(['Q' || fiscal_quarter, 'Full Year']) AS period FROM effects)
     GROUP BY fiscal_year, period
 )
-SELECT fiscal_year, period, unnest([1, 2, 3, 4]) AS position, unnest(['rate', 'volume', 'mix', 'unexplained']) AS component,
+SELECT fiscal_year, period, unnest([1, 2, 3, 4]) AS position,
+    unnest(['rate', 'volume', 'mix', 'unexplained']) AS component,
     unnest([rate, volume, mix, change - rate - volume - mix]) AS amount
 FROM totals

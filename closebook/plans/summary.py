@@ -74,10 +74,12 @@ def card_yoy_directions(spark: SparkSession, source: Source, month: date | None
 
     def card(name: str, value: Column, prior: Column) -> Column:
         amounts = {"value": value, "value_py": prior, "change": value - prior}
-        return F.struct(F.lit(name).alias("card"), *(amount.cast("double").alias(key) for key, amount in amounts.items()))
+        doubles = (amount.cast("double").alias(key) for key, amount in amounts.items())
+        return F.struct(F.lit(name).alias("card"), *doubles)
 
     now, before = figures(current), figures(current.shifted(-12))
-    cards = stacked([revenue, expenses]).agg(F.array(*(card(name, now[name], before[name]) for name in now)).alias("cards"))
+    compared = F.array(*(card(name, now[name], before[name]) for name in now))
+    cards = stacked([revenue, expenses]).agg(compared.alias("cards"))
     direction = F.expr("CAST(signum(change) AS int) * if(card = 'opex_variance', -1, 1)")
     return cards.select(F.inline("cards")).withColumn("direction", direction)
 

@@ -137,7 +137,7 @@ class Settings:
 
     @classmethod
     def load(cls, path: str | None = None) -> Settings:
-        """Read a TOML file: this one, else the one the environment names, else the package's. A misspelled key raises."""
+        """Read this TOML file, else the one the environment names, else the package's. A misspelled key raises."""
         path = path or os.environ.get(SETTINGS_VARIABLE)
         source = Path(path) if path else resources.files("closebook") / "settings.toml"
         values = tomllib.loads(source.read_text(encoding="utf-8"), parse_float=Decimal)

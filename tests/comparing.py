@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from closebook.definitions import sql_definition
 from closebook.session import concurrently
@@ -59,6 +59,19 @@ def assert_matches_definition(frame: DataFrame, query: Callable, folder: Path) -
     assert_matches_sql(frame, folder, sql_definition(query))
 
 
+def assert_for_all(spark: SparkSession, queries: Iterable[Callable], check: Callable[[Callable], None]) -> None:
+    """Check many queries side by side, since one on small tables leaves most cores idle."""
+
+    def named(query: Callable) -> None:
+        try:
+            check(query)
+        except BaseException as error:
+            error.add_note(f"in {query.__name__}")
+            raise
+
+    concurrently(spark, [partial(named, query) for query in queries])
+
+
 def stored_rows(folder: str) -> int:
     """The rows in all Parquet files below a folder."""
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))

@@ -19,10 +19,16 @@ def accounts(spark):
 
 
 def test_packs_follow_the_roles_and_keep_slicers_to_their_page(spark, warehouse_of, accounts, output):
-    lines = [line(cogs=30), line(gross_amount=8, division_id="D2", product_id="P3"), line(20251105, 5, division_id="D2")]
-    warehouse = warehouse_of(fact_revenue=lines, fact_opex=[expense(actual=101), expense(actual=150, cost_center_id="K2")])
+    lines = [
+        line(cogs=30), line(gross_amount=8, division_id="D2", product_id="P3"), line(20251105, 5, division_id="D2")
+    ]
+    warehouse = warehouse_of(
+        fact_revenue=lines, fact_opex=[expense(actual=101), expense(actual=150, cost_center_id="K2")]
+    )
     slicers = Slicers(product_lines=["Syrups"], departments=["Research"])
-    totals = values(publish_report_packs(spark, warehouse, accounts, output, slicers), "username", "page", "control_total")
+    totals = values(
+        publish_report_packs(spark, warehouse, accounts, output, slicers), "username", "page", "control_total"
+    )
     expected = {"South": [8, 8, 8, 1, 3], "a/b é": [108, 8, 78, 1, 103], "nobody": [0, 0, 0, 1, 0]}
     assert totals == [(user, *page) for user, pages in expected.items() for page in enumerate(pages, 1)]
 
@@ -32,7 +38,9 @@ def test_packs_follow_the_roles_and_keep_slicers_to_their_page(spark, warehouse_
 
 
 def test_a_head_may_pick_only_their_own_division(spark, warehouse_of, accounts):
-    warehouse = warehouse_of(fact_opex=[expense(), expense(expense_category=None), expense(expense_category="x", is_test_data=True)])
+    warehouse = warehouse_of(
+        fact_opex=[expense(), expense(expense_category=None), expense(expense_category="x", is_test_data=True)]
+    )
     offered = slicer_values(spark, warehouse, accounts)
     assert values(offered.where("slicer = 'division'"), "username", "position", "value") == [
         ("South", 1, "South"),

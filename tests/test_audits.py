@@ -10,14 +10,18 @@ EARLIER = datetime(2026, 11, 6)
 
 
 def test_status_cards_of_an_empty_fact(spark, warehouse_of):
-    cards = monitoring.refresh_status_cards(spark, warehouse_of(fact_revenue=[line(is_test_data=True), line(_loaded_at=EARLIER)]))
+    cards = monitoring.refresh_status_cards(
+        spark, warehouse_of(fact_revenue=[line(is_test_data=True), line(_loaded_at=EARLIER)])
+    )
     assert values(cards, *cards.columns) == [(THIS_MORNING, THIS_MORNING, None, 2, 0)]
 
 
 def test_a_null_rate_on_the_limit_is_within_it(spark, warehouse_of):
     lines = [line(cogs=None, quantity=None), line(quantity=None), *(line() for _ in range(198))]
     warehouse = warehouse_of(fact_revenue=lines)
-    rates = monitoring.null_rates_by_field(spark, warehouse).where("column_name IN ('cogs', 'quantity', 'actual_amount')")
+    rates = monitoring.null_rates_by_field(spark, warehouse).where(
+        "column_name IN ('cogs', 'quantity', 'actual_amount')"
+    )
     assert values(rates, "column_name", "null_count", "null_rate", "over_limit") == [
         ("actual_amount", 0, None, False),
         ("cogs", 1, 0.005, False),
@@ -27,7 +31,9 @@ def test_a_null_rate_on_the_limit_is_within_it(spark, warehouse_of):
 
 
 def test_only_the_latest_line_of_an_id_is_kept_even_in_another_month(spark, warehouse_of):
-    lines = [line(20261005, 70, transaction_id="A", _loaded_at=EARLIER), *[line(gross_amount=40, transaction_id="A")] * 2]
+    lines = [
+        line(20261005, 70, transaction_id="A", _loaded_at=EARLIER), *[line(gross_amount=40, transaction_id="A")] * 2
+    ]
     inflation = audits.duplicate_revenue_inflation(spark, warehouse_of(fact_revenue=[*lines, line(gross_amount=60)]))
     assert values(inflation, *inflation.columns[2:]) == [(70, 0, 70, 1, None), (140, 100, 40, 1, 0.4)]
 
@@ -41,7 +47,9 @@ def test_late_lines_are_new_or_reloaded_from_the_moment_of_the_close(spark, ware
 
 
 def test_a_double_load_is_two_rows_of_one_month_that_are_no_test_data(spark, warehouse_of):
-    rows = [expense(20261101, 1, expense_category=None, _loaded_at=EARLIER), expense(20261130, 2, expense_category=None)]
+    rows = [
+        expense(20261101, 1, expense_category=None, _loaded_at=EARLIER), expense(20261130, 2, expense_category=None)
+    ]
     rows += [expense(20261001), expense(20261101), expense(20261101, is_test_data=True)]
     doubled = checks.check_opex_double_loads(spark, warehouse_of(fact_opex=rows))
     assert values(doubled, *doubled.columns) == [("K1", None, date(2026, 11, 1), 2, 3, EARLIER, THIS_MORNING)]
@@ -56,9 +64,13 @@ def test_a_null_region_is_a_second_region(spark, warehouse_of):
 
 def test_each_gap_to_the_ledger_has_one_reason(spark, warehouse_of):
     day = date(2026, 11, 6)
-    invoices = {"differs": (20261105, 10), "posted later": (20261130, 20), "last year's": (20251231, 40), "lost": (20261105, 80)}
+    invoices = {
+        "differs": (20261105, 10), "posted later": (20261130, 20), "last year's": (20251231, 40), "lost": (20261105, 80)
+    }
     lines = [line(*invoice, transaction_id=name) for name, invoice in invoices.items()]
-    postings = [posting("differs", day, 9), posting("posted later", date(2026, 12, 1), 20), posting("last year's", day, 40)]
+    postings = [
+        posting("differs", day, 9), posting("posted later", date(2026, 12, 1), 20), posting("last year's", day, 40)
+    ]
     postings += [posting("unknown", day, 160), posting(None, day, 320), posting("lost", day, account="intercompany")]
     walk = ledger.gl_cutoff_walk(spark, warehouse_of(fact_revenue=lines, gl_extract=postings))
     assert values(walk, *walk.columns) == [("North", date(2026, 11, 1), 110, 320, -1, -20, 40, -80, 160, 529)]

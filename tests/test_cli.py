@@ -56,7 +56,9 @@ def test_a_report_needs_a_user_whose_role_may_come_from_a_table(spark, warehouse
     with pytest.raises(PermissionError):
         main(report)
     # A made-up account.
-    local_rows(spark, [("North", "Division Head")], "username string, role string").write.parquet(f"{tmp_path}/accounts")
+    local_rows(
+        spark, [("North", "Division Head")], "username string, role string"
+    ).write.parquet(f"{tmp_path}/accounts")
     main([*report, "--accounts", f"{tmp_path}/accounts", "--username", "North", "--save", output])
     assert values(spark.read.parquet(output), "net_revenue") == [1]
 

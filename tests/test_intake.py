@@ -39,9 +39,13 @@ def test_each_file_is_taken_once_and_a_wrong_header_raises_an_alert(spark, inbox
         ("opex", 4, " a\rb", True),
     ]
     assert len(set(values(landed, "line_id"))) == 6
-    assert values(logged(ALERT_LOG), "message") == [f"fx/{name}.csv has a wrong header" for name in ("empty", "headless")]
+    assert values(logged(ALERT_LOG), "message") == [
+        f"fx/{name}.csv has a wrong header" for name in ("empty", "headless")
+    ]
     loaded = opex_file_load(spark, Warehouse(spark, frames={"landing_lines": landed}))
-    assert values(loaded, "file_name", "expense_category", "_loaded_at") == [("a b+%[1].csv", "é", datetime(1970, 1, 2))]
+    assert values(loaded, "file_name", "expense_category", "_loaded_at") == [
+        ("a b+%[1].csv", "é", datetime(1970, 1, 2))
+    ]
 
 
 def test_a_file_that_many_tasks_read_keeps_its_line_numbers_across_a_stop(spark, inbox, output, stopped_at_commit):

@@ -21,7 +21,7 @@ from closebook.plans.views import revenue_by_division_view
 from closebook.sources.logs import ALERT_LOG
 from closebook.sources.store import Store
 from closebook.streaming.revenue import stream_latest_invoice_lines
-from tests.building import add_file, landed_file, line, quote
+from tests.building import add_file, expense, landed_file, line, quote
 from tests.comparing import assert_same_result, stored_rows, values
 
 
@@ -159,7 +159,9 @@ def test_changes_in_every_month_cost_only_their_own_rows(spark, warehouse_of, ou
 
 def test_folding_changes_nothing_for_readers(spark, warehouse_of, output, stopped_at_commit):
     lines = [line(transaction_id="A")] * 2 + [line(None, 7)] * 2
-    warehouse = warehouse_of(fact_revenue=lines, landing_lines=landed_file("revenue", [sale("A", gross="3"), sale("N")]))
+    warehouse = warehouse_of(
+        fact_revenue=lines, landing_lines=landed_file("revenue", [sale("A", gross="3"), sale("N")])
+    )
     before = late_returns_merge(spark, warehouse, output)
     with stopped_at_commit():
         fold_revenue_changes(spark, warehouse, output)

@@ -85,7 +85,9 @@ def test_pages_are_refused_without_a_user_of_a_known_role(spark, dirty, output,
 
 def test_the_accounts_table_decides_the_role(spark, dirty, output):
     # Made-up accounts. One is listed twice, and one with two roles.
-    rows = [("North", DIVISION_HEAD), ("North", DIVISION_HEAD), ("visitor", "Guest"), ("both", CFO), ("both", DIVISION_HEAD)]
+    rows = [
+        ("North", DIVISION_HEAD), ("North", DIVISION_HEAD), ("visitor", "Guest"), ("both", CFO), ("both", DIVISION_HEAD)
+    ]
     accounts = local_rows(spark, rows, "username string, role string")
     assert find_user("North", CFO, accounts) == User("North", DIVISION_HEAD)
     for user in ("visitor", "both", User("stranger", CFO)):

@@ -10,7 +10,9 @@ from tests.building import expense, line, quote, rows_for
 from tests.comparing import values
 
 JULY, AUGUST, SEPTEMBER, OCTOBER, NOVEMBER = (date(2026, month, 1) for month in range(7, 12))
-DIVISIONS = rows_for("dim_division", *((f"D{n}", name, None, None) for n, name in enumerate(["North", "South", None], 1)))
+DIVISIONS = rows_for(
+    "dim_division", *((f"D{n}", name, None, None) for n, name in enumerate(["North", "South", None], 1))
+)
 
 
 def test_the_sliced_bridge_adds_up_although_units_or_revenue_are_missing(spark, warehouse_of):
@@ -58,9 +60,13 @@ def test_cards_point_the_way_of_improvement(spark, warehouse_of):
 
 
 def test_product_lines_of_the_last_thirteen_months_carry_their_month_s_total(spark, warehouse_of):
-    lines = [line(20251031), line(20251101, 1), line(gross_amount=2), line(gross_amount=3, product_id="P3"), line(20261201)]
+    lines = [
+        line(20251031), line(20251101, 1), line(gross_amount=2), line(gross_amount=3, product_id="P3"), line(20261201)
+    ]
     trend = revenue.product_line_trend(spark, warehouse_of(fact_revenue=lines))
-    assert values(trend, "net_revenue", "product_line", "month_total") == [(1, "Tablets", 1), (2, "Tablets", 5), (3, "Syrups", 5)]
+    assert values(trend, "net_revenue", "product_line", "month_total") == [
+        (1, "Tablets", 1), (2, "Tablets", 5), (3, "Syrups", 5)
+    ]
 
 
 def test_an_empty_quarter_is_null_and_an_empty_month_zero(spark, warehouse_of):
@@ -96,8 +102,11 @@ def test_the_scatter_has_no_margin_on_zero_revenue(spark, warehouse_of):
 
 def test_expense_subtotals_are_told_from_null_names_by_their_level(spark, warehouse_of):
     centers = rows_for("dim_cost_center", ("K1", "Lab", None, "R&D", None), ("K2", "Desk", None, "R&D", None))
-    warehouse = warehouse_of(fact_opex=[expense(actual=120), expense(actual=30, budget=0, cost_center_id="K2")], dim_cost_center=centers)
-    assert values(expenses.opex_hierarchy_rollup(spark, warehouse), "level", "cost_center", "variance", "variance_pct") == [
+    warehouse = warehouse_of(
+        fact_opex=[expense(actual=120), expense(actual=30, budget=0, cost_center_id="K2")], dim_cost_center=centers
+    )
+    rollup = expenses.opex_hierarchy_rollup(spark, warehouse)
+    assert values(rollup, "level", "cost_center", "variance", "variance_pct") == [
         ("cost_center", "Desk", 30, None),
         ("cost_center", "Lab", 20, 0.2),
         ("department", None, 50, 0.5),
@@ -110,7 +119,9 @@ def test_departments_leave_out_restructuring_but_not_rows_without_a_category(spa
     rows = [expense(actual=110), expense(actual=999, expense_category="Restructuring")]
     rows += [expense(actual=10, budget=None, cost_center_id="K2", expense_category=None)]
     ranked = expenses.department_actual_vs_budget(spark, warehouse_of(fact_opex=rows))
-    assert values(ranked, "position", "department", "variance", "variance_pct") == [(1, "Research", 10, 0.1), (2, "Sales", 10, None)]
+    assert values(ranked, "position", "department", "variance", "variance_pct") == [
+        (1, "Research", 10, 0.1), (2, "Sales", 10, None)
+    ]
 
 
 def test_heatmap_cells_need_a_budget_and_five_percent_is_not_red(spark, warehouse_of):

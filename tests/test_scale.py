@@ -58,7 +58,9 @@ def revenue_scans(spark, dirty):
     return scans
 
 
-@pytest.mark.parametrize(("job", "scans"), [(post_refresh_validation, 2), (validation_query_suite, 4), (all_pages_refresh, 4)])
+@pytest.mark.parametrize(
+    ("job", "scans"), [(post_refresh_validation, 2), (validation_query_suite, 4), (all_pages_refresh, 4)]
+)
 def test_checks_and_pages_share_their_scans(revenue_scans, output, job, scans):
     """Two of the suite's are the sides of the reconciliation, which on files read one month."""
     assert revenue_scans(job, output) == scans

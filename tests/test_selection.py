@@ -14,16 +14,19 @@ from closebook.operators.star import revenue_by, revenue_lines
 from closebook.plans import bridges, budgets, checks, currency, customers, expenses, forecast, margin, revenue, summary
 from closebook.plans.access import revenue_by_user
 from tests.building import expense, line, plan_line
-from tests.comparing import assert_same_result, values
+from tests.comparing import assert_for_all, assert_same_result, values
 
 HEAD = User("Avrelin Care", DIVISION_HEAD)
 
 
-@pytest.mark.parametrize("report", [report for report in REPORTS if report is not summary.monthly_profit_and_loss])
-def test_a_division_head_sees_the_company_as_if_it_had_no_other_division(spark, dirty, report):
+def test_a_division_head_sees_the_company_as_if_it_had_no_other_division(spark, dirty):
     warehouse = Warehouse(spark, str(dirty))
     alone = warehouse.with_frames(dim_division=warehouse.table("dim_division").where(f"division = '{HEAD.username}'"))
-    assert_same_result(report(spark, warehouse.for_user(HEAD)), report(spark, alone))
+
+    def check(report):
+        assert_same_result(report(spark, warehouse.for_user(HEAD)), report(spark, alone))
+
+    assert_for_all(spark, set(REPORTS) - {summary.monthly_profit_and_loss}, check)
 
 
 @pytest.mark.parametrize(
@@ -73,18 +76,18 @@ def test_a_role_outlasts_the_slicers_and_cannot_be_swapped(spark, warehouse_of):
         warehouse.for_user(User("ann", CFO))
 
 
-@pytest.mark.parametrize("report", REPORTS)
-def test_an_unknown_role_sees_the_company_as_if_it_had_no_facts(spark, dirty, report):
+def test_an_unknown_role_gets_no_figure_from_any_query(spark, dirty):
     warehouse = Warehouse(spark, str(dirty))
     facts = {name: warehouse.table(name).limit(0) for name in ("fact_revenue", "fact_opex", "budget_versions")}
     guest = warehouse.for_user(User(HEAD.username, "Guest"))
-    assert_same_result(report(spark, guest), report(spark, warehouse.with_frames(**facts)))
 
+    def check(query):
+        if query in (*REPORTS, date_dimension_build):
+            assert_same_result(query(spark, guest), query(spark, warehouse.with_frames(**facts)))
+        else:
+            pytest.raises(PermissionError, query, spark, guest)
 
-@pytest.mark.parametrize("query", [query for query in QUERIES if query not in (*REPORTS, date_dimension_build)])
-def test_an_unknown_role_is_refused_all_audits_checks_and_jobs(spark, dirty, query):
-    with pytest.raises(PermissionError):
-        query(spark, Warehouse(spark, str(dirty)).for_user(User("someone", "Guest")))
+    assert_for_all(spark, QUERIES, check)
 
 
 @pytest.mark.parametrize("query", [checks.check_duplicate_transactions, conformed_invoice_lines])
