@@ -32,7 +32,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     clean = {number: prose(choices, 3000 if number == 1 else 80) for number in range(40)}
     junk = {number: " >> ".join(prose(choices, 50).split()) for number in (*range(40, 60), JUNK)}
     item, own = prose(choices, 30), prose(choices, 60)
-    planted = {COPY: clean[0], NEAR_COPY: clean[1] + " mu", QUOTING: f"{own} {clean[2]}", LEAKED: f"{prose(choices, 60)} {item}"}
+    planted = {COPY: clean[0], NEAR_COPY: clean[1] + " mu"}
+    planted |= {QUOTING: f"{own} {clean[2]}", LEAKED: f"{prose(choices, 60)} {item}"}
     texts = clean | junk | planted
     corpus = write_corpus(
         tmp_path,

@@ -55,10 +55,10 @@ def test_the_kernel_sums_over_all_gapped_subsequences(words, landmarks, order):
             weights["".join(framed[at] for at in places)] += 0.5 ** (places[-1] - places[0] + 1)
         return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
 
-    expected = [
-        [sum(value * vector(landmark).get(key, 0) for key, value in vector(word).items()) ** 3 for landmark in landmarks]
-        for word in words
-    ]
+    def cosine(word: str, other: str) -> float:
+        return sum(value * vector(other).get(key, 0) for key, value in vector(word).items())
+
+    expected = [[cosine(word, landmark) ** 3 for landmark in landmarks] for word in words]
     likeness = Landmarks(SubsequenceKernel(order, 0.5, 3), landmarks).likeness(words)
     assert likeness == pytest.approx(np.array(expected), abs=1e-5)
 
