@@ -37,7 +37,10 @@ def test_a_csv_extract_needs_no_load_time(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("amounts", "fields", "error"),
-    [("actual_amount,budget_amount", "1O0,1", "MALFORMED_RECORD"), ("budget_amount,actual_amount", "2,1", "CSV header")],
+    [
+        ("actual_amount,budget_amount", "1O0,1", "MALFORMED_RECORD"),
+        ("budget_amount,actual_amount", "2,1", "CSV header"),
+    ],
 )
 def test_a_csv_extract_with_a_bad_amount_or_header_raises(spark, tmp_path, amounts, fields, error):
     # Corrupted for the test.
