@@ -165,6 +165,6 @@ TOOLS = (
     access.slicer_values,
     intake.take_in_csv_folders,
     packs.publish_report_packs,
-    compaction.fold_revenue_changes,
+    compaction.fold_merged_changes,
     compaction.fold_streamed_changes,
 )

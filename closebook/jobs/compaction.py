@@ -1,4 +1,4 @@
-"""Folding the daily changes of the stored revenue tables into their base. Run it while no merge or stream is."""
+"""Folding the daily changes of stored tables into their base. Run it while no merge or stream is."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.amounts import total_or_zero
 from closebook.functions.measures import NET_AMOUNT
-from closebook.jobs.loads import REVENUE_UPSERT
+from closebook.jobs.loads import REVENUE_UPSERT, UPSERTS
 from closebook.operators.star import join_dimensions
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
@@ -15,9 +15,12 @@ from closebook.streaming.revenue import LATEST_LINES
 from closebook.streaming.sink import stream_folder
 
 
-def fold_revenue_changes(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
-    """Fold the changes that `late_returns_merge` has gathered into its table, and return control totals by month."""
-    return fold_revenue_store(Warehouse.open(spark, source), REVENUE_UPSERT.store(spark, output_dir))
+def fold_merged_changes(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
+    """Fold the changes that the three feeds' merges have gathered, and return revenue's control totals by month."""
+    warehouse = Warehouse.open(spark, source).company_wide()
+    for upsert in UPSERTS:
+        upsert.table.fold(upsert.store(spark, output_dir))
+    return fold_revenue_store(warehouse, REVENUE_UPSERT.store(spark, output_dir))
 
 
 def fold_streamed_changes(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:

@@ -7,15 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.jobs.loads import FX_UPSERT, OPEX_UPSERT, QUARANTINE, REVENUE_UPSERT
+from closebook.jobs.loads import QUARANTINE, UPSERTS
 from closebook.jobs.refresh import morning_import_run
 from closebook.jobs.validation import post_refresh_validation
 from closebook.session import concurrently
 from closebook.sources.folders import output_folder
 from closebook.sources.warehouse import Source, Warehouse
 
-UPSERTS = (REVENUE_UPSERT, OPEX_UPSERT, FX_UPSERT)
-
 
 def landed_files_to_reports_run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the three feeds into stored facts, validate those, and publish the four views from them.

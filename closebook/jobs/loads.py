@@ -90,6 +90,7 @@ FX_UPSERT = Upsert(FX_FEED, {"currency_pair": "currency_pair", "rate_date": "rat
 OPEX_UPSERT = Upsert(
     OPEX_FEED, {"cell": "to_json(struct(cost_center_id, expense_category, date_key DIV 100 AS month, is_test_data))"}
 )
+UPSERTS = (REVENUE_UPSERT, OPEX_UPSERT, FX_UPSERT)
 
 
 def revenue_file_load(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def late_returns_merge(spark: SparkSession, source: Source, output_dir: str | No
 
     A return comes as the whole invoice line sent again. It takes the place of the stored line, and so
     restates the month of the invoice and not that of the return. A run writes only its new rows;
-    `fold_revenue_changes` tidies up after many runs.
+    `fold_merged_changes` tidies up after many runs.
     """
     return REVENUE_UPSERT.merge(Warehouse.open(spark, source).company_wide(), output_dir)
 

@@ -63,13 +63,13 @@ def pending_loads(
 
 def _with_file_ids(warehouse: Warehouse, table: str) -> tuple[DataFrame, set[int]]:
     """The table's rows with the id of their file, and all such ids. A frame is one file that is new every time."""
-    rows = warehouse.table(table)
     if table in warehouse.frames:
         file_id = secrets.randbits(63)
-        return rows.withColumn("file_id", F.lit(file_id).cast("bigint")), {file_id}
+        return warehouse.table(table).withColumn("file_id", F.lit(file_id).cast("bigint")), {file_id}
+    # Listing before the table is opened leaves a file that lands in between to the next run.
     listing = warehouse.spark.read.load(str(warehouse.location(table)), "binaryFile", recursiveFileLookup=True)
     files = {file_id for (file_id,) in listing.selectExpr(FILE_ID).collect()}
-    return rows.withColumn("file_id", F.expr(FILE_ID)), files
+    return warehouse.table(table).withColumn("file_id", F.expr(FILE_ID)), files
 
 
 def _in_files(files) -> Column:

@@ -54,6 +54,8 @@ class Store:
         return [str(self.root / name / folder) for folder in self._listed(name)]
 
     def read(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"no job has stored {name} in {self.root}")
         spark, folders = self.root.spark, self.folders(name)
         schema = StructType.fromJson(self._tables[name]["schema"])
         if not folders:

@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

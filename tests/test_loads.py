@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
-from closebook.jobs.compaction import fold_revenue_changes
+from closebook.jobs.compaction import fold_merged_changes
 from closebook.jobs.daily import landed_files_to_reports_run
 from closebook.jobs.loads import (
     QUARANTINE,
@@ -121,7 +121,7 @@ def test_files_and_fact_rows_may_come_in_any_order(spark, warehouse_of, output,
     )
     late_returns_merge(spark, warehouse, output)
     if folds:
-        fold_revenue_changes(spark, warehouse, output)
+        fold_merged_changes(spark, warehouse, output)
     # The first of these files arrived before the one above, so its line for C comes too late.
     for names, day in (("AC", 11), ("D", 13)):
         lines = [sale(name, gross=str(day)) for name in names]
@@ -164,9 +164,9 @@ def test_folding_changes_nothing_for_readers(spark, warehouse_of, output, stoppe
     )
     before = late_returns_merge(spark, warehouse, output)
     with stopped_at_commit():
-        fold_revenue_changes(spark, warehouse, output)
+        fold_merged_changes(spark, warehouse, output)
     for _ in range(2):
-        totals = fold_revenue_changes(spark, warehouse, output)
+        totals = fold_merged_changes(spark, warehouse, output)
         assert values(totals, *totals.columns[:4]) == [(None, 2, 0, 14), (date(2026, 11, 1), 2, 2, 103)]
     store = REVENUE_UPSERT.store(spark, output)
     assert_same_result(REVENUE_UPSERT.read(store), before)

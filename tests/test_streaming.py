@@ -9,6 +9,7 @@ import pytest
 
 from closebook import Warehouse
 from closebook.catalog import STREAMS
+from closebook.jobs.compaction import fold_streamed_changes
 from closebook.sources.store import Store
 from closebook.streaming.expenses import stream_opex_budget_status
 from closebook.streaming.revenue import REVENUE_TOTALS, stream_latest_invoice_lines, stream_revenue_totals
@@ -38,6 +39,14 @@ def test_a_reload_clears_an_alert(spark, warehouse_of, output):
     assert values(stream_opex_budget_status(spark, warehouse, output), "actual", "status") == [(103, 0)]
 
 
+def test_a_stream_goes_on_after_its_changes_were_folded(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line(gross_amount=1, transaction_id="A")])
+    for amount, expected in ((3, (1, 1)), (2, (3, 2)), (0, (3, 3))):
+        for job in (stream_latest_invoice_lines, fold_streamed_changes):
+            assert values(job(spark, warehouse, output), "gross_amount", "versions") == [expected]
+        add_file(warehouse.root, "fact_revenue", [line(gross_amount=amount, transaction_id="A")])
+
+
 def test_tables_without_their_checkpoint_are_not_added_to(spark, warehouse_of, output, tmp_path):
     warehouse = warehouse_of(fact_revenue=[line()])
     stream_latest_invoice_lines(spark, warehouse, output)
