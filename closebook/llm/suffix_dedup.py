@@ -24,9 +24,11 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.frames import stacked
 from closebook.llm import arrays, spans
 from closebook.llm.columns import spare_name
 from closebook.llm.corpus import text_key, with_findings
@@ -116,20 +118,26 @@ class Anchors:
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 1 << 17, name: str = "repeats"
+    docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 1 << 17, passes: int = 2, name: str = "repeats"
 ) -> DataFrame:
     """Add the maximal byte spans that are covered by windows of `min_bytes` bytes which also start earlier.
 
     Earlier is in a document with a smaller id, or nearer the start under the same id. Windows may overlap
     but never cross documents. Repeated rows thus get the same spans and are no repeats of each other.
     Null, empty and short texts have no spans. A row without an id has no place in the order: it has no
-    spans and causes none. Each task sorts about `bucket_suffixes` suffixes.
+    spans and causes none.
+
+    Each task sorts about `bucket_suffixes` suffixes. The suffixes take two to four times the space of the
+    text, so the buckets are sorted in `passes`, each of which scans the text and shuffles only its share.
     """
     spark, layout = docs.sparkSession, Layout(min_bytes)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     with shared_folder(spark).scratch() as scratch, configured(spark, EAGER_CLEANUP):
         splitters = _splitters(texts, layout, bucket_suffixes, scratch)
-        findings = materialize(_sort_buckets(texts, layout, splitters), scratch)
+        shared, buckets = spark.sparkContext.broadcast(splitters), range(len(splitters) + 1)
+        per_pass = math.ceil(len(buckets) / passes)
+        shares = (buckets[first : first + per_pass] for first in buckets[::per_pass])
+        findings = stacked(materialize(_sort_buckets(texts, layout, shared, share), scratch) for share in shares)
         repeats = materialize(
             findings.where("window IS NULL")
             .unionByName(_repeats_across_boundaries(findings.where("window IS NOT NULL")))
@@ -209,16 +217,16 @@ def _anchor_runs(data: np.ndarray, bounds: np.ndarray, offset: int, layout: Layo
     return np.vstack([row, runs])[:, runs[1] + layout.length <= bounds[row + 1]]
 
 
-def _sort_buckets(texts: DataFrame, layout: Layout, splitters: np.ndarray) -> DataFrame:
-    """The spans that repeat within their bucket, and, with their bytes, the windows to compare across buckets."""
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
+def _sort_buckets(texts: DataFrame, layout: Layout, splitters: Broadcast[np.ndarray], buckets: range) -> DataFrame:
+    """The spans that repeat within each of these buckets, and, with their bytes, the windows to compare across them."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each bucket a block's suffixes as one compressed row, which is half the size of single rows."""
         compress = zstandard.ZstdCompressor(level=1).compress
         for anchors in _anchor_blocks(batches, layout):
-            bucket = np.searchsorted(shared.value, anchors.sort_keys().view(shared.value.dtype).ravel(), "right")
-            order = np.argsort(bucket, kind="stable")
+            bucket = np.searchsorted(splitters.value, anchors.sort_keys().view(splitters.value.dtype).ravel(), "right")
+            order = np.flatnonzero((buckets.start <= bucket) & (bucket < buckets.stop))
+            order = order[np.argsort(bucket[order], kind="stable")]
             heads = np.flatnonzero(arrays.changes(bucket[order]))
             parcels = np.split(order, heads)[1:]
             places = [compress(anchors.places[parcel, None].view(np.uint8).T.tobytes()) for parcel in parcels]
@@ -232,13 +240,13 @@ def _sort_buckets(texts: DataFrame, layout: Layout, splitters: np.ndarray) -> Da
             places += np.frombuffer(decompress(parcel["places"]), np.uint8).reshape(PLACE.itemsize, -1).T.tobytes()
             suffixes += decompress(parcel["suffixes"])
         if places:
-            edges = shared.value[max(parcel["bucket"] - 1, 0) : parcel["bucket"] + 1]
+            edges = splitters.value[max(parcel["bucket"] - 1, 0) : parcel["bucket"] + 1]
             split_leads = [edge[: layout.lead] for edge in edges if len(edge) > layout.lead]
             places, suffixes = np.frombuffer(places, PLACE), np.frombuffer(suffixes, layout.suffix)
             yield from _findings(places, suffixes, layout, split_leads)
 
     parcels = texts.mapInArrow(deal, "bucket int, places binary, suffixes binary")
-    return parcels.repartitionById(len(splitters) + 1, "bucket").mapInArrow(sort, FINDINGS)
+    return parcels.repartitionById(len(buckets), F.col("bucket") - buckets.start).mapInArrow(sort, FINDINGS)
 
 
 def _findings(
