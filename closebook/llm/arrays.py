@@ -110,10 +110,3 @@ def ngram_hashes(word_hashes: np.ndarray, longest: int) -> Iterator[tuple[int, n
 
 def sigmoid(logits):
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
-
-
-def forget_newest(known: dict, limit: int) -> None:
-    """Keep a table of words within `limit`. Common words are met first, so the newest quarter makes room."""
-    if len(known) > limit:
-        for _ in range(len(known) - limit * 3 // 4):
-            known.popitem()

@@ -13,6 +13,13 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python in small batches, since each is held several times."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -27,8 +27,8 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 IN_WORD = np.array([bool(WORD.match(bytes([byte]))) for byte in range(256)])
 OVERLAP_TYPE = f"n_words long, n_hit long, hit_spans {spans.SPANS_TYPE}, item_ids array<string>"
 WINDOW = np.dtype([("hash", "u8"), ("n_words", "i4"), ("item", "i4"), ("start", "i4"), ("end", "i4")])
-# The hash set is probed through a table of this many bits first, which turns most windows away at once.
-FILTER_BITS = 22
+# A table of flags by the leading bits of a hash, at most so many, turns most windows away at once.
+MAX_FILTER_BITS = 25
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,9 @@ class WindowSet:
         self.windows = windows[np.argsort(windows["hash"])]
         self.hashes = self.windows["hash"].copy()
         self.lengths = set(np.unique(windows["n_words"]).tolist())
-        self.filter = np.zeros(1 << FILTER_BITS, bool)
-        self.filter[self.hashes >> 64 - FILTER_BITS] = True
+        self.filter_bits = min(len(windows).bit_length() + 7, MAX_FILTER_BITS)
+        self.filter = np.zeros(1 << self.filter_bits, bool)
+        self.filter[self.hashes >> 64 - self.filter_bits] = True
 
     def hits(self, words: Words) -> Iterator[tuple[int, int, int, frozenset]]:
         """The row, start and end of every occurrence of a window, and the ids of the items that have it."""
@@ -86,7 +87,7 @@ class WindowSet:
         for n, hashes in arrays.ngram_hashes(words.hashes, max(self.lengths, default=0)):
             if n not in self.lengths:
                 continue
-            first = np.flatnonzero(self.filter[(hashes >> 64 - FILTER_BITS).view(np.int64)])
+            first = np.flatnonzero(self.filter[(hashes >> 64 - self.filter_bits).view(np.int64)])
             low, high = (np.searchsorted(self.hashes, hashes[first], side) for side in ("left", "right"))
             hit = (low < high) & (words.row[first] == words.row[first + n - 1])
             for row, start, end, *equal in np.stack([*words.window_spans(first, n), low, high], axis=1)[hit].tolist():

@@ -2,7 +2,7 @@
 
 Its examples are notices put together from `license_texts`, plus any labelled paragraphs of the caller's.
 Spark computes their n-grams with the expressions that later scan the corpus. They are a few thousand
-short vectors whatever the size of the corpus, so the driver fits them.
+short vectors whatever the size of the corpus, so they are collected for the fit.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closebook.llm import spans
 from closebook.llm.chat import chat_windows, read_windows
 from closebook.llm.columns import or_empty
-from closebook.llm.corpus import in_fold, labelled_sample, read_table
+from closebook.llm.corpus import bound_arrow_batches, in_fold, labelled_sample, read_table
 from closebook.llm.decontamination import find_overlap
 from closebook.llm.license_training import train_license_model
 from closebook.llm.licenses import scan_licenses
@@ -57,12 +57,12 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, corpus: str) -> DataFrame:
     """The license families that each document names, with the notices behind them."""
-    return scan_licenses(read_table(spark, corpus, "documents"), train_license_model(spark))
+    return scan_licenses(_documents(spark, corpus), train_license_model(spark))
 
 
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
-    return find_repeats(read_table(spark, corpus, "documents"), min_bytes=100).select(
+    return find_repeats(_documents(spark, corpus), min_bytes=100).select(
         "doc_id",
         _byte_count(),
         spans.covered_bytes("repeats").alias("n_removed"),
@@ -73,24 +73,24 @@ def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, corpus, "documents"), shingle_words=3, max_distance=3)
+    groups = near_duplicate_groups(_documents(spark, corpus), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def spot_signature_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SpotSigs fingerprint, and the first document that it reaches through matching ones."""
-    return matching_groups(read_table(spark, corpus, "documents"))
+    return matching_groups(_documents(spark, corpus))
 
 
 def token_counts(spark: SparkSession, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a short context."""
-    counted = count_tokens(read_table(spark, corpus, "documents"), Vocabulary.load(COUNTING_TOKENIZER, tokenizer_dir))
+    counted = count_tokens(_documents(spark, corpus), Vocabulary.load(COUNTING_TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", _byte_count(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
-    return find_overlap(read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark")).select(
+    return find_overlap(_documents(spark, corpus), read_table(spark, corpus, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -102,7 +102,7 @@ def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes among the training sequences, with a checksum of its ids."""
-    pieces = training_pieces(read_table(spark, corpus, "documents"), tokenizer_dir)
+    pieces = training_pieces(_documents(spark, corpus), tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -158,8 +158,13 @@ def fingerprint_comparison(versions: DataFrame) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, corpus: str) -> DataFrame:
+    bound_arrow_batches(spark)
+    return read_table(spark, corpus, "documents")
+
+
 def _scores(spark: SparkSession, corpus: str, train: Callable, held_out: Column) -> DataFrame:
-    docs = read_table(spark, corpus, "documents")
+    docs = _documents(spark, corpus)
     scored = train(docs, read_table(spark, corpus, "labels")).score(docs)
     predicted = (F.col("score") >= MIN_SCORE).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -133,7 +133,7 @@ def find_repeats(
     spark, layout = docs.sparkSession, Layout(min_bytes)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     with shared_folder(spark).scratch() as scratch, configured(spark, EAGER_CLEANUP):
-        splitters = _splitters(texts, layout, bucket_suffixes, scratch)
+        splitters = _splitters(texts, layout, bucket_suffixes, passes * spark.sparkContext.defaultParallelism, scratch)
         shared, buckets = spark.sparkContext.broadcast(splitters), range(len(splitters) + 1)
         per_pass = math.ceil(len(buckets) / passes)
         shares = (buckets[first : first + per_pass] for first in buckets[::per_pass])
@@ -158,8 +158,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     return kept.withColumn("text", text).drop(name)
 
 
-def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int, scratch: Location) -> np.ndarray:
-    """The sort key at which each bucket but the first begins. Only these reach the driver, not the sample."""
+def _splitters(
+    texts: DataFrame, layout: Layout, bucket_suffixes: int, min_buckets: int, scratch: Location
+) -> np.ndarray:
+    """The sort key at which each bucket but the first begins. Only these are collected, not the sample."""
     stride = max(1, bucket_suffixes // SAMPLES_PER_BUCKET)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +172,7 @@ def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int, scratch:
 
     samples = materialize(texts.mapInArrow(sample, "key binary"), scratch)
     count = samples.count()
-    buckets = max(math.ceil(count * stride / bucket_suffixes), texts.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(math.ceil(count * stride / bucket_suffixes), min_buckets)
     step = max(1, math.ceil(count / min(buckets, MAX_BUCKETS)))
     numbered = samples.orderBy("key").withColumn("number", F.monotonically_increasing_id())
     keys = sorted({bytes(row.key) for row in numbered.where(F.col("number") % step == step - 1).collect()})

@@ -23,13 +23,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from closebook.llm import arrays
+from closebook.llm.memo import Memo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 2 << 20
-# A worker remembers so many pieces, of up to so many bytes each: about 150 MB for words.
-REMEMBERED_PIECES = 1_000_000
-REMEMBERED_BYTES = 48
 # New words go to the library so many at a time in one string, parted by a word that is a single token.
 JOINED_PIECES = 256
 JOINER = " ~"
@@ -53,7 +51,7 @@ PROBE = " It's 12 345, of the e.g. (a);  b.\n\nc \n d!? f(x).y http://x.com\té
 class Vocabulary:
     """A tokenizer's file: `.json` for the tokenizers library, `.model` for SentencePiece.
 
-    The driver reads it and broadcasts its content, whose size does not depend on the data.
+    Its content, whose size does not depend on the data, is broadcast, so executors need no copy of the file.
     """
 
     suffix: str
@@ -107,12 +105,11 @@ class Encoder:
             self._library_ids = lambda texts: [
                 encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ]
-        self._known: dict[bytes, bytes] = {}
         self._joiner_ids = self._library_ids([JOINER])[0]
-        self.splits = True
+        self.splits, self._memo = True, Memo(self._packed_ids)
         probe = PROBE + "".join(f"a  {token}{token} b" for token in special)
         self.splits = self.ids(pa.array([probe]))[0].tolist() == self._library_ids([probe])[0]
-        self._known.clear()
+        self._memo = Memo(self._packed_ids)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
@@ -141,18 +138,12 @@ class Encoder:
         """For bounded runs of the pieces: the packed ids of the distinct ones, and which of those each piece is."""
         for part in arrays.byte_slices(pieces, BATCH_BYTES):
             coded = pieces[part].dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            ids = list(map(self._known.get, distinct))
-            new = [number for number, known in enumerate(ids) if known is None]
-            for start in range(0, len(new), JOINED_PIECES):
-                numbers = new[start : start + JOINED_PIECES]
-                texts = [distinct[number].decode(errors="replace") for number in numbers]
-                for number, packed in zip(numbers, self._encode_new(texts), strict=True):
-                    ids[number] = packed
-                    if len(distinct[number]) <= REMEMBERED_BYTES:
-                        self._known[distinct[number]] = packed
-            arrays.forget_newest(self._known, REMEMBERED_PIECES)
-            yield pa.array(ids, pa.large_binary()), coded.indices.to_numpy()
+            yield self._memo.of(coded.dictionary), coded.indices.to_numpy()
+
+    def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        groups = (texts[start : start + JOINED_PIECES] for start in range(0, len(texts), JOINED_PIECES))
+        return pa.array([packed for group in groups for packed in self._encode_new(group)], pa.large_binary())
 
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text. Words that can be joined are, which halves the library's time for them."""

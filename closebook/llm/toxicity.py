@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm import arrays
+from closebook.llm.memo import Memo
 from closebook.llm.subsequences import Landmarks, SubsequenceKernel
 
 NOT_SPACE = arrays.byte_classes(bytes(range(0x21)), others=1)
@@ -32,7 +33,6 @@ SENTENCE_WORDS = 32
 # Only one sentence and so many words of a text decide its score, so that length alone does not raise it.
 WORST_WORDS = 3
 BATCH_BYTES = 2 << 20
-REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Sentences:
     that repeats the one before it counts once.
     """
 
-    vocabulary: list[bytes]
+    vocabulary: pa.Array
     words: np.ndarray
     bounds: np.ndarray
     row: np.ndarray
@@ -72,8 +72,7 @@ class Sentences:
         words, token = words[counted], token[counted]
         _, place = arrays.ragged(np.bincount(sentence[token]))
         first = np.flatnonzero(place % SENTENCE_WORDS == 0)
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(vocabulary, words, np.append(first, len(words)), row[token[first]])
+        return cls(coded.dictionary, words, np.append(first, len(words)), row[token[first]])
 
 
 def spelling(word: bytes) -> str:
@@ -91,11 +90,11 @@ class SentenceSvm:
     bias: float = -1.0
 
     def word_share(self, word: Column | str) -> Column:
-        """What a word adds to the margin of a sentence."""
+        """What a word, which must not be empty, adds to the margin of a sentence."""
 
         @F.arrow_udf("double")
         def word_share(words: pa.Array) -> pa.Array:
-            return pa.array(_worker_shares(self).of(words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()))
+            return _worker_shares(self).of(words)
 
         return word_share(word)
 
@@ -110,7 +109,7 @@ class SentenceSvm:
             shares = _worker_shares(self)
             for texts in (texts[part] for texts in batches for part in arrays.byte_slices(texts, BATCH_BYTES)):
                 sentences = Sentences.of(texts)
-                by_word = shares.of(sentences.vocabulary)[sentences.words]
+                by_word = shares.of(sentences.vocabulary).to_numpy()[sentences.words]
                 sentence = _highest(np.add.reduceat(by_word, sentences.bounds[:-1]), sentences.row, len(texts), 1)
                 words = _highest(by_word, np.repeat(sentences.row, np.diff(sentences.bounds)), len(texts), WORST_WORDS)
                 yield pa.array((self.bias + np.hstack([sentence, words])).tolist())
@@ -150,23 +149,8 @@ def _highest(values: np.ndarray, row: np.ndarray, row_count: int, count: int) ->
     return highest.T
 
 
-class _WordShares:
-    """Computes words' shares of a margin, and remembers a bounded number of them."""
-
-    def __init__(self, svm: SentenceSvm) -> None:
-        self._landmarks, self._weights = Landmarks(svm.kernel, svm.landmarks), np.array(svm.weights)
-        self._known: dict[bytes, float] = {}
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        shares = np.array(list(map(self._known.get, words)), float)
-        new = np.flatnonzero(np.isnan(shares))
-        unknown = [words[number] for number in new.tolist()]
-        shares[new] = self._landmarks.weighted_likeness(list(map(spelling, unknown)), self._weights)
-        self._known.update(zip(unknown, shares[new].tolist(), strict=True))
-        arrays.forget_newest(self._known, REMEMBERED_WORDS)
-        return shares
-
-
 @lru_cache(maxsize=1)
-def _worker_shares(svm: SentenceSvm) -> _WordShares:
-    return _WordShares(svm)
+def _worker_shares(svm: SentenceSvm) -> Memo:
+    """What words add to a margin. Each Python worker has one such memory, which outlasts a task."""
+    landmarks, weights = Landmarks(svm.kernel, svm.landmarks), np.array(svm.weights)
+    return Memo(lambda words: pa.array(landmarks.weighted_likeness(list(map(spelling, words)), weights)))

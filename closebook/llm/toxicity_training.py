@@ -107,7 +107,7 @@ def fit_svm(sentences: Sequence[Sentence], landmark_words: Sequence[str], traini
         scaled = features[violated] * costs[violated, None]
         target = np.linalg.solve(np.eye(len(weights)) + scaled.T @ features[violated], scaled.sum(axis=0))
         better = min((weights + (target - weights).astype(np.float32) / 2**k for k in range(12)), key=loss)
-        if loss(better) > 0.9999 * loss(weights):
+        if loss(better) >= 0.9999 * loss(weights):
             break
         weights = better
     by_landmark = tuple((projection @ weights[:-1]).tolist())
@@ -120,7 +120,8 @@ def _sentences(texts: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in arrays.byte_slices(batch["text"])):
             found = Sentences.of(batch["text"])
-            words = pa.array(map(spelling, found.vocabulary), pa.string()).take(found.words)
+            spellings = map(spelling, found.vocabulary.to_numpy(zero_copy_only=False))
+            words = pa.array(spellings, pa.string()).take(found.words)
             rows = batch.select(["example", "label"]).take(found.row)
             rows = rows.append_column("words", pa.ListArray.from_arrays(found.bounds.astype(np.int32), words))
             yield rows.append_column("alone", pa.array(np.bincount(found.row)[found.row] == 1))
@@ -203,7 +204,7 @@ def _disguised(insults: list[str]) -> list[Sentence]:
 
 def _lookalikes(words: DataFrame, svm: SentenceSvm, count: int) -> list[str]:
     """The clean words that the machine takes most for insults."""
-    clean = words.where("clean >= toxic").withColumn("share", F.round(svm.word_share("word"), 3))
+    clean = words.where("clean >= toxic AND word != ''").withColumn("share", F.round(svm.word_share("word"), 3))
     return [row.word for row in clean.orderBy(F.desc("share"), "word").limit(count).collect()]
 
 

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from closebook.llm import queries
 from closebook.llm.corpus import read_table
 from closebook.sources.folders import materialize
-from tests.comparing import assert_for_all, values
+from tests.comparing import assert_for_all, assert_same_result, values
 from tests.llm.corpora import prose, write_corpus
 
 JUNK, COPY, NEAR_COPY, QUOTING, LEAKED = range(100, 105)
@@ -54,11 +55,25 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert values(docs, "doc_id", "text", "n_chars", "score") == [(*row, len(row[1]), "mine") for row in kept.items()]
 
 
+def test_tasks_that_die_and_are_retried_lose_and_double_nothing(spark, sample, tokenizer_dir):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("died for the test")
+
+    docs = read_table(spark, str(sample), "documents")
+    unreliable = docs.mapInArrow(die_on_first_attempt, docs.schema)
+
+    def check(stage):
+        assert_same_result(stage(spark, unreliable, str(sample)), stage(spark, docs, str(sample)))
+
+    assert_for_all(spark, dict(corpus_pipeline.STAGES).values(), check)
+
+
 def test_null_and_empty_texts_go_through_all_stages(spark, tmp_path, tokenizer_dir):
     corpus = write_corpus(tmp_path, documents=[(1, None), (2, ""), (None, "no id"), (3, "a b"), (3, "a b")])
-    assert values(corpus_pipeline.run(spark, corpus), "doc_id", "length", "offset") == [
-        (None, 3, 0), (1, 1, 6), (3, 3, 3)
-    ]
+    corpus_pipeline.main([corpus, f"{tmp_path}/sequences"])
+    assert values(spark.read.parquet(f"{tmp_path}/sequences"), "doc_ids", "lengths") == [([None, 3, 1], [3, 3, 1])]
 
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path, tokenizer_dir):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from closebook.llm import tokens
+from closebook.llm import memo, tokens
 from closebook.llm.queries import token_counts
 from closebook.llm.tokens import Encoder, Vocabulary, count_tokens
 from tests.comparing import rows_of, values
@@ -50,11 +50,12 @@ def test_splitting_never_changes_the_ids(tokenizer_dir, name, texts):
     assert encoder.lengths(column).tolist() == list(map(len, expected))
 
 
-def test_small_batches_and_a_short_memory_change_nothing(tokenizer_dir, choices, monkeypatch):
+def test_small_batches_a_short_memory_and_colliding_hashes_change_nothing(tokenizer_dir, choices, monkeypatch):
     monkeypatch.setattr(tokens, "BATCH_BYTES", 300)
-    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(memo, "MAX_BYTES", 2000)
+    monkeypatch.setattr(memo, "SLOT_BITS", 4)
     text = prose(choices, 2000) + "x" * 1000
-    ids, _ = piecewise_encoder(tokenizer_dir, BYTE_LEVEL).ids(pa.array([text]))
+    ids, _ = Encoder(Vocabulary.load(BYTE_LEVEL, tokenizer_dir)).ids(pa.array([text]))
     assert ids.tolist() == whole_text_encoder(tokenizer_dir, BYTE_LEVEL)(text)
 
 

@@ -71,7 +71,7 @@ def test_nystrom_features_give_back_the_kernel_with_a_landmark():
 
 def test_how_texts_fall_into_sentences_and_words():
     found = Sentences.of(pa.array(["So so, d.u.n.x.y! A b\nx y z - end", None, "?", "a", "b " + "c" * 30]))
-    words = [[found.vocabulary[word].decode() for word in found.words[a:b]] for a, b in pairwise(found.bounds)]
+    words = [[found.vocabulary[word].as_py().decode() for word in found.words[a:b]] for a, b in pairwise(found.bounds)]
     assert list(zip(found.row.tolist(), words, strict=True)) == [
         (0, ["so", "dunxy"]),
         (0, ["a", "b"]),
