@@ -7,21 +7,26 @@ which also holds the `labels` and the `benchmark`.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.columns import spare_name
-from closebook.llm.corpus import read_table
+from closebook.llm.corpus import bound_arrow_batches, read_table
 from closebook.llm.decontamination import drop_contaminated
-from closebook.llm.packing import pack_pieces
+from closebook.llm.packing import assemble_sequences, pack_pieces
 from closebook.llm.queries import MIN_SCORE, SEQUENCE_TOKENS, quality_model, training_pieces
 from closebook.llm.simhash import drop_near_duplicates
 from closebook.llm.suffix_dedup import remove_repeats
+from closebook.session import build_session
 from closebook.sources.folders import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labels and drop the rows that it rejects. Without labels all stay."""
+    bound_arrow_batches(spark)
     score = spare_name(docs, "score")
     scored = quality_model(docs, read_table(spark, sf_dir, "labels")).score(docs, score)
     return scored.where(F.col(score) >= MIN_SCORE).drop(score)
@@ -65,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
