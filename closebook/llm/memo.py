@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
+from functools import lru_cache, wraps
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +17,36 @@ from closebook.llm import arrays
 SLOT_BITS = 22
 # Room for about a million words, in a quarter of the memory that a dict would take.
 MAX_BYTES = 36 << 20
+IDLE_SECONDS = 3
+
+
+def kept_between_tasks(build: Callable) -> Callable:
+    """Make `build(key)` a context manager whose object a Python worker keeps for its next task.
+
+    Workers outlive a job, so the object is freed once no task has used it for `IDLE_SECONDS`.
+    """
+    cached, expiry = lru_cache(maxsize=1)(build), None
+
+    def free() -> None:
+        cached.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    @contextmanager
+    @wraps(build)
+    def use(key: Hashable) -> Iterator:
+        nonlocal expiry
+        if expiry:
+            expiry.cancel()
+        try:
+            yield cached(key)
+        finally:
+            pa.default_memory_pool().release_unused()
+            expiry = Timer(IDLE_SECONDS, free)
+            expiry.daemon = True
+            expiry.start()
+
+    return use
 
 
 class Memo:

@@ -72,17 +72,16 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value)
-        for batch in batches:
-            for part in arrays.byte_slices(batch["text"], BATCH_BYTES):
-                ids, bounds = encoder.ids(batch["text"][part])
+        with worker_encoder(shared.value) as encoder:
+            for rows in (batch[part] for batch in batches for part in arrays.byte_slices(batch["text"], BATCH_BYTES)):
+                ids, bounds = encoder.ids(rows["text"])
                 ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
                 row, piece = arrays.ragged(-(-totals // capacity))
                 length = np.minimum(totals[row] - piece * capacity, capacity)
                 packed = arrays.binary_array(ids, arrays.bounds_of(length) * ID_TYPE.itemsize)
                 yield pa.record_batch(
                     {
-                        "doc_id": batch["doc_id"][part].take(row),
+                        "doc_id": rows["doc_id"].take(row),
                         "piece": piece.astype(np.int32),
                         "start": piece * capacity,
                         "length": length,

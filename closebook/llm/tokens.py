@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from closebook.llm import arrays
-from closebook.llm.memo import Memo
+from closebook.llm.memo import Memo, kept_between_tasks
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
@@ -75,15 +74,15 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, name: str = "n_tokens"
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(shared.value)
-        for texts in batches:
-            for part in arrays.byte_slices(texts, BATCH_BYTES):
-                yield pa.array(encoder.lengths(texts[part]))
+        with worker_encoder(shared.value) as encoder:
+            for texts in batches:
+                for part in arrays.byte_slices(texts, BATCH_BYTES):
+                    yield pa.array(encoder.lengths(texts[part]))
 
     return docs.withColumn(name, token_count("text"))
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def worker_encoder(vocabulary: Vocabulary) -> Encoder:
     """One encoder per Python worker, so that what it remembers outlasts a task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

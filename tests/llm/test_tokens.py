@@ -1,5 +1,6 @@
 """Encoding piece by piece gives just what the library gives for whole texts."""
 
+import time
 from functools import cache
 
 import numpy as np
@@ -59,6 +60,19 @@ def test_small_batches_a_short_memory_and_colliding_hashes_change_nothing(tokeni
     assert ids.tolist() == whole_text_encoder(tokenizer_dir, BYTE_LEVEL)(text)
 
 
+def test_a_worker_keeps_its_encoder_only_while_tasks_keep_coming(monkeypatch):
+    def task(idle_seconds):
+        monkeypatch.setattr(memo, "IDLE_SECONDS", idle_seconds)
+        with kept("key") as built:
+            return built
+
+    kept = memo.kept_between_tasks(lambda key: object())
+    first = task(idle_seconds=60)
+    assert task(idle_seconds=0) is first
+    time.sleep(1)
+    assert task(idle_seconds=0) is not first
+
+
 def test_odd_rows_and_a_very_long_text(spark, tokenizer_dir):
     rows = [(None, "one two"), (1, None), (2, ""), (3, "a<|endoftext|>"), (3, "a<|endoftext|>"), (4, " word" * 700_000)]
     counted = count_tokens(documents(spark, rows, "n_tokens"), Vocabulary.load(BYTE_LEVEL, tokenizer_dir))
