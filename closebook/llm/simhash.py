@@ -7,6 +7,10 @@ reach that minimum, and verifies their bits.
 One index over everything would put 1/256 of the corpus in each list. It is therefore sharded: one half
 of two near fingerprints differs in at most d // 2 bytes, so they meet in a shard keyed by the other
 bytes of that half. Those bytes start their tally, and the shard indexes the remaining positions.
+
+A shard that is still crowded, by a large corpus or by many near copies, is split again. The bits in which
+its members vary are dealt into d + 1 sets, on one of which any near pair agrees, and each set keys
+smaller shards. Every such round fixes a share of the free bits, so a few rounds bound all shards.
 """
 
 from __future__ import annotations
@@ -20,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from closebook.functions.frames import stacked
 from closebook.llm import arrays
+from closebook.llm.columns import constant
 from closebook.llm.components import connected_components
 from closebook.operators.joins import lookup
 from closebook.sources.folders import Location, materialize, shared_folder
@@ -29,6 +35,7 @@ SEED = 42
 # A task holds the bits of so many shingles, or the tallies of so many pairs, at a time.
 SHINGLES_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 18
+SINGLE_BITS = (np.int64(1) << np.arange(64)).tolist()
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -47,14 +54,14 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_size: int = 256
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_size: int = 512
 ) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row, where fingerprints link at `max_distance` bits or fewer.
 
     `component_id` is the smallest id that a row reaches through links, its own included. Texts without
     words link like any other. Rows are judged each by its own text, whether or not they share an id, and
     a group in which no row has an id gets null. Copies enter the index as one fingerprint, and shards of
-    over `block_size` fingerprints are split into pairs of blocks, so no link is lost and no task is large.
+    over `shard_size` fingerprints are split by further bits, so no link is lost and no task is large.
     """
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be between 0 and 7, or near fingerprints need not share a byte")
@@ -62,7 +69,7 @@ def near_duplicate_groups(
     with shared_folder(docs.sparkSession).scratch() as scratch:
         distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
         distinct = materialize(distinct, scratch)
-        links = near_links(distinct, max_distance, block_size, scratch)
+        links = near_links(distinct, max_distance, shard_size, scratch)
         roots = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
         members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         members = materialize(members, scratch)
@@ -84,31 +91,52 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return kept.to(docs.schema.toNullable())
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, block_size: int, scratch: Location) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int, shard_size: int, scratch: Location) -> DataFrame:
     """Links (left, right) between distinct fingerprints that connect just what all near pairs connect."""
-    masks = _shard_masks(max_distance)
-    keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks.tolist()))
-    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias("layout", "key"))
-    shards = entries.groupBy("layout", "key").count().where("count > 1")
-    shards = materialize(shards.select("layout", "key", F.ceil(F.col("count") / block_size).alias("blocks")), scratch)
-    block = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    tiles = (
-        lookup(entries, shards, ["layout", "key"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("layout", "key", F.least(block, "other"), F.greatest(block, "other"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
+            sizes, links = batch["members"].value_lengths().to_numpy().astype(np.int64), []
             for part in arrays.balanced_slices(sizes * sizes // 2, PAIRS_AT_ONCE):
-                tile, _ = arrays.ragged(sizes[part])
-                members = batch["members"][part].flatten().to_numpy()
-                left, right = _near_pairs(members, tile, masks[batch["layout"][part].to_numpy()][tile], max_distance)
-                yield pa.record_batch(_spanning_links(left, right), ["left", "right"])
-
-    return tiles.select("layout", "members").mapInArrow(link, "left long, right long")
+                shard, _ = arrays.ragged(sizes[part])
+                members, masks = batch["members"][part].flatten().to_numpy(), batch["mask"][part].to_numpy()
+                links.append(_spanning_links(*_near_pairs(members, shard, masks[shard], max_distance)))
+            yield pa.record_batch(_spanning_links(*np.hstack(links)), ["left", "right"])
+
+    shards = stacked(_bounded_shards(fingerprints, max_distance, shard_size, scratch))
+    return shards.mapInArrow(link, "left long, right long")
+
+
+def _bounded_shards(
+    fingerprints: DataFrame, max_distance: int, shard_size: int, scratch: Location
+) -> Iterator[DataFrame]:
+    """For each round, the shards that need no more splitting: `members` that agree on the bits of a `mask`."""
+    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    is_crowded = (F.col("size") > shard_size) & (F.bit_count("varying") > max_distance)
+    finer = F.when(is_crowded, _finer_masks(F.col("varying"), max_distance + 1))
+    pending = fingerprints.withColumn("masks", constant(_shard_masks(max_distance).tolist(), "array<long>"))
+    while True:
+        entries = pending.select("fingerprint", F.explode("masks").alias("mask")).withColumn("key", key)
+        shards = entries.groupBy("mask", "key").agg(F.count("*").alias("size"), varying.alias("varying"))
+        shards = materialize(shards.where("varying != 0").select("mask", "key", finer.alias("masks")), scratch)
+        placed = lookup(entries, shards, ["mask", "key"])
+        settled = placed.where("masks IS NULL").groupBy("mask", "key")
+        yield settled.agg(F.collect_set("fingerprint").alias("members")).drop("key")
+        if shards.where("masks IS NOT NULL").isEmpty():
+            return
+        pending = materialize(placed.where("masks IS NOT NULL").select("fingerprint", "masks"), scratch)
+
+
+def _finer_masks(varying: Column, count: int) -> Column:
+    """Masks that each hold all bits that do not vary, and every `count`-th one of those that do."""
+    bits = F.filter(constant(SINGLE_BITS, "array<long>"), lambda bit: bit.bitwiseAND(varying) != 0)
+
+    def mask(number: Column) -> Column:
+        dealt = F.filter(bits, lambda _, at: at % count == number)
+        return F.aggregate(dealt, F.bitwise_not(varying), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), mask)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -129,12 +157,12 @@ def _shard_masks(max_distance: int) -> np.ndarray:
 
 
 def _near_pairs(
-    members: np.ndarray, tile: np.ndarray, mask: np.ndarray, max_distance: int
+    members: np.ndarray, shard: np.ndarray, mask: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The near pairs of fingerprints within each tile, whose members all agree on the bytes of their `mask`."""
-    keyed = mask[:, None].view(np.uint8) != 0
+    """The near pairs of fingerprints within each shard, whose members all agree on the bits of their `mask`."""
+    keyed = mask[:, None].view(np.uint8) == 0xFF
     member, position = np.nonzero(~keyed)
-    posting = (tile[member] * 8 + position) * 256 + members[:, None].view(np.uint8)[member, position]
+    posting = (shard[member] * 8 + position) * 256 + members[:, None].view(np.uint8)[member, position]
     order = np.argsort(posting, kind="stable")
     member, posting = member[order], posting[order]
 

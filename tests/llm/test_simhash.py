@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from closebook.functions.frames import local_rows
+from closebook.functions.frames import local_rows, stacked
 from closebook.llm.components import connected_components
 from closebook.llm.queries import simhash_groups
-from closebook.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
+from closebook.llm.simhash import _bounded_shards, drop_near_duplicates, near_duplicate_groups, near_links, simhash
 from closebook.sources.folders import Location
 from tests.comparing import rows_of, values
 from tests.llm.corpora import components, documents, prose, texts_of
@@ -37,8 +37,8 @@ def test_a_text_of_one_shingle_has_that_shingle_s_hash(spark):
     assert docs.select(simhash("text") == F.xxhash64(F.lit("one two É x"))).first()[0]
 
 
-@pytest.mark.parametrize(("max_distance", "block_size"), [(3, 256), (3, 8), (6, 40)])
-def test_the_index_loses_no_link_however_shards_are_split(spark, choices, tmp_path, max_distance, block_size):
+@pytest.mark.parametrize(("max_distance", "shard_size"), [(3, 256), (3, 8), (6, 40)])
+def test_the_index_loses_no_link_however_shards_are_split(spark, choices, tmp_path, max_distance, shard_size):
     prints = set()
     for size in (200, 30, 5, 2, 2, 2, 2, 1):
         centre = choices.getrandbits(64)
@@ -49,11 +49,30 @@ def test_the_index_loses_no_link_however_shards_are_split(spark, choices, tmp_pa
     prints = sorted(prints)
     nodes, scratch = [signed(value) for value in prints], Location(spark, tmp_path)
     roots = components(nodes, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= max_distance)
-    links = near_links(local_rows(spark, list(zip(nodes)), "fingerprint long"), max_distance, block_size, scratch)
+    links = near_links(local_rows(spark, list(zip(nodes)), "fingerprint long"), max_distance, shard_size, scratch)
     expected = {node: root for node, root in zip(nodes, roots, strict=True) if node != root}
     assert dict(rows_of(connected_components(links, scratch))) == expected
 
 
+def test_a_crowd_that_shares_half_its_bits_is_split_into_small_shards(spark, choices, tmp_path, either_join):
+    lone = [choices.getrandbits(32) << 32 for _ in range(1500)]
+    prints = sorted({*lone, *(value ^ sum(1 << bit for bit in choices.sample(range(32, 64), 3)) for value in lone)})
+    nodes, scratch = [signed(value) for value in prints], Location(spark, tmp_path)
+    table = local_rows(spark, list(zip(nodes)), "fingerprint long")
+    sizes = [len(members) for _, members in rows_of(stacked(_bounded_shards(table, 3, 64, scratch)))]
+    assert max(sizes) <= 64
+    assert sum(size * size for size in sizes) < len(prints) ** 2 / 20
+    roots = components(nodes, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
+    expected = {node: root for node, root in zip(nodes, roots, strict=True) if node != root}
+    assert dict(rows_of(connected_components(near_links(table, 3, 64, scratch), scratch))) == expected
+
+
+def test_splitting_ends_where_all_members_are_near(spark, tmp_path):
+    scratch = Location(spark, tmp_path)
+    links = near_links(spark.range(8).toDF("fingerprint"), 3, 2, scratch)
+    assert dict(rows_of(connected_components(links, scratch))) == dict.fromkeys(range(1, 8), 0)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, choices, tmp_path, either_join):
     chain = choices.sample(range(40), 40)
     links = [*zip(chain, chain[1:], strict=False), *((999, spoke) for spoke in range(100, 200)), (5000, 5000)]
