@@ -77,6 +77,10 @@ class SpotSigs:
         """The likeness of two sets is at most the ratio of their lengths."""
         return F.least(size, other_size) >= (self.threshold - SLACK) * F.greatest(size, other_size)
 
+    def overlap_allows(self, overlap: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets of these lengths can match if they share at most `overlap` signatures."""
+        return overlap >= (self.threshold - SLACK) * (size + other_size - overlap)
+
     def match(self, left: Column | str, right: Column | str) -> Column:
         """Whether two sets reach the threshold. They are only intersected if their lengths allow it."""
         return self.lengths_allow(F.size(left), F.size(right)) & (likeness(left, right) >= self.threshold)
@@ -100,8 +104,9 @@ def matching_groups(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
     whether or not they share an id.
 
     Equal sets are compared as one. Others are candidates if they share a length partition and one of
-    their rarest signatures. Each is first compared with the leader of each such list alone, which joins
-    a large group of near copies in linear time; only sets that this leaves apart are then compared.
+    their rarest signatures, and have enough commoner ones left to match. Each is first compared with the
+    most typical set of each such list alone, which joins a large group of near copies in linear time; only
+    sets that this leaves apart are then compared.
     """
     described = docs.select("doc_id", spots.signatures("text").alias("signatures"))
     with shared_folder(docs.sparkSession).scratch() as scratch:
@@ -109,10 +114,8 @@ def matching_groups(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
         sets = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.first("signatures").alias("set"))
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), scratch)
         postings = materialize(_postings(sets, spots, scratch), scratch)
-
-        leaders = materialize(postings.groupBy("list").agg(F.min("node").alias("left")), scratch)
-        to_leader = lookup(postings, leaders, ["list"]).select("left", F.col("node").alias("right"))
-        roots = connected_components(_verified(to_leader, sets, spots, scratch), scratch)
+        to_leaders = _verified(_with_leaders(postings, spots, scratch), sets, spots, scratch)
+        roots = connected_components(to_leaders, scratch)
         further = _verified(_still_apart(postings, roots, spots, scratch), sets, spots, scratch)
         roots = connected_components(further.union(roots), scratch)
 
@@ -124,7 +127,11 @@ def matching_groups(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
 
 
 def _postings(sets: DataFrame, spots: SpotSigs, scratch: Location) -> DataFrame:
-    """(list, node, size): each set under its rarest signatures, so many that any match has one of them too."""
+    """(list, node, size, rank): each set under its rarest signatures, so many that any match has one of them too.
+
+    `rank` counts a set's signatures from the commonest on. In the list of the rarest one that two sets
+    share, neither rank is less than their overlap.
+    """
     entries = sets.select("node", F.size("set").alias("size"), F.explode("set").alias("signature"))
     shared = materialize(entries.groupBy("signature").count().where("count > 1"), scratch)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
@@ -132,23 +139,44 @@ def _postings(sets: DataFrame, spots: SpotSigs, scratch: Location) -> DataFrame:
     rarest = ranked.where(F.col("rank") >= (spots.threshold - SLACK) * F.col("size"))
     own_class = spots.length_class(F.col("size"))
     partitioned = rarest.withColumn("partition", F.explode(F.array(own_class, own_class + 1)))
-    return partitioned.select(F.xxhash64("partition", "signature").alias("list"), "node", "size")
+    return partitioned.select(F.xxhash64("partition", "signature").alias("list"), "node", "size", "rank")
+
+
+def _with_leaders(postings: DataFrame, spots: SpotSigs, scratch: Location) -> DataFrame:
+    """Each set beside the leader of its lists: the set with the least share of signatures rarer than the list's."""
+    posting = F.struct(*(F.col(name).alias(f"other_{name}") for name in ("node", "size", "rank")))
+    leader = F.max_by(posting, F.struct(F.col("rank") / F.col("size"), "node"))
+    leaders = materialize(postings.groupBy("list").agg(leader.alias("leader")).select("list", "leader.*"), scratch)
+    return lookup(postings, leaders, ["list"]).where(_ranks_allow(spots))
 
 
 def _still_apart(postings: DataFrame, roots: DataFrame, spots: SpotSigs, scratch: Location) -> DataFrame:
-    """The candidates that are in different groups so far. Groups are paired first, so none is paired with itself."""
+    """The candidates that are in different groups so far.
+
+    The shorter set of a match has a rank high enough to match one of its own length, so only such sets are
+    looked for. Each set is held against a group's best rank and length first, and meets the members only
+    of groups that it may reach. Texts that merely share a long passage are thus never paired.
+    """
     postings = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    postings = materialize(postings.select("list", "root", "node", "size"), scratch)
-    groups = postings.select("list", "root").distinct()
-    rivals = groups.join(groups.toDF("list", "other_root"), "list").where("root < other_root")
-    pairs = rivals.join(postings, ["list", "root"])
-    pairs = pairs.join(postings.toDF("list", "other_root", "right", "other_size"), ["list", "other_root"])
-    possible = pairs.where(spots.lengths_allow(F.col("size"), F.col("other_size")))
-    return possible.select(F.col("node").alias("left"), "right")
+    postings = materialize(postings, scratch)
+    shorter = postings.where(spots.overlap_allows(F.col("rank"), F.col("size"), F.col("size")))
+    shorter = shorter.withColumnsRenamed({name: f"other_{name}" for name in ("root", "node", "size", "rank")})
+    best = F.min("other_size").alias("other_size"), F.max("other_rank").alias("other_rank")
+    groups = materialize(shorter.groupBy("list", "other_root").agg(*best), scratch)
+    possible = (F.col("other_size") <= F.col("size")) & _ranks_allow(spots)
+    visits = lookup(postings, groups, ["list"]).where((F.col("root") != F.col("other_root")) & possible)
+    visits = materialize(visits.drop("other_size", "other_rank"), scratch)
+    return lookup(shorter, visits, ["list", "other_root"]).where(possible)
+
+
+def _ranks_allow(spots: SpotSigs) -> Column:
+    return spots.overlap_allows(F.least("rank", "other_rank"), F.col("size"), F.col("other_size"))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, spots: SpotSigs, scratch: Location) -> DataFrame:
-    pairs = materialize(candidates.where(F.col("left") != F.col("right")).distinct(), scratch)
+    """The pairs (left, right) among the candidates (node, other_node) whose sets match."""
+    ends = F.least("node", "other_node").alias("left"), F.greatest("node", "other_node").alias("right")
+    pairs = materialize(candidates.where("node != other_node").select(*ends).distinct(), scratch)
     for side in ("right", "left"):
         pairs = lookup(pairs, sets.select(F.col("node").alias(side), F.col("set").alias(f"{side}_set")), [side])
     return pairs.where(spots.match("left_set", "right_set")).select("left", "right")

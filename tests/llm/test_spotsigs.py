@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from closebook.functions.frames import local_rows
+from closebook.llm import spotsigs
 from closebook.llm.queries import fingerprint_comparison
 from closebook.llm.spotsigs import COMMON_WORDS, SpotSigs, likeness, matching_groups
 from tests.comparing import rows_of, values
@@ -72,3 +73,19 @@ def test_groups_are_those_of_all_pairs(spark, choices):
     expected = Counter(zip(ids, components(ids, lambda a, b: jaccard(sets[a], sets[b]) >= 0.8), strict=True))
     groups = matching_groups(documents(spark, rows, "signatures", "node", "component_id"))
     assert Counter(rows_of(groups.select("doc_id", "component_id"))) == expected
+
+
+def test_texts_that_share_a_long_passage_are_not_all_paired(spark, choices, monkeypatch, either_join):
+    passage, verify, compared = prose(choices, 300), spotsigs._verified, []
+    rows = [(n, passage + "".join(f" the own{n} word{k}" for k in range(6 + n % 17))) for n in range(400)]
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.select("node", "other_node").distinct().count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(spotsigs, "_verified", counting)
+    sets = [signatures(text) for _, text in rows]
+    expected = components(range(len(rows)), lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
+    assert 10 < len(set(expected)) < len(rows) / 2
+    assert values(matching_groups(documents(spark, rows)), "doc_id", "component_id") == list(enumerate(expected))
+    assert sum(compared) < 2 * len(rows)
