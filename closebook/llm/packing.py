@@ -20,8 +20,12 @@ from pyspark.sql.types import StructType
 from closebook.llm import arrays
 from closebook.llm.columns import spare_name
 from closebook.llm.tokens import BATCH_BYTES, ID_TYPE, Vocabulary, worker_encoder
+from closebook.operators.joins import lookup
 from closebook.sources.folders import materialize
 
+# Rows of one (doc_id, piece, length) that would fill more than this share of a shard are dealt out singly.
+REPEATED_SHARE = 1 / 32
+
 
 class BestFit:
     """Open sequences by their remaining capacity, under a segment tree over the capacities.
@@ -97,7 +101,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 1 <
     """Add `sequence_id` and `offset` to rows of (doc_id, piece, length), with each length from 1 to `capacity`.
 
     Pieces of equal length go in order of document and piece, so a task that is run again packs alike.
-    Rows stream through the packer, which holds only the numbers of a shard's open sequences.
+    Rows stream through the packer, which holds only the numbers of a shard's open sequences. Repeated rows
+    and rows without an id are all packed, and spread over the shards however many they are.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     shards, shard = max(1, math.ceil(pieces.count() / shard_pieces)), spare_name(pieces, "shard")
@@ -110,7 +115,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 1 <
             yield batch.drop_columns(shard).append_column("sequence_id", sequence).append_column("offset", offset)
 
     return (
-        pieces.withColumn(shard, F.pmod(F.hash("doc_id", "piece", "length"), F.lit(shards)))
+        _with_lots(pieces, shard, REPEATED_SHARE * shard_pieces)
+        .withColumn(shard, F.pmod(shard, F.lit(shards)).cast("int"))
         .repartitionById(shards, shard)
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
         .mapInArrow(pack, StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long"))
@@ -130,3 +136,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("pieces.length").alias("lengths"),
         )
     )
+
+
+def _with_lots(stored: DataFrame, name: str, max_repeats: float) -> DataFrame:
+    """Add a hash of each piece. Where many rows share it, their places in the stored files tell them apart."""
+    place, repeats = spare_name(stored, "place"), spare_name(stored, "repeats")
+    row_index = stored.metadataColumn("_metadata")["row_index"]
+    lots = stored.withColumns({name: F.xxhash64("doc_id", "piece", "length"), place: row_index})
+    repeated = materialize(lots.groupBy(name).agg(F.count("*").alias(repeats)).where(F.col(repeats) > max_repeats))
+    lot = F.when(F.isnull(repeats), F.col(name)).otherwise(F.xxhash64(name, place))
+    return lookup(lots, repeated, [name], "left").select(stored["*"], lot.alias(name))

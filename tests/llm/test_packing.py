@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -55,6 +55,16 @@ def test_shards_waste_about_a_sequence_each_and_keep_other_columns(spark, choice
     assert set(values(packed, "shard")) == {"mine"}
 
 
+def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark, choices, either_join):
+    rows = [(number, 0, choices.randint(1, 200)) for number in range(4000)] + [(None, 0, 77)] * 2000
+    pieces = local_rows(spark, rows, "doc_id long, piece int, length long")
+    pieces = pieces.selectExpr("*", *(f"'mine' AS {name}" for name in ("place", "repeats", "_metadata")))
+    packed = pack_pieces(pieces, 512, shard_pieces=500)
+    assert sum(filled(packed, 512)) == sum(row[2] for row in rows)
+    assert max(Counter(sequence >> 32 for sequence in values(packed, "sequence_id")).values()) < 600
+    assert set(values(packed, "place", "repeats", "_metadata")) == {("mine",) * 3}
+
+
 def test_only_long_documents_are_cut_and_sequences_give_them_back(spark, tokenizer_dir):
     rows = [(None, "a"), (1, None), (2, ""), (3, "a " * 7), (4, "a " * 8), (5, "a b"), (5, "a b"), (6, "a b " * 9)]
     pieces = token_pieces(documents(spark, rows, "ids", "piece"), Vocabulary.load(WORD_LEVEL, tokenizer_dir), 1, 8)
