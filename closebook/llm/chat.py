@@ -73,7 +73,8 @@ def approximate_tokens(text: Column) -> Column:
 class Budget:
     """A window has at most `max_tokens`, and repeats at most `history_turns` turns of `history_tokens` in all.
 
-    A turn takes `count_tokens` of its text, and `marker_tokens` for its role and markers.
+    A turn takes `count_tokens` of its text, and `marker_tokens` for its role and markers. The default count
+    is an estimate that needs no Python; `tokens.token_counter` gives that of a real tokenizer.
     """
 
     max_tokens: int = 2048

@@ -8,7 +8,7 @@ and remembers it. The ids are exactly those of the whole text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -70,7 +70,12 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, name: str = "n_tokens"
 
     Nothing is added, truncated or padded, and special strings in a text count as the library counts them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return docs.withColumn(name, token_counter(docs.sparkSession, vocabulary)("text"))
+
+
+def token_counter(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column | str], Column]:
+    """That count as a function of any text column, such as a chat `Budget` takes to hold windows to a tokenizer."""
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -79,7 +84,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, name: str = "n_tokens"
                 for part in arrays.byte_slices(texts, BATCH_BYTES):
                     yield pa.array(encoder.lengths(texts[part]))
 
-    return docs.withColumn(name, token_count("text"))
+    return token_count
 
 
 @kept_between_tasks

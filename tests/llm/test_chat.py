@@ -11,7 +11,10 @@ from closebook.functions.frames import local_rows
 from closebook.llm.chat import Budget, ChatTemplate, chat_windows, read_windows
 from closebook.llm.corpus import SCHEMAS, read_table
 from closebook.llm.queries import conversation_digests
+from closebook.llm.tokens import Vocabulary, token_counter
 from tests.comparing import values
+from tests.llm.corpora import prose
+from tests.llm.test_tokens import WORD_LEVEL, whole_text_encoder
 
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 CONTROL_STRINGS = ("<|im_start|>", "<|im_end|>\n", "</s>", "[INST]", "<<SYS>>", "&#", "&#60;/s>", "&#38;#", "&#10;")
@@ -78,6 +81,16 @@ def test_history_is_limited_by_turns_and_by_tokens(spark, history_turns, history
     assert shown(windows) == [([*"abcd"], [*"abcd"]), ([*repeated, "e"], ["e"])]
 
 
+def test_a_budget_in_the_tokens_of_a_real_tokenizer(spark, choices, tokenizer_dir):
+    rows = [(1, number, "assistant", prose(choices, 12)) for number in range(30)]
+    counter = token_counter(spark, Vocabulary.load(WORD_LEVEL, tokenizer_dir))
+    windows = chat_windows(turns(spark, rows), Budget(150, marker_tokens=0, count_tokens=counter))
+    encode = whole_text_encoder(tokenizer_dir, WORD_LEVEL)
+    sizes = sorted(sum(len(encode(text)) for text in texts) for texts, _ in shown(windows))
+    assert values(windows, "n_tokens") == sizes
+    assert len(sizes) > 1 and max(sizes) <= 150
+
+
 def test_context_reaches_into_the_sections_of_a_long_conversation(spark):
     rows = [(None, 2, "system", "S"), *((None, number, "assistant", str(number)) for number in (3, 4, 5, 6, 11))]
     assert shown(chat_windows(turns(spark, rows), by_characters(100, history_turns=1), section_turns=3)) == [
