@@ -11,36 +11,63 @@ from closebook.functions.frames import stacked
 from closebook.functions.measures import governed_margin_pct
 from closebook.operators.increments import pending_loads
 from closebook.operators.periods import to_date
-from closebook.operators.star import revenue_lines
+from closebook.operators.star import external_revenue, join_dimensions, revenue_lines
 from closebook.sources.store import Store
 from closebook.sources.warehouse import Source, Warehouse
 
 MONTHLY_REVENUE, INVOICE_LINES, NEW_DAYS = "monthly_revenue", "invoice_lines", "new_days"
+SUMS_BY_CODE = "sums_by_code"
+# What monthly revenue reads of each dimension, its key first.
+MASTER_DATA = {
+    "dim_division": ("division_id", "division"),
+    "dim_product": ("product_id", "product_line"),
+    "dim_date": ("date_key", "calendar_date"),
+}
 
 
 def incremental_revenue_refresh(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Bring stored monthly revenue up to date from the files added since the last run, late ones included.
 
-    Sums can be added to, so a run needs only its new lines and the small monthly table.
+    Sums can be added to, so a run needs only its new lines and the small monthly table. Each load's sums
+    are also kept by their codes. When master data changes, as when a product is entered after its first
+    sale or moves to another line, the months are restated from those sums without reading old lines.
     """
     warehouse = Warehouse.open(spark, source).company_wide()
     store = Store.open(spark, output_dir, "incremental_revenue")
     keys, measures = ["division", "product_line", "month"], ["line_count", "net_revenue", "cogs", "units_sold"]
     fiscal_year = ["division", "product_line", warehouse.settings.fiscal.columns("month")["fiscal_year"]]
+    codes, master_data = [key for key, _ in MASTER_DATA.values()], _master_data_digest(warehouse)
 
-    def monthly(rows: DataFrame, loaded_at: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums(measures, empty_as_zero=True), F.max(loaded_at).alias("last_loaded_at"))
+    def summed(rows: DataFrame, by: list[str]) -> DataFrame:
+        latest = F.max("last_loaded_at").alias("last_loaded_at")
+        return rows.groupBy(*by).agg(*sums(measures, empty_as_zero=True), latest)
 
-    for load in pending_loads(store, warehouse, "fact_revenue", warehouse.settings.revenue_load_stops):
-        totals = monthly(revenue_lines(warehouse.with_frames(fact_revenue=load)), "_loaded_at")
-        if MONTHLY_REVENUE in store:
-            totals = monthly(stacked([totals, store.read(MONTHLY_REVENUE)]), "last_loaded_at")
+    def publish(by_code: DataFrame, *earlier: DataFrame) -> None:
+        totals = summed(stacked([join_dimensions(warehouse, by_code, MASTER_DATA), *earlier]), keys)
         year_to_date = to_date("net_revenue", fiscal_year).alias("net_revenue_ytd")
         store.replace(MONTHLY_REVENUE, totals.select(*keys, *measures, year_to_date, "last_loaded_at"))
+        store.notes["master_data"] = master_data
         store.commit()
+
+    if MONTHLY_REVENUE in store and store.notes.get("master_data") != master_data:
+        publish(store.read(SUMS_BY_CODE))
+    for load in pending_loads(store, warehouse, "fact_revenue", warehouse.settings.revenue_load_stops):
+        lines = external_revenue(warehouse.with_frames(fact_revenue=load))
+        store.append(SUMS_BY_CODE, summed(lines.withColumnRenamed("_loaded_at", "last_loaded_at"), codes))
+        earlier = [store.read(MONTHLY_REVENUE)] if MONTHLY_REVENUE in store else []
+        publish(spark.read.parquet(store.folders(SUMS_BY_CODE)[-1]), *earlier)
     return store.read(MONTHLY_REVENUE)
 
 
+def _master_data_digest(warehouse: Warehouse) -> str:
+    """Changes with any value of `MASTER_DATA`, but not with the order or the files of the rows."""
+    hashes = stacked(
+        warehouse.table(name).select(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(20,0)").alias("hash"))
+        for name, columns in MASTER_DATA.items()
+    )
+    return str(hashes.agg(F.sum("hash")).first()[0])
+
+
 def conformed_invoice_lines(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write every reportable invoice line with its dimension attributes and margin, as the base for drilling down.
 

@@ -39,11 +39,16 @@ def join_dimensions(warehouse: Warehouse, rows: DataFrame, names: Iterable[str],
     return rows
 
 
-def reportable_revenue(warehouse: Warehouse, months: Months | Sequence[Months] = ALL_MONTHS) -> DataFrame:
-    """Dated invoice lines that are known to be neither intercompany nor test data, with their measures."""
+def external_revenue(warehouse: Warehouse, months: Months | Sequence[Months] = ALL_MONTHS) -> DataFrame:
+    """Invoice lines that are known to be neither intercompany nor test data, with their measures."""
     dated = reduce(operator.or_, (span.contain_date_key() for span in _spans(months)))
     rows = warehouse.table("fact_revenue").where(F.expr("NOT is_intercompany AND NOT is_test_data") & dated)
-    return join_dimensions(warehouse, _with_measures(rows, REVENUE_MEASURES), ["dim_date"])
+    return _with_measures(rows, REVENUE_MEASURES)
+
+
+def reportable_revenue(warehouse: Warehouse, months: Months | Sequence[Months] = ALL_MONTHS) -> DataFrame:
+    """Those of them that have a date in dim_date."""
+    return join_dimensions(warehouse, external_revenue(warehouse, months), ["dim_date"])
 
 
 def reportable_expenses(warehouse: Warehouse, months: Months = ALL_MONTHS) -> DataFrame:

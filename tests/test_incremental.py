@@ -8,7 +8,7 @@ import pytest
 
 from closebook.jobs.expenses import budget_reforecast_merge, opex_reload_merge
 from closebook.jobs.tables import conformed_invoice_lines, incremental_revenue_refresh
-from tests.building import add_file, expense, line, plan_line
+from tests.building import add_file, expense, line, plan_line, rows_for
 from tests.comparing import assert_matches_definition, stored_rows, values
 
 TOMORROW = datetime(2026, 12, 10, 4)
@@ -49,6 +49,22 @@ def test_older_equal_and_repeated_loads_give_what_a_rebuild_gives(spark, warehou
     assert stored_rows(output) == written
 
 
+def test_lines_count_once_their_product_is_entered(spark, warehouse_of, output):
+    warehouse = warehouse_of(fact_revenue=[line(20260805, 10, product_id="P9"), line(20260905, 20)])
+    assert values(incremental_revenue_refresh(spark, warehouse, output), "net_revenue_ytd") == [20]
+    add_file(warehouse.root, "dim_product", rows_for("dim_product", ("P9", "New pack", "Tablets", "Pain")))
+    assert values(incremental_revenue_refresh(spark, warehouse, output), "net_revenue_ytd") == [10, 30]
+
+
+def test_a_renamed_division_restates_lines_that_are_archived(spark, warehouse_of, output, stopped_at_commit):
+    incremental_revenue_refresh(spark, warehouse_of(fact_revenue=[line(gross_amount=10)]), output)
+    renamed = rows_for("dim_division", ("D1", "Nordic", "Coast", "Retail"))
+    later = warehouse_of(fact_revenue=[line(gross_amount=5)], dim_division=renamed)
+    with stopped_at_commit(2):
+        incremental_revenue_refresh(spark, later, output)
+    assert values(incremental_revenue_refresh(spark, later, output), "division", "net_revenue") == [("Nordic", 15)]
+
+
 def test_a_refresh_opens_only_the_new_files(spark, warehouse_of, output):
     warehouse = warehouse_of(fact_revenue=[line(gross_amount=1)])
     incremental_revenue_refresh(spark, warehouse, output)
