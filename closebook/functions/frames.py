@@ -31,3 +31,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def spare_name(frame: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of the frame has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.frames import spare_name
+
 BROADCAST_LIMIT_SETTING = "spark.closebook.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 # Files can hide repeated text almost entirely, so a table must also fit this many times the limit once decoded.
@@ -57,9 +59,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     number it is the same when a task is retried, and unlike a hash it also spreads exact copies.
     """
     salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts_by_heat(rows, keys)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name(rows, "_salt")
+    spread = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _salts_by_heat(rows: DataFrame, keys: Sequence[str]) -> Column:
