@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.frames import stacked
+from closebook.functions.frames import spare_name, stacked
 from closebook.llm import arrays, spans
-from closebook.llm.columns import spare_name, with_fields
+from closebook.llm.columns import with_fields
 from closebook.llm.corpus import text_key, with_findings
 from closebook.sources.folders import materialize
 

@@ -28,9 +28,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.frames import stacked
+from closebook.functions.frames import spare_name, stacked
 from closebook.llm import arrays, spans
-from closebook.llm.columns import spare_name
 from closebook.llm.corpus import text_key, with_findings
 from closebook.llm.multikey import multikey_quicksort
 from closebook.session import configured

@@ -58,11 +58,11 @@ def test_shards_waste_about_a_sequence_each_and_keep_other_columns(spark, choice
 def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark, choices, either_join):
     rows = [(number, 0, choices.randint(1, 200)) for number in range(4000)] + [(None, 0, 77)] * 2000
     pieces = local_rows(spark, rows, "doc_id long, piece int, length long")
-    pieces = pieces.selectExpr("*", *(f"'mine' AS {name}" for name in ("place", "repeats", "_metadata")))
+    pieces = pieces.selectExpr("*", *(f"'mine' AS {name}" for name in ("place", "repeats", "_metadata", "_salt")))
     packed = pack_pieces(pieces, 512, shard_pieces=500)
     assert sum(filled(packed, 512)) == sum(row[2] for row in rows)
     assert max(Counter(sequence >> 32 for sequence in values(packed, "sequence_id")).values()) < 600
-    assert set(values(packed, "place", "repeats", "_metadata")) == {("mine",) * 3}
+    assert set(values(packed, "place", "repeats", "_metadata", "_salt")) == {("mine",) * 4}
 
 
 def test_only_long_documents_are_cut_and_sequences_give_them_back(spark, tokenizer_dir):
