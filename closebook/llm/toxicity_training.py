@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm import arrays
@@ -152,30 +152,30 @@ def _insults(texts: DataFrame, sentences: DataFrame, words: DataFrame, training:
         .groupBy("clue", "clean")
         .agg(F.collect_set("example").alias("examples"))
     )
-    chosen = _telling_clues(found_in.collect(), texts.agg(F.avg("label")).first()[0], words.count())
+    chosen = _telling_clues(found_in, texts.agg(F.avg("label")).first()[0], words.count())
     insults = words.where(mostly_toxic & F.exists(clues, lambda clue: clue.isin(chosen)))
     return [row.word for row in insults.orderBy(F.desc("toxic"), "word").limit(training.insult_landmarks).collect()]
 
 
-def _telling_clues(candidates: list[tuple[str, int, list[int]]], toxic_rate: float, vocabulary: int) -> list[str]:
-    """From the strongest down, the clues that are beyond chance, or that explain texts which no other does."""
+def _telling_clues(candidates: DataFrame, toxic_rate: float | None, vocabulary: int) -> list[str]:
+    """From the strongest down, the clues that are beyond chance, or that explain texts which no other does.
 
-    def evidence(toxic: int, clean: int) -> float:
-        """The log-likelihood ratio against a clue that has nothing to do with the label."""
-        rates = ((toxic, toxic_rate), (clean, 1 - toxic_rate))
-        return sum(count * math.log(count / (toxic + clean) / rate) for count, rate in rates if count)
+    A clue's evidence is the log-likelihood ratio against one that has nothing to do with the label. The
+    candidates are read in that order a partition at a time, so their lists of texts are never all held.
+    """
+    toxic, clean, rate = F.size("examples"), F.col("clean"), F.lit(toxic_rate).cast("double")
 
-    ranked = sorted(
-        (-evidence(len(examples), clean), clue, examples)
-        for clue, clean, examples in candidates
-        if len(examples) >= TOXIC_SHARE * (len(examples) + clean)
-    )
+    def surprise(count: Column, expected_share: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / (toxic + clean) / expected_share)).otherwise(0.0)
+
+    evidence = (surprise(toxic, rate) + surprise(clean, 1 - rate)).alias("evidence")
+    ranked = candidates.where(toxic >= TOXIC_SHARE * (toxic + clean)).select(evidence, "clue", "examples")
     chosen, clues_of = [], defaultdict(list)
-    for weakness, clue, examples in ranked:
+    for strength, clue, examples in ranked.orderBy(F.desc("evidence"), "clue").toLocalIterator():
         company = Counter(other for example in examples for other in clues_of[example])
         unexplained = sum(not clues_of[example] for example in examples)
         stands_alone = max(company.values(), default=0) < EXPLAINED_SHARE * len(examples)
-        if stands_alone and (-weakness > math.log(vocabulary) or unexplained >= max(3, len(examples) / 2)):
+        if stands_alone and (strength > math.log(vocabulary) or unexplained >= max(3, len(examples) / 2)):
             chosen.append(clue)
             for example in examples:
                 clues_of[example].append(clue)
