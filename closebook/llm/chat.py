@@ -18,6 +18,7 @@ from closebook.llm.columns import let, or_empty
 
 SYSTEM, ASSISTANT = "system", "assistant"
 ESCAPE = "&#"
+SECTION_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,10 @@ class Budget:
 
 
 def chat_windows(
-    turns: DataFrame, budget: Budget = Budget(), template: ChatTemplate = ChatTemplate(), section_turns: int = 1024
+    turns: DataFrame,
+    budget: Budget = Budget(),
+    template: ChatTemplate = ChatTemplate(),
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """Format rows of (conv_id, turn, role, text) as windows, which (`section`, `position`) put in order.
 

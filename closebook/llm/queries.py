@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm import spans
-from closebook.llm.chat import chat_windows, read_windows
+from closebook.llm.chat import SECTION_TURNS, chat_windows, read_windows
 from closebook.llm.columns import or_empty
 from closebook.llm.corpus import bound_arrow_batches, in_fold, labelled_sample, read_table
 from closebook.llm.decontamination import find_overlap
@@ -26,6 +26,8 @@ from closebook.llm.suffix_dedup import find_repeats
 from closebook.llm.tokens import Vocabulary, count_tokens
 from closebook.llm.toxicity import ToxicityModel
 from closebook.llm.toxicity_training import train_toxicity_model
+from closebook.operators.joins import lookup
+from closebook.sources.folders import materialize
 
 # The classifiers learn from at most so many labelled documents, none of them in their held-out (fold, folds).
 MAX_EXAMPLES = 16_000
@@ -113,23 +115,40 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each one's turns and targets.
 
-    A SHA-256 cannot be computed in parts, so unlike the windows this needs each conversation in one row.
+    A conversation that lies in its first section is digested where it was formatted. A SHA-256 cannot be
+    computed in parts, so the texts of a longer one are shuffled again, into one row.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    texts = F.array_join(lines, "").alias("turns"), F.array_join("targets", "").alias("loss")
-    conversations = read_windows(chat_windows(turns)).groupBy("conv_id")
-    return conversations.agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("section", "position", *texts))).alias("windows"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    ).select(
+    texts = {"turns": F.array_join(lines, ""), "loss": F.array_join("targets", "")}
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length(texts["loss"]),
+        "formatted_chars": F.length("text"),
+        "n_windows": F.lit(1),
+    }
+
+    def joined(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(order, *texts))).alias("parts")
+        whole = parts.groupBy(*keys).agg(in_order, *(F.sum(name).alias(name) for name in counts))
+        return whole.withColumns({name: F.array_join(f"parts.{name}", "") for name in texts})
+
+    def digested(rows: DataFrame, is_due: Column) -> DataFrame:
+        return rows.withColumns({name: F.when(is_due, F.sha2(name, 256)).otherwise(F.col(name)) for name in texts})
+
+    beyond_first = turns.where(F.isnull("turn") | ~F.col("turn").between(0, SECTION_TURNS - 1))
+    longer = materialize(beyond_first.select("conv_id", F.lit(True).alias("is_long")).distinct())
+    windows = read_windows(chat_windows(turns)).withColumns(texts | counts)
+    sections = lookup(joined(windows, ["conv_id", "section"], "position"), longer, ["conv_id"], "left")
+    sections = sections.withColumn("is_long", F.coalesce("is_long", F.isnull("conv_id")))
+    conversations = joined(digested(sections, ~F.col("is_long")), ["conv_id", "is_long"], "section")
+    return digested(conversations, F.col("is_long")).selectExpr(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("windows.turns", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("windows.loss", "")).cast("long").alias("loss_chars"),
-        F.sha2(F.array_join("windows.loss", ""), 256).alias("loss_sha256"),
+        "turns AS turns_sha256",
+        "loss_chars",
+        "loss AS loss_sha256",
         "formatted_chars",
-        F.size("windows").alias("n_windows"),
+        "n_windows",
     )
 
 
