@@ -84,10 +84,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep the document with the smallest id of each group, once.
 
     An id that stands for several texts stays if it leads any group. Rows without an id stay, once per text.
+    Only such rows are compared by their texts; all others just have their ids looked up.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    followers = groups.groupBy("doc_id").agg(F.max("component_id").alias("leader")).where("leader < doc_id")
-    kept = docs.join(followers.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    by_id = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id")
+    by_id = by_id.agg(F.expr("max(component_id) < doc_id AS follows"), F.count("*").alias("rows"))
+    listed = materialize(by_id.where("follows OR rows > 1").drop("rows"))
+    named, nameless = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    single = lookup(named, listed.select("doc_id"), ["doc_id"], "left_anti")
+    repeated = lookup(named, materialize(listed.where("NOT follows").select("doc_id")), ["doc_id"], "left_semi")
+    kept = single.unionByName(repeated.unionByName(nameless).dropDuplicates(["doc_id", "text"]))
     return kept.to(docs.schema.toNullable())
 
 

@@ -88,7 +88,7 @@ def test_odd_rows_near_copies_and_a_very_long_text(spark, choices):
     assert Counter(rows_of(found)) == Counter((doc_id, signed(value), root) for doc_id, value, root in groups(rows))
 
 
-def test_one_document_of_each_group_stays(spark, choices):
+def test_one_document_of_each_group_stays(spark, choices, either_join):
     text = prose(choices, 2000)
     rows = [(3, text), (3, text), (7, text + " more"), (5, "other"), (8, None), (9, ""), (None, "nameless")]
     docs = documents(spark, rows, "component_id", "leader").select("leader", "text", "component_id", "doc_id")
@@ -97,6 +97,12 @@ def test_one_document_of_each_group_stays(spark, choices):
     assert values(kept, "doc_id") == [None, 3, 5, 8]
 
 
+def test_rows_that_share_an_id_or_have_none_stay_once_per_text(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (3, "a"), (3, "b"), (3, "b"), (None, "a"), (None, "a"), (None, "c")]
+    kept = drop_near_duplicates(documents(spark, rows, "follows", "rows"))
+    assert values(kept, "doc_id", "text") == [(None, "a"), (None, "c"), (1, "a"), (3, "a"), (3, "b")]
+
+
 def test_groups_of_the_sample_corpus(spark, sample):
     expected = [(doc_id, f"{value:016x}", root) for doc_id, value, root in groups(texts_of(sample))]
     assert sorted(rows_of(simhash_groups(spark, str(sample)))) == sorted(expected)
