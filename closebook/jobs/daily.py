@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from closebook.jobs.loads import QUARANTINE, UPSERTS
 from closebook.jobs.refresh import morning_import_run
-from closebook.jobs.validation import post_refresh_validation
+from closebook.jobs.validation import post_refresh_validation, with_revenue_counts
 from closebook.session import concurrently
-from closebook.sources.folders import output_folder
+from closebook.sources.folders import Location, output_folder
 from closebook.sources.warehouse import Source, Warehouse
 
 
@@ -23,10 +23,11 @@ def landed_files_to_reports_run(spark: SparkSession, source: Source, output_dir:
     import's control rows, with the number of checks that failed and of lines in quarantine.
     """
     warehouse, folder = Warehouse.open(spark, source).company_wide(), str(output_folder(spark, output_dir))
-    merged = concurrently(spark, [partial(upsert.merge, warehouse, folder) for upsert in UPSERTS])
-    facts = {upsert.feed.table: rows.drop("action") for upsert, rows in zip(UPSERTS, merged, strict=True)}
-    current = warehouse.with_frames(**facts)
-    failed = post_refresh_validation(spark, current, folder).where("NOT passed").count()
-    quarantined = sum(upsert.store(spark, folder).read(QUARANTINE).count() for upsert in UPSERTS)
-    counts = {"failed_checks": F.lit(failed), "quarantined_lines": F.lit(quarantined).cast("bigint")}
-    return morning_import_run(spark, current, folder).withColumns(counts)
+    with Location(spark, folder).scratch() as scratch:
+        merged = concurrently(spark, [partial(upsert.merge, warehouse, folder, scratch) for upsert in UPSERTS])
+        facts = {upsert.feed.table: rows.drop("action") for upsert, rows in zip(UPSERTS, merged, strict=True)}
+        current = with_revenue_counts(warehouse.with_frames(**facts), scratch)
+        failed = post_refresh_validation(spark, current, folder).where("NOT passed").count()
+        quarantined = sum(upsert.store(spark, folder).read(QUARANTINE).count() for upsert in UPSERTS)
+        counts = {"failed_checks": F.lit(failed), "quarantined_lines": F.lit(quarantined).cast("bigint")}
+        return morning_import_run(spark, current, folder).withColumns(counts)

@@ -19,7 +19,7 @@ from closebook.operators.joins import lookup
 from closebook.operators.merges import KeyedTable
 from closebook.session import concurrently
 from closebook.sources.feeds import FX_FEED, OPEX_FEED, REVENUE_FEED, Feed
-from closebook.sources.folders import materialize
+from closebook.sources.folders import Location, materialize
 from closebook.sources.logs import Run, raise_alerts
 from closebook.sources.schemas import SCHEMAS
 from closebook.sources.store import Store
@@ -61,12 +61,15 @@ class Upsert:
     def add_lines(self, store: Store, lines: DataFrame) -> None:
         self.table.change(store, self._stored(lines, arrival=F.struct("_loaded_at", "line_id")))
 
-    def read(self, store: Store) -> DataFrame:
+    def read(self, store: Store, scratch: Location | None = None) -> DataFrame:
         action = "CASE WHEN arrival IS NULL THEN 'unchanged' WHEN in_fact THEN 'updated' ELSE 'inserted' END AS action"
-        return self.table.read(store).selectExpr(*SCHEMAS[self.feed.table], action)
+        return self.table.read(store, scratch).selectExpr(*SCHEMAS[self.feed.table], action)
 
-    def merge(self, warehouse: Warehouse, output_dir: str | None) -> DataFrame:
-        """Take the fact's new rows and the feed's new files into the stored copy, and return it."""
+    def merge(self, warehouse: Warehouse, output_dir: str | None, scratch: Location | None = None) -> DataFrame:
+        """Take the fact's new rows and the feed's new files into the stored copy, and return it.
+
+        For a result that is queried several times, give a `scratch` folder that lasts as long as it is in use.
+        """
         store = self.store(warehouse.spark, output_dir)
 
         def copy_fact() -> None:
@@ -76,7 +79,7 @@ class Upsert:
         take_in = partial(_take_in, warehouse, store, self.feed, partial(self.add_lines, store))
         concurrently(warehouse.spark, [copy_fact, take_in])
         store.commit_if_changed()
-        return self.read(store)
+        return self.read(store, scratch)
 
     def _stored(self, rows: DataFrame, arrival: Column) -> DataFrame:
         rows = rows.select(*SCHEMAS[self.feed.table], arrival.cast(ARRIVAL_TYPE).alias("arrival"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.frames import spare_name
+from closebook.sources.folders import Location, kept_in
 
 BROADCAST_LIMIT_SETTING = "spark.closebook.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
@@ -17,6 +20,10 @@ DECODED_FACTOR = 6
 HOT_KEY_SHARE = 0.001
 # A stream cannot be searched for hot keys, so the rows of every key go to this many tasks.
 STREAM_SALTS = 16
+# A key sets one bit in each 64-bit word of its block in a Bloom filter. About one in 300 other keys then passes.
+BLOCK_WORDS, KEYS_PER_BLOCK = 4, 16
+# The filter grows to 32 MB of bits, which is 16 million keys. With more keys, more of the others pass.
+MAX_FILTER_BLOCKS = 2**20
 
 
 def is_small(table: DataFrame, grows: bool = True) -> bool:
@@ -65,6 +72,30 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
+def sift(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], scratch: Location | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `table`, and those whose key surely is not. Only the former need a join.
+
+    The table's keys are broadcast as a Bloom filter of bounded size, so `rows` are not shuffled. Keys are
+    hashed, and so must have the same types on both sides. With `scratch` the filter is built only once.
+    """
+    hashed, block = spare_name(rows, "_hash"), spare_name(rows, "_block")
+    blocks = min(table.count() // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    # Six bits of the hash choose the place in each word, and the remaining ones the block.
+    places = {spare_name(rows, f"_word{n}"): f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(BLOCK_WORDS)}
+
+    def located(frame: DataFrame) -> DataFrame:
+        frame = frame.withColumn(hashed, F.xxhash64(*keys))
+        return frame.withColumn(block, F.shiftrightunsigned(hashed, 6 * BLOCK_WORDS) % blocks)
+
+    words = (F.expr(f"bit_or(shiftleft(1L, {place})) AS {word}") for word, place in places.items())
+    bloom = kept_in(located(table.select(*keys)).groupBy(block).agg(*words), scratch)
+    bits = (F.expr(f"getbit({word}, {place}) <=> 1") for word, place in places.items())
+    probed, passes = located(rows).join(F.broadcast(bloom), block, "left"), reduce(operator.and_, bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def _salts_by_heat(rows: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]

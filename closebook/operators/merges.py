@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import lookup
+from closebook.operators.joins import is_small, salted_join, sift
 from closebook.operators.versions import keep_greatest
+from closebook.sources.folders import Location, kept_in
 from closebook.sources.store import Store
 
 
@@ -37,17 +38,25 @@ class KeyedTable:
         """Record changes, without reading or writing anything else."""
         store.append(self.changes, self.winners(rows))
 
-    def read(self, store: Store) -> DataFrame:
+    def read(self, store: Store, scratch: Location | None = None) -> DataFrame:
+        """The table with its changes. With `scratch` they are merged in once, and not by every query of the result."""
         if not store.folders(self.changes):
             return store.read(self.name)
         changes = store.read(self.changes)
-        changed, unchanged = self.split(store.read(self.name), changes)
-        return unchanged.unionByName(self.winners(changed.unionByName(changes)))
+        changed, unchanged = self.split(store.read(self.name), changes, scratch)
+        return unchanged.unionByName(kept_in(self.winners(changed.unionByName(changes)), scratch))
 
-    def split(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key is among those of `others`, and the rest."""
-        marked = lookup(rows, others.select(*self.keys, F.lit(True).alias("is_among")).distinct(), self.keys, "left")
-        return marked.where("is_among").drop("is_among"), marked.where("is_among IS NULL").drop("is_among")
+    def split(self, rows: DataFrame, others: DataFrame, scratch: Location | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is among those of `others`, and the rest.
+
+        If those keys are too many to broadcast, only the rows that may have one of them are shuffled to find out.
+        """
+        among = others.select(*self.keys, F.lit(True).alias("is_among")).distinct()
+        if is_small(among):
+            return _by_mark(rows.join(F.broadcast(among), list(self.keys), "left"))
+        candidates, rest = sift(rows, others, self.keys, scratch)
+        matched, unmatched = _by_mark(kept_in(salted_join(candidates, among, self.keys, "left"), scratch))
+        return matched, unmatched.unionByName(rest)
 
     def fold(self, store: Store) -> None:
         """Rewrite the table with its changes, if it has any, and commit. Readers see the same rows throughout."""
@@ -59,6 +68,10 @@ class KeyedTable:
             store.discard_own_superseded()
 
 
+def _by_mark(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return marked.where("is_among").drop("is_among"), marked.where("is_among IS NULL").drop("is_among")
+
+
 def partitions_of(rows: DataFrame, partition_by: str) -> list:
     """The distinct values of a partition column, which are as few as the calendar's months."""
     return [value for (value,) in rows.select(partition_by).distinct().collect()]

@@ -100,7 +100,9 @@ def check_revenue_reconciliation(spark: SparkSession, source: Source) -> DataFra
 
 
 def repeated_transactions(warehouse: Warehouse) -> DataFrame:
-    """Every transaction id that occurs more than once, with its number of occurrences."""
+    """Every transaction id that occurs more than once, with its number of occurrences. A stored list is used."""
+    if "fact_revenue_repeats" in warehouse.marts:
+        return warehouse.marts["fact_revenue_repeats"]
     counts = warehouse.table("fact_revenue").groupBy("transaction_id").agg(F.count("*").alias("occurrences"))
     return counts.where("occurrences > 1")
 

@@ -150,3 +150,8 @@ def materialize(frame: DataFrame, folder: Location | None = None) -> DataFrame:
     path = str((folder or shared_folder(spark).temporary("closebook")).fresh("stage"))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def kept_in(frame: DataFrame, scratch: Location | None) -> DataFrame:
+    """The frame computed once into `scratch`, or as it is if there is no such folder."""
+    return materialize(frame, scratch) if scratch else frame

@@ -1,6 +1,7 @@
 """What has to hold for the queries to work on a cluster: the shape of their plans, and the paths for large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -9,18 +10,22 @@ from pyspark.sql import functions as F
 from closebook import Warehouse
 from closebook.catalog import AUDITS, CHECKS, REPORTS
 from closebook.functions.frames import local_rows
+from closebook.jobs.daily import landed_files_to_reports_run
 from closebook.jobs.history import latest_validation_results
-from closebook.jobs.loads import late_returns_merge
+from closebook.jobs.loads import fx_file_upsert, late_returns_merge
 from closebook.jobs.pages import all_pages_refresh
 from closebook.jobs.tables import conformed_invoice_lines
 from closebook.jobs.validation import post_refresh_validation, validation_query_suite
-from closebook.operators.joins import is_small, salted_join
+from closebook.operators.joins import is_small, salted_join, sift
+from closebook.operators.merges import KeyedTable
 from closebook.operators.succession import final_successors
 from closebook.plans import audits, budgets, checks, customers, expenses, margin, slicing, views
 from closebook.session import configured
-from closebook.sources.folders import materialize
+from closebook.sources.folders import Location, materialize
+from closebook.sources.store import Store
 from closebook.streaming.expenses import stream_opex_budget_status
 from closebook.streaming.revenue import stream_load_monitor
+from tests.building import landed_file, line
 from tests.comparing import assert_matches_definition, assert_same_result, values
 
 
@@ -110,6 +115,7 @@ def test_a_months_report_reads_only_that_month_and_its_columns(spark, sample, pl
         customers.customer_product_drill,
         customers.top_customers,
         expenses.opex_reorg_restatement,
+        fx_file_upsert,
         late_returns_merge,
         slicing.sliced_revenue_measures,
         stream_load_monitor,
@@ -140,6 +146,64 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 9000 / 8
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that a finished plan, which must not be adaptive, wrote to its shuffles."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, warehouse_of):
+    # The landed lines are made up for the test.
+    returns = [f"L{number},D1,P1,C1,U,20261105,100,-40,0,0,1,False,False" for number in range(20)]
+    lines = [line(transaction_id=f"L{number}") for number in range(10_000)]
+    warehouse = warehouse_of(fact_revenue=lines, landing_lines=landed_file("revenue", returns))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        actions = late_returns_merge(spark, warehouse).groupBy("action").count()
+        assert dict(actions.collect()) == {"updated": 20, "unchanged": 9980}
+        assert shuffled_rows(actions._jdf.queryExecution().executedPlan()) < 1000
+
+
+@pytest.mark.parametrize(("joins", "scans"), [("spark", 4), ("without_broadcasts", 4 + 7)])
+def test_the_daily_run_merges_and_counts_once(spark, dirty, output, monkeypatch, request, joins, scans):
+    """One scan each merges, profiles, finds repeats and sums. Without broadcasts, seven joins look for hot keys."""
+    request.getfixturevalue(joins)
+    read, read_table = spark.sparkContext.accumulator(0), Store.read
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(store, name):
+        rows = read_table(store, name)
+        return rows.mapInArrow(counting, rows.schema) if name == "fact_revenue" else rows
+
+    monkeypatch.setattr(Store, "read", counted)
+    warehouse = Warehouse(spark, str(dirty))
+    landed_files_to_reports_run(spark, warehouse, output).collect()
+    assert read.value / warehouse.table("fact_revenue").count() == scans
+    assert not list(Path(output).rglob("scratch-*"))
+    merged = warehouse.with_frames(fact_revenue=late_returns_merge(spark, warehouse))
+    assert_same_result(spark.table("v_rpt_revenue_by_division"), views.revenue_by_division(merged))
+
+
+def test_sifting_passes_every_match_and_few_other_rows(spark):
+    candidates, rest = sift(spark.range(100_000), spark.range(0, 100_000, 20), ["id"])
+    assert rest.where("id % 20 = 0").isEmpty()
+    assert 100_000 - rest.count() == candidates.count() < 6000
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("kept", [False, True])
+def test_a_split_is_exact_when_its_filter_is_overfull(spark, skewed, output, monkeypatch, kept):
+    monkeypatch.setattr("closebook.operators.joins.MAX_FILTER_BLOCKS", 1)
+    others = spark.range(150).selectExpr("nullif(id, 1) AS key")
+    parts = KeyedTable("keys", ("key",), (), {}).split(skewed, others, Location(spark, output) if kept else None)
+    for part, how in zip(parts, ["left_semi", "left_anti"], strict=True):
+        assert_same_result(part, skewed.join(others, "key", how))
+
+
 @pytest.mark.usefixtures("either_join")
 def test_tasks_that_die_and_are_retried_lose_and_double_nothing(spark, dirty):
     def die_on_first_attempt(batches):
